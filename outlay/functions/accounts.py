@@ -2,7 +2,7 @@
 
 The code is the text before the first `` - ``, without the Unicode white space around it. ``NN`` is
 a function, ``NN.NNN`` one of its subfunctions and ``FUNN`` the remainder that no listed
-subfunction covers.
+subfunction covers. Each function here takes the name of the account column.
 """
 
 from pyspark.sql import Column
@@ -13,46 +13,39 @@ from outlay.vocabulary import AGGREGATE, FUNCTION, SUBFUNCTION, UNKNOWN
 _PADDING = r"\p{IsWhite_Space}*+"
 
 
-def _padded_code(account: Column | str) -> Column:
-    return F.substring_index(account, " - ", 1)
+def _captured(account: str, shape: str) -> str:
+    """SQL for the group that ``shape`` captures of the whole code; empty if it does not fit."""
+    pattern = rf"\A{_PADDING}{shape}{_PADDING}\z"
+    return f"regexp_extract(substring_index({account}, ' - ', 1), r'{pattern}', 1)"
 
 
-def _whole_code(shape: str) -> str:
-    return rf"\A{_PADDING}{shape}{_PADDING}\z"
+def _well_formed(account: str) -> str:
+    """SQL for a code ``NN`` or ``NN.NNN``. Columns built on it share one match per row."""
+    return _captured(account, r"([0-9]{2}(?:\.[0-9]{3})?+)")
 
 
-def _code_part(account: Column | str, shape: str) -> Column:
-    """The group that ``shape`` captures, or null for a code of another shape."""
-    return F.nullif(F.regexp_extract(_padded_code(account), _whole_code(shape), 1), F.lit(""))
-
-
-def account_level(account: Column | str = "account") -> Column:
+def account_level(account: str = "account") -> Column:
     """``function``, ``subfunction``, ``aggregate`` for any other text, ``unknown`` for null."""
-    code = _padded_code(account)
-    lower_level = (
-        F.when(code.rlike(_whole_code(r"[0-9]{2}\.[0-9]{3}")), SUBFUNCTION)
-        .when(F.isnull(account), UNKNOWN)
-        .otherwise(AGGREGATE)
-    )
-    # Nested, so that a filter on the function level simplifies to a single pattern match.
-    return F.when(code.rlike(_whole_code("[0-9]{2}")), FUNCTION).otherwise(lower_level)
+    by_length = f"map(2, '{FUNCTION}', 6, '{SUBFUNCTION}', 0, '{AGGREGATE}')"
+    return F.expr(f"coalesce({by_length}[octet_length({_well_formed(account)})], '{UNKNOWN}')")
 
 
-def function_code(account: Column | str = "account") -> Column:
+def function_code(account: str = "account") -> Column:
     """The ``NN`` of a function or subfunction, else null."""
-    return _code_part(account, r"([0-9]{2})(?:\.[0-9]{3})?")
+    return F.expr(f"nullif(substr({_well_formed(account)}, 1, 2), '')")
 
 
-def subfunction_code(account: Column | str = "account") -> Column:
+def subfunction_code(account: str = "account") -> Column:
     """The final ``NNN`` of a subfunction, else null. It may recur under many functions."""
-    return _code_part(account, r"[0-9]{2}\.([0-9]{3})")
+    return F.expr(f"nullif(substr({_well_formed(account)}, 4), '')")
 
 
-def remainder_code(account: Column | str = "account") -> Column:
+def remainder_code(account: str = "account") -> Column:
     """The ``NN`` of a function's remainder line ``FUNN``, else null."""
-    return _code_part(account, "FU([0-9]{2})")
+    return F.expr(f"nullif({_captured(account, 'FU([0-9]{2})')}, '')")
 
 
-def is_malformed(account: Column | str = "account") -> Column:
+def is_malformed(account: str = "account") -> Column:
     """Whether the code starts with a digit, yet is neither a function nor a subfunction."""
-    return _padded_code(account).rlike(rf"\A{_PADDING}[0-9]") & F.isnull(function_code(account))
+    first_digit = _captured(account, "([0-9])(?s:.*)")
+    return F.expr(f"{_well_formed(account)} = '' AND {first_digit} != ''")

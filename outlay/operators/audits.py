@@ -9,6 +9,7 @@ from outlay.operators.ledger import named, slice_ledger
 from outlay.operators.ranking import descending, top
 from outlay.schemas import REPORT_KEY, TOTAL_TYPE
 from outlay.vocabulary import FUNCTION, FUNCTIONS_TOTAL, INTRA_BUDGET_TOTAL, PAID, SUBFUNCTION
+from outlay.workspace import lookup_side
 
 _STAGE_KEY = [*REPORT_KEY, "stage"]
 
@@ -49,37 +50,39 @@ def double_counting_audit(ledger: DataFrame) -> DataFrame:
 
 def hierarchy_reconciliation(ledger: DataFrame) -> DataFrame:
     """Functions whose subfunctions and remainder line do not add up to their own figure."""
-    rows = ledger.dropna(subset=_STAGE_KEY).withColumns(
-        {
-            "function_code": F.coalesce("function_code", remainder_code()),
-            "is_function": F.col("account_level") == FUNCTION,
-        }
+    # Rows outside any function fall into one group that is zero on both sides and so drops out,
+    # which is cheaper than matching every account once more in a filter.
+    rows = (
+        ledger.dropna(subset=_STAGE_KEY)
+        .withColumn("function_code", F.coalesce("function_code", remainder_code()))
+        .withColumn("is_own", F.expr(f"nvl2(function_code, account_level = '{FUNCTION}', NULL)"))
     )
-    problem = (
-        F.when(~F.bool_or("is_function"), "no_function")
-        .when(F.bool_and("is_function"), "no_detail")
+    totals = rows.groupBy(*_STAGE_KEY, "function_code").agg(
+        total_or_zero(where="is_own").alias("function_amount"),
+        total_or_zero(where="NOT is_own").alias("detail_amount"),
+        F.when(~F.bool_or("is_own"), "no_function")
+        .when(F.bool_and("is_own"), "no_detail")
         .otherwise("mismatch")
+        .alias("problem"),
     )
-    own, detail = total_or_zero(where="is_function"), total_or_zero(where="NOT is_function")
-    return (
-        rows.where("function_code IS NOT NULL")
-        .groupBy(*_STAGE_KEY, "function_code")
-        .agg(
-            own.alias("function_amount"),
-            detail.alias("detail_amount"),
-            (own - detail).cast(TOTAL_TYPE).alias("difference"),
-            problem.alias("problem"),
-        )
-        .where("difference != 0")
-    )
+    difference = f"CAST(function_amount - detail_amount AS {TOTAL_TYPE}) AS difference"
+    return totals.selectExpr("* EXCEPT (problem)", difference, "problem").where("difference != 0")
 
 
 def repeated_ledger_keys(ledger: DataFrame) -> DataFrame:
-    """Cells reported more than once; ``repeated_amount`` is what exact repeats add to their sum."""
+    """Cells reported more than once; ``repeated_amount`` is what exact repeats add to their sum.
+
+    Most cells occur once. Counting their hashes rules those out at a tenth of the shuffle, and the
+    exact grouping that follows is not misled by a collision.
+    """
     cell = [*_STAGE_KEY, "account"]
-    amounts = ledger.groupBy(*cell, "amount").agg(F.count("*").alias("copies"))
+    hashed = ledger.withColumn("cell_hash", F.xxhash64(*cell))
+    repeated = hashed.groupBy("cell_hash").count().where("count > 1").select("cell_hash")
     return (
-        amounts.groupBy(*cell)
+        hashed.join(lookup_side(repeated), "cell_hash", "left_semi")
+        .groupBy(*cell, "amount")
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*cell)
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("amount").alias("distinct_amounts"),

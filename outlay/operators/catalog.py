@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from outlay.functions.accounts import function_code
 from outlay.functions.names import plain_name, short_name
-from outlay.operators.ledger import Years, adopted_label, classify, named, slice_ledger
+from outlay.operators.ledger import (
+    Years,
+    classify,
+    clean,
+    function_labels,
+    named,
+    per_account,
+    slice_ledger,
+)
 from outlay.operators.peers import with_overall_row
 from outlay.operators.ranking import ascending, numbered
 from outlay.vocabulary import AGGREGATE, FUNCTION, SUBFUNCTION
@@ -49,7 +57,7 @@ def dimension_values(ledger: DataFrame, years: Years = None) -> DataFrame:
     lists = {
         "year": slice_ledger(ledger, years=years).select("fiscal_year"),
         "entity": ledger.select("entity"),
-        "function": slice_ledger(ledger, levels=FUNCTION).select("function_label"),
+        "function": function_labels(ledger).select("function_label"),
         "stage": ledger.select("stage"),
     }
     labelled = (
@@ -68,7 +76,7 @@ def display_names(ledger: DataFrame) -> DataFrame:
 
 def account_catalog(ledger: DataFrame) -> DataFrame:
     """Every distinct account with its classification and ``row_count``."""
-    accounts = classify(ledger.groupBy("account").agg(F.count("*").alias("row_count")))
+    accounts = classify(per_account(ledger, F.count("*").alias("row_count")))
     return accounts.select(
         "account", "account_level", "function_code", "subfunction_label", "row_count"
     )
@@ -76,13 +84,13 @@ def account_catalog(ledger: DataFrame) -> DataFrame:
 
 def hierarchy_pairs(ledger: DataFrame) -> DataFrame:
     """The distinct subfunctions, each with its function; null for an orphan."""
-    subfunctions = slice_ledger(ledger, levels=SUBFUNCTION)
-    return subfunctions.select("subfunction_label", "function_label").distinct()
+    accounts = clean(per_account(ledger, F.min("fiscal_year").alias("fiscal_year")))
+    return slice_ledger(accounts, levels=SUBFUNCTION).select("subfunction_label", "function_label")
 
 
 def aggregate_accounts(ledger: DataFrame) -> DataFrame:
     """The accounts that stay out of function sums, and how many they are."""
-    accounts = slice_ledger(ledger, levels=AGGREGATE).select("account").distinct()
+    accounts = slice_ledger(classify(per_account(ledger)), levels=AGGREGATE).select("account")
     return accounts.withColumn("account_count", accounts.agg(F.count("*")).scalar())
 
 
@@ -98,9 +106,8 @@ def function_label_history(ledger: DataFrame) -> DataFrame:
             F.count_distinct("entity").alias("entity_count"),
         )
     )
-    winners = labels.groupBy("function_code").agg(adopted_label().alias("winner"))
-    return labels.join(F.broadcast(winners), "function_code").select(
-        *labels.columns, F.expr("account = winner").alias("adopted")
+    return labels.join(F.broadcast(function_labels(ledger)), "function_code").select(
+        *labels.columns, F.expr("account = function_label").alias("adopted")
     )
 
 

@@ -7,6 +7,7 @@ from outlay.functions.ratios import total
 from outlay.operators.ledger import classify, named
 from outlay.schemas import REPORT_KEY, TOTAL_TYPE
 from outlay.vocabulary import FUNCTION
+from outlay.workspace import lookup_side
 
 # Of two filings for one report, the one that is greater in these columns prevails.
 FILING_ORDER = ("filed_at", "filing_id")
@@ -26,14 +27,19 @@ def newest_lines(filings: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*FILING_ORDER)).alias("newest"))
         .select(*REPORT_KEY, "newest.*")
     )
-    return filings.join(newest, version, "left_semi").select(*filings.columns).distinct()
+    return filings.distinct().join(newest, version).select(*filings.columns)
+
+
+def filed_reports(filings: DataFrame) -> DataFrame:
+    """The entity and year of every report that has a filing, ready to join with a ledger."""
+    return lookup_side(named(filings).select(*REPORT_KEY).distinct())
 
 
 def restatement_impact(ledger: DataFrame, filings: DataFrame) -> DataFrame:
     """The function figures that each report's newest correction adds, removes or changes."""
     columns = [*REPORT_KEY, "stage", "account", "amount"]
-    refiled = filings.select(*REPORT_KEY).distinct()
-    old = ledger.join(refiled, list(REPORT_KEY), "left_semi").selectExpr(*columns, "true AS is_old")
+    refiled = ledger.join(filed_reports(filings), list(REPORT_KEY), "left_semi")
+    old = refiled.selectExpr(*columns, "true AS is_old")
     new = newest_lines(filings.select(*columns, *FILING_ORDER, "line_no"))
     lines = classify(old.union(new.selectExpr(*columns, "false AS is_old")))
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.operators.ledger import named
-from outlay.workspace import checkpointed, ship_with_tasks
+from outlay.schemas import REPORT_KEY
+from outlay.workspace import checkpointed, lookup_side, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -21,10 +22,15 @@ def entity_identity(ledger: DataFrame, task_edges: int = TASK_EDGES) -> DataFram
     Names that share a register code belong together, over chains of any length. The current name
     is the one that reported last; the smallest on a tie.
     """
-    sightings = checkpointed(named(ledger).select("entity", "entity_code", "fiscal_year").distinct())
-    links = connected_components(_links(sightings), task_edges).toDF("entity", "identity")
-    members = checkpointed(
-        sightings.join(links, "entity", "left").withColumn("identity", F.coalesce("identity", "entity"))
+    sightings = checkpointed(named(ledger).select(*REPORT_KEY, "entity_code").distinct())
+    # Each name is tied to one name per code, so that a code with many names makes no pairs.
+    coded = sightings.where("entity_code IS NOT NULL")
+    anchors = lookup_side(coded.groupBy("entity_code").agg(F.min("entity").alias("anchor")))
+    ties = coded.join(anchors, "entity_code").select("entity", "anchor")
+    linked = lookup_side(connected_components(ties, task_edges).toDF("entity", "identity"))
+
+    members = sightings.join(linked, "entity", "left").withColumn(
+        "identity", F.coalesce("identity", "entity")
     )
     identities = members.groupBy("identity").agg(
         F.expr("min_by(entity, struct(-bigint(fiscal_year), entity))").alias("current_name"),
@@ -32,18 +38,7 @@ def entity_identity(ledger: DataFrame, task_edges: int = TASK_EDGES) -> DataFram
         F.size(F.collect_set("fiscal_year")).cast("bigint").alias("year_count"),
     )
     names = members.select("entity", "identity").distinct()
-    return names.join(checkpointed(identities), "identity").drop("identity")
-
-
-def _links(sightings: DataFrame) -> DataFrame:
-    """Tie each name to one name per code, so a code with many names makes no pairs.
-
-    Adaptive execution splits a hot key only in a join that shuffles both sides itself, hence the
-    checkpoint between an aggregation and a join on its key, here and elsewhere in this module.
-    """
-    coded = sightings.where("entity_code IS NOT NULL").select("entity", "entity_code")
-    anchors = checkpointed(coded.groupBy("entity_code").agg(F.min("entity").alias("anchor")))
-    return coded.join(anchors, "entity_code").select("entity", "anchor")
+    return names.join(lookup_side(identities), "identity").drop("identity")
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:

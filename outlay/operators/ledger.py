@@ -28,38 +28,42 @@ def with_numbers(lines: DataFrame) -> DataFrame:
 
 def classify(raw: DataFrame) -> DataFrame:
     """Add what each ``account`` says by itself: its level, function code and subfunction label."""
-    level = account_level()
-    return raw.withColumns(
-        {
-            "account_level": level,
-            "function_code": function_code(),
-            "subfunction_label": F.when(level == SUBFUNCTION, F.col("account")),
-        }
-    )
+    coded = raw.withColumns({"account_level": account_level(), "function_code": function_code()})
+    label = F.expr(f"if(account_level = '{SUBFUNCTION}', account, NULL)")
+    return coded.withColumn("subfunction_label", label)
 
 
-def adopted_label() -> Column:
-    """Among one code's labels, the one with the latest ``first_year``; the greatest on a tie."""
-    return F.max_by("account", F.struct("first_year", "account"))
+def per_account(ledger: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per distinct ``account``, with the given aggregates.
 
+    The account is restated as an aggregate. Otherwise Spark would push later filters on it below
+    the grouping, and match their patterns against every row instead of every account.
+    """
+    account = F.expr("if(count(*) > 0, account, NULL) AS account")
+    return ledger.groupBy(F.expr("account AS _key")).agg(account, *aggregates).drop("_key")
 
-def clean(raw: DataFrame) -> DataFrame:
-    """The cleaned ledger: every raw row with its place in the spending hierarchy.
 
-    A function keeps one label in all years, the one introduced last, so that series stay whole
-    across renamings. Spark drops the label lookup from plans that never read the label.
+def function_labels(ledger: DataFrame) -> DataFrame:
+    """The ``function_label`` of each ``function_code``: at most 100 rows.
+
+    A function keeps one label in all years, so that its series stay whole across renamings. It is
+    the label that was introduced last; the greatest on a tie.
     """
-    classified = classify(raw)
-    labels = (
-        slice_ledger(classified, levels=FUNCTION)
-        .groupBy("account")
-        .agg(F.min("fiscal_year").alias("first_year"))
+    return (
+        per_account(ledger, F.expr("min(fiscal_year) AS first_year"))
+        .where(account_level() == FUNCTION)
         .groupBy(function_code().alias("function_code"))
-        .agg(adopted_label().alias("function_label"))
+        .agg(F.expr("max_by(account, struct(first_year, account)) AS function_label"))
     )
-    # Two-digit codes bound the lookup to 100 rows.
-    labelled = classified.join(F.broadcast(labels), "function_code", "left")
-    return labelled.select(*raw.columns, *HIERARCHY_COLUMNS)
+
+
+def clean(raw: DataFrame) -> DataFrame:
+    """The cleaned ledger: every raw row with its place in the spending hierarchy.
+
+    Spark drops the label lookup from plans that never read the label.
+    """
+    labelled = classify(raw).join(F.broadcast(function_labels(raw)), "function_code", "left")
+    return labelled.selectExpr(*(f"`{name}`" for name in (*raw.columns, *HIERARCHY_COLUMNS)))
 
 
 def slice_ledger(

@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.functions.ratios import total
-from outlay.operators.filings import FILING_ORDER, newest_lines
+from outlay.operators.filings import FILING_ORDER, filed_reports, newest_lines
 from outlay.operators.ledger import named, slice_ledger, with_numbers
-from outlay.schemas import EXPENSE_COLUMNS, LATE_FILINGS, RAW_COLUMNS, REPORT_KEY, schema_of
+from outlay.schemas import (
+    COLUMN_TYPES,
+    EXPENSE_COLUMNS,
+    LATE_FILINGS,
+    RAW_COLUMNS,
+    REPORT_KEY,
+    schema_of,
+)
 from outlay.sources.store import PartitionedTable
-from outlay.workspace import staged
 
 _LINE_KEY = ["filing_id", "line_no"]
-_STORED_COLUMNS = (*EXPENSE_COLUMNS, *FILING_ORDER, "line_no")
+_FILING_COLUMNS = (*FILING_ORDER, "line_no")
+_STORED_COLUMNS = (*EXPENSE_COLUMNS, *_FILING_COLUMNS)
 
 
 class YearlyLedger:
@@ -45,13 +52,13 @@ class YearlyLedger:
     def store(self, raw: DataFrame) -> None:
         """Start over from a raw ledger."""
         self._ledger.recover()
-        self._ledger.overwrite(raw)
+        self._ledger.overwrite(_as_exported(raw))
 
     def reload_year(self, lines: DataFrame, year: int) -> None:
         """Replace a year with its text lines from a fresh export; an empty one changes nothing."""
         self._ledger.recover()
         export = with_numbers(slice_ledger(lines, years=year))
-        self._ledger.replace_partitions(export.select(*RAW_COLUMNS))
+        self._ledger.replace_partitions(_as_exported(export.select(*RAW_COLUMNS)))
 
     def merge(self, filings: DataFrame) -> None:
         """Let each report's newest filing, stored or incoming, replace that entity's whole year.
@@ -61,18 +68,21 @@ class YearlyLedger:
         """
         self._ledger.recover()
         self._set_aside(filings.where("entity IS NULL"))
-        incoming = named(filings).select(*_STORED_COLUMNS)
-        years = [tuple(row) for row in incoming.select("fiscal_year").distinct().collect()]
+        reports = filed_reports(filings)
+        years = [tuple(row) for row in reports.select("fiscal_year").distinct().collect()]
         if not years:
             return
         stored = self._ledger.read(years)
-        contenders = incoming.unionByName(stored.where("filing_id IS NOT NULL"))
-        # Written out, the winners have a known size: Spark broadcasts their keys if that is small
-        # and so never shuffles the ledger, and otherwise falls back to a skew-aware sort-merge.
-        with staged(newest_lines(contenders)) as winners:
-            kept = stored.join(winners.select(*REPORT_KEY).distinct(), list(REPORT_KEY), "left_anti")
-            self._ledger.rewrite_partitions(kept.unionByName(winners))
+        kept = stored.join(reports, list(REPORT_KEY), "left_anti")
+        rivals = stored.where("filing_id IS NOT NULL").join(reports, list(REPORT_KEY), "left_semi")
+        winners = newest_lines(named(filings).select(*_STORED_COLUMNS).unionByName(rivals))
+        self._ledger.rewrite_partitions(kept.unionByName(winners))
 
     def _set_aside(self, lines: DataFrame) -> None:
         unseen = lines.distinct().join(self.quarantined(), _LINE_KEY, "left_anti")
         self._quarantine.append(unseen)
+
+
+def _as_exported(raw: DataFrame) -> DataFrame:
+    """Stored as nulls, the filing columns let a search for filings skip these files unread."""
+    return raw.withColumns({name: F.lit(None).cast(COLUMN_TYPES[name]) for name in _FILING_COLUMNS})

@@ -3,7 +3,7 @@
 AMOUNT_TYPE = "decimal(18,2)"
 TOTAL_TYPE = "decimal(28,2)"
 
-_COLUMN_TYPES = {
+COLUMN_TYPES = {
     "entity": "string",
     "entity_code": "bigint",
     "state_code": "string",
@@ -25,7 +25,7 @@ _COLUMN_TYPES = {
 
 def schema_of(*columns: str) -> str:
     """The DDL text of a table made of the given ledger columns."""
-    return ", ".join(f"{column} {_COLUMN_TYPES[column]}" for column in columns)
+    return ", ".join(f"{column} {COLUMN_TYPES[column]}" for column in columns)
 
 
 # One entity's report for one year.

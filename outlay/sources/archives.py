@@ -9,6 +9,7 @@ from outlay.functions.numbers import parse_amount
 from outlay.functions.paths import folder_year, is_archive, top_folder
 from outlay.schemas import REPORT_KEY
 from outlay.sources.files import map_files
+from outlay.sources.grammar import ENCODING
 from outlay.sources.reports import in_year_folders, parse_blocks
 from outlay.sources.unpacking import (
     BAD_FOLDER,
@@ -51,7 +52,9 @@ def scan_archives(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
 
     archives = files.where(is_archive())
     blocks = map_files(in_year_folders(archives), member_blocks, MEMBER_FIELDS + BLOCK_FIELDS)
-    return parse_blocks(blocks).unionByName(outside_year_folders(archives), allowMissingColumns=True)
+    decoded = blocks.withColumns({part: F.decode(part, ENCODING) for part in ("header", "body")})
+    misplaced = outside_year_folders(archives)
+    return parse_blocks(decoded).unionByName(misplaced, allowMissingColumns=True)
 
 
 def archive_records(files: DataFrame) -> DataFrame:

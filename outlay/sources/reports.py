@@ -13,32 +13,29 @@ from pyspark.sql import functions as F
 from outlay.functions.paths import folder_year, is_report
 from outlay.operators.ledger import with_numbers
 from outlay.schemas import LINE_COLUMNS
-from outlay.sources.files import map_files
-from outlay.sources.unpacking import BLOCK_BYTES, BLOCK_FIELDS, QUOTED_TEXT, RECORD, report_blocks
+from outlay.sources.grammar import CELL, ENCODING, HEADER, PREAMBLE, QUOTED_TEXT, RECORD
 from outlay.vocabulary import OPTIONAL_HEADERS, REQUIRED_HEADERS
 
-ENCODING = "ISO-8859-1"
+BLOCK_RECORDS = 5000
 MAX_EXTRA_COLUMNS = 1000
 
-_RECORDS = f"regexp_extract_all(decode(body, '{ENCODING}'), r'{RECORD}', 0)"
+_RECORDS = f"regexp_extract_all(body, r'{RECORD}', 0)"
+# A record takes over a hundred bytes, so a smaller file fits one block and need not be cut.
+_BYTES_PER_RECORD = 100
 
 
 def _cells(record: str) -> str:
     """SQL for a record's cells, still in their quotes."""
-    cell = f';((?:"{QUOTED_TEXT}"?+)?+[^;]*+)'
-    quoted = f"regexp_extract_all(';' || {record}, r'{cell}', 1)"
-    return f"""if(contains({record}, '"'), {quoted}, split({record}, ';'))"""
+    return f"regexp_extract_all(';' || {record}, r';({CELL})', 1)"
 
 
 def _unquoted(cell: str) -> str:
     """SQL for a cell's text; an empty cell is null."""
-    inner = rf"""regexp_replace({cell}, r'\A"({QUOTED_TEXT})"?+', '$1')"""
+    inner = rf"""regexp_replace({cell}, r'\A"({QUOTED_TEXT})"?', '$1')"""
     return f"""nullif(if(startswith({cell}, '"'), replace({inner}, '""', '"'), {cell}), '')"""
 
 
-def _header_names() -> str:
-    header = f"decode(header, '{ENCODING}')"
-    return f"transform({_cells(header)}, cell -> {_unquoted('cell')})"
+_HEADER_NAMES = f"transform({_cells('header')}, cell -> {_unquoted('cell')})"
 
 
 def _spread(blocks: DataFrame) -> DataFrame:
@@ -47,9 +44,22 @@ def _spread(blocks: DataFrame) -> DataFrame:
     return blocks.hint("rebalance", *keys)
 
 
-def _file_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    reports = files.where(is_report()).select("file_path", "file_bytes")
-    return map_files(reports, lambda _, content: report_blocks(content, block_bytes), BLOCK_FIELDS)
+def _sections(files: DataFrame) -> DataFrame:
+    """Each CSV file's ``title``, which is its first line, its ``header`` and its ``body``."""
+    texts = files.where(is_report()).withColumn("text", F.decode("file_bytes", ENCODING))
+    return texts.selectExpr(
+        "file_path",
+        r"substring_index(text, '\n', 1) AS title",
+        f"regexp_extract(text, r'{PREAMBLE}{HEADER}', 1) AS header",
+        f"regexp_replace(text, r'{PREAMBLE}{HEADER}', '') AS body",
+    )
+
+
+def _blocks(sections: DataFrame, block_records: int) -> DataFrame:
+    """Cut each ``body`` into at least one block of whole records."""
+    runs = rf"regexp_extract_all(body, r'(?:{RECORD}|\r?\n){{1,{2 * block_records}}}+', 0)"
+    blocks = f"if(octet_length(body) > {block_records * _BYTES_PER_RECORD}, {runs}, array(body))"
+    return sections.selectExpr("* EXCEPT (body)", f"posexplode({blocks}) AS (block_no, body)")
 
 
 def parse_blocks(blocks: DataFrame, headers: Mapping[str, str] = REQUIRED_HEADERS) -> DataFrame:
@@ -58,11 +68,11 @@ def parse_blocks(blocks: DataFrame, headers: Mapping[str, str] = REQUIRED_HEADER
     A block without records leaves one row whose ``is_record`` is false, so that every file stays
     accounted for. Cells that are empty, or that the header or a short record lacks, are null.
     """
-    origin = [name for name in blocks.columns if name not in dict(BLOCK_FIELDS)]
+    origin = [name for name in blocks.columns if name not in ("block_no", "header", "body")]
     places = F.transform(
         F.lit(list(headers)), lambda name: F.array_position("names", name).cast("int") - 1
     )
-    located = blocks.withColumn("names", F.expr(_header_names())).withColumn("places", places)
+    located = blocks.withColumn("names", F.expr(_HEADER_NAMES)).withColumn("places", places)
     records = _spread(located).withColumn("fiscal_year", folder_year()).selectExpr(
         *origin, "fiscal_year", "places", f"explode_outer({_RECORDS}) AS record"
     )
@@ -76,10 +86,12 @@ def parse_blocks(blocks: DataFrame, headers: Mapping[str, str] = REQUIRED_HEADER
 
 
 def scan_reports(
-    files: DataFrame, headers: Mapping[str, str] = REQUIRED_HEADERS, block_bytes: int = BLOCK_BYTES
+    files: DataFrame,
+    headers: Mapping[str, str] = REQUIRED_HEADERS,
+    block_records: int = BLOCK_RECORDS,
 ) -> DataFrame:
     """``parse_blocks`` over every CSV file of a table of files."""
-    return parse_blocks(_file_blocks(files, block_bytes), headers)
+    return parse_blocks(_blocks(_sections(files).drop("title"), block_records), headers)
 
 
 def in_year_folders(files: DataFrame) -> DataFrame:
@@ -125,7 +137,7 @@ def union_years(files: DataFrame) -> DataFrame:
 
 
 def _other_headers(files: DataFrame, known: list[str]) -> list[str]:
-    names = _file_blocks(files).selectExpr(f"explode({_header_names()}) AS name")
+    names = _sections(files).selectExpr(f"explode({_HEADER_NAMES}) AS name")
     found = names.where(~F.col("name").isin(known)).distinct().take(MAX_EXTRA_COLUMNS + 1)
     if len(found) > MAX_EXTRA_COLUMNS:
         raise ValueError(
@@ -135,14 +147,15 @@ def _other_headers(files: DataFrame, known: list[str]) -> list[str]:
     return sorted(row.name for row in found)
 
 
-def audit_layouts(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def audit_layouts(files: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:
     """Check each CSV file's stated year, its header, and the width of its records."""
-    blocks = _spread(_file_blocks(files, block_bytes)).selectExpr(
+    sections = _sections(files).selectExpr(
         "file_path",
-        f"regexp_substr(decode(title, '{ENCODING}'), '[0-9]{{4}}') AS year_text",
-        f"{_header_names()} AS names",
-        f"{_RECORDS} AS records",
+        "regexp_substr(title, '[0-9]{4}') AS year_text",
+        f"{_HEADER_NAMES} AS names",
+        "body",
     )
+    blocks = _spread(_blocks(sections, block_records)).withColumn("records", F.expr(_RECORDS))
     ragged = F.expr(f"size(filter(records, record -> size({_cells('record')}) != size(names)))")
     layouts = (
         blocks.withColumns({"record_count": F.size("records"), "ragged_count": ragged})

@@ -1,4 +1,4 @@
-"""The byte-level work for which Spark has no reader: unzipping, and cutting reports into blocks.
+"""The byte-level work for which Spark has no reader: unzipping reports, block by block.
 
 Everything here runs inside tasks and reads its input as a stream. A block is a run of whole
 records with its report's header, so any task can parse it, however large the report.
@@ -14,11 +14,11 @@ from typing import BinaryIO
 
 import pyarrow as pa
 
+from outlay.sources.grammar import HEADER, METADATA_LINES, RECORD
 from outlay.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-METADATA_LINES = 3
 BLOCK_BYTES = 1 << 20
 
 # What became of an archive or a folder of the download.
@@ -28,13 +28,8 @@ NO_ZIP = "no_zip"
 UNREADABLE = "unreadable"
 BAD_FOLDER = "bad_folder"
 
-# The report grammar, in the syntax that Python and Java share. A quote is special only at the
-# start of a field; inside a quoted field it is written twice.
-QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-RECORD = rf'(?:[^"\r\n]++|(?<![^;\n])"{QUOTED_TEXT}"?+|"|\r(?!\n))++'
-
 _WHOLE_LINES = re.compile(rf"(?:(?:{RECORD})?+\r?\n)*+".encode())
-_HEADER = re.compile(rf"(?:\r?\n)*+((?:{RECORD})?+)".encode())
+_HEADER = re.compile(HEADER.encode())
 
 # What zipfile and its codecs raise for cut-off, corrupt, encrypted or exotic archives.
 _ARCHIVE_ERRORS = (
@@ -54,25 +49,21 @@ MEMBER_FIELDS = [
     ("member_no", pa.int32()),
     ("member_name", pa.string()),
 ]
-BLOCK_FIELDS = [
-    ("block_no", pa.int32()),
-    ("title", pa.binary()),
-    ("header", pa.binary()),
-    ("body", pa.binary()),
-]
+BLOCK_FIELDS = [("block_no", pa.int32()), ("header", pa.binary()), ("body", pa.binary())]
 
 Rows = Iterator[dict]
 
 
 def report_blocks(report: BinaryIO, block_bytes: int) -> Rows:
-    """At least one block: the report's first line, its header, and records in ``body``."""
-    title, *_ = [report.readline() for _ in range(METADATA_LINES)]
+    """At least one block of about ``block_bytes``: the report's ``header`` and some ``body``."""
+    for _ in range(METADATA_LINES):
+        report.readline()
     header = b""
     for block_no, body in enumerate(_runs_of_records(report, block_bytes)):
         if not header:
             found = _HEADER.match(body)
             header, body = found[1], body[found.end() :]
-        yield {"block_no": block_no, "title": title, "header": header, "body": body}
+        yield {"block_no": block_no, "header": header, "body": body}
 
 
 def _runs_of_records(report: BinaryIO, block_bytes: int) -> Iterator[bytes]:

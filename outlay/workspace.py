@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.sources.filesystem import Location
 
-_SETTING = "spark.checkpoint.dir"
+_FOLDER_SETTING = "spark.checkpoint.dir"
+_BROADCAST_SETTING = "spark.outlay.maxBroadcastBytes"
+_BROADCAST_BYTES = 32 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared working folder. Only a local session may go without one."""
     context = spark.sparkContext
-    root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root is None:
         if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {_SETTING} to a folder that all executors share.")
+            raise RuntimeError(f"Set {_FOLDER_SETTING} to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="outlay-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
@@ -53,6 +55,23 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def lookup_side(frame: DataFrame) -> DataFrame:
+    """Compute a table of flat columns for a join, to be broadcast only if it measures small.
+
+    Adaptive execution would notice a small side too, but only after shuffling the large one. A
+    side that is too large gets a shuffled join in which Spark can split hot keys, which it cannot
+    do while a side still ends in an aggregation on the join key.
+    """
+    frame = checkpointed(frame)
+    widths = [
+        f"8 + coalesce(octet_length(`{name}`), 0)" if kind == "string" else "16"
+        for name, kind in frame.dtypes
+    ]
+    size = frame.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
+    limit = int(frame.sparkSession.conf.get(_BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    return frame.hint("broadcast" if size <= limit else "merge")
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them; executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
