@@ -37,6 +37,12 @@ def latest_year(ledger: DataFrame) -> int | None:
     return ledger.agg(F.max("fiscal_year")).first()[0]
 
 
+def complete_years(ledger: DataFrame) -> list[int]:
+    """The ledger's years but the latest, which is usually still being filed; a lone year stays."""
+    years = sorted(row.fiscal_year for row in ledger.select("fiscal_year").distinct().collect())
+    return years[:-1] or years
+
+
 def default_years(ledger: DataFrame, offered: Sequence[int]) -> DataFrame:
     """One row with the ``check_year`` of a load and the ``dashboard_year`` to open on.
 

@@ -50,7 +50,7 @@ WHERE fiscal_year = 2023 QUALIFY position <= 20
 """
 
 
-def ledger_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger and answer SQL with bound values: watched functions' payments by state."""
     path = fresh_folder(spark, "ledger")
     store_ledger(cleaned_expenses(spark, data_dir), path)

@@ -94,9 +94,9 @@ def scan_reports(
     return parse_blocks(_blocks(_sections(files).drop("title"), block_records), headers)
 
 
-def in_year_folders(files: DataFrame) -> DataFrame:
-    """The files that lie directly in a year's folder, which decides their year."""
-    return files.where(F.isnotnull(folder_year()))
+def in_year_folders(files: DataFrame, year: int | None = None) -> DataFrame:
+    """The files that lie directly in the folder of any year, or of the given one."""
+    return files.where(F.isnotnull(folder_year()) if year is None else folder_year() == year)
 
 
 def typed_reports(files: DataFrame) -> DataFrame:
