@@ -163,13 +163,15 @@ def _selection(ledger: DataFrame, args: Namespace) -> Selection:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="outlay", description=__doc__)
-    parser.add_argument("--master", help="Spark master; by default the one that Spark is set up for")
+    parser.add_argument("--master", help="the Spark master, unless Spark is already set up")
     parser.add_argument("--rows", type=int, default=20, help="rows to print of each table")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable, *paths: str, options: Sequence[ArgumentParser] = ()) -> ArgumentParser:
+    def add(command: Callable, *paths: str, options: Sequence = ()) -> ArgumentParser:
         summary = command.__doc__
-        sub = commands.add_parser(command.__name__, help=summary, description=summary, parents=options)
+        sub = commands.add_parser(
+            command.__name__, help=summary, description=summary, parents=options
+        )
         sub.set_defaults(command=command)
         for path in paths:
             sub.add_argument(path)
@@ -181,7 +183,7 @@ def _parser() -> ArgumentParser:
     add(consolidate, "reports", "output")
     add(resume, "archives", "store", options=[publishing])
     add(watch, "archives", "store", options=[publishing]).add_argument(
-        "--every", metavar="INTERVAL", help="keep running, as in '10 minutes'; else catch up and stop"
+        "--every", metavar="INTERVAL", help="such as '10 minutes'; by default catch up and stop"
     )
     add(reload, "reports", "store", options=[publishing]).add_argument("year", type=int)
     add(merge, "filings", "store", options=[publishing])
@@ -193,7 +195,7 @@ def _parser() -> ArgumentParser:
     add(view, "ledger", options=[span, year, focus])
     add(explore, "ledger", "output", options=[span, year, focus])
     reports = add(report, "tables")
-    reports.add_argument("name", choices=list(standard_reports()), metavar="name", help="%(choices)s")
+    reports.add_argument("name", choices=standard_reports(), metavar="name", help="%(choices)s")
     reports.add_argument("--output", help="store the whole result here as Parquet")
     return parser
 

@@ -47,7 +47,8 @@ def rounded_percent(part: str, whole: str, places: int = RATE_PLACES) -> Column:
     scale = 100 * 10**places
     steps = f"({scale} * try_divide(double({part}), double({whole})))"
     exact = f"({2 * scale}BD * abs({part}) + abs({whole})) div (2BD * abs({whole}))"
-    rounded = f"if(abs({steps} % 1) BETWEEN 0.49 AND 0.51, sign({steps}) * ({exact}), rint({steps}))"
+    is_near_half = f"abs({steps} % 1) BETWEEN 0.49 AND 0.51"
+    rounded = f"if({is_near_half}, sign({steps}) * ({exact}), rint({steps}))"
     # Adding zero turns a negative zero into a plain one.
     return F.expr(f"{rounded} / {10**places} + 0D")
 

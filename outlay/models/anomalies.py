@@ -7,7 +7,7 @@ common that year, such as inflation.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.ratios import total, without_noise
@@ -50,24 +50,16 @@ def report_anomaly_scores(ledger: DataFrame) -> DataFrame:
 
     ``peer_score`` and ``history_score`` are root mean squares over the signals, so an ordinary
     report scores about one. The anomaly score combines both; position 1 is the first to audit.
+    An entity with a single report has no history score.
     """
-    history_norms, peer_norms = ["signal"], ["fiscal_year", "signal"]
-    signals = _standardised(checkpointed(_signals(ledger)), "value", peer_norms, "peer_z")
-    # The window holds one row for each year of one entity.
-    own = Window.partitionBy("entity", "signal")
-    drift = F.when(F.count("centred").over(own) > 1, F.col("centred") - F.median("centred").over(own))
-    drifts = checkpointed(signals.withColumn("drift", drift).drop("centred"))
-    judged = _standardised(drifts, "drift", history_norms, "history_z").withColumn(
-        "peer_z",
-        F.when(F.isnull("value"), _MISSING_SIGNAL).when(F.col("compares_with_peers"), F.col("peer_z")),
-    )
-
-    scores = judged.groupBy(*REPORT_KEY).agg(
-        F.expr("sqrt(avg(peer_z * peer_z))").alias("peer_score"),
-        F.expr("sqrt(avg(history_z * history_z))").alias("history_score"),
-        F.expr("max_by(signal, struct(greatest(abs(peer_z), abs(history_z)), signal))").alias(
-            "main_signal"
-        ),
+    judged = _against_history(_against_peers(checkpointed(_signals(ledger))))
+    names = F.lit([signal.name for signal in _SIGNALS])
+    strength = F.expr("zip_with(peer_z, history_z, (peer, own) -> greatest(abs(peer), abs(own)))")
+    scores = judged.select(
+        *REPORT_KEY,
+        _root_mean_square("peer_z").alias("peer_score"),
+        _root_mean_square("history_z").alias("history_score"),
+        names[F.array_position(strength, F.array_max(strength)) - 1].alias("main_signal"),
     )
     combined = F.expr("hypot(peer_score, coalesce(history_score, peer_score)) / sqrt(2)")
     scored = scores.withColumn("anomaly_score", without_noise(combined))
@@ -78,7 +70,7 @@ def report_anomaly_scores(ledger: DataFrame) -> DataFrame:
 
 
 def _signals(ledger: DataFrame) -> DataFrame:
-    """One row per report and ``signal``, with its ``value``."""
+    """One row per report, with a column for each signal."""
     figures = {
         "committed": f"stage = '{COMMITTED}' AND code IS NOT NULL",
         "paid": f"stage = '{PAID}' AND code IS NOT NULL",
@@ -101,23 +93,46 @@ def _signals(ledger: DataFrame) -> DataFrame:
         F.max("population").alias("population"),
         F.sum("line_count").alias("line_count"),
     )
-    rows = ", ".join(
-        f"'{signal.name}', {signal.value}, {signal.least_spread}D, {signal.compares_with_peers}"
-        for signal in _SIGNALS
-    )
-    columns = "signal, value, least_spread, compares_with_peers"
-    return reports.selectExpr(*REPORT_KEY, f"stack({len(_SIGNALS)}, {rows}) AS ({columns})")
+    return reports.selectExpr(*REPORT_KEY, *(f"{s.value} AS {s.name}" for s in _SIGNALS))
+
+
+def _spreads() -> Column:
+    """Each signal's spread, as an aggregate."""
+    floored = (F.greatest(_VALUES.spread(s.name), F.lit(s.least_spread)) for s in _SIGNALS)
+    return F.array(*floored)
 
 
-def _standardised(signals: DataFrame, value: str, by: list[str], name: str) -> DataFrame:
-    """Add ``centred``, the distance from the group's median, and ``name``, the same in spreads."""
-    norms = signals.groupBy(*by).agg(
-        _VALUES.median(value).alias("median"), _VALUES.spread(value).alias("spread")
+def _against_peers(signals: DataFrame) -> DataFrame:
+    """Centre each signal on its year's median, and add ``peer_z``: the same in spreads."""
+    medians = F.array(*(_VALUES.median(signal.name) for signal in _SIGNALS))
+    norms = signals.groupBy("fiscal_year").agg(medians.alias("median"), _spreads().alias("spread"))
+    centred = [f"{signal.name} - median[{at}]" for at, signal in enumerate(_SIGNALS)]
+    departures = (
+        f"coalesce(({centred[at]}) / spread[{at}], {_MISSING_SIGNAL})"
+        if signal.compares_with_peers
+        else "NULL"
+        for at, signal in enumerate(_SIGNALS)
     )
-    # At most one norm per year and signal.
-    return (
-        signals.join(F.broadcast(norms), by)
-        .withColumn("centred", F.col(value) - F.col("median"))
-        .withColumn(name, F.expr("centred / greatest(spread, least_spread)"))
-        .drop("median", "spread")
+    return signals.join(F.broadcast(norms), "fiscal_year").selectExpr(
+        *REPORT_KEY,
+        f"array({', '.join(departures)}) AS peer_z",
+        *(f"{value} AS {signal.name}" for value, signal in zip(centred, _SIGNALS)),
     )
+
+
+def _against_history(centred: DataFrame) -> DataFrame:
+    """Add ``history_z``: each signal's distance from the entity's own median, in spreads."""
+    # The window holds one row for each year of one entity.
+    own = "OVER (PARTITION BY entity)"
+    names = [signal.name for signal in _SIGNALS]
+    drift = (f"if(count({n}) {own} > 1, {n} - median({n}) {own}, NULL) AS {n}" for n in names)
+    drifts = checkpointed(centred.selectExpr(*REPORT_KEY, "peer_z", *drift))
+    return drifts.withColumn("spread", drifts.agg(_spreads()).scalar()).withColumn(
+        "history_z", F.zip_with(F.array(*names), "spread", lambda value, spread: value / spread)
+    )
+
+
+def _root_mean_square(values: str) -> Column:
+    known = f"array_compact({values})"
+    squares = f"aggregate({known}, 0D, (so_far, value) -> so_far + value * value)"
+    return F.expr(f"sqrt(try_divide({squares}, size({known})))")

@@ -40,7 +40,8 @@ def clipped_peer_mean(
     small = in_small_groups.groupBy(*_GROUP).applyInArrow(
         lambda group: _clip_in_task(group, reach), _RESULT
     )
-    clipped = reduce(DataFrame.union, _clip_across_tasks(rates, plain.where(~is_small), reach), small)
+    large = _clip_across_tasks(rates, plain.where(~is_small), reach)
+    clipped = reduce(DataFrame.union, large, small)
     totals = plain.selectExpr(*_GROUP, "count AS entity_count", "mean AS plain_mean_pct")
     return F.broadcast(totals).join(clipped, _GROUP)
 
@@ -56,7 +57,7 @@ def _moments(rates: DataFrame) -> DataFrame:
 
 
 def _clip_across_tasks(rates: DataFrame, moments: DataFrame, reach: float) -> list[DataFrame]:
-    """What remains of a group is always an interval, so a pass is one scan with no large shuffle."""
+    """What remains of a group is an interval, so a pass is one scan with no large shuffle."""
     low = F.greatest("lowest", F.col("mean") - reach * F.col("deviation"))
     high = F.least("highest", F.col("mean") + reach * F.col("deviation"))
     is_settled = F.expr("lowest = highest OR (low = lowest AND high = highest)")

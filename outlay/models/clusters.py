@@ -1,8 +1,9 @@
 """Group entities by spending mix with k-means, for fairer benchmarks than the mean of all.
 
 MLlib's k-means draws its starting points per partition, so its groups change with the file layout,
-and every restart takes dozens of passes. Here the restarts compete on a sample of fixed size chosen
-by name, and only the winner is refined on all entities, in a few passes with exact sums.
+and every restart takes dozens of passes. Here the restarts compete on a weighted sample of fixed
+size, drawn by a hash of the name (a coreset; Bachem, Lucic and Krause, 2018). Only the winner is
+refined on all entities, in a few passes with exact sums.
 """
 
 from collections.abc import Iterable, Iterator
@@ -55,8 +56,7 @@ def peer_groups(
             "share": means[:, codes].ravel(),
         }
     )
-    table = profiles.sparkSession.createDataFrame(coordinates).coalesce(1)
-    write_table(table, f"{output_dir}/mean_profiles")
+    write_table(profiles.sparkSession.createDataFrame(coordinates), f"{output_dir}/mean_profiles")
     return _assigned(profiles, centres, means).drop("profile")
 
 
@@ -65,7 +65,8 @@ def _fit(profiles: DataFrame, k: int, settled_share: float) -> tuple[np.ndarray,
     sample = as_matrix(sample_profiles(profiles, _SAMPLE_SIZE, salt=0)["profile"])
     if not len(sample):
         return sample, sample
-    centres = _best_start(sample, k)
+    rough = _local_kmeans(sample, np.ones(len(sample)), k, seed=0)
+    centres = _best_start(*_coreset(profiles, rough), k)
     means = _run_pass(profiles, centres, centres).means
     for _ in range(_MAX_PASSES):
         if len(means) < k and (extended := _with_farthest(profiles, means)) is not None:
@@ -78,19 +79,40 @@ def _fit(profiles: DataFrame, k: int, settled_share: float) -> tuple[np.ndarray,
     raise RuntimeError(f"The peer groups did not settle in {_MAX_PASSES} passes.")
 
 
-def _best_start(sample: np.ndarray, k: int) -> np.ndarray:
-    """The centres of the best of several k-means++ runs on the sample."""
-    runs = (_local_kmeans(sample, k, np.random.default_rng(seed)) for seed in range(_RESTARTS))
-    return min(runs, key=lambda centres: squared_distances(sample, centres).min(axis=1).sum())
+def _coreset(profiles: DataFrame, rough: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A sample that favours profiles far from the ``rough`` centres, and weights that undo this.
+
+    A plain sample would miss a small, distant group, however much it adds to the error.
+    """
+    fitted = _assigned(profiles, rough, rough)
+    # Narrowed to a float, the mean no longer shows the order in which the rows were added.
+    mean_square = fitted.selectExpr("float(avg(distance * distance))").first()[0] or 1.0
+    drawn = (
+        fitted.withColumn("importance", 1 + F.col("distance") ** 2 / mean_square)
+        .withColumn("priority", F.expr("importance / (1D + (xxhash64(entity) >>> 1))"))
+        .orderBy(F.desc("priority"), "entity")
+        .limit(_SAMPLE_SIZE)
+        .toArrow()
+    )
+    threshold = drawn["priority"][-1].as_py() * 2.0**63 if len(drawn) == _SAMPLE_SIZE else 0
+    return as_matrix(drawn["profile"]), np.maximum(1, threshold / drawn["importance"].to_numpy())
+
+
+def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The centres of the best of several k-means++ runs on a weighted sample."""
+    runs = (_local_kmeans(points, weights, k, seed) for seed in range(_RESTARTS))
+    return min(runs, key=lambda centres: weights @ squared_distances(points, centres).min(axis=1))
 
 
-def _local_kmeans(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    centres = points[random.integers(len(points), size=1)]
-    while len(centres) < k and (gaps := squared_distances(points, centres).min(axis=1)).any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
+def _local_kmeans(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    random = np.random.default_rng(seed)
+    centres, odds = points[:0], weights
+    while len(centres) < k and odds.any():
+        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
+        odds = weights * squared_distances(points, centres).min(axis=1)
     for _ in range(_SAMPLE_STEPS):
         groups = squared_distances(points, centres).argmin(axis=1)
-        members = (groups == np.unique(groups)[:, None]).astype(float)
+        members = weights * (groups == np.unique(groups)[:, None])
         centres = members @ points / members.sum(axis=1, keepdims=True)
     return centres
 
@@ -103,7 +125,7 @@ def _with_farthest(profiles: DataFrame, centres: np.ndarray) -> np.ndarray | Non
 
 
 def _run_pass(profiles: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _Pass:
-    """Average the profiles around ``centres``, dropping empty groups, and count who changed group."""
+    """Average the profiles around ``centres``, drop empty groups, and count who changed group."""
     tallies = profiles.mapInArrow(
         partial(_tally, centres=centres, earlier=earlier), "cell bigint, value bigint"
     )
@@ -140,4 +162,5 @@ def _assigned(profiles: DataFrame, centres: np.ndarray, means: np.ndarray) -> Da
             grouped = batch.append_column("peer_group", pa.array(groups, pa.int32()))
             yield grouped.append_column("distance", pa.array(distances))
 
-    return profiles.mapInArrow(assign, f"{profiles.schema.toDDL()}, peer_group int, distance double")
+    schema = f"{profiles.schema.toDDL()}, peer_group int, distance double"
+    return profiles.mapInArrow(assign, schema)

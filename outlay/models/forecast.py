@@ -62,7 +62,8 @@ def forecast_execution(ledger: DataFrame, year: int, output_dir: str) -> dict[st
     model = norms.withColumns(
         {f"{name}_weight": F.lit(weight) for name, weight in zip(_FEATURES, weights)}
     )
-    return {"forecasts": forecasts, **write_tables({"model": model, "errors": errors}, output_dir)}
+    stored = write_tables([("model", model), ("errors", errors)], output_dir)
+    return {"forecasts": forecasts, **stored}
 
 
 def _features(rates: DataFrame, norms: DataFrame, year: int) -> DataFrame:

@@ -28,7 +28,8 @@ def spending_profiles(ledger: DataFrame, year: int) -> DataFrame:
         F.col("function_code").cast("int").alias("code"), ratio("paid", "total_paid").alias("share")
     )
     positive = with_total_paid(totals.where("paid > 0"))
-    return positive.groupBy(*REPORT_KEY).agg(F.collect_list(coordinate).alias("profile")).drop("fiscal_year")
+    profiles = positive.groupBy(*REPORT_KEY).agg(F.collect_list(coordinate).alias("profile"))
+    return profiles.drop("fiscal_year")
 
 
 def as_matrix(sparse: pa.Array | pa.ChunkedArray, field: str = "share") -> np.ndarray:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.accounts import remainder_code
-from outlay.functions.ratios import percent, total, total_or_zero
-from outlay.operators.ledger import named, slice_ledger
+from outlay.functions.ratios import percent, rounded_percent, total, total_or_zero
+from outlay.operators.ledger import Years, named, slice_ledger
 from outlay.operators.ranking import descending, top
 from outlay.schemas import REPORT_KEY, TOTAL_TYPE
 from outlay.vocabulary import FUNCTION, FUNCTIONS_TOTAL, INTRA_BUDGET_TOTAL, PAID, SUBFUNCTION
@@ -21,10 +21,23 @@ def intra_budget_split(ledger: DataFrame, year: int) -> DataFrame:
     return rows.groupBy("entity", "account").agg(total().alias("paid"))
 
 
+def intra_budget_weight(ledger: DataFrame, years: Years) -> DataFrame:
+    """Each report's payments between its own bodies, as a percentage of all its other payments.
+
+    Function figures leave those payments out, so this is how much the indicators do not see.
+    """
+    totals = {"intra_paid": INTRA_BUDGET_TOTAL, "other_paid": FUNCTIONS_TOTAL}
+    rows = slice_ledger(named(ledger), years=years, stages=PAID, accounts=totals.values())
+    sums = (total(where=f"account = '{account}'").alias(name) for name, account in totals.items())
+    reports = rows.groupBy(*REPORT_KEY).agg(*sums)
+    return reports.withColumn("intra_pct", rounded_percent("intra_paid", "other_paid"))
+
+
 def top_intra_budget(ledger: DataFrame, year: int, n: int = 10) -> DataFrame:
     """The ``n`` entities that paid most between their own bodies."""
     rows = slice_ledger(ledger, years=year, stages=PAID, accounts=INTRA_BUDGET_TOTAL)
-    return top(rows.groupBy(*_STAGE_KEY).agg(total().alias("paid")), descending("paid", "entity"), n)
+    totals = rows.groupBy(*_STAGE_KEY).agg(total().alias("paid"))
+    return top(totals, descending("paid", "entity"), n)
 
 
 def double_counting_audit(ledger: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from outlay.operators.ledger import (
     per_account,
     slice_ledger,
 )
-from outlay.operators.peers import with_overall_row
 from outlay.operators.ranking import ascending, numbered
+from outlay.operators.reshaping import by_grain
 from outlay.vocabulary import AGGREGATE, FUNCTION, SUBFUNCTION
 
 # 2**14 hashes per sketch: exact up to that many values, a standard error of 0.8% beyond.
@@ -60,15 +60,15 @@ def dimension_values(ledger: DataFrame, years: Years = None) -> DataFrame:
 
     ``years`` limits the years on offer; the other lists cover the whole ledger.
     """
-    lists = {
-        "year": slice_ledger(ledger, years=years).select("fiscal_year"),
-        "entity": ledger.select("entity"),
-        "function": function_labels(ledger).select("function_label"),
-        "stage": ledger.select("stage"),
-    }
+    lists = [
+        ("year", slice_ledger(ledger, years=years), "fiscal_year"),
+        ("entity", ledger, "entity"),
+        ("function", function_labels(ledger), "function_label"),
+        ("stage", ledger, "stage"),
+    ]
     labelled = (
-        values.distinct().toDF("value").selectExpr(f"'{name}' AS dimension", "string(value) AS value")
-        for name, values in lists.items()
+        rows.select(column).distinct().selectExpr(f"'{name}' dimension", f"string({column}) value")
+        for name, rows, column in lists
     )
     choices = numbered(reduce(DataFrame.union, labelled), ascending("value"), within=["dimension"])
     return choices.select("dimension", "position", "value")
@@ -134,14 +134,9 @@ def approximate_profile(ledger: DataFrame) -> DataFrame:
     Each row enters one pair of sketches; the coarser grains merge those. A theta sketch keeps the
     smallest hashes, so repeats and row order cannot move an estimate.
     """
-    keys = ["fiscal_year", "state_code"]
-    cells = ledger.groupBy(*keys).agg(
+    grains = {"year_state": ["fiscal_year", "state_code"], "year": ["fiscal_year"], "overall": []}
+    cells = ledger.groupBy(grains["year_state"]).agg(
         F.count("*").alias("row_count"), _sketch("entity"), _sketch("account")
     )
-    profile = cells.rollup(*keys).agg(
-        F.expr("decode(grouping_id(), 0, 'year_state', 1, 'year', 'overall')").alias("grain"),
-        F.sum("row_count").alias("row_count"),
-        _estimate("entity"),
-        _estimate("account"),
-    )
-    return with_overall_row(profile, ["row_count", "entity_estimate", "account_estimate"])
+    row_count = F.expr("coalesce(sum(row_count), 0)").alias("row_count")
+    return by_grain(cells, grains, row_count, _estimate("entity"), _estimate("account"))

@@ -21,7 +21,8 @@ def reports_with_debut(ledger: DataFrame) -> DataFrame:
     """One row per entity and year; ``is_debut`` marks the first year of each named entity."""
     earliest = F.min("fiscal_year").over(Window.partitionBy("entity"))
     reports = ledger.select(*REPORT_KEY).distinct()
-    return reports.withColumn("is_debut", F.isnotnull("entity") & (F.col("fiscal_year") == earliest))
+    is_debut = F.isnotnull("entity") & (F.col("fiscal_year") == earliest)
+    return reports.withColumn("is_debut", is_debut)
 
 
 def completeness_by_year(ledger: DataFrame, expected: int | None = None) -> DataFrame:

@@ -30,6 +30,7 @@ from outlay.operators.ledger import (
 )
 from outlay.operators.peers import beside_peers
 from outlay.operators.ranking import ascending, descending, numbered, top
+from outlay.operators.reshaping import as_series
 from outlay.schemas import REPORT_KEY
 from outlay.vocabulary import COMMITTED, FUNCTION, PAID, SUBFUNCTION
 
@@ -109,9 +110,9 @@ def subfunction_execution(ledger: DataFrame, years: Years) -> DataFrame:
         .groupBy(*REPORT_KEY, "subfunction_label", "function_label")
         .agg(*map(stage_total, _MEASURES), F.bool_or(F.col("stage") == PAID).alias("has_paid"))
     )
-    function_has_paid = F.bool_or("has_paid").over(Window.partitionBy(*REPORT_KEY, "function_label"))
+    siblings = Window.partitionBy(*REPORT_KEY, "function_label")
     return (
-        totals.withColumn("has_paid", function_has_paid)
+        totals.withColumn("has_paid", F.bool_or("has_paid").over(siblings))
         .withColumn("rate_pct", rounded_percent("if(has_paid, paid, 0)", "committed"))
         .drop("has_paid")
     )
@@ -155,7 +156,9 @@ def execution_vs_peers(ledger: DataFrame, year: int) -> DataFrame:
     )
 
 
-def focus_lag_ranking(ledger: DataFrame, year: int, focus: str, match: Match = "exact") -> DataFrame:
+def focus_lag_ranking(
+    ledger: DataFrame, year: int, focus: str, match: Match = "exact"
+) -> DataFrame:
     """All functions, ranked by how far the focus lags the peer mean; those it lacks come last."""
     rates = execution_rates(ledger, year)
     means = rates.groupBy("function_label").agg(mean_of_rounded("rate_pct").alias("peer_mean_pct"))
@@ -176,19 +179,25 @@ def relative_execution_index(ledger: DataFrame, year: int, functions: Sequence[s
     keys = ["entity", "function_code"]
     totals = function_totals(ledger, keys, _MEASURES, year, functions)
     rates = totals.select(*keys, percent("paid", "committed").alias("rate"))
-    means = rates.groupBy("function_code").agg(F.avg("rate").alias("mean_rate"))
-    listed = F.posexplode(F.lit(list(functions)).cast("array<string>"))
-    axes = named(ledger).select("entity").distinct()
-    return (
-        axes.select("entity", listed.alias("index", "function_code"))
-        .join(rates, keys, "left")
-        .join(F.broadcast(means), "function_code", "left")
-        .selectExpr(
-            *keys,
-            "index + 1 AS list_position",
-            "try_divide(100 * coalesce(rate, 0), coalesce(mean_rate, 1)) AS entity_index",
-            "100D AS peer_index",
-        )
+    listed = F.lit(list(functions)).cast("array<string>")
+    entities = named(ledger).select("entity").distinct()
+    axes = entities.withColumn("function_code", F.explode(F.array_distinct(listed)))
+    compared = beside_peers(axes.join(rates, keys, "full"), ["function_code"], mean=F.avg("rate"))
+    return compared.select(
+        *keys,
+        F.array_position(listed, F.col("function_code")).cast("int").alias("list_position"),
+        F.expr("try_divide(100 * coalesce(rate, 0), coalesce(mean, 1))").alias("entity_index"),
+        F.lit(100.0).alias("peer_index"),
+    )
+
+
+def execution_index_series(ledger: DataFrame, year: int, functions: Sequence[str]) -> DataFrame:
+    """``relative_execution_index`` as the two series that a radar chart draws."""
+    return as_series(
+        relative_execution_index(ledger, year, functions),
+        ["entity", "function_code", "list_position"],
+        {"entity_index": "focus", "peer_index": "peer_mean"},
+        "execution_index",
     )
 
 

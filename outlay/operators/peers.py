@@ -4,11 +4,13 @@ A peer mean is a plain mean of the entities' own values, the compared entity's i
 never a ratio of sums, which the largest cities would dominate.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outlay.operators.reshaping import as_series, by_grain
+
 
 def beside_peers(indicator: DataFrame, by: Sequence[str], **statistics: Column) -> DataFrame:
     """Give each named entity's row the ``statistics`` of its ``by`` group.
@@ -31,22 +33,21 @@ def beside_peers(indicator: DataFrame, by: Sequence[str], **statistics: Column)
 
 def means_by_grain(indicator: DataFrame, value: str) -> DataFrame:
     """The count and mean of ``value`` by function and year, by each alone, and overall."""
-    cells = indicator.groupBy("function_code", "fiscal_year").agg(
-        F.count(value).alias("value_count"), F.sum(value).alias("value_sum")
+    grains = {
+        "function_year": ["function_code", "fiscal_year"],
+        "function": ["function_code"],
+        "year": ["fiscal_year"],
+        "overall": [],
+    }
+    cells = indicator.groupBy(grains["function_year"]).agg(
+        F.count(value).alias("count"), F.sum(value).alias("sum")
     )
-    grain = F.expr("array('function_year', 'function', 'year', 'overall')[int(grouping_id())]")
-    means = cells.cube("function_code", "fiscal_year").agg(
-        grain.alias("grain"),
-        F.sum("value_count").alias("value_count"),
-        F.try_divide(F.sum("value_sum"), F.sum("value_count")).alias(f"mean_{value}"),
+    return by_grain(
+        cells,
+        grains,
+        F.expr("coalesce(sum(count), 0)").alias("value_count"),
+        F.expr("try_divide(sum(sum), sum(count))").alias(f"mean_{value}"),
     )
-    return with_overall_row(means, zero_columns=["value_count"])
-
-
-def with_overall_row(summary: DataFrame, zero_columns: Sequence[str]) -> DataFrame:
-    """Make sure that a cube or rollup has its ``overall`` grain, which empty input lacks."""
-    overall = summary.sparkSession.sql("SELECT 'overall' AS grain")
-    return summary.join(overall, "grain", "full").fillna(0, list(zero_columns))
 
 
 def focus_and_mean(
@@ -63,18 +64,11 @@ def focus_and_mean(
     )
 
 
-def as_series(
-    wide: DataFrame, keys: Sequence[str], labels: Mapping[str, str], value: str
-) -> DataFrame:
-    """Stack columns into one ``value`` column, keeping nulls; ``labels`` names each ``series``."""
-    columns = [F.col(column).alias(label) for column, label in labels.items()]
-    return wide.unpivot(list(keys), columns, "series", value)
-
-
 def focus_series(
     indicator: DataFrame, by: Sequence[str], value: str, mean: Column, is_focus: Column
 ) -> DataFrame:
     """The series ``focus`` and ``peer_mean`` stacked; groups without the focus have only a mean."""
     wide = focus_and_mean(indicator, by, value, mean, is_focus)
-    series = as_series(wide, [*by, "has_focus"], {"focus": "focus", "peer_mean": "peer_mean"}, value)
+    labels = {"focus": "focus", "peer_mean": "peer_mean"}
+    series = as_series(wide, [*by, "has_focus"], labels, value)
     return series.where("has_focus OR series = 'peer_mean'").select("series", *by, value)

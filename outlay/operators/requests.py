@@ -72,7 +72,9 @@ def share_head_to_head(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def requested_unprocessed_rankings(ledger: DataFrame, requests: DataFrame, n: int = 20) -> DataFrame:
+def requested_unprocessed_rankings(
+    ledger: DataFrame, requests: DataFrame, n: int = 20
+) -> DataFrame:
     """The top ``n`` unprocessed shares for every requested year and floor on the commitment.
 
     Contenders are never paired with floors. A year's floors, numbered from the highest, cut its
@@ -82,7 +84,8 @@ def requested_unprocessed_rankings(ledger: DataFrame, requests: DataFrame, n: in
     """
     members = ["entity", "function_code"]
     order = descending("unprocessed_pct", *members)
-    shares = unprocessed_shares(_in_requested_years(ledger, requests), None, ["fiscal_year", *members])
+    requested = _in_requested_years(ledger, requests)
+    shares = unprocessed_shares(requested, years=None, keys=["fiscal_year", *members])
     contenders, floors = _cut_into_bands(shares.where("unprocessed_pct IS NOT NULL"), requests)
 
     # Block (level, index) holds the bands whose zero-based number shifted by level gives index.

@@ -16,7 +16,8 @@ from outlay.functions.ratios import (
     total_or_zero,
 )
 from outlay.operators.ledger import Years, entity_years, function_totals, named, slice_ledger
-from outlay.operators.peers import as_series, beside_peers, focus_and_mean, focus_series
+from outlay.operators.peers import beside_peers, focus_and_mean, focus_series
+from outlay.operators.reshaping import as_series
 from outlay.schemas import REPORT_KEY, TOTAL_TYPE
 from outlay.vocabulary import ADMINISTRATION, FUNCTION, GENERAL_MANAGEMENT, PAID
 
@@ -45,7 +46,8 @@ def all_shares(ledger: DataFrame, years: Years = None) -> DataFrame:
     keys = [*REPORT_KEY, "function_code"]
     totals = with_total_paid(function_totals(named(ledger), keys, ["paid"], years))
     share = rounded_percent("paid", "total_paid", SHARE_PLACES)
-    return totals.where("paid IS NOT NULL AND total_paid != 0").select(*keys, share.alias("share_pct"))
+    defined = totals.where("paid IS NOT NULL AND total_paid != 0")
+    return defined.select(*keys, share.alias("share_pct"))
 
 
 def function_share(ledger: DataFrame, years: Years, function: str) -> DataFrame:
@@ -78,7 +80,8 @@ def share_vs_peers_by_year(
 ) -> DataFrame:
     """Per year, the focus's share of a function and the mean share, side by side."""
     shares = function_share(ledger, years, function)
-    wide = focus_and_mean(shares, ["fiscal_year"], "share_pct", mean_share(), is_entity(focus, match))
+    is_focus = is_entity(focus, match)
+    wide = focus_and_mean(shares, ["fiscal_year"], "share_pct", mean_share(), is_focus)
     return wide.selectExpr("fiscal_year", "focus AS focus_pct", "peer_mean AS peer_mean_pct")
 
 

@@ -31,7 +31,9 @@ def hierarchy_composition(ledger: DataFrame, year: int) -> DataFrame:
     siblings = Window.partitionBy("entity", "node_level", parent_label)
     with_parent = nodes.withColumn("parent_paid", F.sum("paid").over(siblings).cast(TOTAL_TYPE))
     parent_pct = F.when(F.col("node_level") != "root", percent("paid", "parent_paid"))
-    return with_parent.select("entity", "node_level", *path[1:], "paid", parent_pct.alias("parent_pct"))
+    return with_parent.select(
+        "entity", "node_level", *path[1:], "paid", parent_pct.alias("parent_pct")
+    )
 
 
 def subfunction_concentration(ledger: DataFrame, year: int) -> DataFrame:

@@ -96,7 +96,9 @@ def overpayment_carryover(ledger: DataFrame) -> DataFrame:
     shifted = shifted.withColumn("fiscal_year", F.expr("try_add(fiscal_year, int(is_arrears))"))
     keys = ["entity", "fiscal_year", "function_code"]
     totals = shifted.groupBy(*keys).agg(
-        stage_total("committed"), stage_total("paid"), total(where="is_arrears").alias("carried_over")
+        stage_total("committed"),
+        stage_total("paid"),
+        total(where="is_arrears").alias("carried_over"),
     )
     excess = F.expr("paid - committed").cast(TOTAL_TYPE)
     verdict = (

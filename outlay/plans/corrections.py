@@ -30,7 +30,8 @@ class YearlyLedger:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         by_year = ["fiscal_year"]
-        self._ledger = PartitionedTable(spark, f"{root}/ledger", schema_of(*_STORED_COLUMNS), by_year)
+        schema = schema_of(*_STORED_COLUMNS)
+        self._ledger = PartitionedTable(spark, f"{root}/ledger", schema, by_year)
         self._quarantine = PartitionedTable(spark, f"{root}/quarantine", LATE_FILINGS, by_year)
 
     def rows(self) -> DataFrame:

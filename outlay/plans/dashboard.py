@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outlay.functions.captions import billions_caption, percent_caption, position_caption
 from outlay.functions.names import entity_tag, is_entity
 from outlay.functions.ratios import SHARE_PLACES, mean_of_rounded, ratio, rounded_percent, total
 from outlay.operators import (
@@ -51,7 +52,7 @@ def refresh_dashboard(
             "completeness": coverage.completeness_by_year(ledger),
             "choices": catalog.dimension_values(ledger, years),
         }
-        return write_tables(tables, output_dir)
+        return write_tables(tables.items(), output_dir)
 
 
 def _function_figures(ledger: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -112,16 +113,21 @@ def _comparison_panels(ledger: DataFrame, selection: Selection) -> dict[str, Dat
     """Panels that set the focus against its peers."""
     year, focus = selection.year, (selection.focus, selection.match)
     over_time = (ledger, selection.years, selection.series_function, *focus)
-    is_focus = is_entity(*focus)
+    is_focus, by_series = is_entity(*focus), ["series", "fiscal_year"]
+    headlines = {
+        "committed_text": billions_caption("committed_billions"),
+        "paid_text": billions_caption("paid_billions"),
+        "rate_text": percent_caption("rate_pct"),
+    }
     rates = execution.execution_vs_peers(ledger, year)
-    radar = execution.relative_execution_index(ledger, year, selection.watched_functions)
+    radar = execution.execution_index_series(ledger, year, selection.watched_functions)
     return {
-        "overview": execution.entity_overview(ledger, year).where(is_focus),
+        "overview": execution.entity_overview(ledger, year).where(is_focus).withColumns(headlines),
         "findings": findings.findings_summary(ledger, year).where(is_focus),
         "execution_vs_peers": rates.where(is_focus).orderBy("difference_pp"),
-        "execution_index": radar.where(is_focus).orderBy("list_position"),
-        "per_capita_series": per_capita.per_capita_series(*over_time).orderBy("series", "fiscal_year"),
-        "share_series": shares.budget_share_series(*over_time).orderBy("series", "fiscal_year"),
+        "execution_index": radar.where(is_focus).orderBy("series", "list_position"),
+        "per_capita_series": per_capita.per_capita_series(*over_time).orderBy(by_series),
+        "share_series": shares.budget_share_series(*over_time).orderBy(by_series),
     }
 
 
@@ -130,6 +136,7 @@ def _group_panels(ledger: DataFrame, selection: Selection) -> dict[str, DataFram
     year = selection.year
     tag = entity_tag(selection.focus, selection.comparison, selection.match)
     ranks = per_capita.per_capita_rank(ledger, year, selection.per_capita_functions)
+    ranks = ranks.withColumn("position_text", position_caption())
     weights = shares.budget_share(ledger, year, selection.share_function)
     spread = execution.execution_dispersion(ledger, year, selection.min_entities)
     return {

@@ -15,7 +15,7 @@ from outlay.operators.validation import with_faults
 from outlay.schemas import RAW_COLUMNS
 from outlay.sources.archives import ingest_log, outside_year_folders, scan_archives
 from outlay.sources.reports import in_year_folders, scan_reports
-from outlay.sources.store import open_ledger, store_ledger, write_tables
+from outlay.sources.store import open_ledger, store_ledger, write_table, write_tables
 from outlay.sources.unpacking import EXTRACTED
 from outlay.workspace import checkpointed, staged
 
@@ -52,7 +52,7 @@ def load_archives(files: DataFrame, output_dir: str, check_rows: int = 10) -> Lo
         latest = latest_year(ledger)
         check = best_execution(ledger, [] if latest is None else latest - 1, check_rows)
         tables = {"log": log, "year_counts": year_counts(ledger), "check": check}
-        stored = write_tables(tables, output_dir)
+        stored = write_tables(tables.items(), output_dir)
     return Load(ledger, stored["log"], stored["check"])
 
 
@@ -69,7 +69,7 @@ def consolidate_reports(files: DataFrame, output_dir: str) -> dict[str, DataFram
         "year_counts": year_counts(ledger),
         "set_aside": outside_year_folders(files.where(is_report())),
     }
-    return {"ledger": ledger, **write_tables(reports, output_dir)}
+    return {"ledger": ledger, **write_tables(reports.items(), output_dir)}
 
 
 def check_ledger(
@@ -77,23 +77,31 @@ def check_ledger(
 ) -> dict[str, DataFrame]:
     """Open a stored ledger's view and store its ``completeness`` and a year's ``best_rates``."""
     view = open_ledger(spark, ledger_path)
-    checks = {"completeness": completeness_by_year(view), "best_rates": best_execution(view, year, n)}
-    return write_tables(checks, output_dir)
+    checks = {
+        "completeness": completeness_by_year(view),
+        "best_rates": best_execution(view, year, n),
+    }
+    return write_tables(checks.items(), output_dir)
 
 
 def screen_lines(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Split text lines into the tables ``accepted``, typed, and ``quarantined``, with reasons.
+    """Store text lines as either ``accepted``, typed, or ``quarantined``, as text with reasons.
 
-    The table ``counts`` says how many of each every source file has.
+    The two are partitions of the table ``lines``, so that one pass writes both. The table
+    ``counts`` says how many of each every source file has.
     """
-    with staged(with_faults(lines).withColumn("is_sound", F.size("reasons") == 0)) as checked:
-        counts = checked.groupBy("source_file").agg(
-            F.count_if("is_sound").alias("accepted"),
-            F.count_if(~F.col("is_sound")).alias("quarantined"),
-        )
-        tables = {
-            "accepted": checked.where("is_sound").select("line_id", "source_file", *RAW_COLUMNS),
-            "quarantined": checked.where("NOT is_sound").select(*lines.columns, "reasons"),
-            "counts": counts,
-        }
-        return write_tables(tables, output_dir)
+    is_faulty = F.size("reasons") > 0
+    texts = {name: F.when(is_faulty, F.col(name)) for name in ("population_text", "amount_text")}
+    verdict = F.when(is_faulty, "quarantined").otherwise("accepted")
+    judged = with_faults(lines).withColumns({**texts, "verdict": verdict})
+    stored = write_table(judged, f"{output_dir}/lines", partition_by=["verdict"])
+
+    is_accepted = F.col("verdict") == "accepted"
+    counts = stored.groupBy("source_file").agg(
+        F.count_if(is_accepted).alias("accepted"), F.count_if(~is_accepted).alias("quarantined")
+    )
+    return {
+        "accepted": stored.where(is_accepted).select("line_id", "source_file", *RAW_COLUMNS),
+        "quarantined": stored.where(~is_accepted).select(*lines.columns, "reasons"),
+        "counts": write_table(counts, f"{output_dir}/counts"),
+    }

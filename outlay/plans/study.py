@@ -1,5 +1,6 @@
 """The exploratory study: fifteen analyses over one stored ledger."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,28 +12,30 @@ from outlay.plans.selection import Selection
 from outlay.sources.store import store_ledger, write_tables
 
 
-def study_analyses(ledger: DataFrame, selection: Selection) -> dict[str, DataFrame]:
+def study_analyses(ledger: DataFrame, selection: Selection) -> Iterator[tuple[str, DataFrame]]:
     """The study's analyses by name, from the data checks to the comparisons with the peers."""
     year, years = selection.year, selection.years
     focus = (selection.focus, selection.match)
     per_head, share = selection.per_capita_functions, selection.share_function
-    return {
-        "completeness_by_year": coverage.completeness_by_year(ledger),
-        "hierarchy_pairs": catalog.hierarchy_pairs(ledger),
-        "aggregate_accounts": catalog.aggregate_accounts(ledger),
-        "top_intra_budget": audits.top_intra_budget(ledger, year),
-        "intra_budget_split": audits.intra_budget_split(ledger, year),
-        "execution_rate": execution.execution_rates(ledger, year),
-        "execution_by_year": execution.execution_by_year(ledger, years),
-        "execution_dispersion": execution.execution_dispersion(ledger, year, selection.min_entities),
-        "function_drilldown": execution.function_drilldown(ledger, year, selection.drilldown_function),
-        "unprocessed_ratio": unprocessed.unprocessed_ratio(ledger, year),
-        "per_capita": per_capita.per_capita(ledger, year, per_head),
-        "budget_share": shares.budget_share(ledger, year, share),
-        "execution_vs_peers_all": execution.focus_lag_ranking(ledger, year, *focus),
-        "per_capita_gap": per_capita.per_capita_gap(ledger, years, per_head),
-        "share_vs_peers_by_year": shares.share_vs_peers_by_year(ledger, years, share, *focus),
-    }
+    detail, min_entities = selection.drilldown_function, selection.min_entities
+
+    yield "completeness_by_year", coverage.completeness_by_year(ledger)
+    yield "hierarchy_pairs", catalog.hierarchy_pairs(ledger)
+    yield "aggregate_accounts", catalog.aggregate_accounts(ledger)
+    yield "top_intra_budget", audits.top_intra_budget(ledger, year)
+    yield "intra_budget_split", audits.intra_budget_split(ledger, year)
+
+    yield "execution_rate", execution.execution_rates(ledger, year)
+    yield "execution_by_year", execution.execution_by_year(ledger, years)
+    yield "function_drilldown", execution.function_drilldown(ledger, year, detail)
+    yield "unprocessed_ratio", unprocessed.unprocessed_ratio(ledger, year)
+    yield "per_capita", per_capita.per_capita(ledger, year, per_head)
+
+    yield "execution_dispersion", execution.execution_dispersion(ledger, year, min_entities)
+    yield "budget_share", shares.budget_share(ledger, year, share)
+    yield "per_capita_gap", per_capita.per_capita_gap(ledger, years, per_head)
+    yield "share_vs_peers_by_year", shares.share_vs_peers_by_year(ledger, years, share, *focus)
+    yield "execution_vs_peers_all", execution.focus_lag_ranking(ledger, year, *focus)
 
 
 def write_study(ledger: DataFrame, output_dir: str, selection: Selection) -> DataFrame:

@@ -72,7 +72,8 @@ SUBFUNCTION_EXECUTION_SQL = f"""{WITH_LEDGER}
 SELECT entity, subfunction_label, function_label, committed, paid,
     CASE WHEN EXISTS (
             SELECT * FROM subfunctions
-            WHERE entity = t.entity AND function_label = t.function_label AND {IN_YEAR} AND {IS_PAID}
+            WHERE entity = t.entity AND function_label = t.function_label
+                AND {IN_YEAR} AND {IS_PAID}
          ) THEN rate::DOUBLE
          WHEN committed != 0 THEN 0 END AS rate_pct
 FROM {stage_sums("entity, subfunction_label, function_label", _OF_YEAR, "subfunctions")} t
@@ -186,6 +187,19 @@ FROM axes LEFT JOIN rates USING (entity, function_code) LEFT JOIN means USING (f
 """
 
 
+def execution_index_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relative execution index in long form: the two series of each entity's radar chart."""
+    ledger = cleaned_expenses(spark, data_dir)
+    return execution.execution_index_series(ledger, YEAR, Selection.watched_functions)
+
+
+EXECUTION_INDEX_SERIES_SQL = f"""
+SELECT entity, function_code, list_position, unnest(['focus', 'peer_mean']) AS series,
+    unnest([entity_index, peer_index]) AS execution_index
+FROM ({RELATIVE_EXECUTION_INDEX_SQL})
+"""
+
+
 def execution_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each entity's rate per function swings from year to year."""
     return execution.execution_volatility(cleaned_expenses(spark, data_dir), YEARS)
@@ -195,8 +209,10 @@ EXECUTION_VOLATILITY_SQL = f"""{WITH_LEDGER},
 rates AS {stage_sums("entity, function_code, fiscal_year", f"{IN_YEARS} AND entity IS NOT NULL")}
 SELECT r.entity, r.function_code, count(r.rate) AS year_count,
     min(r.rate)::DOUBLE AS min_pct, max(r.rate)::DOUBLE AS max_pct,
-    max(abs(r.rate - p.rate))::DOUBLE AS largest_swing_pp, avg(abs(r.rate - p.rate)) AS mean_swing_pp
+    max(abs(r.rate - p.rate))::DOUBLE AS largest_swing_pp,
+    avg(abs(r.rate - p.rate)) AS mean_swing_pp
 FROM rates r LEFT JOIN rates p
-    ON p.entity = r.entity AND p.function_code = r.function_code AND p.fiscal_year = r.fiscal_year - 1
+    ON p.entity = r.entity AND p.function_code = r.function_code
+    AND p.fiscal_year = r.fiscal_year - 1
 GROUP BY r.entity, r.function_code HAVING year_count >= 2
 """

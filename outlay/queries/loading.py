@@ -115,7 +115,7 @@ def ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load what had landed before 2024, then the rest, then find nothing new; totals per archive."""
+    """Load what landed before 2024, then the rest, then nothing new; total each archive."""
     files = read_table(spark, data_dir, "report_archives")
     ledger = ArchiveLedger(spark, fresh_folder(spark, "incremental"))
     for landed in (files.where("modified_at < TIMESTAMP_NTZ '2024-01-01'"), files, files):

@@ -30,7 +30,7 @@ def clipped_peer_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def execution_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's execution rate per function in the last complete year, as forecast before it."""
+    """Each execution rate of the last complete year, as the years before it would forecast it."""
     ledger = cleaned_expenses(spark, data_dir)
     return forecast.forecast_execution(ledger, YEAR, fresh_folder(spark, "forecast"))["forecasts"]
 

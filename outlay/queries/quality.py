@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators import audits, coverage, filings, identity, matching
-from outlay.queries.defaults import OPEN_YEAR, YEAR, cleaned_expenses
+from outlay.queries.defaults import OPEN_YEAR, YEAR, YEARS, cleaned_expenses
 from outlay.queries.sql_parts import (
     IN_YEAR,
+    IN_YEARS,
     IS_FUNCTION,
-    IS_MALFORMED,
     IS_PAID,
     IS_REMAINDER,
     IS_SUBFUNCTION,
@@ -79,6 +79,23 @@ GROUP BY entity, account
 """
 
 
+def intra_budget_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year by year, how large each entity's internal payments are beside its other payments."""
+    return audits.intra_budget_weight(read_table(spark, data_dir, "expenses"), YEARS)
+
+
+INTRA_BUDGET_WEIGHT_SQL = f"""
+SELECT entity, fiscal_year,
+    {money(f"account = '{INTRA_BUDGET_TOTAL}'")} AS intra_paid,
+    {money(f"account = '{FUNCTIONS_TOTAL}'")} AS other_paid,
+    {rounded("intra_paid", "other_paid")}::DOUBLE AS intra_pct
+FROM expenses
+WHERE {IN_YEARS} AND {IS_PAID} AND entity IS NOT NULL
+    AND account IN ('{INTRA_BUDGET_TOTAL}', '{FUNCTIONS_TOTAL}')
+GROUP BY entity, fiscal_year
+"""
+
+
 def top_intra_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten entities that paid most between their own bodies."""
     return audits.top_intra_budget(read_table(spark, data_dir, "expenses"), YEAR)

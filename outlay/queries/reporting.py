@@ -7,6 +7,7 @@ from outlay.plans.dashboard import refresh_dashboard
 from outlay.plans.ingest import check_ledger
 from outlay.plans.selection import Selection
 from outlay.plans.study import run_study
+from outlay.queries.catalog import FUNCTION_CASCADE_SQL
 from outlay.queries.defaults import FOCUS_TOWN, YEAR, YEARS, cleaned_expenses
 from outlay.queries.sql_parts import (
     IN_YEAR,
@@ -35,6 +36,16 @@ GROUP BY state_code, function_label
 """
 
 
+def stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned ledger as partitioned Parquet, and read it back through its named view."""
+    path = fresh_folder(spark, "ledger")
+    written = store_ledger(cleaned_expenses(spark, data_dir), path)
+    return open_ledger(spark, path).select(*written.columns)
+
+
+STORED_LEDGER_SQL = FUNCTION_CASCADE_SQL
+
+
 def ledger_smoke_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger, run its standing checks on the view, and return the best rates of 2023."""
     folder = fresh_folder(spark, "check")
@@ -43,7 +54,7 @@ def ledger_smoke_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEDGER_SMOKE_CHECK_SQL = f"""{WITH_LEDGER}
-SELECT (row_number() OVER (ORDER BY rate DESC, entity, state_code, function_label))::INT AS position,
+SELECT row_number() OVER (ORDER BY rate DESC, entity, state_code, function_label)::INT AS position,
     fiscal_year, entity, state_code, function_label, committed, paid, rate::DOUBLE AS rate_pct
 FROM {stage_sums("fiscal_year, entity, state_code, function_label", IS_EXECUTION)}
 WHERE fiscal_year = 2023 QUALIFY position <= 20
@@ -52,9 +63,7 @@ WHERE fiscal_year = 2023 QUALIFY position <= 20
 
 def payments_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger and answer SQL with bound values: watched functions' payments by state."""
-    path = fresh_folder(spark, "ledger")
-    store_ledger(cleaned_expenses(spark, data_dir), path)
-    open_ledger(spark, path)
+    stored_ledger(spark, data_dir)
     values = {"year": YEAR, "stage": PAID, "codes": list(Selection.watched_functions)}
     return run_sql(spark, _PAYMENTS_BY_STATE, values)
 

@@ -17,7 +17,7 @@ IS_EXECUTION = f"stage IN ('{COMMITTED}', '{PAID}')"
 IN_YEAR = "fiscal_year = 2024"
 IN_YEARS = "fiscal_year BETWEEN 2020 AND 2024"
 
-# Opens a WITH clause with the cleaned "ledger" and its rows at "functions" and "subfunctions" level.
+# Opens a WITH clause with the cleaned "ledger" and its levels "functions" and "subfunctions".
 WITH_LEDGER = f"""
 WITH coded AS (SELECT *, {CODE} AS code FROM expenses),
 labels AS (
@@ -43,7 +43,9 @@ subfunctions AS (SELECT * FROM ledger WHERE account_level = 'subfunction')"""
 # The lines of each named report's prevailing filing.
 NEWEST_LINES = f"""(
     SELECT DISTINCT *, {CODE} AS code FROM late_filings WHERE entity IS NOT NULL
-    QUALIFY rank() OVER (PARTITION BY entity, fiscal_year ORDER BY filed_at DESC, filing_id DESC) = 1
+    QUALIFY rank() OVER (
+        PARTITION BY entity, fiscal_year ORDER BY filed_at DESC, filing_id DESC
+    ) = 1
 )"""
 
 

@@ -5,8 +5,8 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.functions.numbers import parse_amount
 from outlay.functions.paths import folder_year, is_archive, top_folder
+from outlay.operators.ledger import with_numbers
 from outlay.schemas import REPORT_KEY
 from outlay.sources.files import map_files
 from outlay.sources.grammar import ENCODING
@@ -23,7 +23,7 @@ from outlay.sources.unpacking import (
     report_blocks,
 )
 from outlay.vocabulary import REQUIRED_HEADERS
-from outlay.workspace import checkpointed
+from outlay.workspace import checkpointed, lookup_side
 
 
 def outside_year_folders(files: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def ingest_report(files: DataFrame) -> DataFrame:
         F.count("row_count").alias("folder_reports"),
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("folder_rows"),
     )
-    return log.join(folders, "folder")
+    return log.join(lookup_side(folders), "folder")
 
 
 def repeated_exports(files: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def repeated_exports(files: DataFrame) -> DataFrame:
     A member's lines for one entity are fingerprinted by two sums of 64-bit hashes. Sums ignore
     order, count repeats, and aggregate partially, so no report is ever gathered in one place.
     """
-    lines = scan_archives(files).where("is_record").withColumn("amount", parse_amount("amount_text"))
+    lines = with_numbers(scan_archives(files).where("is_record"))
     cells = ["stage", "account", "amount"]
     # The hash skips nulls, so it is also told which cells they are.
     content = [*cells, *map(F.isnull, cells)]

@@ -38,7 +38,7 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     return _as_file_table(scan, root).union(empty.withColumn("file_bytes", F.lit(b"")))
 
 
-def stream_folder(spark: SparkSession, root: str, bytes_per_batch: str = "64g") -> DataFrame:
+def stream_folder(spark: SparkSession, root: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """The files that land below ``root``, however old their modification time."""
     root = Location(spark, root).qualified()
     reader = spark.readStream.format("binaryFile").options(
@@ -90,4 +90,6 @@ def _list_empty_entries(batches: Iterable[pa.RecordBatch], root: str) -> Iterato
                 for entry in entries
                 if entry.is_file and entry.size == 0 and not entry.base_name.startswith(("_", "."))
             ]
-            yield pa.RecordBatch.from_pylist(rows if entries else [{"file_path": f"{folder}/"}], _LISTING)
+            if not entries:
+                rows = [{"file_path": f"{folder}/"}]
+            yield pa.RecordBatch.from_pylist(rows, _LISTING)

@@ -30,9 +30,15 @@ def _cells(record: str) -> str:
 
 
 def _unquoted(cell: str) -> str:
-    """SQL for a cell's text; an empty cell is null."""
-    inner = rf"""regexp_replace({cell}, r'\A"({QUOTED_TEXT})"?', '$1')"""
-    return f"""nullif(if(startswith({cell}, '"'), replace({inner}, '""', '"'), {cell}), '')"""
+    """SQL for a cell's text; an empty cell is null. Only inner quotes need the slow last branch."""
+    bare = f"""replace({cell}, '"')"""
+    parts = f'"({QUOTED_TEXT})"?([^;]*)'
+    inside, after = (f"regexp_extract({cell}, r'{parts}', {group})" for group in (1, 2))
+    return f"""nullif(CASE
+        WHEN NOT startswith({cell}, '"') THEN {cell}
+        WHEN octet_length({cell}) - octet_length({bare}) = 2 THEN {bare}
+        ELSE replace({inside}, '""', '"') || {after}
+    END, '')"""
 
 
 _HEADER_NAMES = f"transform({_cells('header')}, cell -> {_unquoted('cell')})"

@@ -1,7 +1,7 @@
 """Store results and ledgers as plain Parquet tables that any tool can read."""
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
@@ -28,11 +28,14 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return frame.sparkSession.read.schema(frame.schema).parquet(path).to(frame.schema.toNullable())
 
 
-def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace one table per name below ``folder``; the writes share the cluster side by side."""
+def write_tables(tables: Iterable[tuple[str, DataFrame]], folder: str) -> dict[str, DataFrame]:
+    """Replace one table per name below ``folder``, and return them as stored.
+
+    Each write starts as soon as its table is named, and they share the cluster side by side.
+    """
     with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
         pending = {}
-        for name, frame in frames.items():
+        for name, frame in tables:
             write = inheritable_thread_target(frame.sparkSession)(write_table)
             pending[name] = pool.submit(write, frame, f"{folder}/{name}")
         return {name: table.result() for name, table in pending.items()}
@@ -70,13 +73,11 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
-        if not Location(self.spark, self.path).exists():
+        folders = [self.path] if partitions is None else map(self._folder, partitions)
+        present = [folder for folder in folders if Location(self.spark, folder).exists()]
+        if not present:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if partitions is None:
-            return rows
-        wanted = ["/".join(map(str, partition)) for partition in partitions]
-        return rows.where(F.concat_ws("/", *self.partition_by).isin(wanted))
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*present)
 
     def overwrite(self, frame: DataFrame) -> None:
         """Replace the whole table."""
@@ -94,8 +95,7 @@ class PartitionedTable:
         written = self._write(frame, "overwrite")
         no_rows = frame.drop(*self.partition_by).limit(0)
         for partition in set(including) - written:
-            folders = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
-            no_rows.write.mode("overwrite").parquet("/".join([self.path, *folders]))
+            no_rows.write.mode("overwrite").parquet(self._folder(partition))
 
     def rewrite_partitions(self, frame: DataFrame) -> None:
         """Replace partitions with rows that were derived from them.
@@ -120,6 +120,10 @@ class PartitionedTable:
     def _pending(self) -> str:
         return f"{self.path.rstrip('/')}.pending"
 
+    def _folder(self, partition: Partition) -> str:
+        names = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
+        return "/".join([self.path, *names])
+
     def _publish(self, copy: str) -> None:
         self.replace_partitions(replace(self, path=copy).read())
         Location(self.spark, f"{copy}/_READY").rename("_PUBLISHED")

@@ -23,7 +23,7 @@ def filing_activity(filings: DataFrame, root: str, interval: str | None = None)
     so a batch touches only the last few months.
     """
     bits = (
-        f"if({counts}, 1L << (line_no & 63), 0L) AS {name}" for name, counts in _COUNTED_LINES.items()
+        f"if({rule}, 1L << (line_no & 63), 0L) AS {name}" for name, rule in _COUNTED_LINES.items()
     )
     facts = filings.selectExpr(
         "100 * year(filed_at) + month(filed_at) AS filed_month",

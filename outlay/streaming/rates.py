@@ -15,6 +15,7 @@ from outlay.vocabulary import COMMITTED, FUNCTION, PAID
 
 _LINE = ["line_no", "function_code", "stage", "amount"]
 _PEER_GROUP = ["fiscal_year", "function_code"]
+_CORES_PER_BUCKET = 4
 
 # Receipt numbers rise with time, so ranges of them keep a batch to the newest few partitions.
 # The ranges wrap around, which bounds the number of partitions whatever the numbering.
@@ -32,7 +33,8 @@ def current_rates(
     is fixed at the first start; by default it follows the size of the cluster.
     """
     spark = filings.sparkSession
-    buckets = _settled_buckets(spark, root, buckets or -(-spark.sparkContext.defaultParallelism // 4))
+    cores = spark.sparkContext.defaultParallelism
+    buckets = _settled_buckets(spark, root, buckets or max(1, cores // _CORES_PER_BUCKET))
     # A line that feeds no rate still shows that its filing exists. Blanked, all such lines of a
     # filing merge into one fact.
     line = (F.when(_feeds_rate(), F.col(column)).alias(column) for column in _LINE)
@@ -52,7 +54,7 @@ def current_rates(
 def benchmark_filings(
     filings: DataFrame, ledger: DataFrame, root: str, interval: str | None = None
 ) -> LiveTable:
-    """Keep every filing's execution rates beside the peer means that ``ledger`` has at the start."""
+    """Keep every filing's execution rates beside the peer means that ``ledger`` has now."""
     means = (
         execution_rates(ledger, keys=["entity", *_PEER_GROUP])
         .groupBy(*_PEER_GROUP)

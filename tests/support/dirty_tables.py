@@ -26,17 +26,22 @@ FUNCTIONS = ["04 - Gestão", "10 - Saúde", "12 - Ensino", "16 - Moradia"]
 LATIN_ACCOUNTS = [
     *FUNCTIONS * 8,
     *["06 - Guarda", "10", "\t12 - Ensino - Básico", "\xa016\xa0 - Moradia"],
-    *["04.122 - Geral", "10.122 - Geral", "10.301 - Básica", " 10.301 - Básica", "16.482", "99.001 - X"],
+    *["04.122 - Geral", "10.122 - Geral", "10.301 - Básica", " 10.301 - Básica"],
+    *["16.482", "99.001 - X"],
     *["FU10 - Demais Subfunções", " FU16", "FU1 - X", FUNCTIONS_TOTAL, INTRA_BUDGET_TOTAL],
     *["10-Saúde", "4 - Gestão", "10.30 - Básica", "1", "100", " - 10", "10 -", "", None],
 ]
 ACCOUNTS = [*LATIN_ACCOUNTS, " 10　 - Saúde", "10\n", "١٠ - X", "12.122 - " + "x" * 900]
-AMOUNTS = [None, 0, "0.01", -49, 49, 50, 400, -400, 800, 2000, "999999.99", 1000000, 1225000, 4000000]
+AMOUNTS = [
+    *[None, 0, "0.01", -49, 49, 50, 400, -400, 800, 2000],
+    *["999999.99", 1000000, 1225000, 4000000],
+]
 POPULATIONS = [None, 0, -5, 100, 100, 300, 300, 4000]
 NUMBER_TEXTS = [
     *["1.234,56", "1234,5", " 12.500 ", "+7", "-7,5", "0,125", "-0,005", "0", "1..2,3.4", "007"],
     *["9999999999999999,994", "9999999999999999,995", "9223372036854775807", "9" * 45],
-    *["-", "n/d", "R$ 1,00", "(1,00)", "1,00,00", "1,", ",5", "1e3", "\t1", "1\n", "\xa01", "", None],
+    *["-", "n/d", "R$ 1,00", "(1,00)", "1,00,00", "1,", ",5", "1e3"],
+    *["\t1", "1\n", "\xa01", "", None],
 ]
 YEARS = [2019, 2020, 2021, 2022, 2023, 2024, 2024, 2025]
 
@@ -107,7 +112,8 @@ def _filings(random: Random) -> list[dict]:
     lines = []
     for no in range(60):
         entity, year = random.choice([*NAMES[:8], "Nova"]), random.choice([2024, 2025, 2026])
-        owners = [None if random.random() < 0.1 else entity for _ in range(random.choice([1, 9, 70]))]
+        size = random.choice([1, 9, 70])
+        owners = [None if random.random() < 0.1 else entity for _ in range(size)]
         body = [_expense(random, entity=owner, fiscal_year=year) for owner in owners]
         delay = timedelta(hours=random.choice([1, 24, 700]), microseconds=random.randrange(2))
         lines += filing(no * 7001, random.choice([3, 3, 40, 70]), body, delay)
@@ -118,7 +124,8 @@ def _filings(random: Random) -> list[dict]:
 
 def _report_files(random: Random) -> list[dict]:
     paths = [f"{random.choice(YEARS)}/r{no}.csv" for no in range(20)]
-    paths += ["2024/R.CSV", "2024/velho/r.csv", "rascunhos/r.csv", "r.csv", "2024/r.csv.bak", "20245/r.csv"]
+    paths += ["2024/R.CSV", "2024/velho/r.csv", "rascunhos/r.csv", "r.csv"]
+    paths += ["2024/r.csv.bak", "20245/r.csv"]
     return [
         *(landed(path, random_report(random, 40)) for path in paths),
         landed("2018/vazio.csv", b""),
@@ -132,6 +139,7 @@ def _archives(random: Random) -> list[dict]:
         return name, random_report(random, 40)
 
     twice = member()
+    misplaced = ["a.zip", "2024/A.ZIP", "2017/velho/a.zip", "rascunhos/a.zip"]
     plain_copy = archive(member(), ("nota.txt", b"intact"), method=zipfile.ZIP_STORED)
     contents = {
         **{f"{random.choice(YEARS)}/a{no}.zip": archive(member()) for no in range(14)},
@@ -143,7 +151,7 @@ def _archives(random: Random) -> list[dict]:
         "2023/cortado.zip": archive(member())[:-30],
         "2023/adulterado.zip": plain_copy.replace(b"intact", b"broken"),
         "2023/nada.zip": b"",
-        **dict.fromkeys(["a.zip", "2024/A.ZIP", "2017/velho/a.zip", "rascunhos/a.zip"], archive(member())),
+        **dict.fromkeys(misplaced, archive(member())),
         "2016/nota.txt": b"texto",
     }
     return [landed(path, data, random.choice([2023, 2025])) for path, data in contents.items()]

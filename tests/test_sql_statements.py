@@ -1,21 +1,13 @@
 """Each standard report returns what its SQL statement says, on ordinary, dirty and empty tables."""
 
-import sys
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from outlay.queries.index import standard_reports
 from tests.support.compare import assert_same_rows
+from tests.support.statements import REPORTS, STATEMENTS
 from tests.support.tables import run_duckdb
 
-REPORTS = standard_reports()
-STATEMENTS = {
-    name: statement
-    for name, report in REPORTS.items()
-    if (statement := getattr(sys.modules[report.__module__], f"{name.upper()}_SQL", None))
-}
-
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir, request):
