@@ -15,7 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.models.profiles import FUNCTION_CODES, as_matrix, sample_profiles, squared_distances
+from outlay.models.profiles import (
+    FUNCTION_CODES,
+    as_matrix,
+    code_names,
+    sample_profiles,
+    squared_distances,
+)
 from outlay.sources.store import write_table
 from outlay.workspace import checkpointed, ship_with_tasks
 
@@ -52,7 +58,7 @@ def peer_groups(
     coordinates = pa.table(
         {
             "peer_group": np.repeat(np.arange(len(means), dtype=np.int32), len(codes)),
-            "function_code": pa.array([f"{code:02d}" for code in codes] * len(means), pa.string()),
+            "function_code": code_names(np.tile(codes, len(means))),
             "share": means[:, codes].ravel(),
         }
     )

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.models.profiles import FUNCTION_CODES, as_matrix
+from outlay.models.profiles import FUNCTION_CODES, as_matrix, code_names
 from outlay.operators.execution import unrounded_rates
 from outlay.operators.ledger import Years
 from outlay.workspace import checkpointed, ship_with_tasks
@@ -35,24 +35,25 @@ def entity_function_effects(ledger: DataFrame, years: Years, penalty: float = 1.
     )
     grand_mean, counts, effects = _solve(entities, penalty)
 
-    fitted = F.from_json(F.lit(str((grand_mean + effects).tolist())), "array<double>")
-    unexplained = F.aggregate(
-        "cells",
-        F.lit(0.0),
-        lambda so_far, entry: so_far + entry["sum"] - entry["count"] * fitted[entry["code"]],
-    )
-    entity_rows = entities.select(
-        F.lit("entity").alias("kind"),
-        F.col("entity").alias("member"),
+    fitted = f"array({', '.join(f'{rate}D' for rate in (grand_mean + effects).tolist())})"
+    unexplained = f"aggregate(cells, 0D, (rest, c) -> rest + c.sum - c.count * {fitted}[c.code])"
+    entity_effects = entities.selectExpr(
+        "'entity' AS kind",
+        "entity AS member",
         "observations",
-        F.lit(grand_mean).alias("grand_mean"),
-        (unexplained / (F.col("observations") + penalty)).alias("effect"),
+        f"{unexplained} / (observations + {penalty}D) AS effect",
+    )
+    codes = np.flatnonzero(counts)
+    function_effects = pa.table(
+        {
+            "kind": pa.repeat("function", len(codes)),
+            "member": code_names(codes),
+            "observations": counts[codes].astype(np.int64),
+            "effect": effects[codes],
+        }
     )
-    function_rows = [
-        ("function", f"{code:02d}", int(counts[code]), grand_mean, float(effects[code]))
-        for code in np.flatnonzero(counts)
-    ]
-    return entity_rows.union(ledger.sparkSession.createDataFrame(function_rows, entity_rows.schema))
+    both = entity_effects.union(ledger.sparkSession.createDataFrame(function_effects))
+    return both.select(*both.columns[:-1], F.lit(grand_mean).alias("grand_mean"), "effect")
 
 
 def _solve(entities: DataFrame, penalty: float) -> tuple[float, np.ndarray, np.ndarray]:

@@ -41,6 +41,11 @@ def as_matrix(sparse: pa.Array | pa.ChunkedArray, field: str = "share") -> np.nd
     return matrix
 
 
+def code_names(columns: np.ndarray) -> pa.Array:
+    """The function codes of some of the columns of ``as_matrix``."""
+    return pa.array([f"{column:02d}" for column in columns], pa.string())
+
+
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The squared distance from each point to each of the others, to about 1e-15."""
     squares = points @ (-2 * others.T)

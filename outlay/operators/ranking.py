@@ -41,7 +41,7 @@ def numbered(frame: DataFrame, order: Sequence[Column], within: Sequence[str] =
 
     This is ``row_number`` for a few groups of any size. One range sort spreads each group over
     many slices, and a position is the row's place in its slice plus the rows of earlier slices.
-    ``within`` must have a bounded number of values, such as years or function codes.
+    ``within`` must have a bounded number of values and no nulls, as years and functions do.
     """
     rows = _sorted_slices(frame, order, within)
     slices = rows.groupBy("_slice", *within).agg(

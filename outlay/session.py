@@ -2,30 +2,38 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_START_UP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # A ledger row takes about four bytes of Parquet, so one megabyte is already worth a task.
     "spark.sql.files.openCostInBytes": "1m",
+    # Report text compresses so well that a small shuffle partition is still much to parse.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Split a hot join key even where that costs the next step a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The ledger has few partitions per task; keeping their files open saves sorting every row.
     "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Sketches are kept per year and state or function: a few hundred groups, all small.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session; ``settings`` override the library's defaults."""
-    conf = SparkConf().setAppName("outlay").setAll(list({**_DEFAULTS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. The tuning yields to ``settings`` and to the cluster's own."""
+    builder = SparkSession.builder.appName("outlay").config(map={**_START_UP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

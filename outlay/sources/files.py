@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from outlay.sources.filesystem import Location
+from outlay.sources.tables import file_stream
 from outlay.sources.unpacking import Rows, expand_files
 from outlay.workspace import ship_with_tasks
 
@@ -38,12 +39,10 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     return _as_file_table(scan, root).union(empty.withColumn("file_bytes", F.lit(b"")))
 
 
-def stream_folder(spark: SparkSession, root: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
-    """The files that land below ``root``, however old their modification time."""
+def stream_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The files below ``root`` as a stream, including those that land later."""
     root = Location(spark, root).qualified()
-    reader = spark.readStream.format("binaryFile").options(
-        recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d"
-    )
+    reader = file_stream(spark).format("binaryFile").option("recursiveFileLookup", "true")
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     return _as_file_table(reader.schema(schema).load(root), root)
 

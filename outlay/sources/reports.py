@@ -25,23 +25,19 @@ _BYTES_PER_RECORD = 100
 
 
 def _cells(record: str) -> str:
-    """SQL for a record's cells, still in their quotes."""
-    return f"regexp_extract_all(';' || {record}, r';({CELL})', 1)"
-
-
-def _unquoted(cell: str) -> str:
-    """SQL for a cell's text; an empty cell is null. Only inner quotes need the slow last branch."""
-    bare = f"""replace({cell}, '"')"""
+    """SQL for the texts of a record's cells. Only a quote inside a cell takes the slowest way."""
     parts = f'"({QUOTED_TEXT})"?([^;]*)'
-    inside, after = (f"regexp_extract({cell}, r'{parts}', {group})" for group in (1, 2))
-    return f"""nullif(CASE
-        WHEN NOT startswith({cell}, '"') THEN {cell}
-        WHEN octet_length({cell}) - octet_length({bare}) = 2 THEN {bare}
+    inside, after = (f"regexp_extract(cell, r'{parts}', {group})" for group in (1, 2))
+    unquoted = f"""CASE
+        WHEN NOT startswith(cell, '"') THEN cell
+        WHEN cell RLIKE r'\\A"[^"]*"\\z' THEN substr(cell, 2, length(cell) - 2)
         ELSE replace({inside}, '""', '"') || {after}
-    END, '')"""
+    END"""
+    quoted = f"transform(regexp_extract_all(';' || {record}, r';({CELL})', 1), cell -> {unquoted})"
+    return f"""if(contains({record}, '"'), {quoted}, split({record}, ';'))"""
 
 
-_HEADER_NAMES = f"transform({_cells('header')}, cell -> {_unquoted('cell')})"
+_HEADER_NAMES = _cells("header")
 
 
 def _spread(blocks: DataFrame) -> DataFrame:
@@ -83,7 +79,7 @@ def parse_blocks(blocks: DataFrame, headers: Mapping[str, str] = REQUIRED_HEADER
         *origin, "fiscal_year", "places", f"explode_outer({_RECORDS}) AS record"
     )
     texts = [
-        F.expr(_unquoted(f"get(cells, places[{index}])")).alias(column)
+        F.expr(f"nullif(get(cells, places[{index}]), '')").alias(column)
         for index, column in enumerate(headers.values())
     ]
     return records.withColumn("cells", F.expr(_cells("record"))).select(
@@ -144,7 +140,7 @@ def union_years(files: DataFrame) -> DataFrame:
 
 def _other_headers(files: DataFrame, known: list[str]) -> list[str]:
     names = _sections(files).selectExpr(f"explode({_HEADER_NAMES}) AS name")
-    found = names.where(~F.col("name").isin(known)).distinct().take(MAX_EXTRA_COLUMNS + 1)
+    found = names.where(~F.col("name").isin("", *known)).distinct().take(MAX_EXTRA_COLUMNS + 1)
     if len(found) > MAX_EXTRA_COLUMNS:
         raise ValueError(
             f"The reports have over {MAX_EXTRA_COLUMNS} distinct headers; "
@@ -168,7 +164,7 @@ def audit_layouts(files: DataFrame, block_records: int = BLOCK_RECORDS) -> DataF
         .groupBy("file_path")
         .agg(
             F.max("year_text").alias("year_text"),
-            F.max(F.array_compact("names")).alias("names"),
+            F.max(F.array_remove("names", "")).alias("names"),
             F.sum("record_count").alias("record_count"),
             F.sum("ragged_count").alias("ragged_count"),
         )

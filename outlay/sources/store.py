@@ -1,5 +1,6 @@
 """Store results and ledgers as plain Parquet tables that any tool can read."""
 
+import re
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -19,15 +20,28 @@ LEDGER_VIEW = "ledger"
 Partition = tuple[int, ...]
 
 _CONCURRENT_WRITES = 8
+# How the names start that Spark's writers give to files and folders.
+_TABLE_ENTRY = re.compile(r"part-|\w+=|_|\.spark-staging-|\..*\.crc$")
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` and return its rows as stored."""
+    """Replace the table at ``path`` and return its rows as stored.
+
+    A folder that holds anything other than a table is refused, so a mistyped path harms nothing.
+    """
+    if strangers := _foreign_entries(frame.sparkSession, path):
+        raise FileExistsError(f"{path} is not a table and will not be replaced: {strangers[:3]}")
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).to(frame.schema.toNullable())
 
 
+def _foreign_entries(spark: SparkSession, path: str) -> list[str]:
+    if Location(spark, f"{path}/_SUCCESS").exists():
+        return []
+    return [name for name in Location(spark, path).children() if not _TABLE_ENTRY.match(name)]
+
+
 def write_tables(tables: Iterable[tuple[str, DataFrame]], folder: str) -> dict[str, DataFrame]:
     """Replace one table per name below ``folder``, and return them as stored.
 

@@ -1,6 +1,7 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from outlay import schemas
 
@@ -13,18 +14,26 @@ TABLE_SCHEMAS = {
     "view_requests": schemas.VIEW_REQUESTS,
 }
 
+_BYTES_PER_BATCH = 64 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes a backlog in bounded batches and never skips a file for being old."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of the files that it has and gains."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(TABLE_SCHEMAS[name])
     # A stream takes a folder or a pattern; the braces make a pattern that fits a lone file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -66,6 +66,13 @@ def test_a_load_replaces_the_ledger_unless_nothing_was_extracted(spark, configur
     assert sorted(output.rglob("*")) == before
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        store_ledger(ledger_of(spark, [expense("A", "10")]), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_reports_outside_year_folders_are_set_aside(spark, tmp_path):
     paths = ["2024/a.csv", "drafts/a.csv", "2024/a.txt"]
     files = [landed(path, report(record())) for path in paths]
