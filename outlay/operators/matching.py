@@ -1,44 +1,51 @@
-"""Suggest the intended account for a label whose code is malformed."""
+"""Suggest the intended account for a label whose code is malformed.
+
+The search is exact but compares few pairs. An edit spoils at most one chunk of a text, so a match
+within ``d`` edits holds one of any ``d + 1`` chunks, near where it stood. A malformed account looks
+up its rarest chunks first, and turns to one that many labels share only while a match as good as
+its best could still be missing.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.accounts import function_code, is_malformed
 from outlay.operators.ranking import ascending, top_per_group
-from outlay.workspace import checkpointed
+from outlay.workspace import checkpointed, lookup_side
+
+# A chunk that more accounts than this hold counts as common.
+FEW_HOLDERS = 1000
 
 _CHUNK = 4
 _CHUNK_KEY = ["slot", "chunk"]
 
 
-def malformed_account_matches(ledger: DataFrame, max_edits: int = 3) -> DataFrame:
+def malformed_account_matches(
+    ledger: DataFrame, max_edits: int = 3, few_holders: int = FEW_HOLDERS
+) -> DataFrame:
     """Each malformed account with the nearest well-formed one within ``max_edits``, if any.
 
-    The search is exact but compares few pairs. Each edit spoils at most one chunk of a text, so of
-    any ``max_edits + 1`` chunks one survives, at most ``max_edits`` places from where it stood.
-    A malformed account looks up just its rarest chunks, which avoids words that many labels share.
     Ties go to the account with most rows, then to the smallest.
     """
     accounts = checkpointed(ledger.groupBy("account").agg(F.count("*").alias("row_count")))
     malformed = accounts.where(is_malformed())
     sound = accounts.where(F.isnotnull(function_code())).toDF("candidate", "candidate_rows")
-
     index = _chunks(sound, "candidate", max_edits, shift=max_edits)
-    holders = index.groupBy(*_CHUNK_KEY).agg(F.count("*").alias("holders"))
-    chunks = _chunks(malformed.select("account"), "account", max_edits, shift=0)
-    rarity = chunks.join(holders, _CHUNK_KEY, "left").fillna(0, "holders")
-    probes = top_per_group(rarity, ["account"], ascending("holders", "slot"), max_edits + 1)
-
-    best = F.expr("min(struct(edit_distance, -candidate_rows, candidate))")
-    matches = (
-        probes.join(index, _CHUNK_KEY)
-        .withColumn("edit_distance", F.levenshtein("account", "candidate", max_edits))
-        .where("edit_distance >= 0")
-        .groupBy("account")
-        .agg(best.alias("best"))
-        .selectExpr("account", "best.candidate AS suggested_account", "best.edit_distance")
+    probes = checkpointed(_rarest_chunks(malformed, index, max_edits))
+
+    is_rare = F.col("holders") <= few_holders
+    best = _best(_compared(probes.where(is_rare).join(index, _CHUNK_KEY), max_edits))
+    common = probes.where(~is_rare)
+    # There are at most max_edits + 1 positions.
+    for (position,) in sorted(common.select("position").distinct().collect()):
+        best = checkpointed(best)
+        settled = best.where(F.col("match.edit_distance") < position - 1)
+        due = common.where(F.col("position") == position).join(settled, "account", "left_anti")
+        best = _best(_compared(_sharded_join(due, index), max_edits).union(best))
+
+    return malformed.join(best, "account", "left").selectExpr(
+        "account", "row_count", "match.candidate AS suggested_account", "match.edit_distance"
     )
-    return malformed.join(matches, "account", "left")
 
 
 def _chunks(texts: DataFrame, text: str, max_edits: int, shift: int) -> DataFrame:
@@ -52,3 +59,31 @@ def _chunks(texts: DataFrame, text: str, max_edits: int, shift: int) -> DataFram
     nearby = f"array_distinct(transform({starts}, at -> substring({text}, at, {_CHUNK})))"
     slots = texts.withColumn("slot", F.explode(F.expr(f"sequence(0, {last_slot})")))
     return slots.withColumn("chunk", F.explode(F.expr(nearby)))
+
+
+def _rarest_chunks(malformed: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
+    """Each account's chunks to look up, with their ``holders`` and ``position`` by rarity."""
+    holders = index.groupBy(*_CHUNK_KEY).agg(F.count("*").alias("holders"))
+    chunks = _chunks(malformed.select("account"), "account", max_edits, shift=0)
+    rarity = chunks.join(lookup_side(holders), _CHUNK_KEY, "left").fillna(0, "holders")
+    return top_per_group(rarity, ["account"], ascending("holders", "slot"), max_edits + 1)
+
+
+def _sharded_join(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Join on common chunks, with the holders of each salted over all cores."""
+    shards = probes.sparkSession.sparkContext.defaultParallelism
+    key = [*_CHUNK_KEY, "shard"]
+    asking = probes.withColumn("shard", F.explode(F.expr(f"sequence(0, {shards - 1})")))
+    holding = index.withColumn("shard", F.pmod(F.hash("candidate"), F.lit(shards)))
+    return asking.repartition(shards, *key).join(holding.repartition(shards, *key), key)
+
+
+def _compared(pairs: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs that are near enough, each as a ``match`` that sorts before any worse one."""
+    distance = F.levenshtein("account", "candidate", max_edits)
+    near = pairs.withColumn("edit_distance", distance).where("edit_distance >= 0")
+    return near.selectExpr("account", "struct(edit_distance, -candidate_rows, candidate) AS match")
+
+
+def _best(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("account").agg(F.min("match").alias("match"))

@@ -14,7 +14,7 @@ from outlay.schemas import (
     REPORT_KEY,
     schema_of,
 )
-from outlay.sources.store import PartitionedTable
+from outlay.sources.partitioned import PartitionedTable
 
 _LINE_KEY = ["filing_id", "line_no"]
 _FILING_COLUMNS = (*FILING_ORDER, "line_no")
@@ -70,14 +70,11 @@ class YearlyLedger:
         self._ledger.recover()
         self._set_aside(filings.where("entity IS NULL"))
         reports = filed_reports(filings)
-        years = [tuple(row) for row in reports.select("fiscal_year").distinct().collect()]
-        if not years:
-            return
-        stored = self._ledger.read(years)
-        kept = stored.join(reports, list(REPORT_KEY), "left_anti")
-        rivals = stored.where("filing_id IS NOT NULL").join(reports, list(REPORT_KEY), "left_semi")
+        years = self._ledger.partitions_of(reports)
+        filed = self._ledger.read(years).where("filing_id IS NOT NULL")
+        rivals = filed.join(reports, list(REPORT_KEY), "left_semi")
         winners = newest_lines(named(filings).select(*_STORED_COLUMNS).unionByName(rivals))
-        self._ledger.rewrite_partitions(kept.unionByName(winners))
+        self._ledger.upsert(winners, reports, years)
 
     def _set_aside(self, lines: DataFrame) -> None:
         unseen = lines.distinct().join(self.quarantined(), _LINE_KEY, "left_anti")

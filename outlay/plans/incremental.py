@@ -11,7 +11,8 @@ from outlay.operators.ledger import with_numbers
 from outlay.schemas import RAW_COLUMNS, REPORT_KEY, schema_of
 from outlay.sources.archives import scan_archives
 from outlay.sources.filesystem import Location
-from outlay.sources.store import PartitionedTable, write_table
+from outlay.sources.partitioned import PartitionedTable
+from outlay.sources.store import write_table
 from outlay.sources.unpacking import EXTRACTED, NO_CSV
 
 _OUTCOME = ("archive_path", "modified_at", "status", "reason")

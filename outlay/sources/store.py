@@ -1,24 +1,17 @@
 """Store results and ledgers as plain Parquet tables that any tool can read."""
 
 import re
-import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from outlay.schemas import LEDGER
 from outlay.sources.filesystem import Location
 
 LEDGER_VIEW = "ledger"
 
-# The values of a table's partition columns, which are never-null integers.
-Partition = tuple[int, ...]
-
 _CONCURRENT_WRITES = 8
 # How the names start that Spark's writers give to files and folders.
 _TABLE_ENTRY = re.compile(r"part-|\w+=|_|\.spark-staging-|\..*\.crc$")
@@ -74,77 +67,3 @@ def run_sql(
     A list of any length binds as an array: ``WHERE array_contains(:codes, function_code)``.
     """
     return spark.sql(statement, args=dict(values) if isinstance(values, Mapping) else list(values))
-
-
-@dataclass(frozen=True)
-class PartitionedTable:
-    """A Parquet table that one writer at a time updates a few partitions at a time."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType | str
-    partition_by: Sequence[str]
-
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A table that was never written is empty."""
-        folders = [self.path] if partitions is None else map(self._folder, partitions)
-        present = [folder for folder in folders if Location(self.spark, folder).exists()]
-        if not present:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*present)
-
-    def overwrite(self, frame: DataFrame) -> None:
-        """Replace the whole table."""
-        write_table(frame, self.path, self.partition_by)
-
-    def append(self, frame: DataFrame) -> set[Partition]:
-        """Add rows, and return the partitions that received some."""
-        return self._write(frame, "append")
-
-    def replace_partitions(self, frame: DataFrame, including: Collection[Partition] = ()) -> None:
-        """Replace the partitions that ``frame`` has rows for, and empty the rest of ``including``.
-
-        ``frame`` must not be read from this table. After a stop, repeating the call repairs it.
-        """
-        written = self._write(frame, "overwrite")
-        no_rows = frame.drop(*self.partition_by).limit(0)
-        for partition in set(including) - written:
-            no_rows.write.mode("overwrite").parquet(self._folder(partition))
-
-    def rewrite_partitions(self, frame: DataFrame) -> None:
-        """Replace partitions with rows that were derived from them.
-
-        Spark swaps a partition by deleting it and then moving the new one in, so a stop in between
-        would lose the only copy. The rows are therefore saved beside the table first, from where
-        ``recover`` can finish the job.
-        """
-        copy = f"{self._pending}/{uuid.uuid4().hex}"
-        replace(self, path=copy).overwrite(frame)
-        Location(self.spark, f"{copy}/_READY").touch()
-        self._publish(copy)
-        Location(self.spark, copy).delete()
-
-    def recover(self) -> None:
-        """Finish a rewrite that stopped halfway. Call it before updating the table."""
-        for name in Location(self.spark, self._pending).children():
-            if Location(self.spark, f"{self._pending}/{name}/_READY").exists():
-                self._publish(f"{self._pending}/{name}")
-
-    @property
-    def _pending(self) -> str:
-        return f"{self.path.rstrip('/')}.pending"
-
-    def _folder(self, partition: Partition) -> str:
-        names = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
-        return "/".join([self.path, *names])
-
-    def _publish(self, copy: str) -> None:
-        self.replace_partitions(replace(self, path=copy).read())
-        Location(self.spark, f"{copy}/_READY").rename("_PUBLISHED")
-
-    def _write(self, frame: DataFrame, mode: str) -> set[Partition]:
-        seen = Observation()
-        observed = frame.observe(seen, F.collect_set(F.array(*self.partition_by)).alias("keys"))
-        writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
-        return set(map(tuple, seen.get["keys"]))

@@ -7,8 +7,10 @@ from outlay.functions.ratios import rounded_percent
 from outlay.operators.coverage import reports_with_debut
 from outlay.schemas import REPORT_KEY, schema_of
 from outlay.sources.filesystem import Location
-from outlay.sources.store import PartitionedTable, write_table
+from outlay.sources.partitioned import PartitionedTable
+from outlay.sources.store import write_table
 from outlay.streaming.live import LiveTable, start
+from outlay.workspace import lookup_side
 
 _ROSTER_SCHEMA = f"{schema_of(*REPORT_KEY)}, is_debut boolean, batch_id bigint"
 _LEDGER_BATCH = -1
@@ -43,7 +45,7 @@ def track_completeness(
 def _unlisted(lines: DataFrame, roster: DataFrame) -> DataFrame:
     """The reports of ``lines`` that the roster lacks; only an unknown entity makes a debut."""
     listed = (
-        roster.join(lines.select("entity").distinct(), "entity", "left_semi")
+        roster.join(lookup_side(lines.select("entity").distinct()), "entity", "left_semi")
         .groupBy("entity")
         .agg(F.collect_list("fiscal_year").alias("years"))
     )

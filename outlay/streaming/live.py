@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from outlay.sources.store import PartitionedTable
+from outlay.sources.partitioned import PartitionedTable
+from outlay.workspace import lookup_side
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -45,6 +46,7 @@ def maintain(
     *,
     merge: Transform,
     summarise: Transform,
+    key: Sequence[str],
     partition_by: Sequence[str],
     columns: Sequence[str],
     interval: str | None,
@@ -52,8 +54,9 @@ def maintain(
     """Keep ``<root>/table`` equal to ``summarise(merge(all facts so far))``.
 
     ``merge`` condenses facts and must give the same result if any of them is repeated, which makes
-    redeliveries and replayed batches harmless. Each batch appends its merged facts to
-    ``<root>/facts`` and recomputes only the partitions that they fall in.
+    redeliveries and replayed batches harmless. Both steps must treat each ``key`` of a partition
+    on its own. A batch then appends its facts to ``<root>/facts``, summarises just the keys that it
+    brought, and upserts them into the partitions that hold them.
     """
     spark = facts.sparkSession
     known = PartitionedTable(spark, f"{root}/facts", facts.schema, partition_by)
@@ -65,9 +68,13 @@ def maintain(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         known.recover()
-        if touched := known.append(in_few_files(merge(batch))):
-            table.replace_partitions(in_few_files(summarise(merge(known.read(touched)))), touched)
-            if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-                known.rewrite_partitions(in_few_files(merge(known.read(touched))))
+        table.recover()
+        keys = lookup_side(batch.select(*partition_by, *key).distinct())
+        touched = table.partitions_of(keys)
+        known.append(in_few_files(merge(batch)))
+        history = known.read(touched).join(keys, keys.columns, "left_semi")
+        table.upsert(in_few_files(summarise(merge(history))), keys, touched)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            known.rewrite_partitions(in_few_files(merge(known.read(touched))), touched)
 
     return LiveTable(start(facts, root, on_batch, interval), lambda: table.read().select(*columns))

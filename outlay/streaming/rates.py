@@ -28,9 +28,9 @@ def current_rates(
 ) -> LiveTable:
     """Keep the execution rates of each report's newest filing, even if older ones arrive later.
 
-    The table is split by year and into ``buckets`` by entity, and a batch rewrites the parts that
-    it touches, which also removes functions that a correction no longer has. The number of buckets
-    is fixed at the first start; by default it follows the size of the cluster.
+    A batch replaces all rows of the reports that it brings, which also removes functions that a
+    correction no longer has. The table is split by year and into ``buckets`` by entity. Their
+    number is fixed at the first start; by default it follows the size of the cluster.
     """
     spark = filings.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -43,8 +43,9 @@ def current_rates(
     return maintain(
         facts,
         root,
-        merge=lambda lines: lines.distinct(),
-        summarise=lambda lines: _rates(newest_lines(lines).where("line_no IS NOT NULL"), "bucket"),
+        merge=newest_lines,
+        summarise=lambda lines: _rates(lines.where("line_no IS NOT NULL"), "bucket"),
+        key=["entity"],
         partition_by=["fiscal_year", "bucket"],
         columns=[*REPORT_KEY, "function_code", "filing_id", "committed", "paid", "rate_pct"],
         interval=interval,
@@ -79,6 +80,7 @@ def benchmark_filings(
         root,
         merge=lambda lines: lines.distinct(),
         summarise=compare,
+        key=["filing_id"],
         partition_by=["receipt_range"],
         columns=["filing_id", "entity", *_PEER_GROUP, "rate_pct", "peer_mean_pct", "difference_pp"],
         interval=interval,

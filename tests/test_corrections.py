@@ -7,7 +7,7 @@ import pytest
 
 from outlay.plans.corrections import YearlyLedger
 from outlay.queries.loading import MERGE_LATE_FILINGS_SQL
-from outlay.sources.store import PartitionedTable
+from outlay.sources.partitioned import PartitionedTable
 from outlay.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows
 from tests.support.stops import Stop, stopping_at

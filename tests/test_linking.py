@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from outlay.operators.identity import TASK_EDGES, entity_identity
-from outlay.operators.matching import malformed_account_matches
+from outlay.operators.matching import FEW_HOLDERS, malformed_account_matches
 from outlay.queries import quality
 from tests.support.compare import assert_same_rows
 from tests.support.tables import expense, frame, read_rows, run_duckdb, write_input_tables
@@ -40,7 +40,8 @@ def test_suggestions_for_the_ledger(spark, data_dir):
     assert_same_rows(quality.malformed_account_matches(spark, data_dir), expected)
 
 
-def test_suggestions_survive_edits_at_any_place(spark):
+@pytest.mark.parametrize("few_holders", [0, 3, FEW_HOLDERS])
+def test_suggestions_survive_edits_at_any_place(spark, few_holders):
     # Made-up accounts, deliberately corrupted by random edits.
     random = Random(4)
     letters = "ab é\U0001d538"
@@ -56,7 +57,18 @@ def test_suggestions_survive_edits_at_any_place(spark):
     lines = [expense("A", account) for account in accounts]
     expected = exhaustive_matches(lines)
     assert {match[-1] for match in expected} == {1, 2, 3, None}
-    assert_same_rows(malformed_account_matches(frame(spark, "expenses", lines)), expected)
+    found = malformed_account_matches(frame(spark, "expenses", lines), few_holders=few_holders)
+    assert_same_rows(found, expected)
+
+
+def test_labels_that_differ_only_in_a_number_are_not_all_compared(spark):
+    """Comparing these 1.6 billion pairs would not end in any reasonable time."""
+    accounts = spark.range(40_000).selectExpr(
+        "explode(array('10.301', '10.30')) AS code", "format_string('%06d', id * 17) AS number"
+    )
+    ledger = accounts.selectExpr("code || ' - Unidade ' || number AS account")
+    found = malformed_account_matches(ledger)
+    assert found.where("suggested_account = '10.301' || substr(account, 6)").count() == 40_000
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
