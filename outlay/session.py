@@ -8,6 +8,8 @@ _START_UP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job compiles more than the default 100 classes; a stream would recompile each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
