@@ -1,8 +1,9 @@
 """Load expenditure reports into a ledger and analyse budget execution."""
 
 import json
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +15,18 @@ from outlay.plans.corrections import YearlyLedger
 from outlay.plans.incremental import ArchiveLedger
 from outlay.plans.selection import Selection
 from outlay.queries.index import standard_reports
-from outlay.schemas import LATE_FILINGS, RAW_COLUMNS
+from outlay.schemas import EXPENSE_COLUMNS, EXPENSES, LATE_FILINGS
 from outlay.session import build_session
 from outlay.sources.files import read_folder, stream_folder
 from outlay.sources.reports import in_year_folders, scan_reports
 from outlay.sources.store import open_ledger, run_sql, store_ledger, write_table
+from outlay.sources.tables import file_stream
 from outlay.sources.unpacking import EXTRACTED
+from outlay.streaming.activity import filing_activity
 from outlay.streaming.archives import ingest_archives
+from outlay.streaming.completeness import track_completeness
+from outlay.streaming.live import results
+from outlay.streaming.rates import benchmark_filings, current_rates
 
 # What a command shows when it is done, by heading.
 Tables = Mapping[str, DataFrame]
@@ -61,6 +67,13 @@ def watch(spark: SparkSession, args: Namespace) -> Tables:
     return _publish(ArchiveLedger(spark, args.store).rows(), args)
 
 
+def seed(spark: SparkSession, args: Namespace) -> Tables:
+    """Start the yearly raw ledger in <store>, which takes corrections, from a Parquet ledger."""
+    ledger = YearlyLedger(spark, args.store)
+    ledger.store(spark.read.schema(EXPENSES).parquet(args.source).select(*EXPENSE_COLUMNS))
+    return {"years": _years(ledger.rows())}
+
+
 def reload(spark: SparkSession, args: Namespace) -> Tables:
     """Replace one year of the yearly raw ledger in <store> with a folder of reports."""
     ledger = YearlyLedger(spark, args.store)
@@ -76,6 +89,19 @@ def merge(spark: SparkSession, args: Namespace) -> Tables:
     return _publish(ledger.rows(), args)
 
 
+def follow(spark: SparkSession, args: Namespace) -> Tables:
+    """Keep completeness, rates, benchmarks and daily activity current from a folder of filings."""
+    ledger = open_ledger(spark, args.ledger)
+    feed = file_stream(spark).schema(LATE_FILINGS).parquet(args.filings)
+    jobs = {
+        "completeness": partial(track_completeness, feed, ledger),
+        "rates": partial(current_rates, feed),
+        "benchmark": partial(benchmark_filings, feed, ledger),
+        "activity": partial(filing_activity, feed),
+    }
+    return results({name: job(f"{args.output}/{name}", args.every) for name, job in jobs.items()})
+
+
 def check(spark: SparkSession, args: Namespace) -> Tables:
     """Run a stored ledger's standing checks: completeness and the best execution rates."""
     year = args.year or max(_span(open_ledger(spark, args.ledger), None))
@@ -135,7 +161,8 @@ def _years(ledger: DataFrame) -> DataFrame:
 
 def _publish(raw: DataFrame, args: Namespace) -> Tables:
     if args.ledger:
-        store_ledger(clean(raw.select(*RAW_COLUMNS)), args.ledger)
+        columns = [name for name in EXPENSE_COLUMNS if name in raw.columns]
+        store_ledger(clean(raw.select(*columns)), args.ledger)
     return {"years": _years(raw)}
 
 
@@ -177,16 +204,16 @@ def _parser() -> ArgumentParser:
             sub.add_argument(path)
         return sub
 
-    publishing, span, year, focus = _shared_options()
+    publishing, pace, span, year, focus = _shared_options()
     add(load, "archives", "output")
     add(extract, "archives", "output")
     add(consolidate, "reports", "output")
     add(resume, "archives", "store", options=[publishing])
-    add(watch, "archives", "store", options=[publishing]).add_argument(
-        "--every", metavar="INTERVAL", help="such as '10 minutes'; by default catch up and stop"
-    )
+    add(watch, "archives", "store", options=[publishing, pace])
+    add(seed, "source", "store")
     add(reload, "reports", "store", options=[publishing]).add_argument("year", type=int)
     add(merge, "filings", "store", options=[publishing])
+    add(follow, "filings", "ledger", "output", options=[pace])
     add(check, "ledger", "output", options=[year])
     add(sql, "ledger", "statement").add_argument(
         "--values", type=json.loads, default={}, metavar="JSON", help="values of the :name markers"
@@ -195,14 +222,20 @@ def _parser() -> ArgumentParser:
     add(view, "ledger", options=[span, year, focus])
     add(explore, "ledger", "output", options=[span, year, focus])
     reports = add(report, "tables")
-    reports.add_argument("name", choices=standard_reports(), metavar="name", help="%(choices)s")
+    reports.formatter_class = RawDescriptionHelpFormatter
+    reports.epilog = "\n".join(f"{key:32}{job.__doc__}" for key, job in standard_reports().items())
+    reports.add_argument("name", choices=standard_reports(), metavar="name", help="see below")
     reports.add_argument("--output", help="store the whole result here as Parquet")
     return parser
 
 
 def _shared_options() -> list[ArgumentParser]:
-    publishing, span, year, focus = groups = [ArgumentParser(add_help=False) for _ in range(4)]
+    groups = [ArgumentParser(add_help=False) for _ in range(5)]
+    publishing, pace, span, year, focus = groups
     publishing.add_argument("--ledger", help="afterwards, store the cleaned ledger here")
+    pace.add_argument(
+        "--every", metavar="INTERVAL", help="such as '10 minutes'; by default catch up and stop"
+    )
     span.add_argument(
         "--years", type=int, nargs=2, metavar=("FIRST", "LAST"), help="default: all but the latest"
     )

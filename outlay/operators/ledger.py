@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from outlay.functions.accounts import account_level, function_code
 from outlay.functions.names import Match, is_entity
-from outlay.functions.numbers import parse_amount, parse_count
 from outlay.functions.ratios import total
 from outlay.schemas import HIERARCHY_COLUMNS
 from outlay.vocabulary import COMMITTED, FUNCTION, PAID, SUBFUNCTION, UNPROCESSED
@@ -19,13 +18,6 @@ Texts = str | Iterable[str] | None
 MEASURE_STAGES = {"committed": COMMITTED, "paid": PAID, "unprocessed": UNPROCESSED}
 
 
-def with_numbers(lines: DataFrame) -> DataFrame:
-    """Add ``amount`` and ``population``, parsed cell by cell from their text columns."""
-    return lines.withColumns(
-        {"amount": parse_amount("amount_text"), "population": parse_count("population_text")}
-    )
-
-
 def classify(raw: DataFrame) -> DataFrame:
     """Add what each ``account`` says by itself: its level, function code and subfunction label."""
     coded = raw.withColumns({"account_level": account_level(), "function_code": function_code()})

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.accounts import is_malformed
-from outlay.operators.ledger import classify, slice_ledger, with_numbers
+from outlay.functions.numbers import with_numbers
+from outlay.operators.ledger import classify, slice_ledger
 from outlay.vocabulary import FUNCTION, SUBFUNCTION
 
 

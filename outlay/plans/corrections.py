@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.functions.numbers import with_numbers
 from outlay.functions.ratios import total
 from outlay.operators.filings import FILING_ORDER, filed_reports, newest_lines
-from outlay.operators.ledger import named, slice_ledger, with_numbers
+from outlay.operators.ledger import named, slice_ledger
 from outlay.schemas import (
     COLUMN_TYPES,
     EXPENSE_COLUMNS,

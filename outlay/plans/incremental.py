@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.functions.numbers import with_numbers
 from outlay.functions.paths import is_archive
 from outlay.functions.ratios import total
-from outlay.operators.ledger import with_numbers
 from outlay.schemas import RAW_COLUMNS, REPORT_KEY, schema_of
 from outlay.sources.archives import scan_archives
 from outlay.sources.filesystem import Location

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.functions.numbers import with_numbers
 from outlay.functions.paths import is_report
 from outlay.operators.catalog import latest_year
 from outlay.operators.coverage import completeness_by_year, year_counts
 from outlay.operators.execution import best_execution
-from outlay.operators.ledger import clean, with_numbers
+from outlay.operators.ledger import clean
 from outlay.operators.validation import with_faults
 from outlay.schemas import RAW_COLUMNS
 from outlay.sources.archives import ingest_log, outside_year_folders, scan_archives

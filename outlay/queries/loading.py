@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.operators.ledger import with_numbers
+from outlay.functions.numbers import with_numbers
+from outlay.operators import downloads
 from outlay.plans import extraction, ingest
 from outlay.plans.corrections import YearlyLedger
 from outlay.plans.incremental import ArchiveLedger
@@ -29,12 +30,15 @@ def zip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every folder, archive and member of the download: what was read and what was skipped."""
-    return archives.ingest_report(read_table(spark, data_dir, "report_archives"))
+    files = read_table(spark, data_dir, "report_archives")
+    log = archives.ingest_log(files, archives.scan_archives(files))
+    return downloads.with_folder_totals(log.drop("member_no", "reason"))
 
 
 def repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports that arrive in several files, telling true copies from differing versions."""
-    return archives.repeated_exports(read_table(spark, data_dir, "report_archives"))
+    files = read_table(spark, data_dir, "report_archives")
+    return downloads.repeated_exports(archives.scan_archives(files))
 
 
 def locale_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +48,8 @@ def locale_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files, records and entities in each year's folder."""
-    return reports.year_folder_counts(read_table(spark, data_dir, "report_files"))
+    files = reports.in_year_folders(read_table(spark, data_dir, "report_files"))
+    return downloads.year_folder_counts(reports.scan_reports(files))
 
 
 def union_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.paths import folder_year, is_archive, top_folder
-from outlay.operators.ledger import with_numbers
-from outlay.schemas import REPORT_KEY
 from outlay.sources.files import map_files
 from outlay.sources.grammar import ENCODING
 from outlay.sources.reports import in_year_folders, parse_blocks
@@ -23,7 +21,6 @@ from outlay.sources.unpacking import (
     report_blocks,
 )
 from outlay.vocabulary import REQUIRED_HEADERS
-from outlay.workspace import checkpointed, lookup_side
 
 
 def outside_year_folders(files: DataFrame) -> DataFrame:
@@ -73,43 +70,3 @@ def ingest_log(files: DataFrame, scanned: DataFrame) -> DataFrame:
     located = outcomes.select(top_folder().alias("folder"), "*")
     log = located.unionByName(folders_without_archives(files), allowMissingColumns=True)
     return log.withColumnRenamed("file_path", "archive_path")
-
-
-def ingest_report(files: DataFrame) -> DataFrame:
-    """The ``ingest_log`` of a download, with each folder's reports and rows on every line."""
-    log = checkpointed(ingest_log(files, scan_archives(files)).drop("member_no", "reason"))
-    folders = log.groupBy("folder").agg(
-        F.count("row_count").alias("folder_reports"),
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("folder_rows"),
-    )
-    return log.join(lookup_side(folders), "folder")
-
-
-def repeated_exports(files: DataFrame) -> DataFrame:
-    """Reports that arrive in several members, and how many of their rows are mere copies.
-
-    A member's lines for one entity are fingerprinted by two sums of 64-bit hashes. Sums ignore
-    order, count repeats, and aggregate partially, so no report is ever gathered in one place.
-    """
-    lines = with_numbers(scan_archives(files).where("is_record"))
-    cells = ["stage", "account", "amount"]
-    # The hash skips nulls, so it is also told which cells they are.
-    content = [*cells, *map(F.isnull, cells)]
-    prints = {
-        f"print_{salt}": F.sum(F.xxhash64(F.lit(salt), *content).cast("decimal(20,0)"))
-        for salt in (1, 2)
-    }
-    exports = lines.groupBy(*REPORT_KEY, "file_path", "member_no").agg(
-        F.count("entity").alias("lines"), *(value.alias(name) for name, value in prints.items())
-    )
-    versions = exports.where("lines > 0").groupBy(*REPORT_KEY, "lines", *prints).count()
-    return (
-        versions.groupBy(*REPORT_KEY)
-        .agg(
-            F.sum("count").alias("block_count"),
-            F.count("*").alias("version_count"),
-            F.expr("sum(lines * count)").alias("row_count"),
-            F.expr("sum(lines * (count - 1))").alias("surplus_rows"),
-        )
-        .where("block_count > 1")
-    )

@@ -10,8 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outlay.functions.numbers import with_numbers
 from outlay.functions.paths import folder_year, is_report
-from outlay.operators.ledger import with_numbers
 from outlay.schemas import LINE_COLUMNS
 from outlay.sources.grammar import CELL, ENCODING, HEADER, PREAMBLE, QUOTED_TEXT, RECORD
 from outlay.vocabulary import OPTIONAL_HEADERS, REQUIRED_HEADERS
@@ -106,22 +106,6 @@ def typed_reports(files: DataFrame) -> DataFrame:
     return with_numbers(scan_reports(files).where("is_record")).select("file_path", *LINE_COLUMNS)
 
 
-def year_folder_counts(files: DataFrame) -> DataFrame:
-    """The number of reports, records and distinct entities in each year's folder."""
-    # Files list few entities, so this first grouping shrinks the rows before they are expanded
-    # for the two distinct counts.
-    holdings = (
-        scan_reports(in_year_folders(files))
-        .groupBy("fiscal_year", "file_path", "entity")
-        .agg(F.count_if("is_record").alias("records"))
-    )
-    return holdings.groupBy("fiscal_year").agg(
-        F.count_distinct("file_path").alias("file_count"),
-        F.sum("records").alias("row_count"),
-        F.count_distinct("entity").alias("entity_count"),
-    )
-
-
 def union_years(files: DataFrame) -> DataFrame:
     """All yearly reports appended by header name, as text, keeping every column and every repeat.
 

@@ -4,7 +4,7 @@ Without a watermark, Spark's state store would have to hold every line for ever.
 their memory in Parquet instead, and make each batch's writes safe to repeat after a restart.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,6 +31,18 @@ class LiveTable:
         return self.read()
 
 
+def results(tables: Mapping[str, LiveTable]) -> dict[str, DataFrame]:
+    """Wait for several streams to end and read their tables. If one fails, all are stopped."""
+    running = [table.query for table in tables.values()]
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+    return {name: table.read() for name, table in tables.items()}
+
+
 def start(
     stream: DataFrame, root: str, on_batch: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:

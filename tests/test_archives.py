@@ -8,9 +8,10 @@ from random import Random
 
 import pytest
 
+from outlay.operators.downloads import repeated_exports
 from outlay.plans.extraction import extract_archives
 from outlay.queries import loading
-from outlay.sources import archives
+from outlay.sources.archives import ingest_log, scan_archives
 from outlay.sources.files import read_folder
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows
@@ -19,6 +20,10 @@ from tests.support.tables import archive, frame, landed, read_rows, record, repo
 ANY_ARCHIVE = re.compile(r"[^/]+/[^/]*\.zip")
 
 
+def log_of(files):
+    return ingest_log(files, scan_archives(files))
+
+
 def outcomes(file: dict) -> list[tuple]:
     """The path, member, status and row count of each thing that an archive gives."""
     path, members = file["file_path"], plain.csv_members(file["file_bytes"])
@@ -74,7 +79,7 @@ def test_versions_ignore_order_and_notation_but_not_counts_or_the_place_of_nulls
         report(one, one, record(account="", stage="x")),
     ]
     files = [landed(f"2024/{no}.zip", archive(("r.csv", data))) for no, data in enumerate(members)]
-    found = archives.repeated_exports(frame(spark, "report_archives", files))
+    found = repeated_exports(scan_archives(frame(spark, "report_archives", files)))
     assert rows(found) == [("Alfa", 2024, 4, 3, 12, 3)]
 
 
@@ -85,7 +90,7 @@ def test_a_damaged_archive_gives_all_of_its_rows_or_none(spark):
     damaged = [intact[:at] + random.randbytes(1) + intact[at + 1 :] for at in range(len(intact))]
     damaged += [intact[:at] for at in range(len(intact))]
     files = [landed(f"2024/{no}.zip", content) for no, content in enumerate(damaged)]
-    found = archives.ingest_report(frame(spark, "report_archives", files))
+    found = log_of(frame(spark, "report_archives", files))
     assert found.count() == len(files)
     assert set(rows(found, "status", "row_count")) == {("extracted", 5), ("unreadable", None)}
 
@@ -129,7 +134,7 @@ def test_a_real_folder_is_read_with_its_empty_files_and_folders(spark, tmp_path)
     sound = archive(("r.csv", report(record())))
     write_files(root, [landed("2024/ç (1)+%20.zip", sound), landed("2024/b.zip", b"")])
     (root / "2023").mkdir()
-    found = archives.ingest_report(read_folder(spark, f"{root}/"))
+    found = log_of(read_folder(spark, f"{root}/"))
     assert rows(found, "folder", "archive_path", "status") == [
         ("2023", None, "no_zip"),
         ("2024", "2024/b.zip", "unreadable"),

@@ -6,14 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from outlay import cli
+from outlay.sources.store import store_ledger
 from outlay.vocabulary import COMMITTED
 from tests.support.compare import rows
 from tests.support.tables import (
     archive,
     arrow_table,
-    expense,
+    executed,
     filing,
     landed,
+    ledger_of,
     record,
     report,
     write_files,
@@ -74,12 +76,33 @@ def test_loading_only_what_is_new(spark, run, download, tmp_path, command):
     assert spark.read.parquet(f"{tmp_path}/ledger").count() == 20
 
 
-def test_reloading_a_year_and_merging_a_correction(run, tmp_path):
+@pytest.fixture
+def filings(tmp_path) -> str:
+    folder = tmp_path / "filings"
+    folder.mkdir()
+    correction = filing(1, 1, executed("Alfa", "10", 100, 90))
+    pq.write_table(arrow_table("late_filings", correction), folder / "1.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def ledger(spark, tmp_path) -> str:
+    lines = executed("Beta", "10", 100, 50) + executed("Beta", "10", 100, 50, year=2023)
+    store_ledger(ledger_of(spark, lines), f"{tmp_path}/ledger")
+    return f"{tmp_path}/ledger"
+
+
+def test_reloading_a_year_and_merging_a_correction(spark, run, ledger, filings, tmp_path):
     reports = write_files(tmp_path / "reports", [landed("2024/r.csv", REPORT)])
-    correction = arrow_table("late_filings", filing(1, 1, [expense("Alfa", "10")]))
-    pq.write_table(correction, tmp_path / "f")
+    assert "|2024|2|1|" in run("seed", ledger, tmp_path / "store")
     assert "|2024|5|2|" in run("reload", reports, tmp_path / "store", 2024)
-    assert "|2024|3|2|" in run("merge", tmp_path / "f", tmp_path / "store")
+    assert "|2024|4|2|" in run("merge", filings, tmp_path / "store", "--ledger", ledger)
+    assert spark.read.parquet(ledger).count() == 6
+
+
+def test_following_a_feed_of_filings(run, ledger, filings, tmp_path):
+    printed = run("follow", filings, ledger, tmp_path / "live")
+    assert "|2024|1|1|2|100.0|" in printed and "|1|Alfa|2024|10|90.0|50.0|40.0|" in printed
 
 
 def test_storing_a_standard_report(spark, run, empty_dir, tmp_path):
