@@ -141,7 +141,9 @@ def report(spark: SparkSession, args: Namespace) -> Tables:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print the first rows of its tables."""
     args = _parser().parse_args(argv)
-    _show(args.command(build_session(args.master), args), args.rows)
+    spark = build_session(args.master)
+    spark.sparkContext.setLogLevel(args.log_level)
+    _show(args.command(spark, args), args.rows)
     return 0
 
 
@@ -192,6 +194,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="outlay", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless Spark is already set up")
     parser.add_argument("--rows", type=int, default=20, help="rows to print of each table")
+    parser.add_argument("--log-level", default="ERROR", help="the level of Spark's own log")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *paths: str, options: Sequence = ()) -> ArgumentParser:

@@ -20,6 +20,7 @@ from outlay.queries.sql_parts import (
 from outlay.sources import archives, reports
 from outlay.sources.tables import read_table
 from outlay.sources.unpacking import EXTRACTED
+from outlay.vocabulary import OPTIONAL_HEADERS, REQUIRED_HEADERS
 from outlay.workspace import fresh_folder
 
 
@@ -53,8 +54,9 @@ def year_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly reports appended by column name, extra columns and repeats included."""
-    return reports.union_years(read_table(spark, data_dir, "report_files"))
+    """The yearly reports appended by column name, repeats included, in their known columns."""
+    combined = reports.union_years(read_table(spark, data_dir, "report_files"))
+    return combined.select("fiscal_year", *REQUIRED_HEADERS.values(), *OPTIONAL_HEADERS.values())
 
 
 def report_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,10 +51,10 @@ def test_every_effect_is_optimal_given_the_others(spark, data_dir):
     found = rows(models.entity_function_effects(spark, data_dir))
     effects = {(kind, member): effect for kind, member, _, _, effect in found}
     columns = {"entity": "entity", "function": "function_code"}
+    mean = sum(row["exact_rate"] for row in observed) / max(len(observed), 1)
     expected = []
     for kind, other in (("entity", "function"), ("function", "entity")):
         for (member,), own in plain.grouped(observed, columns[kind]).items():
-            mean = statistics.fmean(row["exact_rate"] for row in observed)
             others = sum(effects[other, row[columns[other]]] for row in own)
             rest = sum(row["exact_rate"] - mean for row in own) - others
             assert effects[kind, member] == pytest.approx(rest / (len(own) + 1), abs=1e-5, rel=0)
