@@ -37,6 +37,7 @@ class ArchiveLedger:
 
     def load_new(self, files: DataFrame) -> int:
         """Load the archives that no earlier run has dealt with, and return this run's number."""
+        self.reserve_for("runs")
         run_no = self.last_run() + 1
         waiting = self._waiting(files.where(is_archive()))
         count, oldest = waiting.selectExpr("count(*)", "string(min(modified_at))").first()
@@ -54,6 +55,11 @@ class ArchiveLedger:
             self._write_run(files, run_no)
             self._marker(run_no).touch()
 
+    def reserve_for(self, loader: str) -> None:
+        """Admit one kind of loader only. Two would take each other's run numbers for their own."""
+        if (owner := Location(self.spark, f"{self.root}/loader").settle(loader)) != loader:
+            raise ValueError(f"{self.root} is loaded by {owner}; choose another folder.")
+
     def last_run(self) -> int:
         """The number of the latest complete run; zero before the first."""
         return max(map(int, Location(self.spark, f"{self.root}/commits").children()), default=0)

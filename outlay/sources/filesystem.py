@@ -27,6 +27,13 @@ class Location:
         """Create an empty marker file."""
         self._system.create(self._path, True).close()
 
+    def settle(self, proposed: str) -> str:
+        """Record a choice as a marker in this folder; an earlier one stands. Return the choice."""
+        if recorded := self.children():
+            return recorded[0]
+        self._system.create(self._new_path(self._path, proposed), True).close()
+        return proposed
+
     def rename(self, name: str) -> None:
         """Give the file another name in the same folder."""
         if not self._system.rename(self._path, self._new_path(self._path.getParent(), name)):

@@ -13,6 +13,7 @@ def ingest_archives(files: DataFrame, root: str, interval: str | None = None) ->
     The table to read holds the ledger's control totals per year and entity.
     """
     ledger = ArchiveLedger(files.sparkSession, root)
+    ledger.reserve_for("streaming")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         ledger.load_run(batch, run_no=batch_id + 1)

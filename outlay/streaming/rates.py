@@ -1,6 +1,6 @@
 """Execution rates of the filing feed. A filing's lines may arrive in any batches, and twice."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.ratios import mean_of_rounded, rounded_percent
@@ -33,8 +33,8 @@ def current_rates(
     number is fixed at the first start; by default it follows the size of the cluster.
     """
     spark = filings.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    buckets = _settled_buckets(spark, root, buckets or max(1, cores // _CORES_PER_BUCKET))
+    proposed = buckets or max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+    buckets = int(Location(spark, f"{root}/buckets").settle(str(proposed)))
     # A line that feeds no rate still shows that its filing exists. Blanked, all such lines of a
     # filing merge into one fact.
     line = (F.when(_feeds_rate(), F.col(column)).alias(column) for column in _LINE)
@@ -96,11 +96,3 @@ def _rates(lines: DataFrame, partition: str) -> DataFrame:
         stage_total("committed"), stage_total("paid")
     )
     return totals.withColumn("rate_pct", rounded_percent("paid", "committed"))
-
-
-def _settled_buckets(spark: SparkSession, root: str, proposed: int) -> int:
-    """The bucket count of the first start. Changing it would split an entity's history."""
-    if recorded := Location(spark, f"{root}/buckets").children():
-        return int(recorded[0])
-    Location(spark, f"{root}/buckets/{proposed}").touch()
-    return proposed

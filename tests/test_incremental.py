@@ -7,6 +7,8 @@ import pytest
 from outlay.plans.incremental import ArchiveLedger
 from outlay.queries import loading
 from outlay.sources.filesystem import Location
+from outlay.sources.tables import stream_table
+from outlay.streaming.archives import ingest_archives
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows
 from tests.support.stops import Stop, stopping_at
@@ -41,6 +43,12 @@ def test_a_run_that_stops_before_its_marker_leaves_no_trace(spark, tmp_path):
     assert rows(ledger.rows(), "entity", "run_no") == [("A", 1), ("B", 2)]
 
 
+def test_runs_and_a_stream_cannot_share_a_ledger(spark, empty_dir, tmp_path):
+    ArchiveLedger(spark, str(tmp_path)).load_new(frame(spark, "report_archives", []))
+    with pytest.raises(ValueError, match="is loaded by runs"):
+        ingest_archives(stream_table(spark, empty_dir, "report_archives"), str(tmp_path))
+
+
 def test_only_an_archive_that_was_set_aside_is_read_again_when_it_changes(spark, tmp_path):
     ledger = ArchiveLedger(spark, str(tmp_path))
     contents = {"2024/a.zip": holding("A"), "2024/b.zip": b"PK", "x/c.zip": b""}

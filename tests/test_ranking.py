@@ -7,7 +7,7 @@ import pytest
 
 from outlay.operators.ranking import ascending, numbered, running_count
 from outlay.queries import per_capita, quality, unprocessed
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows
 from tests.support.tables import run_duckdb
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -39,6 +39,15 @@ def test_numbered_counts_on_across_slices(items, shuffled):
     assert_same_rows(numbered(shuffled, ascending("value", "id"), ["team"]), expected)
 
 
+def test_positions_outlive_the_shuffle_that_sorted_them(spark, shuffled):
+    ranked = numbered(shuffled, ascending("value"), ["team"])
+    before = rows(ranked)
+    # As if every executor were lost, Spark forgets all shuffle files.
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows(ranked.select("*")) == before
+
+
 def test_running_count_counts_on_across_slices(items, shuffled):
     expected = []
     for team in teams(items):
