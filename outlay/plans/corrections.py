@@ -69,6 +69,7 @@ class YearlyLedger:
         repeats, and after a stop at any point.
         """
         self._ledger.recover()
+        filings = _in_stored_types(filings)
         self._set_aside(filings.where("entity IS NULL"))
         reports = filed_reports(filings)
         years = self._ledger.partitions_of(reports)
@@ -84,4 +85,10 @@ class YearlyLedger:
 
 def _as_exported(raw: DataFrame) -> DataFrame:
     """Stored as nulls, the filing columns let a search for filings skip these files unread."""
-    return raw.withColumns({name: F.lit(None).cast(COLUMN_TYPES[name]) for name in _FILING_COLUMNS})
+    return _in_stored_types(raw.withColumns(dict.fromkeys(_FILING_COLUMNS, F.lit(None))))
+
+
+def _in_stored_types(rows: DataFrame) -> DataFrame:
+    """Cast before writing: a zoned time, for one, would be read back shifted by its offset."""
+    known = [name for name in rows.columns if name in COLUMN_TYPES]
+    return rows.withColumns({name: F.col(name).cast(COLUMN_TYPES[name]) for name in known})

@@ -61,6 +61,14 @@ def test_overlapping_batches_that_split_filings_equal_one_merge(spark, dirty_dir
     assert rows(ledger.quarantined(), "filing_id", "line_no") == sorted(nameless)
 
 
+def test_zoned_times_still_match_their_filing_once_stored(spark, ledger, configure):
+    configure({"spark.sql.session.timeZone": "America/Sao_Paulo"})
+    for line in filing(1, 1, [expense("A", "10", amount=5), expense("A", "12", amount=6)]):
+        lines = frame(spark, "late_filings", [line])
+        ledger.merge(lines.withColumn("filed_at", lines.filed_at.cast("timestamp_ltz")))
+    assert amounts(ledger) == [("A", 5), ("A", 6), ("B", 1)]
+
+
 def test_a_stop_while_a_year_is_being_swapped_loses_nothing(spark, ledger, tmp_path):
     filings = frame(spark, "late_filings", filing(1, 1, [expense("A", "10", amount=5)]))
     with pytest.raises(Stop), stopping_at(PartitionedTable, "replace_partitions"):
