@@ -1,22 +1,15 @@
 """Link the names of one entity across renamings and changes of register code."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outlay.operators.components import connected_components
 from outlay.operators.ledger import named
 from outlay.schemas import REPORT_KEY
-from outlay.workspace import checkpointed, lookup_side, ship_with_tasks
-
-ship_with_tasks(__name__)
+from outlay.workspace import checkpointed, lookup_side, measured
 
-# A graph of at most this many edges is finished in one task, at a few tens of megabytes.
-TASK_EDGES = 200_000
 
-
-def entity_identity(ledger: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def entity_identity(ledger: DataFrame) -> DataFrame:
     """For every name, its identity's ``current_name`` and numbers of names and years.
 
     Names that share a register code belong together, over chains of any length. The current name
@@ -27,7 +20,7 @@ def entity_identity(ledger: DataFrame, task_edges: int = TASK_EDGES) -> DataFram
     coded = sightings.where("entity_code IS NOT NULL")
     anchors = lookup_side(coded.groupBy("entity_code").agg(F.min("entity").alias("anchor")))
     ties = coded.join(anchors, "entity_code").select("entity", "anchor")
-    linked = lookup_side(connected_components(ties, task_edges).toDF("entity", "identity"))
+    linked = measured(connected_components(ties).toDF("entity", "identity"))
 
     members = sightings.join(linked, "entity", "left").withColumn(
         "identity", F.coalesce("identity", "entity")
@@ -39,53 +32,3 @@ def entity_identity(ledger: DataFrame, task_edges: int = TASK_EDGES) -> DataFram
     )
     names = members.select("entity", "identity").distinct()
     return names.join(lookup_side(identities), "identity").drop("identity")
-
-
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Label each ``node`` that has an edge to another with one member of its ``component``.
-
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever
-    of itself and its neighbours hashes lowest. The graph shrinks by a constant factor each time,
-    long chains included, and the labels are then handed back down.
-    """
-    edges, merges = _simple_graph(edges), []
-    while edges.count() > task_edges:
-        leaders = checkpointed(_leaders(edges, salt=len(merges)))
-        merges.append(leaders)
-        contracted = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
-        edges = _simple_graph(contracted.select("x", "y"))
-
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node string, component string")
-    for leaders in reversed(merges):
-        joined = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = checkpointed(joined.selectExpr("node", "coalesce(component, leader) AS component"))
-    return labels
-
-
-def _simple_graph(edges: DataFrame) -> DataFrame:
-    proper = edges.toDF("x", "y").where("x != y")
-    return checkpointed(proper.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct())
-
-
-def _leaders(edges: DataFrame, salt: int) -> DataFrame:
-    lower = f"if(xxhash64({salt}, a) <= xxhash64({salt}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS offer")
-    leader = F.expr(f"min_by(offer, struct(xxhash64({salt}, offer), offer))")
-    return offers.groupBy("node").agg(leader.alias("leader"))
-
-
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            lower, higher = sorted((root(a), root(b)))
-            parents[higher] = lower
-    if nodes := list(parents):
-        yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})

@@ -1,9 +1,10 @@
 """Working storage that every executor can reach and that outlives the loss of any of them."""
 
+import itertools
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.sources.filesystem import Location
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _FOLDER_SETTING = "spark.checkpoint.dir"
 _BROADCAST_SETTING = "spark.outlay.maxBroadcastBytes"
 _BROADCAST_BYTES = 32 << 20
@@ -35,20 +38,32 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """A Parquet copy of ``frame`` for the steps of one job to share, removed when they are done.
+def working_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A function that stores a frame as Parquet and reads it back; its tables go with the block.
 
-    Unlike a checkpoint it is compressed, and each step reads only the columns that it needs.
+    Unlike checkpoints they are compressed, each step reads only the columns that it needs, and
+    Spark knows their sizes when it plans a join.
     """
-    spark = frame.sparkSession
-    folder = fresh_folder(spark, "staged")
+    folder, numbers = fresh_folder(spark, "staged"), itertools.count()
+
+    def keep(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
     try:
-        frame.write.parquet(folder)
-        yield spark.read.schema(frame.schema).parquet(folder)
+        yield keep
     finally:
         Location(spark, folder).delete()
 
 
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """A Parquet copy of ``frame`` for the steps of one job to share, removed when they are done."""
+    with working_tables(frame.sparkSession) as keep:
+        yield keep(frame)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and continue from a reliable copy of its rows."""
     shared_root(frame.sparkSession)
@@ -56,20 +71,27 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def lookup_side(frame: DataFrame) -> DataFrame:
-    """Compute a table of flat columns for a join, to be broadcast only if it measures small.
+    """Compute a table for a join, to be broadcast only if it measures small.
 
     Adaptive execution would notice a small side too, but only after shuffling the large one. A
     side that is too large gets a shuffled join in which Spark can split hot keys, which it cannot
     do while a side still ends in an aggregation on the join key.
     """
-    frame = checkpointed(frame)
-    widths = [
-        f"8 + coalesce(octet_length(`{name}`), 0)" if kind == "string" else "16"
-        for name, kind in frame.dtypes
-    ]
-    size = frame.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
-    limit = int(frame.sparkSession.conf.get(_BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    return frame.hint("broadcast" if size <= limit else "merge")
+    return measured(checkpointed(frame))
+
+
+def measured(stored: DataFrame) -> DataFrame:
+    """``lookup_side`` for a table that is already stored, and so is cheap to read twice."""
+    widths = " + ".join(_width(name, kind) for name, kind in stored.dtypes)
+    size = stored.selectExpr(f"coalesce(sum({widths}), 0)").first()[0]
+    limit = int(stored.sparkSession.conf.get(_BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    return stored.hint("broadcast" if size <= limit else "merge")
+
+
+def _width(name: str, kind: str) -> str:
+    if kind.startswith(("array", "map", "struct")):
+        return f"16L + 2L * coalesce(octet_length(to_json(`{name}`)), 0)"
+    return f"8L + coalesce(octet_length(`{name}`), 0)" if kind in ("string", "binary") else "16L"
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from outlay.operators.identity import TASK_EDGES, entity_identity
+from outlay.operators.identity import entity_identity
 from outlay.operators.matching import FEW_HOLDERS, malformed_account_matches
 from outlay.queries import quality
 from tests.support.compare import assert_same_rows
@@ -72,8 +72,7 @@ def test_labels_that_differ_only_in_a_number_are_not_all_compared(spark):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("task_edges", [0, 40, TASK_EDGES])
-def test_identities_span_long_chains_and_crowded_codes(spark, tmp_path, task_edges):
+def test_identities_span_long_chains_and_crowded_codes(spark, tmp_path):
     random = Random(6)
     names = [f"Name {no}" for no in random.sample(range(1000), 400)]
     chain = [(name, code) for no, name in enumerate(names[:150]) for code in (no, no + 1)]
@@ -84,4 +83,4 @@ def test_identities_span_long_chains_and_crowded_codes(spark, tmp_path, task_edg
         for name, code in [*chain, *crowd, *loose, (None, 0), (None, -1)]
     ]
     expected = run_duckdb(write_input_tables(tmp_path, expenses=lines), quality.ENTITY_IDENTITY_SQL)
-    assert_same_rows(entity_identity(frame(spark, "expenses", lines), task_edges), expected)
+    assert_same_rows(entity_identity(frame(spark, "expenses", lines)), expected)
