@@ -83,7 +83,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``mark_contaminated`` finds clean."""
     overlaps = _overlaps(docs, benchmark, rule or OverlapRule())
-    return _join_rows(docs, overlaps.select("doc_id", "text_hash").distinct(), "anti").select("row.*")
+    leaking = overlaps.select("doc_id", "text_hash").distinct()
+    return _join_rows(docs, leaking, "anti").select("row.*")
 
 
 def _ones(mask: str) -> list[int]:
@@ -123,13 +124,13 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     )
     # Items with the same words are sought once.
     wordings = checkpointed(items.select("wording", "words").dropDuplicates(["wording"]))
-    wanted = lookup_side(_seeds(wordings, rule.masks).withColumnRenamed("position", "item_position"))
+    wanted = _seeds(wordings, rule.masks).withColumnRenamed("position", "item_position")
 
     texts = docs.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words")
     )
     alignment = F.struct("wording", F.expr("position - item_position AS shift"))
-    hits = _seeds(texts, rule.masks).join(wanted, "seed")
+    hits = _seeds(texts, rule.masks).join(lookup_side(wanted), "seed")
     suspects = hits.groupBy("doc_id", "text_hash").agg(F.collect_set(alignment).alias("alignments"))
 
     # Only suspects are split again, and only the words around a hit travel on to their item.
@@ -138,7 +139,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
         _join_rows(docs.select("doc_id", "text"), suspects, "inner")
         .select("doc_id", "text_hash", "alignments", _words("row.text").alias("words"))
         .selectExpr("doc_id", "text_hash", "words", "inline(alignments)")
-        .selectExpr("* EXCEPT (words)", f"slice(words, greatest(shift, 0) + 1, {longest}) AS passage")
+        .withColumn("passage", F.expr(f"slice(words, greatest(shift, 0) + 1, {longest})"))
+        .drop("words")
     )
     verified = _verified(passages.join(measured(wordings), "wording"), rule)
     return verified.join(items.select("wording", "item_id").distinct(), "wording").select(
@@ -148,7 +150,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
 
 def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Compare each ``passage`` with its item's ``words``, and keep those with a dense window."""
-    equal = "filter(sequence(0, size(words) - 1), i -> words[i] = get(passage, i + least(shift, 0)))"
+    places = "sequence(0, size(words) - 1)"
+    equal = f"filter({places}, i -> words[i] = get(passage, i + least(shift, 0)))"
     needed = f"least({rule.window - rule.substitutions}, size(words))"
     # Which of the equal places begin a window that holds enough of them.
     dense = f"(place, k) -> if(get(equal, k + needed - 1) - place < {rule.window}, k, NULL)"

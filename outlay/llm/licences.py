@@ -107,7 +107,8 @@ class _Scanner:
 
         found = [(count, [], []) for count in words.counts.tolist()]
         matches, previous_state, previous = defaultdict(list), 0, 0
-        for (text, word), (state, length) in zip(steps, self._automaton.matching_statistics(stream)):
+        statistics = self._automaton.matching_statistics(stream)
+        for (text, word), (state, length) in zip(steps, statistics):
             for number in self._automaton.whole[state]:
                 if number < len(self._phrases) and (size := self._sizes[number]) <= length:
                     mention = self._phrases[number], self._labels[number], word + 1 - size

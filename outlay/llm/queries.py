@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.llm.decontamination import mark_contaminated
+from outlay.llm.embedding_duplicates import near_duplicate_vectors
+from outlay.llm.labelling import is_held_out
 from outlay.llm.licence_texts import BASE_PHRASES
 from outlay.llm.licences import scan_licences
+from outlay.llm.minhash import Similarity, near_duplicate_groups
 from outlay.llm.mixing import mix_sources, word_count
+from outlay.llm.quality import MIN_SCORE, fit_quality_model, quality_score
 from outlay.llm.sharding import assign_shards
 from outlay.llm.token_files import read_token_files, write_token_files
+from outlay.llm.toxicity import score_toxicity
 from outlay.llm.warc import read_archives, resolve_revisits, write_archives
 from outlay.workspace import checkpointed, fresh_folder, ship_with_tasks
 
@@ -34,6 +39,7 @@ TABLE_SCHEMAS = {
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 SHARDS = 40
+TOXIC_SCORE = 0.5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,6 +47,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of ``labels`` as (``doc_id``, ``label``), without the held-out documents."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents as token ids; per document, their place, number and checksum."""
     return store_tokens(read_table(spark, data_dir, "documents"))
@@ -121,3 +133,33 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds a benchmark passage, word for word or lightly reworded."""
     docs = read_table(spark, data_dir, "documents")
     return mark_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, how many others lie within a cosine of 0.9, and the group that they make."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group among those that share 85% of their three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Similarity(shingle_words=3, threshold=0.85))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic, with the labelled examples that say so."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    return _verdicts(scored, TOXIC_SCORE, "evidence")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is good text."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, training_labels(spark, data_dir, "quality"))
+    return _verdicts(docs.withColumn("score", quality_score(model)), MIN_SCORE)
+
+
+def _verdicts(scored: DataFrame, threshold: float, *more: str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *more)

@@ -100,7 +100,7 @@ def _partition(items: DataFrame, shards: int, block_items: int, keep: Keep) -> D
 
     blocks = max(1, items.count() // block_items)
     dealt = items.withColumn("block", F.pmod(F.xxhash64("item", F.lit(blocks)), F.lit(blocks)))
-    split = dealt.groupBy("block").applyInArrow(subsets, "item long, size long, block long, subset int")
+    split = dealt.groupBy("block").applyInArrow(subsets, f"{dealt.schema.toDDL()}, subset int")
     if blocks == 1:
         return split.select("item", F.col("subset").alias("shard"))
 
