@@ -67,6 +67,11 @@ def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def dirty_dir(tmp_path_factory) -> str:
     return write_input_tables(tmp_path_factory.mktemp("dirty"), **dirty_tables(seed=7))
