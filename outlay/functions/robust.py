@@ -1,8 +1,8 @@
 """Medians and spreads that outliers cannot move and that are the same on every run.
 
 Sketches give slightly different quantiles for every partitioning, and an exact percentile holds
-every distinct value in memory. Snapping values to a bounded grid first makes the exact percentile
-a small, mergeable histogram.
+every distinct value in memory. Snapping values to a grid first makes the exact percentile a
+small, mergeable histogram.
 """
 
 from dataclasses import dataclass
@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
 
+_SIGNIFICANT_BITS = 14
+
 
 @dataclass(frozen=True)
 class Grid:
-    """The values from ``low`` to ``high`` in steps of ``step``; others count as the nearer end."""
+    """Multiples of ``step`` near zero. Far from it the steps widen to keep four significant digits.
+
+    The grid has no ends, yet only some thousand values for each doubling of the range.
+    """
 
-    low: float
-    high: float
     step: float
 
     def snap(self, value: str) -> Column:
         """The grid value nearest to a column or SQL expression; null stays null."""
-        clamped = f"least(greatest({value}, {self.low}D), {self.high}D)"
-        return F.expr(f"nvl2({value}, rint({clamped} / {self.step}D) * {self.step}D + 0D, NULL)")
+        doublings = f"ceil(log2(abs({value}) / {self.step}D)) - {_SIGNIFICANT_BITS}"
+        step = f"({self.step}D * pow(2, greatest({doublings}, 0)))"
+        return F.expr(f"rint(({value}) / {step}) * {step} + 0D")
 
     def median(self, value: str) -> Column:
         """The median, as an aggregate."""

@@ -39,7 +39,7 @@ _SIGNALS = (
     _Signal("population", "ln(population)", 0.05, compares_with_peers=False),
     _Signal("line_count", "ln(line_count)", 0.1, compares_with_peers=False),
 )
-_VALUES = Grid(low=-25, high=25, step=0.001)
+_VALUES = Grid(step=0.001)
 
 # What it scores if a signal cannot be computed, as with no payments or no population.
 _MISSING_SIGNAL = 5.0

@@ -1,31 +1,19 @@
 """A peer mean of execution rates that wild misreports cannot drag along."""
 
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.operators.execution import unrounded_rates
-from outlay.workspace import checkpointed, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-# A group of at most this many rates is clipped inside one task, at a few megabytes.
-TASK_RATES = 500_000
+from outlay.workspace import checkpointed
 
 # Groups are years and two-digit codes, so every table of groups below is small enough to broadcast.
 _GROUP = ["fiscal_year", "function_code"]
-_RESULT = "fiscal_year int, function_code string, kept_count bigint, clipped_mean_pct double"
 
 # Keeps a rate that lies exactly on the limit, whichever way the deviation was rounded.
 _SLACK = 1 + 1e-12
 
 
-def clipped_peer_mean(
-    ledger: DataFrame, deviations: float = 3.0, task_rates: int = TASK_RATES
-) -> DataFrame:
+def clipped_peer_mean(ledger: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per year and function, the plain mean rate and the mean without outliers.
 
     Each pass removes the rates more than ``deviations`` sample deviations from the mean of those
@@ -33,15 +21,7 @@ def clipped_peer_mean(
     """
     rates = checkpointed(unrounded_rates(ledger).select(*_GROUP, "rate"))
     plain = checkpointed(_moments(rates))
-    is_small = F.col("count") <= task_rates
-    reach = deviations * _SLACK
-
-    in_small_groups = rates.join(F.broadcast(plain.where(is_small)), _GROUP, "left_semi")
-    small = in_small_groups.groupBy(*_GROUP).applyInArrow(
-        lambda group: _clip_in_task(group, reach), _RESULT
-    )
-    large = _clip_across_tasks(rates, plain.where(~is_small), reach)
-    clipped = reduce(DataFrame.union, large, small)
+    clipped = _clipped(rates, plain, deviations * _SLACK)
     totals = plain.selectExpr(*_GROUP, "count AS entity_count", "mean AS plain_mean_pct")
     return F.broadcast(totals).join(clipped, _GROUP)
 
@@ -56,27 +36,14 @@ def _moments(rates: DataFrame) -> DataFrame:
     )
 
 
-def _clip_across_tasks(rates: DataFrame, moments: DataFrame, reach: float) -> list[DataFrame]:
+def _clipped(rates: DataFrame, moments: DataFrame, reach: float) -> DataFrame:
     """What remains of a group is an interval, so a pass is one scan with no large shuffle."""
     low = F.greatest("lowest", F.col("mean") - reach * F.col("deviation"))
     high = F.least("highest", F.col("mean") + reach * F.col("deviation"))
-    is_settled = F.expr("lowest = highest OR (low = lowest AND high = highest)")
-    results = []
-    while not moments.isEmpty():
-        bounded = moments.withColumns({"low": low, "high": high})
-        results.append(bounded.where(is_settled).select(*_GROUP, "count", "mean"))
-        bounds = bounded.where(~is_settled).select(*_GROUP, "low", "high")
+    is_settled = F.expr("lowest = highest") | (low == F.col("lowest")) & (high == F.col("highest"))
+    while not moments.where(~is_settled).isEmpty():
+        bounds = moments.where(~is_settled).select(*_GROUP, low.alias("low"), high.alias("high"))
         remaining = rates.join(F.broadcast(bounds), _GROUP).where("rate BETWEEN low AND high")
-        moments = checkpointed(_moments(remaining))
-    return results
-
-
-def _clip_in_task(group: pa.Table, reach: float) -> pa.Table:
-    rates = np.sort(group["rate"].to_numpy())
-    while rates[0] < rates[-1]:
-        is_near = np.abs(rates - rates.mean()) <= reach * rates.std(ddof=1)
-        if is_near.all():
-            break
-        rates = rates[is_near]
-    counted = group.select(_GROUP).slice(0, 1).append_column("kept_count", [[len(rates)]])
-    return counted.append_column("clipped_mean_pct", [[rates.mean()]])
+        both = moments.where(is_settled).union(_moments(remaining))
+        moments = checkpointed(both.hint("rebalance"))
+    return moments.selectExpr(*_GROUP, "count AS kept_count", "mean AS clipped_mean_pct")

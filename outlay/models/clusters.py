@@ -1,9 +1,9 @@
 """Group entities by spending mix with k-means, for fairer benchmarks than the mean of all.
 
 MLlib's k-means draws its starting points per partition, so its groups change with the file layout,
-and every restart takes dozens of passes. Here the restarts compete on a weighted sample of fixed
-size, drawn by a hash of the name (a coreset; Bachem, Lucic and Krause, 2018). Only the winner is
-refined on all entities, in a few passes with exact sums.
+and every restart takes dozens of passes. Here each restart gets its starting point from a weighted
+sample, drawn by a hash of the name (a coreset; Bachem, Lucic and Krause, 2018). All restarts are
+then refined and judged on all entities together, in a few shared passes with exact sums.
 """
 
 from collections.abc import Iterable, Iterator
@@ -37,12 +37,19 @@ _FIXED_POINT = 2.0**40
 
 
 @dataclass(frozen=True)
-class _Pass:
-    """What one pass over all profiles finds for a set of centres."""
+class _Grouping:
+    """The groups that some ``centres`` make of all profiles; empty groups have no mean."""
 
+    centres: np.ndarray
     means: np.ndarray
+    sizes: np.ndarray
     moved_share: float
 
+    def separation(self) -> float:
+        """The sum of squares between the groups. The greater it is, the less lies within them."""
+        overall = np.average(self.means, axis=0, weights=self.sizes)
+        return self.sizes @ np.square(self.means - overall).sum(axis=1)
+
 
 def peer_groups(
     profiles: DataFrame, output_dir: str, k: int = 5, settled_share: float = 0.01
@@ -72,16 +79,24 @@ def _fit(profiles: DataFrame, k: int, settled_share: float) -> tuple[np.ndarray,
     if not len(sample):
         return sample, sample
     rough = _local_kmeans(sample, np.ones(len(sample)), k, seed=0)
-    centres = _best_start(*_coreset(profiles, rough), k)
-    means = _run_pass(profiles, centres, centres).means
+    points, weights = _coreset(profiles, rough)
+    starts = (np.unique(_local_kmeans(points, weights, k, no), axis=0) for no in range(_RESTARTS))
+    starts = list({centres.tobytes(): centres for centres in starts}.values())
+
+    running, settled = _run_pass(profiles, starts, starts), []
     for _ in range(_MAX_PASSES):
-        if len(means) < k and (extended := _with_farthest(profiles, means)) is not None:
-            centres, means = extended, _run_pass(profiles, extended, extended).means
-            continue
-        following = _run_pass(profiles, means, centres)
-        if len(means) == len(centres) and following.moved_share <= settled_share:
-            return centres, means
-        centres, means = means, following.means
+        proposals = [_filled_up(profiles, run.means, k) for run in running]
+        following = _run_pass(profiles, proposals, [run.centres for run in running])
+        steps, running = zip(running, following), []
+        for run, after in steps:
+            is_whole = len(run.centres) == len(run.means) == len(after.centres)
+            if is_whole and after.moved_share <= settled_share:
+                settled.append(run)
+            else:
+                running.append(after)
+        if not running:
+            best = max(settled, key=_Grouping.separation)
+            return best.centres, best.means
     raise RuntimeError(f"The peer groups did not settle in {_MAX_PASSES} passes.")
 
 
@@ -104,12 +119,6 @@ def _coreset(profiles: DataFrame, rough: np.ndarray) -> tuple[np.ndarray, np.nda
     return as_matrix(drawn["profile"]), np.maximum(1, threshold / drawn["importance"].to_numpy())
 
 
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The centres of the best of several k-means++ runs on a weighted sample."""
-    runs = (_local_kmeans(points, weights, k, seed) for seed in range(_RESTARTS))
-    return min(runs, key=lambda centres: weights @ squared_distances(points, centres).min(axis=1))
-
-
 def _local_kmeans(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
     centres, odds = points[:0], weights
@@ -123,24 +132,32 @@ def _local_kmeans(points: np.ndarray, weights: np.ndarray, k: int, seed: int) ->
     return centres
 
 
-def _with_farthest(profiles: DataFrame, centres: np.ndarray) -> np.ndarray | None:
-    """Start one more group at the profile that fits worst; None if every profile is a centre."""
+def _filled_up(profiles: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
+    """Below ``k`` groups, start one more at the profile that fits worst, unless all fit exactly."""
+    if len(centres) == k:
+        return centres
     misfits = _assigned(profiles, centres, centres).where(F.col("distance") > 10 / _FIXED_POINT)
     worst = misfits.orderBy(F.desc("distance"), "entity").limit(1).toArrow()
-    return np.vstack([centres, as_matrix(worst["profile"])]) if len(worst) else None
+    return np.vstack([centres, as_matrix(worst["profile"])])
 
 
-def _run_pass(profiles: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _Pass:
-    """Average the profiles around ``centres``, drop empty groups, and count who changed group."""
+def _run_pass(
+    profiles: DataFrame, proposals: list[np.ndarray], earlier: list[np.ndarray]
+) -> list[_Grouping]:
+    """Average the profiles around each set of centres, and count who left an ``earlier`` group."""
     tallies = profiles.mapInArrow(
-        partial(_tally, centres=centres, earlier=earlier), "cell bigint, value bigint"
+        partial(_tally, steps=list(zip(proposals, earlier))), "cell bigint, value bigint"
     )
-    # One row for each coordinate and counter of each group.
+    # One row for each coordinate and counter of each group of each restart.
     cells = tallies.groupBy("cell").agg(F.expr("double(sum(value::decimal(28,0)))")).collect()
-    totals = np.array([value for _, value in sorted(cells)]).reshape(len(centres), -1)
-    sums, sizes, moved = np.split(totals, [FUNCTION_CODES, FUNCTION_CODES + 1], axis=1)
-    used = sizes[:, 0] > 0
-    return _Pass(sums[used] / sizes[used] / _FIXED_POINT, moved.sum() / sizes.sum())
+    totals = np.array([value for _, value in sorted(cells)]).reshape(-1, FUNCTION_CODES + 2)
+    groupings = []
+    for centres, own in zip(proposals, np.split(totals, np.cumsum(list(map(len, proposals))))):
+        own = own[own[:, -2] > 0]
+        sums, sizes, moved = own[:, :-2], own[:, -2], own[:, -1]
+        means = sums / sizes[:, None] / _FIXED_POINT
+        groupings.append(_Grouping(centres, means, sizes, moved.sum() / sizes.sum()))
+    return groupings
 
 
 def _groups(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -148,15 +165,17 @@ def _groups(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _tally(
-    batches: Iterable[pa.RecordBatch], centres: np.ndarray, earlier: np.ndarray
+    batches: Iterable[pa.RecordBatch], steps: list[tuple[np.ndarray, np.ndarray]]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        points = as_matrix(batch["profile"])
-        groups = _groups(points, centres)
-        counters = [np.ones(len(points)), groups != _groups(points, earlier)]
-        entries = np.column_stack([np.rint(points * _FIXED_POINT), *counters]).astype(np.int64)
-        totals = np.concatenate([entries[groups == no].sum(axis=0) for no in range(len(centres))])
-        yield pa.record_batch({"cell": np.arange(len(totals)), "value": totals})
+        points, totals = as_matrix(batch["profile"]), []
+        for centres, earlier in steps:
+            groups = _groups(points, centres)
+            counters = [np.ones(len(points)), groups != _groups(points, earlier)]
+            entries = np.column_stack([np.rint(points * _FIXED_POINT), *counters]).astype(np.int64)
+            totals += [entries[groups == no].sum(axis=0) for no in range(len(centres))]
+        values = np.concatenate(totals)
+        yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
 
 
 def _assigned(profiles: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:

@@ -18,8 +18,8 @@ from outlay.workspace import checkpointed
 
 _FOLDS = 10
 _HISTORY = (1, 2, 3)
-_LOG_GROWTH = Grid(low=-10, high=10, step=0.0005)
-_ERRORS = Grid(low=0, high=10, step=0.0001)
+_LOG_GROWTH = Grid(step=0.0005)
+_ERRORS = Grid(step=0.0001)
 
 
 def estimate_partial_year(ledger: DataFrame, year: int, output_dir: str) -> dict[str, DataFrame]:

@@ -17,7 +17,7 @@ from outlay.sources.store import write_table, write_tables
 from outlay.workspace import checkpointed
 
 _PAIR = ["entity", "function_code"]
-_RATES = Grid(low=-100, high=300, step=0.1)
+_RATES = Grid(step=0.1)
 _MIN_SPREAD = 0.5
 
 # A departure counts for at most this many spreads, so that one misreport makes no habit.

@@ -4,9 +4,11 @@ Profiles are sorted by the side on which they lie of many random hyperplanes, wh
 ones close together, and cut into blocks of equal size. Searching within the blocks of several such
 orderings takes linear time, and no crowd of equal profiles can make a block grow. An exact search
 for a few probe entities measures the result, and more orderings are added until it is good enough.
+Where they gain little, each block also searches those around it, ever farther; in the end that is an
+exact search, so the target is always met.
 """
 
-import logging
+import itertools
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -21,11 +23,11 @@ from outlay.operators.ranking import ascending, numbered, top_per_group
 from outlay.workspace import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
-logger = logging.getLogger(__name__)
 
 _PAIR_SCHEMA = "entity string, neighbour string, distance double"
 _ORDERINGS_PER_WAVE = 4
-_MAX_WAVES = 16
+# A wave that leaves more than this share of the remaining misses has gained little.
+_SLOW_PROGRESS = 0.7
 _HYPERPLANES = 128
 _SAMPLE_SIZE = 256
 _NOISE_FLOOR = 1e-12
@@ -43,24 +45,25 @@ def similar_entities(
     The search goes on until, for the probes, the share ``accuracy`` of the neighbours lies within
     ``tolerance`` times the exact distance of the ``k``-th nearest.
     """
-    if block_size <= 2 * k:
-        raise ValueError("block_size must be more than twice k")
+    if block_size <= 2 * k or tolerance < 1 or accuracy > 1:
+        raise ValueError("block_size must exceed twice k, and accuracy <= 1 <= tolerance")
     profiles = checkpointed(profiles)
-    limits = _exact_limits(profiles, k).withColumn("limit", tolerance * F.col("limit"))
-    found = None
-    for wave in range(1, _MAX_WAVES + 1):
-        candidates = _search_blocks(profiles, k, block_size, wave)
+    limit = tolerance * F.col("limit") + _NOISE_FLOOR
+    limits = checkpointed(_exact_limits(profiles, k).withColumn("limit", limit))
+    found, missed, reach = None, 1.0, 0
+    for wave in itertools.count(1):
+        candidates = _search_blocks(profiles, k, block_size, reach, wave)
         if found is not None:
             candidates = candidates.union(found.drop("position"))
-        # An entity has k candidates per ordering, so its group is small.
+        # An entity has k candidates per block that it searched, so its group is small.
         found = checkpointed(_closest(candidates.repartition("entity").distinct(), k))
         probed = found.join(F.broadcast(limits), "entity")
         reached = probed.selectExpr("coalesce(avg(int(distance <= limit)), 1)").first()[0]
         if reached >= accuracy:
-            break
-    else:
-        logger.warning("The neighbour search stopped at accuracy %.3f of %.3f.", reached, accuracy)
-    return found.select("entity", "position", "neighbour", "distance")
+            return found.select("entity", "position", "neighbour", "distance")
+        if 1 - reached > _SLOW_PROGRESS * missed:
+            reach = 2 * reach + 1
+        missed = 1 - reached
 
 
 def _closest(pairs: DataFrame, k: int) -> DataFrame:
@@ -79,18 +82,32 @@ def _exact_limits(profiles: DataFrame, k: int) -> DataFrame:
     return nearest.groupBy("entity").agg(F.max("distance").alias("limit"))
 
 
-def _search_blocks(profiles: DataFrame, k: int, block_size: int, wave: int) -> DataFrame:
+def _search_blocks(
+    profiles: DataFrame, k: int, block_size: int, reach: int, wave: int
+) -> DataFrame:
+    """Each entity's nearest in its own block and in the ``reach`` blocks on either side of it."""
     pivots = as_matrix(sample_profiles(profiles, _SAMPLE_SIZE, salt=wave)["profile"])
     schema = f"{profiles.schema.toDDL()}, ordering int, sides binary, projection double"
     keyed = profiles.mapInArrow(partial(_with_sort_keys, pivots=pivots, seed=wave), schema)
     ranked = numbered(keyed, ascending("sides", "projection", "entity"), within=["ordering"])
     # Sizing all blocks alike leaves no last block with too few neighbours.
     block = F.expr(f"(1BD * (position - 1) * ceil(group_size / {block_size})) div group_size")
-    blocks = ranked.select("ordering", block.alias("block"), "entity", "profile")
-    return blocks.groupBy("ordering", "block").applyInArrow(
-        lambda members: _nearest(members, members, k), _PAIR_SCHEMA
+    last = f"ceil(group_size / {block_size}) - 1"
+    around = f"explode(sequence(greatest(home - {reach}, 0), least(home + {reach}, {last})))"
+    seekers = ranked.withColumn("home", block).selectExpr(
+        "ordering", "home", f"{around} AS other", "entity", "profile"
     )
 
+    def search(members: pa.Table) -> pa.Table:
+        homes = members["home"]
+        sides = [members.filter(pc.equal(homes, home)) for home in homes.unique()]
+        return pa.concat_tables(_nearest(*pair, k) for pair in zip(sides, reversed(sides)))
+
+    # A task holds one block, or two that search each other, however far the reach.
+    meeting = {"low": F.least("home", "other"), "high": F.greatest("home", "other")}
+    meetings = seekers.withColumns(meeting).groupBy("ordering", *meeting)
+    return meetings.applyInArrow(search, _PAIR_SCHEMA)
+
 
 def _with_sort_keys(
     batches: Iterable[pa.RecordBatch], pivots: np.ndarray, seed: int

@@ -110,11 +110,18 @@ def test_the_mean_of_equal_rounded_values_equals_them(spark):
 
 
 def test_a_grid_median_ignores_nulls_and_tames_outliers(spark):
-    grid, values = Grid(low=0, high=10, step=0.5), {"v": [None, -1e9, 1.1, 2.4, 3.9, 1e9]}
+    grid, values = Grid(step=0.5), {"v": [None, -1e9, 1.1, 2.4, 3.9, 1e9]}
     found = evaluate(spark, values, grid.median("v"), grid.spread("v"), kind=pa.float64())
     assert found == [pytest.approx((2.5, 3 / 1.349))]
 
 
+@pytest.mark.parametrize("middle", [0.0, -450.3, 12_345.6, 7.5e30])
+def test_a_grid_median_has_no_ends(spark, middle):
+    values = {"v": [-1e99, middle, 1e99]}
+    found = evaluate(spark, values, Grid(step=0.1).median("v"), kind=pa.float64())
+    assert found == [pytest.approx((middle,), rel=1e-4)]
+
+
 def test_names_are_shortened_and_tagged(spark):
     alfa, beta = "Prefeitura Municipal de Alfa-Mirim - AA", "Beta"
     found = evaluate(

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from outlay.models import clusters
 from outlay.models.clusters import peer_groups
 from outlay.models.neighbours import similar_entities
 from outlay.queries import models
@@ -88,6 +89,15 @@ def test_neighbours_across_many_blocks_with_a_crowd_of_copies(spark):
     assert_good_neighbours(similar_entities(profiles, block_size=64), names, points)
 
 
+def test_the_search_widens_until_it_meets_a_target_that_orderings_alone_would_miss(spark):
+    """Tiny blocks of unstructured profiles hold few true neighbours, and all are demanded."""
+    points = np.random.default_rng(5).dirichlet(np.full(100, 50), 250)
+    names, profiles = as_profiles(spark, points)
+    found = rows(similar_entities(profiles, k=1, block_size=3, tolerance=1, accuracy=1))
+    nearest = np.argsort(distances(points, points))[:, 1]
+    assert [row[2] for row in found] == [names[at] for at in nearest]
+
+
 @pytest.mark.parametrize("count", [1, 3])
 def test_few_entities_are_all_neighbours_and_each_a_group(spark, tmp_path, count):
     points = np.eye(count)
@@ -122,3 +132,12 @@ def test_a_small_distant_group_is_not_overlooked(spark, tmp_path):
     points = np.vstack([crowd, np.eye(6)[[0, 0, 1, 1, 2]]])
     names, profiles = as_profiles(spark, points)
     assert max(row[-1] for row in rows(peer_groups(profiles, str(tmp_path)))) < 0.01
+
+
+def test_restarts_are_judged_on_all_profiles_not_on_the_sample(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clusters, "_SAMPLE_SIZE", 16)
+    random = np.random.default_rng(4)
+    mixes = zip(random.dirichlet(np.ones(8), 9), [900, 700, 500, 300, 200, 100, 100, 50, 50])
+    points = np.vstack([random.dirichlet(200 * mix, count) for mix, count in mixes])
+    names, profiles = as_profiles(spark, points)
+    assert_good_groups(peer_groups(profiles, str(tmp_path)), names, points)

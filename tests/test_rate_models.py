@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outlay.models.anomalies import report_anomaly_scores
-from outlay.models.clipping import TASK_RATES, clipped_peer_mean
+from outlay.models.clipping import clipped_peer_mean
 from outlay.models.estimate import estimate_partial_year
 from outlay.models.forecast import forecast_execution
 from outlay.queries import models
@@ -72,8 +72,7 @@ def test_clipped_means_of_the_ledger(spark, data_dir):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("task_rates", [0, 50, TASK_RATES])
-def test_clipping_is_the_same_within_and_across_tasks(spark, task_rates):
+def test_clipping_of_heavy_tails_equal_rates_and_rates_on_the_limit(spark):
     random = Random(8)
     payments = {
         "01": [int(random.paretovariate(1.5) * 30) for _ in range(200)] + [10**15, -(10**9)],
@@ -92,7 +91,7 @@ def test_clipping_is_the_same_within_and_across_tasks(spark, task_rates):
         (2024, code, *clipped([Fraction(100 * paid, 30) for paid in amounts]))
         for code, amounts in payments.items()
     ]
-    assert_same_rows(clipped_peer_mean(ledger_of(spark, lines), task_rates=task_rates), expected)
+    assert_same_rows(clipped_peer_mean(ledger_of(spark, lines)), expected)
 
 
 def test_every_pair_with_a_previous_rate_gets_a_finite_forecast(spark, data_dir):
