@@ -34,7 +34,8 @@ Tables = Mapping[str, DataFrame]
 
 def load(spark: SparkSession, args: Namespace) -> Tables:
     """Load a folder of <year>/<name>.zip archives into <output>/ledger and check the result."""
-    result = ingest.load_archives(read_folder(spark, args.archives), args.output)
+    files = read_folder(spark, args.archives)
+    result = ingest.load_archives(files, args.output, keep_extras=args.all_columns)
     if result.ledger is None:
         _show({"skipped": result.log}, args.rows)
         raise SystemExit(f"No report could be extracted from {args.archives}.")
@@ -50,7 +51,8 @@ def extract(spark: SparkSession, args: Namespace) -> Tables:
 
 def consolidate(spark: SparkSession, args: Namespace) -> Tables:
     """Load a folder of <year>/<name>.csv reports into <output>/ledger."""
-    tables = ingest.consolidate_reports(read_folder(spark, args.reports), args.output)
+    files = read_folder(spark, args.reports)
+    tables = ingest.consolidate_reports(files, args.output, keep_extras=args.all_columns)
     return {"skipped": tables["set_aside"], "years": tables["year_counts"].orderBy("fiscal_year")}
 
 
@@ -207,10 +209,10 @@ def _parser() -> ArgumentParser:
             sub.add_argument(path)
         return sub
 
-    publishing, pace, span, year, focus = _shared_options()
-    add(load, "archives", "output")
+    width, publishing, pace, span, year, focus = _shared_options()
+    add(load, "archives", "output", options=[width])
     add(extract, "archives", "output")
-    add(consolidate, "reports", "output")
+    add(consolidate, "reports", "output", options=[width])
     add(resume, "archives", "store", options=[publishing])
     add(watch, "archives", "store", options=[publishing, pace])
     add(seed, "source", "store")
@@ -233,8 +235,11 @@ def _parser() -> ArgumentParser:
 
 
 def _shared_options() -> list[ArgumentParser]:
-    groups = [ArgumentParser(add_help=False) for _ in range(5)]
-    publishing, pace, span, year, focus = groups
+    groups = [ArgumentParser(add_help=False) for _ in range(6)]
+    width, publishing, pace, span, year, focus = groups
+    width.add_argument(
+        "--all-columns", action="store_true", help="keep the register code and any other header"
+    )
     publishing.add_argument("--ledger", help="afterwards, store the cleaned ledger here")
     pace.add_argument(
         "--every", metavar="INTERVAL", help="such as '10 minutes'; by default catch up and stop"

@@ -32,3 +32,14 @@ def entity_identity(ledger: DataFrame) -> DataFrame:
     )
     names = members.select("entity", "identity").distinct()
     return names.join(lookup_side(identities), "identity").drop("identity")
+
+
+def linked_reports(ledger: DataFrame) -> DataFrame:
+    """Per entity and year, how many rows have a register code or a remark, and whose they are."""
+    reports = ledger.groupBy(*REPORT_KEY).agg(
+        F.count("*").alias("row_count"),
+        F.count("entity_code").alias("coded_rows"),
+        F.count("remark").alias("remark_rows"),
+        F.max("entity_code").alias("entity_code"),
+    )
+    return reports.join(entity_identity(ledger), "entity", "left")

@@ -7,10 +7,11 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from outlay.functions.paths import is_archive, top_folder
 from outlay.sources.archives import folders_without_archives
-from outlay.sources.files import map_files, open_in_task
+from outlay.sources.files import MANIFEST, map_files, open_in_task
 from outlay.sources.filesystem import Location
 from outlay.sources.store import write_table
 from outlay.sources.unpacking import BAD_FOLDER, BLOCK_BYTES, MEMBER_FIELDS, Rows, archive_members
@@ -28,6 +29,9 @@ def extract_archives(files: DataFrame, output_dir: str) -> DataFrame:
     that gave none. File names come from the archive's path and the member's number, never from
     the member's name, so members can neither collide nor escape the folder, and a rerun or a
     retried task writes the very same files.
+
+    The run ends by listing its files in the staging folder's manifest. What earlier runs unpacked
+    from archives that have since changed or gone stays on disk, but ``read_folder`` leaves it out.
     """
     staging = Location(files.sparkSession, f"{output_dir}/reports").qualified()
     archives = files.where(is_archive()).select("file_path", "file_bytes")
@@ -35,7 +39,10 @@ def extract_archives(files: DataFrame, output_dir: str) -> DataFrame:
     log = members.withColumn("folder", top_folder()).unionByName(
         folders_without_archives(files), allowMissingColumns=True
     )
-    return write_table(log.withColumnRenamed("file_path", "archive_path"), f"{output_dir}/log")
+    log = write_table(log.withColumnRenamed("file_path", "archive_path"), f"{output_dir}/log")
+    written = log.select(F.substring_index("output_path", "/", -2).alias("file_path")).dropna()
+    write_table(written, f"{output_dir}/reports/{MANIFEST}")
+    return log
 
 
 def _unpack(staging: str, archive_path: str, archive: BinaryIO) -> Rows:

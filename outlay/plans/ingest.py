@@ -6,18 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.functions.numbers import with_numbers
+from outlay.functions.numbers import parse_count, with_numbers
 from outlay.functions.paths import is_report
 from outlay.operators.catalog import latest_year
 from outlay.operators.coverage import completeness_by_year, year_counts
 from outlay.operators.execution import best_execution
 from outlay.operators.ledger import clean
 from outlay.operators.validation import with_faults
-from outlay.schemas import RAW_COLUMNS
+from outlay.schemas import LEDGER_COLUMNS, RAW_COLUMNS
 from outlay.sources.archives import ingest_log, outside_year_folders, scan_archives
-from outlay.sources.reports import in_year_folders, scan_reports
+from outlay.sources.reports import extra_columns, in_year_folders, scan_reports
 from outlay.sources.store import open_ledger, store_ledger, write_table, write_tables
 from outlay.sources.unpacking import EXTRACTED
+from outlay.vocabulary import OPTIONAL_HEADERS
 from outlay.workspace import checkpointed, staged
 
 logger = logging.getLogger(__name__)
@@ -32,18 +33,23 @@ class Load:
     check: DataFrame
 
 
-def load_archives(files: DataFrame, output_dir: str, check_rows: int = 10) -> Load:
+def load_archives(
+    files: DataFrame, output_dir: str, check_rows: int = 10, keep_extras: bool = False
+) -> Load:
     """Unpack, clean and store a whole download, and prove the result with a query.
 
     Replaces the tables ``ledger``, ``log`` (what was read or skipped, and why), ``year_counts``
     and ``check``: the highest execution rates of the last year but one, since the last is usually
     still being filed. If nothing was extracted, the output folder is left as it is.
+
+    With ``keep_extras`` the ledger also keeps every further header as a text column, and the
+    register code as the number ``entity_code``.
     """
-    scanned = with_numbers(scan_archives(files)).drop("amount_text", "population_text")
+    scanned = _typed(scan_archives(files, keep_extras=keep_extras))
     # The labels need a pass of their own; staging the rows keeps it from unzipping them again.
     with staged(scanned) as entries:
         log = ingest_log(files, entries)
-        cleaned = clean(entries.where("is_record").select(*RAW_COLUMNS))
+        cleaned = _cleaned(entries)
         if entries.where(F.col("status") == EXTRACTED).isEmpty():
             logger.warning("No report was extracted; %s is left unchanged.", output_dir)
             no_rows = best_execution(cleaned.limit(0), None, check_rows)
@@ -57,15 +63,16 @@ def load_archives(files: DataFrame, output_dir: str, check_rows: int = 10) -> Lo
     return Load(ledger, stored["log"], stored["check"])
 
 
-def consolidate_reports(files: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+def consolidate_reports(
+    files: DataFrame, output_dir: str, keep_extras: bool = False
+) -> dict[str, DataFrame]:
     """Clean and store a folder of unpacked ``<year>/<name>.csv`` reports.
 
     Replaces and returns the tables ``ledger``, ``year_counts`` and ``set_aside``, the reports that
-    lie in no year's folder.
+    lie in no year's folder. ``keep_extras`` is as in ``load_archives``.
     """
-    records = with_numbers(scan_reports(in_year_folders(files)).where("is_record"))
-    with staged(records.select(*RAW_COLUMNS)) as raw:
-        ledger = store_ledger(clean(raw), f"{output_dir}/ledger")
+    with staged(_typed(scan_reports(in_year_folders(files), keep_extras))) as entries:
+        ledger = store_ledger(_cleaned(entries), f"{output_dir}/ledger")
     reports = {
         "year_counts": year_counts(ledger),
         "set_aside": outside_year_folders(files.where(is_report())),
@@ -73,6 +80,21 @@ def consolidate_reports(files: DataFrame, output_dir: str) -> dict[str, DataFram
     return {"ledger": ledger, **write_tables(reports.items(), output_dir)}
 
 
+def _typed(scanned: DataFrame) -> DataFrame:
+    return with_numbers(scanned).drop("amount_text", "population_text")
+
+
+def _cleaned(entries: DataFrame) -> DataFrame:
+    """The ledger of the scanned records, followed by their further columns if they carry any."""
+    records = entries.where("is_record")
+    if "extras" not in entries.columns:
+        return clean(records.select(*RAW_COLUMNS))
+    entity_code = parse_count("entity_code_text").alias("entity_code")
+    return clean(records).select(
+        *LEDGER_COLUMNS, entity_code, *OPTIONAL_HEADERS.values(), *extra_columns(entries)
+    )
+
+
 def check_ledger(
     spark: SparkSession, ledger_path: str, output_dir: str, year: int, n: int = 20
 ) -> dict[str, DataFrame]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.functions.numbers import with_numbers
-from outlay.operators import downloads
+from outlay.operators import downloads, identity
 from outlay.plans import extraction, ingest
 from outlay.plans.corrections import YearlyLedger
 from outlay.plans.incremental import ArchiveLedger
@@ -17,10 +17,10 @@ from outlay.queries.sql_parts import (
     PARSED_LINES,
     money,
 )
+from outlay.schemas import LEDGER
 from outlay.sources import archives, reports
 from outlay.sources.tables import read_table
 from outlay.sources.unpacking import EXTRACTED
-from outlay.vocabulary import OPTIONAL_HEADERS, REQUIRED_HEADERS
 from outlay.workspace import fresh_folder
 
 
@@ -55,8 +55,8 @@ def year_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly reports appended by column name, repeats included, in their known columns."""
-    combined = reports.union_years(read_table(spark, data_dir, "report_files"))
-    return combined.select("fiscal_year", *REQUIRED_HEADERS.values(), *OPTIONAL_HEADERS.values())
+    combined = reports.union_years(read_table(spark, data_dir, "report_files"), widen=False)
+    return combined.drop("extras")
 
 
 def report_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +121,15 @@ def ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_archives(files, fresh_folder(spark, "load")).check
 
 
+def ingest_linked_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archives with all their columns, and link renamed entities by register code."""
+    files = read_table(spark, data_dir, "report_archives")
+    ledger = ingest.load_archives(files, fresh_folder(spark, "load"), keep_extras=True).ledger
+    if ledger is None:
+        ledger = spark.createDataFrame([], f"{LEDGER}, remark string")
+    return identity.linked_reports(ledger)
+
+
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load what landed before 2024, then the rest, then nothing new; total each archive."""
     files = read_table(spark, data_dir, "report_archives")

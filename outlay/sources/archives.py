@@ -37,7 +37,9 @@ def folders_without_archives(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_archives(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def scan_archives(
+    files: DataFrame, block_bytes: int = BLOCK_BYTES, keep_extras: bool = False
+) -> DataFrame:
     """Every record of every archive as text, with its ``file_path``, member and ``status``.
 
     Archives and members that give no records leave a row whose ``is_record`` is false, so a single
@@ -51,7 +53,7 @@ def scan_archives(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
     blocks = map_files(in_year_folders(archives), member_blocks, MEMBER_FIELDS + BLOCK_FIELDS)
     decoded = blocks.withColumns({part: F.decode(part, ENCODING) for part in ("header", "body")})
     misplaced = outside_year_folders(archives)
-    return parse_blocks(decoded).unionByName(misplaced, allowMissingColumns=True)
+    return parse_blocks(decoded, keep_extras).unionByName(misplaced, allowMissingColumns=True)
 
 
 def archive_records(files: DataFrame) -> DataFrame:

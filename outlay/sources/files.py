@@ -1,5 +1,7 @@
 """Tables of files: one row per file, with its ``file_path`` below a root and its ``file_bytes``."""
 
+import logging
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import BinaryIO
@@ -15,33 +17,47 @@ from pyspark.sql.types import StructType
 from outlay.sources.filesystem import Location
 from outlay.sources.tables import file_stream
 from outlay.sources.unpacking import Rows, expand_files
-from outlay.workspace import ship_with_tasks
+from outlay.workspace import measured, ship_with_tasks
 
 ship_with_tasks(__name__)
+logger = logging.getLogger(__name__)
+
+# A folder that has a table at this path consists of just the files listed there.
+MANIFEST = "_manifest/files"
 
 _LISTING = pa.schema([("file_path", pa.string()), ("modified_at", pa.timestamp("us", "UTC"))])
+# The names that Spark takes for hidden; with an equals sign it sees a partition instead.
+_HIDDEN = re.compile(r"\.|_[^=]*\Z")
+_INPUT_SUFFIXES = (".zip", ".csv")
 
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root``, with their ``modified_at``.
+    """The files below ``root``, with their ``modified_at``; under a ``MANIFEST``, those it lists.
 
-    Spark's scan passes over empty files and folders, yet an empty download is worth reporting.
-    They are listed separately; an empty folder shows as a row whose path ends in a slash.
+    Spark's scan passes over empty files and folders, and over names that start with ``_`` or ``.``.
+    Tasks list and read those separately; an empty folder shows as a row whose path ends in a slash.
     """
     root = Location(spark, root).qualified()
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    empty = (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(partial(_list_folders, root=root), "folder string")
-        .repartition(spark.sparkContext.defaultParallelism)
-        .mapInArrow(partial(_list_empty_entries, root=root), from_arrow_schema(_LISTING))
-    )
-    return _as_file_table(scan, root).union(empty.withColumn("file_bytes", F.lit(b"")))
+    unseen = _passed_over(spark, root).repartition(spark.sparkContext.defaultParallelism)
+    schema = f"{unseen.schema.toDDL()}, file_bytes binary"
+    files = _as_file_table(scan, root).union(unseen.mapInArrow(partial(_read, root=root), schema))
+    if Location(spark, f"{root}/{MANIFEST}").exists():
+        listed = spark.read.schema("file_path string").parquet(f"{root}/{MANIFEST}")
+        return files.join(measured(listed), "file_path", "left_semi")
+    return files
 
 
 def stream_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root`` as a stream, including those that land later."""
+    """The files below ``root`` as a stream, including those that land later.
+
+    A stream cannot see what Spark's scan passes over. Such files are logged when it starts.
+    """
     root = Location(spark, root).qualified()
+    unseen = _passed_over(spark, root).where(~F.col("file_path").endswith("/"))
+    count, example = unseen.agg(F.count("*"), F.min("file_path")).first()
+    if count:
+        logger.warning("The stream skips %d empty or hidden files, such as %s.", count, example)
     reader = file_stream(spark).format("binaryFile").option("recursiveFileLookup", "true")
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     return _as_file_table(reader.schema(schema).load(root), root)
@@ -72,6 +88,16 @@ def _as_file_table(scan: DataFrame, root: str) -> DataFrame:
     )
 
 
+def _passed_over(spark: SparkSession, root: str) -> DataFrame:
+    """In the folders of ``root``: empty files, hidden archives and reports, or the empty folder."""
+    return (
+        spark.range(1, numPartitions=1)
+        .mapInArrow(partial(_list_folders, root=root), "folder string")
+        .repartition(spark.sparkContext.defaultParallelism)
+        .mapInArrow(partial(_list_passed_over, root=root), from_arrow_schema(_LISTING))
+    )
+
+
 def _list_folders(_: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     system, path = open_in_task(root)
     entries = system.get_file_info(fs.FileSelector(path))
@@ -79,7 +105,7 @@ def _list_folders(_: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordB
     yield pa.record_batch({"folder": pa.array(names, pa.string())})
 
 
-def _list_empty_entries(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+def _list_passed_over(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     system, path = open_in_task(root)
     for batch in batches:
         for folder in batch["folder"].to_pylist():
@@ -87,8 +113,25 @@ def _list_empty_entries(batches: Iterable[pa.RecordBatch], root: str) -> Iterato
             rows = [
                 {"file_path": f"{folder}/{entry.base_name}", "modified_at": entry.mtime}
                 for entry in entries
-                if entry.is_file and entry.size == 0 and not entry.base_name.startswith(("_", "."))
+                if entry.is_file and _is_passed_over(folder, entry)
             ]
             if not entries:
                 rows = [{"file_path": f"{folder}/"}]
             yield pa.RecordBatch.from_pylist(rows, _LISTING)
+
+
+def _is_passed_over(folder: str, entry: fs.FileInfo) -> bool:
+    if _HIDDEN.match(folder) or _HIDDEN.match(entry.base_name):
+        return entry.base_name.lower().endswith(_INPUT_SUFFIXES)
+    return entry.size == 0
+
+
+def _read(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    system, path = open_in_task(root)
+    for batch in batches:
+        for at, name in enumerate(batch["file_path"].to_pylist()):
+            content = b""
+            if not name.endswith("/"):
+                with system.open_input_file(f"{path}/{name}") as file:
+                    content = file.read()
+            yield batch.slice(at, 1).append_column("file_bytes", pa.array([content]))

@@ -5,9 +5,7 @@ a file with quoted line breaks in a single task. Here files are cut into blocks
 the blocks are spread over the cluster, and built-in expressions split them into cells.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.numbers import with_numbers
@@ -17,7 +15,7 @@ from outlay.sources.grammar import CELL, ENCODING, HEADER, PREAMBLE, QUOTED_TEXT
 from outlay.vocabulary import OPTIONAL_HEADERS, REQUIRED_HEADERS
 
 BLOCK_RECORDS = 5000
-MAX_EXTRA_COLUMNS = 1000
+KNOWN_HEADERS = REQUIRED_HEADERS | OPTIONAL_HEADERS
 
 _RECORDS = f"regexp_extract_all(body, r'{RECORD}', 0)"
 # A record takes over a hundred bytes, so a smaller file fits one block and need not be cut.
@@ -64,36 +62,45 @@ def _blocks(sections: DataFrame, block_records: int) -> DataFrame:
     return sections.selectExpr("* EXCEPT (body)", f"posexplode({blocks}) AS (block_no, body)")
 
 
-def parse_blocks(blocks: DataFrame, headers: Mapping[str, str] = REQUIRED_HEADERS) -> DataFrame:
-    """One row per record, with its folder's ``fiscal_year`` and a text column for each header.
+def parse_blocks(blocks: DataFrame, keep_extras: bool = False) -> DataFrame:
+    """One row per record, with its folder's ``fiscal_year`` and a text column per required header.
 
     A block without records leaves one row whose ``is_record`` is false, so that every file stays
-    accounted for. Cells that are empty, or that the header or a short record lacks, are null.
+    accounted for. Cells that are empty, or that the header or a short record lacks, are null. With
+    ``keep_extras`` the optional headers get columns too, and all others go into the map ``extras``.
     """
+    headers = KNOWN_HEADERS if keep_extras else REQUIRED_HEADERS
     origin = [name for name in blocks.columns if name not in ("block_no", "header", "body")]
-    places = F.transform(
-        F.lit(list(headers)), lambda name: F.array_position("names", name).cast("int") - 1
+    located = (
+        blocks.withColumn("names", F.expr(_HEADER_NAMES))
+        .withColumn("others", F.array_except("names", F.lit(["", *headers])))
+        .withColumns({"places": _places(F.lit(list(headers))), "other_places": _places("others")})
     )
-    located = blocks.withColumn("names", F.expr(_HEADER_NAMES)).withColumn("places", places)
-    records = _spread(located).withColumn("fiscal_year", folder_year()).selectExpr(
-        *origin, "fiscal_year", "places", f"explode_outer({_RECORDS}) AS record"
+    records = (
+        _spread(located)
+        .withColumns({"fiscal_year": folder_year(), "record": F.explode_outer(F.expr(_RECORDS))})
+        .withColumn("cells", F.expr(_cells("record")))
     )
     texts = [
-        F.expr(f"nullif(get(cells, places[{index}]), '')").alias(column)
+        f"nullif(get(cells, places[{index}]), '') AS {column}"
         for index, column in enumerate(headers.values())
     ]
-    return records.withColumn("cells", F.expr(_cells("record"))).select(
-        *origin, "fiscal_year", F.isnotnull("record").alias("is_record"), *texts
-    )
+    if keep_extras:
+        other_cells = "transform(other_places, at -> nullif(get(cells, at), ''))"
+        texts.append(f"map_from_arrays(others, {other_cells}) AS extras")
+    return records.selectExpr(*origin, "fiscal_year", "record IS NOT NULL AS is_record", *texts)
+
+
+def _places(headers: Column | str) -> Column:
+    """Where each of an array of headers first stands among the ``names``; -1 if nowhere."""
+    return F.transform(headers, lambda name: F.array_position("names", name).cast("int") - 1)
 
 
 def scan_reports(
-    files: DataFrame,
-    headers: Mapping[str, str] = REQUIRED_HEADERS,
-    block_records: int = BLOCK_RECORDS,
+    files: DataFrame, keep_extras: bool = False, block_records: int = BLOCK_RECORDS
 ) -> DataFrame:
     """``parse_blocks`` over every CSV file of a table of files."""
-    return parse_blocks(_blocks(_sections(files).drop("title"), block_records), headers)
+    return parse_blocks(_blocks(_sections(files).drop("title"), block_records), keep_extras)
 
 
 def in_year_folders(files: DataFrame, year: int | None = None) -> DataFrame:
@@ -106,31 +113,28 @@ def typed_reports(files: DataFrame) -> DataFrame:
     return with_numbers(scan_reports(files).where("is_record")).select("file_path", *LINE_COLUMNS)
 
 
-def union_years(files: DataFrame) -> DataFrame:
+def union_years(files: DataFrame, widen: bool = True) -> DataFrame:
     """All yearly reports appended by header name, as text, keeping every column and every repeat.
 
-    A header that the library does not know becomes the column ``extra_<header>``.
+    Any number of unknown headers is kept. Giving them ``extra_columns`` takes a pass of its own to
+    learn their names; unless ``widen``, they stay in the map ``extras`` and one pass does.
     """
-    yearly = in_year_folders(files)
-    headers = REQUIRED_HEADERS | OPTIONAL_HEADERS
-    for header in _other_headers(yearly, known=list(headers)):
-        column = f"extra_{header}"
+    scanned = scan_reports(in_year_folders(files), keep_extras=True)
+    records = scanned.where("is_record").drop("file_path", "is_record")
+    return records.select("*", *extra_columns(scanned)).drop("extras") if widen else records
+
+
+def extra_columns(scanned: DataFrame) -> list[Column]:
+    """A text column ``extra_<header>`` for each header that occurs in the map ``extras``."""
+    found = scanned.select(F.explode(F.map_keys("extras"))).distinct().collect()
+    columns = {}
+    for (header,) in sorted(found):
+        name = f"extra_{header}"
         # Headers that differ only in case are different columns, but Spark's names ignore case.
-        while column.lower() in map(str.lower, headers.values()):
-            column += "_"
-        headers[header] = column
-    return scan_reports(yearly, headers).where("is_record").drop("file_path", "is_record")
-
-
-def _other_headers(files: DataFrame, known: list[str]) -> list[str]:
-    names = _sections(files).selectExpr(f"explode({_HEADER_NAMES}) AS name")
-    found = names.where(~F.col("name").isin("", *known)).distinct().take(MAX_EXTRA_COLUMNS + 1)
-    if len(found) > MAX_EXTRA_COLUMNS:
-        raise ValueError(
-            f"The reports have over {MAX_EXTRA_COLUMNS} distinct headers; "
-            "audit_layouts shows which files are to blame."
-        )
-    return sorted(row.name for row in found)
+        while name.lower() in columns:
+            name += "_"
+        columns[name.lower()] = F.col("extras")[header].alias(name)
+    return list(columns.values())
 
 
 def audit_layouts(files: DataFrame, block_records: int = BLOCK_RECORDS) -> DataFrame:

@@ -6,12 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from outlay.schemas import LEDGER
 from outlay.sources.filesystem import Location
 
 LEDGER_VIEW = "ledger"
 
+_LEDGER_PARTITIONS = ("fiscal_year", "account_level")
 _CONCURRENT_WRITES = 8
 # How the names start that Spark's writers give to files and folders.
 _TABLE_ENTRY = re.compile(r"part-|\w+=|_|\.spark-staging-|\..*\.crc$")
@@ -20,13 +22,46 @@ _TABLE_ENTRY = re.compile(r"part-|\w+=|_|\.spark-staging-|\..*\.crc$")
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return its rows as stored.
 
-    A folder that holds anything other than a table is refused, so a mistyped path harms nothing.
+    A folder that holds anything other than a table is refused, so a mistyped path harms nothing. A
+    partitioned table stays as it was until all new rows are written, so a failed write leaves it
+    readable.
     """
-    if strangers := _foreign_entries(frame.sparkSession, path):
+    spark = frame.sparkSession
+    if strangers := _foreign_entries(spark, path):
         raise FileExistsError(f"{path} is not a table and will not be replaced: {strangers[:3]}")
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if earlier := _partition_folders(spark, path, partition_by):
+        _swap_partitions(frame, path, partition_by, earlier)
+    else:
+        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path).to(frame.schema.toNullable())
+
+
+def _partition_folders(spark: SparkSession, path: str, partition_by: Sequence[str]) -> list[str]:
+    """The innermost folders of a table with a few partitions, such as years and levels."""
+    folders = [path] if partition_by else []
+    for column in partition_by:
+        folders = [
+            f"{folder}/{name}"
+            for folder in folders
+            for name in Location(spark, folder).children()
+            if name.startswith(f"{column}=")
+        ]
+    return folders
+
+
+def _swap_partitions(
+    frame: DataFrame, path: str, partition_by: Sequence[str], earlier: Sequence[str]
+) -> None:
+    """Let Spark write beside the ``earlier`` partitions and swap on success; empty those left."""
+    marks = {folder: Location(frame.sparkSession, f"{folder}/_EARLIER") for folder in earlier}
+    for mark in marks.values():
+        mark.touch()
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).to(frame.schema.toNullable())
+    for folder, mark in marks.items():
+        if mark.exists():
+            write_table(frame.drop(*partition_by).limit(0), folder)
 
 
 def _foreign_entries(spark: SparkSession, path: str) -> list[str]:
@@ -50,12 +85,19 @@ def write_tables(tables: Iterable[tuple[str, DataFrame]], folder: str) -> dict[s
 
 def store_ledger(ledger: DataFrame, path: str) -> DataFrame:
     """Replace the stored cleaned ledger. Nearly every indicator reads one year at one level."""
-    return write_table(ledger, path, partition_by=["fiscal_year", "account_level"])
+    return write_table(ledger, path, _LEDGER_PARTITIONS)
 
 
 def open_ledger(spark: SparkSession, path: str, view: str = LEDGER_VIEW) -> DataFrame:
-    """Expose a stored ledger as a named view, without copying it, and return that view."""
-    spark.read.schema(LEDGER).parquet(path).createOrReplaceTempView(view)
+    """Expose a stored ledger as a named view, without copying it, and return that view.
+
+    Columns that a load kept beyond the standard ones follow them.
+    """
+    schema = StructType.fromDDL(LEDGER)
+    if _partition_folders(spark, path, _LEDGER_PARTITIONS[:1]):
+        stored = spark.read.parquet(path).schema
+        schema = StructType([*schema, *(f for f in stored if f.name not in schema.names)])
+    spark.read.schema(schema).parquet(path).createOrReplaceTempView(view)
     return spark.table(view)
 
 

@@ -10,9 +10,10 @@ import pytest
 
 from outlay.operators.downloads import repeated_exports
 from outlay.plans.extraction import extract_archives
+from outlay.plans.ingest import consolidate_reports, load_archives
 from outlay.queries import loading
 from outlay.sources.archives import ingest_log, scan_archives
-from outlay.sources.files import read_folder
+from outlay.sources.files import read_folder, stream_folder
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows
 from tests.support.tables import archive, frame, landed, read_rows, record, report, write_files
@@ -140,3 +141,29 @@ def test_a_real_folder_is_read_with_its_empty_files_and_folders(spark, tmp_path)
         ("2024", "2024/b.zip", "unreadable"),
         ("2024", "2024/ç (1)+%20.zip", "extracted"),
     ]
+
+
+def test_names_that_spark_takes_for_hidden_are_loaded_once(spark, tmp_path, caplog):
+    paths = ["2024/.c.zip", "2024/_b.zip", "2024/_d=1.zip", "2024/a.zip", "_old/a.zip"]
+    files = [landed(path, archive(("r.csv", report(record(path))))) for path in paths]
+    root = write_files(tmp_path / "in", [*files, landed("2024/_SUCCESS", b"")])
+    load = load_archives(read_folder(spark, root), str(tmp_path / "out"))
+    assert rows(load.ledger, "entity") == [(path,) for path in paths[:4]]
+    assert rows(load.log, "archive_path") == [(path,) for path in paths]
+    stream_folder(spark, root)
+    assert "skips 3 empty or hidden files, such as 2024/.c.zip" in caplog.text
+
+
+def test_extracting_a_changed_download_leaves_only_its_logged_files_to_read(spark, tmp_path):
+    member = ("r.csv", report(record(amount="100,00")))
+    before = {f"2024/{name}.zip": archive(member) for name in ("changed", "renamed", "withdrawn")}
+    after = {"2024/changed.zip": archive(("note.txt", b"x"), member), "2024/b.zip": archive(member)}
+    for download in (before, after):
+        files = frame(spark, "report_archives", [landed(*item) for item in download.items()])
+        log = extract_archives(files, str(tmp_path))
+    staged = read_folder(spark, f"{tmp_path}/reports")
+    assert rows(log, "output_path") == [
+        (f"{tmp_path}/reports/{path}",) for (path,) in rows(staged, "file_path")
+    ]
+    ledger = consolidate_reports(staged, f"{tmp_path}/out")["ledger"]
+    assert rows(ledger, "amount") == [(100,), (100,)]

@@ -123,3 +123,13 @@ def test_unknown_headers_become_text_columns_of_their_own(spark):
         ("A", "x", "y", None),
         ("B", None, None, "z"),
     ]
+
+
+def test_any_number_of_further_headers_is_kept(spark):
+    files = [
+        landed(f"2024/{no}.csv", report(f"{record()};cell {no}", header=f"{HEADER};Own {no}"))
+        for no in range(1001)
+    ]
+    combined = reports.union_years(frame(spark, "report_files", files)).toArrow()
+    kept = [combined[f"extra_Own {no}"].drop_null().to_pylist() for no in range(1001)]
+    assert len(combined) == 1001 and kept == [[f"cell {no}"] for no in range(1001)]
