@@ -16,6 +16,8 @@ from outlay.schemas import (
     schema_of,
 )
 from outlay.sources.partitioned import PartitionedTable
+from outlay.sources.versioned import VersionedTable
+from outlay.workspace import checkpointed
 
 _LINE_KEY = ["filing_id", "line_no"]
 _FILING_COLUMNS = (*FILING_ORDER, "line_no")
@@ -23,7 +25,7 @@ _STORED_COLUMNS = (*EXPENSE_COLUMNS, *_FILING_COLUMNS)
 
 
 class YearlyLedger:
-    """A raw ledger stored by year in ``<root>/ledger``. An update rewrites only its own years.
+    """A raw ledger stored by year in ``<root>/ledger``. A merge writes only its own reports.
 
     Rows that came from a filing keep its number, time and line, which lets later merges tell newer
     filings from older ones and new lines from redelivered ones. One update may run at a time.
@@ -32,7 +34,8 @@ class YearlyLedger:
     def __init__(self, spark: SparkSession, root: str) -> None:
         by_year = ["fiscal_year"]
         schema = schema_of(*_STORED_COLUMNS)
-        self._ledger = PartitionedTable(spark, f"{root}/ledger", schema, by_year)
+        stored = PartitionedTable(spark, f"{root}/ledger", schema, by_year)
+        self._ledger = VersionedTable(stored, "entity")
         self._quarantine = PartitionedTable(spark, f"{root}/quarantine", LATE_FILINGS, by_year)
 
     def rows(self) -> DataFrame:
@@ -72,15 +75,14 @@ class YearlyLedger:
         filings = _in_stored_types(filings)
         self._set_aside(filings.where("entity IS NULL"))
         reports = filed_reports(filings)
-        years = self._ledger.partitions_of(reports)
-        filed = self._ledger.read(years).where("filing_id IS NOT NULL")
-        rivals = filed.join(reports, list(REPORT_KEY), "left_semi")
+        rivals = self._ledger.every_version(reports).where("filing_id IS NOT NULL")
         winners = newest_lines(named(filings).select(*_STORED_COLUMNS).unionByName(rivals))
-        self._ledger.upsert(winners, reports, years)
+        self._ledger.upsert(winners, reports)
 
     def _set_aside(self, lines: DataFrame) -> None:
-        unseen = lines.distinct().join(self.quarantined(), _LINE_KEY, "left_anti")
-        self._quarantine.append(unseen)
+        lines = checkpointed(lines.distinct())
+        seen = self._quarantine.matching(lines, "filing_id")
+        self._quarantine.append(lines.join(seen, _LINE_KEY, "left_anti"), sort_by="filing_id")
 
 
 def _as_exported(raw: DataFrame) -> DataFrame:

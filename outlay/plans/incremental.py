@@ -10,7 +10,7 @@ from outlay.functions.paths import is_archive
 from outlay.functions.ratios import total
 from outlay.schemas import RAW_COLUMNS, REPORT_KEY, schema_of
 from outlay.sources.archives import scan_archives
-from outlay.sources.filesystem import Location
+from outlay.sources.filesystem import Counter, Location
 from outlay.sources.partitioned import PartitionedTable
 from outlay.sources.store import write_table
 from outlay.sources.unpacking import EXTRACTED, NO_CSV
@@ -27,8 +27,8 @@ _ROWS_SCHEMA = f"archive_path string, {schema_of(*RAW_COLUMNS)}, run_no int, is_
 class ArchiveLedger:
     """A raw ledger that grows by whole archives, which are known by their paths.
 
-    Every run writes its own folders below ``rows`` and ``log``, and then a marker in ``commits``.
-    Readers ignore a run without a marker and the next run overwrites it, so a stop never leaves an
+    Every run writes its own folders below ``rows`` and ``log``, and then advances ``commits``.
+    Readers ignore a run beyond that number and the next run overwrites it, so a stop never leaves an
     archive half loaded or doubled. One loader may run at a time.
     """
 
@@ -46,14 +46,14 @@ class ArchiveLedger:
             # bytes of files that landed earlier.
             since = F.lit(oldest).cast(files.schema["modified_at"].dataType)
             self._write_run(waiting.where(F.col("modified_at") >= since), run_no)
-        self._marker(run_no).touch()
+        self._commits.advance(run_no)
         return run_no
 
     def load_run(self, files: DataFrame, run_no: int) -> None:
         """Load all of ``files`` as the given run, unless that run is already complete."""
-        if not self._marker(run_no).exists():
+        if run_no > self.last_run():
             self._write_run(files, run_no)
-            self._marker(run_no).touch()
+            self._commits.advance(run_no)
 
     def reserve_for(self, loader: str) -> None:
         """Admit one kind of loader only. Two would take each other's run numbers for their own."""
@@ -62,7 +62,7 @@ class ArchiveLedger:
 
     def last_run(self) -> int:
         """The number of the latest complete run; zero before the first."""
-        return max(map(int, Location(self.spark, f"{self.root}/commits").children()), default=0)
+        return self._commits.value()
 
     def rows(self) -> DataFrame:
         """The raw ledger, with each row's ``archive_path`` and ``run_no``."""
@@ -114,5 +114,6 @@ class ArchiveLedger:
         table = PartitionedTable(self.spark, f"{self.root}/{name}", schema, ["run_no"])
         return table.read().where(F.col("run_no") <= self.last_run())
 
-    def _marker(self, run_no: int) -> Location:
-        return Location(self.spark, f"{self.root}/commits/{run_no}")
+    @property
+    def _commits(self) -> Counter:
+        return Counter(self.spark, f"{self.root}/commits")

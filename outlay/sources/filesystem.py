@@ -42,3 +42,21 @@ class Location:
     def delete(self) -> None:
         """Remove a working folder that the caller has just created."""
         self._system.delete(self._path, True)
+
+
+class Counter:
+    """A rising number, kept as the name of the one marker file in a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+
+    def value(self) -> int:
+        """The number; zero before it was first advanced."""
+        return max(map(int, Location(self._spark, self._folder).children()), default=0)
+
+    def advance(self, value: int) -> None:
+        """Raise the number in a single step, which a stop cannot leave half done."""
+        if earlier := self.value():
+            Location(self._spark, f"{self._folder}/{earlier}").rename(str(value))
+        else:
+            Location(self._spark, f"{self._folder}/{value}").touch()

@@ -3,9 +3,12 @@
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outlay.sources.filesystem import Location
@@ -14,6 +17,8 @@ from outlay.sources.store import write_table
 # The values of a table's partition columns, which are never-null integers.
 Partition = tuple[int, ...]
 
+_KEY_RANGES = 16
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -34,9 +39,10 @@ class PartitionedTable:
         """Replace the whole table."""
         write_table(frame, self.path, self.partition_by)
 
-    def append(self, frame: DataFrame) -> None:
-        """Add rows."""
-        frame.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+    def append(self, frame: DataFrame, sort_by: str) -> None:
+        """Add rows in few files, sorted so that ``matching`` can skip most of them."""
+        writer = self._clustered(frame, sort_by).write.mode("append")
+        writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def replace_partitions(self, frame: DataFrame) -> None:
         """Replace the partitions that ``frame`` has rows for. After a stop, repeat the call."""
@@ -47,15 +53,27 @@ class PartitionedTable:
         """The partitions to which the rows of ``frame`` belong."""
         return [tuple(row) for row in frame.select(*self.partition_by).distinct().collect()]
 
-    def upsert(self, rows: DataFrame, keys: DataFrame, partitions: Collection[Partition]) -> None:
-        """Within ``partitions``, remove the rows that match one of ``keys`` and add ``rows``."""
-        if not self._present(partitions):
-            self.replace_partitions(rows)
-            return
-        kept = self.read(partitions).join(keys, keys.columns, "left_anti")
-        self.rewrite_partitions(kept.unionByName(rows), partitions)
+    def matching(self, keys: DataFrame, key: str) -> DataFrame:
+        """The rows that have the partition and the ``key`` of one of ``keys``.
 
-    def rewrite_partitions(self, frame: DataFrame, partitions: Collection[Partition]) -> None:
+        A few ranges that cover the keys reach the scan, which skips the pages outside them.
+        """
+        if not self._present(None):
+            return self.read()
+        ranges = (
+            keys.repartitionByRange(_KEY_RANGES, key)
+            .groupBy(F.spark_partition_id())
+            .agg(F.min(key), F.max(key), F.collect_set(F.struct(*self.partition_by)))
+            .collect()
+        )
+        covered = reduce(or_, (F.col(key).between(*row[1:3]) for row in ranges), F.lit(False))
+        rows = self.read({tuple(partition) for row in ranges for partition in row[3]})
+        found = rows.where(covered).join(keys, [*self.partition_by, key], "left_semi")
+        return found.select(*rows.columns)
+
+    def rewrite_partitions(
+        self, frame: DataFrame, partitions: Collection[Partition], sort_by: str
+    ) -> None:
         """Make ``frame``, which may be derived from them, the whole content of ``partitions``.
 
         Spark swaps a partition by deleting it and then moving the new one in, so a stop in between
@@ -63,7 +81,7 @@ class PartitionedTable:
         ``recover`` can finish the job.
         """
         copy = replace(self, path=f"{self._pending}/{uuid.uuid4().hex}")
-        copy.overwrite(frame)
+        copy.overwrite(self._clustered(frame, sort_by))
         emptied = [partition for partition in partitions if not copy._present([partition])]
         for partition in emptied:
             Location(self.spark, f"{copy.path}/_EMPTIED/{','.join(map(str, partition))}").touch()
@@ -81,6 +99,10 @@ class PartitionedTable:
     def _pending(self) -> str:
         return f"{self.path.rstrip('/')}.pending"
 
+    def _clustered(self, frame: DataFrame, sort_by: str) -> DataFrame:
+        gathered = frame.hint("rebalance", *self.partition_by)
+        return gathered.sortWithinPartitions(*self.partition_by, sort_by)
+
     def _folder(self, values: Iterable[int | str]) -> str:
         names = (f"{name}={value}" for name, value in zip(self.partition_by, values))
         return "/".join([self.path, *names])

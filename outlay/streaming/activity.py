@@ -38,7 +38,7 @@ def filing_activity(filings: DataFrame, root: str, interval: str | None = None)
         root,
         merge=_merge_bits,
         summarise=_count_bits,
-        key=["filed_day"],
+        key="filed_day",
         partition_by=["filed_month"],
         columns=["filed_day", "fiscal_year", "filing_count", *_COUNTED_LINES],
         interval=interval,

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from outlay.functions.ratios import rounded_percent
 from outlay.operators.coverage import reports_with_debut
+from outlay.operators.ledger import named
 from outlay.schemas import REPORT_KEY, schema_of
 from outlay.sources.filesystem import Location
 from outlay.sources.partitioned import PartitionedTable
 from outlay.sources.store import write_table
+from outlay.sources.versioned import VersionedTable
 from outlay.streaming.live import LiveTable, start
-from outlay.workspace import lookup_side
+from outlay.workspace import checkpointed, lookup_side
 
-_ROSTER_SCHEMA = f"{schema_of(*REPORT_KEY)}, is_debut boolean, batch_id bigint"
+_ROSTER_SCHEMA = f"{schema_of(*REPORT_KEY)}, batch_id bigint"
+_COUNTS = ("stored_entities", "late_entities", "debuts")
 _LEDGER_BATCH = -1
 
 
@@ -22,46 +25,60 @@ def track_completeness(
     """Keep, per year, the entities in ``ledger``, those that filed late, and the share of all.
 
     A roster lists every known report once. The first start fills it from the ledger, and each
-    batch adds the reports that earlier batches lack, so the yearly figures are plain counts.
+    batch adds the reports that earlier batches lack, and their counts to those of the batch before.
+    The counts alternate between two tables, so a replayed batch still finds the ones it began with.
     """
     spark = filings.sparkSession
-    roster = PartitionedTable(spark, f"{root}/roster", _ROSTER_SCHEMA, ["batch_id"])
-    table = PartitionedTable(spark, f"{root}/table", _completeness(roster.read()).schema, [])
+    listed = PartitionedTable(spark, f"{root}/roster", _ROSTER_SCHEMA, ["fiscal_year"])
+    roster = VersionedTable(listed, "entity")
 
     def enrol(reports: DataFrame, batch_id: int) -> None:
-        write_table(reports, f"{roster.path}/batch_id={batch_id}")
-        table.overwrite(_completeness(roster.read()))
+        reports = checkpointed(reports.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        counts = _counts(reports)
+        if batch_id != _LEDGER_BATCH:
+            counts = counts.union(spark.read.parquet(f"{root}/counts/{(batch_id - 1) % 2}"))
+        sums = counts.groupBy("fiscal_year").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        stored = write_table(sums, f"{root}/counts/{batch_id % 2}")
+        roster.upsert(named(reports).drop("is_debut"), named(reports))
+        write_table(_completeness(stored), f"{root}/table")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        enrol(_unlisted(batch, roster.read().where(F.col("batch_id") < batch_id)), batch_id)
+        roster.recover()
+        reports = checkpointed(reports_with_debut(batch))
+        enrol(_unlisted(reports, listed.read().where(F.col("batch_id") < batch_id)), batch_id)
 
     seeded = Location(spark, f"{root}/_SEEDED")
     if not seeded.exists():
         enrol(reports_with_debut(ledger), _LEDGER_BATCH)
         seeded.touch()
-    return LiveTable(start(filings.select(*REPORT_KEY), root, on_batch, interval), table.read)
+    query = start(filings.select(*REPORT_KEY), root, on_batch, interval)
+    return LiveTable(query, lambda: spark.read.parquet(f"{root}/table"))
 
 
-def _unlisted(lines: DataFrame, roster: DataFrame) -> DataFrame:
-    """The reports of ``lines`` that the roster lacks; only an unknown entity makes a debut."""
+def _unlisted(reports: DataFrame, roster: DataFrame) -> DataFrame:
+    """The ``reports`` that the roster lacks; only an unknown entity makes a debut."""
     listed = (
-        roster.join(lookup_side(lines.select("entity").distinct()), "entity", "left_semi")
+        roster.join(lookup_side(reports.select("entity").distinct()), "entity", "left_semi")
         .groupBy("entity")
         .agg(F.collect_list("fiscal_year").alias("years"))
     )
     return (
-        reports_with_debut(lines)
-        .join(listed, "entity", "left")
+        reports.join(listed, "entity", "left")
         .where("years IS NULL OR NOT array_contains(years, fiscal_year)")
         .selectExpr(*REPORT_KEY, "is_debut AND years IS NULL AS is_debut")
     )
 
 
-def _completeness(roster: DataFrame) -> DataFrame:
-    years = roster.groupBy("fiscal_year").agg(
+def _counts(reports: DataFrame) -> DataFrame:
+    return reports.groupBy("fiscal_year").agg(
         F.expr(f"count(entity) FILTER (WHERE batch_id = {_LEDGER_BATCH})").alias("stored_entities"),
         F.expr(f"count(entity) FILTER (WHERE batch_id > {_LEDGER_BATCH})").alias("late_entities"),
+        F.count_if("is_debut").alias("debuts"),
     )
-    counted = years.withColumn("expected_entities", roster.agg(F.count_if("is_debut")).scalar())
+
+
+def _completeness(counts: DataFrame) -> DataFrame:
+    everyone = counts.agg(F.sum("debuts")).scalar()
+    counted = counts.drop("debuts").withColumn("expected_entities", everyone)
     share = rounded_percent("stored_entities + late_entities", "expected_entities")
     return counted.withColumn("completeness_pct", share)

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from outlay.sources.partitioned import PartitionedTable
-from outlay.workspace import lookup_side
+from outlay.sources.versioned import VersionedTable
+from outlay.workspace import lookup_side, staged
 
 Transform = Callable[[DataFrame], DataFrame]
 
-BATCHES_PER_COMPACTION = 50
-
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -58,7 +57,7 @@ def maintain(
     *,
     merge: Transform,
     summarise: Transform,
-    key: Sequence[str],
+    key: str,
     partition_by: Sequence[str],
     columns: Sequence[str],
     interval: str | None,
@@ -67,26 +66,23 @@ def maintain(
 
     ``merge`` condenses facts and must give the same result if any of them is repeated, which makes
     redeliveries and replayed batches harmless. Both steps must treat each ``key`` of a partition
-    on its own. A batch then appends its facts to ``<root>/facts``, summarises just the keys that it
-    brought, and upserts them into the partitions that hold them.
+    on its own. A batch is read once. It summarises just the keys that it brought, appends that
+    as their newest version, and appends its facts to ``<root>/facts``.
     """
     spark = facts.sparkSession
     known = PartitionedTable(spark, f"{root}/facts", facts.schema, partition_by)
     schema = summarise(merge(known.read())).schema
-    table = PartitionedTable(spark, f"{root}/table", schema, partition_by)
-
-    def in_few_files(frame: DataFrame) -> DataFrame:
-        return frame.hint("rebalance", *partition_by)
+    table = VersionedTable(PartitionedTable(spark, f"{root}/table", schema, partition_by), key)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, _: int) -> None:
         known.recover()
         table.recover()
-        keys = lookup_side(batch.select(*partition_by, *key).distinct())
-        touched = table.partitions_of(keys)
-        known.append(in_few_files(merge(batch)))
-        history = known.read(touched).join(keys, keys.columns, "left_semi")
-        table.upsert(in_few_files(summarise(merge(history))), keys, touched)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            known.rewrite_partitions(in_few_files(merge(known.read(touched))), touched)
+        with staged(batch) as fresh:
+            keys = lookup_side(fresh.select(*partition_by, key).distinct())
+            history = known.matching(keys, key).unionByName(fresh)
+            compacted = table.upsert(summarise(merge(history)), keys)
+            known.append(merge(fresh), sort_by=key)
+        if compacted:
+            known.rewrite_partitions(merge(known.read(compacted)), compacted, sort_by=key)
 
     return LiveTable(start(facts, root, on_batch, interval), lambda: table.read().select(*columns))

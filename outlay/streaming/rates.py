@@ -8,45 +8,31 @@ from outlay.operators.execution import execution_rates
 from outlay.operators.filings import FILING_ORDER, newest_lines
 from outlay.operators.ledger import classify, named, stage_total
 from outlay.schemas import REPORT_KEY
-from outlay.sources.filesystem import Location
 from outlay.sources.store import write_table
 from outlay.streaming.live import LiveTable, maintain
 from outlay.vocabulary import COMMITTED, FUNCTION, PAID
 
 _LINE = ["line_no", "function_code", "stage", "amount"]
 _PEER_GROUP = ["fiscal_year", "function_code"]
-_CORES_PER_BUCKET = 4
 
-# Receipt numbers rise with time, so ranges of them keep a batch to the newest few partitions.
-# The ranges wrap around, which bounds the number of partitions whatever the numbering.
-_RECEIPTS_PER_RANGE = 100_000
-_RECEIPT_RANGES = 1024
 
-
-def current_rates(
-    filings: DataFrame, root: str, interval: str | None = None, buckets: int | None = None
-) -> LiveTable:
+def current_rates(filings: DataFrame, root: str, interval: str | None = None) -> LiveTable:
     """Keep the execution rates of each report's newest filing, even if older ones arrive later.
 
     A batch replaces all rows of the reports that it brings, which also removes functions that a
-    correction no longer has. The table is split by year and into ``buckets`` by entity. Their
-    number is fixed at the first start; by default it follows the size of the cluster.
+    correction no longer has.
     """
-    spark = filings.sparkSession
-    proposed = buckets or max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
-    buckets = int(Location(spark, f"{root}/buckets").settle(str(proposed)))
     # A line that feeds no rate still shows that its filing exists. Blanked, all such lines of a
     # filing merge into one fact.
     line = (F.when(_feeds_rate(), F.col(column)).alias(column) for column in _LINE)
-    bucket = F.pmod(F.hash("entity"), F.lit(buckets)).alias("bucket")
-    facts = classify(named(filings)).select(*REPORT_KEY, *FILING_ORDER, *line, bucket)
+    facts = classify(named(filings)).select(*REPORT_KEY, *FILING_ORDER, *line)
     return maintain(
         facts,
         root,
         merge=newest_lines,
-        summarise=lambda lines: _rates(lines.where("line_no IS NOT NULL"), "bucket"),
-        key=["entity"],
-        partition_by=["fiscal_year", "bucket"],
+        summarise=lambda lines: _rates(lines.where("line_no IS NOT NULL")),
+        key="entity",
+        partition_by=["fiscal_year"],
         columns=[*REPORT_KEY, "function_code", "filing_id", "committed", "paid", "rate_pct"],
         interval=interval,
     )
@@ -65,23 +51,18 @@ def benchmark_filings(
     peers = F.broadcast(write_table(means, f"{root}/peer_means"))
 
     def compare(lines: DataFrame) -> DataFrame:
-        rates = _rates(lines, "receipt_range").where("rate_pct IS NOT NULL")
+        rates = _rates(lines).where("rate_pct IS NOT NULL")
         compared = rates.join(peers, _PEER_GROUP, "left")
         return compared.withColumn("difference_pp", F.expr("rate_pct - peer_mean_pct"))
 
-    receipt_range = f"int(pmod(filing_id div {_RECEIPTS_PER_RANGE}, {_RECEIPT_RANGES}))"
-    facts = (
-        classify(filings)
-        .where(_feeds_rate())
-        .selectExpr(*REPORT_KEY, "filing_id", *_LINE, f"{receipt_range} AS receipt_range")
-    )
+    facts = classify(filings).where(_feeds_rate()).select(*REPORT_KEY, "filing_id", *_LINE)
     return maintain(
         facts,
         root,
         merge=lambda lines: lines.distinct(),
         summarise=compare,
-        key=["filing_id"],
-        partition_by=["receipt_range"],
+        key="filing_id",
+        partition_by=["fiscal_year"],
         columns=["filing_id", "entity", *_PEER_GROUP, "rate_pct", "peer_mean_pct", "difference_pp"],
         interval=interval,
     )
@@ -91,8 +72,8 @@ def _feeds_rate() -> Column:
     return F.col("stage").isin(COMMITTED, PAID) & (F.col("account_level") == FUNCTION)
 
 
-def _rates(lines: DataFrame, partition: str) -> DataFrame:
-    totals = lines.groupBy(*REPORT_KEY, "filing_id", "function_code", partition).agg(
+def _rates(lines: DataFrame) -> DataFrame:
+    totals = lines.groupBy(*REPORT_KEY, "filing_id", "function_code").agg(
         stage_total("committed"), stage_total("paid")
     )
     return totals.withColumn("rate_pct", rounded_percent("paid", "committed"))

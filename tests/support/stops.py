@@ -10,3 +10,14 @@ class Stop(Exception):
 def stopping_at(owner: object, step: str):
     """A context in which calling ``owner.step`` stops the job."""
     return mock.patch.object(owner, step, side_effect=Stop)
+
+
+def stopping_after(owner: type, step: str):
+    """A context in which the job stops as soon as ``owner.step`` has done its work."""
+    work = getattr(owner, step)
+
+    def work_and_stop(*arguments, **options):
+        work(*arguments, **options)
+        raise Stop
+
+    return mock.patch.object(owner, step, work_and_stop)

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -140,6 +140,13 @@ def write_files(root: Path, files: Iterable[dict]) -> str:
     return str(root)
 
 
+def rows_written(root: Path, job: Callable[[], object]) -> int:
+    """How many rows are in the Parquet files that running ``job`` adds below ``root``."""
+    before = set(root.rglob("*.parquet"))
+    job()
+    return sum(pq.read_metadata(path).num_rows for path in set(root.rglob("*.parquet")) - before)
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -7,11 +7,12 @@ import pytest
 
 from outlay.plans.corrections import YearlyLedger
 from outlay.queries.loading import MERGE_LATE_FILINGS_SQL
+from outlay.sources import versioned
 from outlay.sources.partitioned import PartitionedTable
 from outlay.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows
 from tests.support.stops import Stop, stopping_at
-from tests.support.tables import expense, filing, frame, read_rows, run_duckdb
+from tests.support.tables import expense, filing, frame, read_rows, rows_written, run_duckdb
 
 
 @pytest.fixture
@@ -69,7 +70,8 @@ def test_zoned_times_still_match_their_filing_once_stored(spark, ledger, configu
     assert amounts(ledger) == [("A", 5), ("A", 6), ("B", 1)]
 
 
-def test_a_stop_while_a_year_is_being_swapped_loses_nothing(spark, ledger, tmp_path):
+def test_a_stop_while_a_year_is_being_swapped_loses_nothing(spark, ledger, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "UPSERTS_PER_REVIEW", 1)
     filings = frame(spark, "late_filings", filing(1, 1, [expense("A", "10", amount=5)]))
     with pytest.raises(Stop), stopping_at(PartitionedTable, "replace_partitions"):
         ledger.merge(filings)
@@ -77,3 +79,13 @@ def test_a_stop_while_a_year_is_being_swapped_loses_nothing(spark, ledger, tmp_p
     shutil.rmtree(tmp_path / "ledger/fiscal_year=2024")
     ledger.merge(filings)
     assert amounts(ledger) == [("A", 5), ("B", 1)]
+    assert spark.read.parquet(f"{tmp_path}/ledger").count() == 4
+
+
+@pytest.mark.parametrize("entities", [30, 300])
+def test_a_merge_writes_its_own_lines_and_one_tombstone(spark, tmp_path, entities):
+    ledger = YearlyLedger(spark, str(tmp_path))
+    ledger.store(frame(spark, "expenses", [expense(f"Town {no}", "10") for no in range(entities)]))
+    lines = frame(spark, "late_filings", filing(1, 1, [expense("Town 7", "10", amount=5)] * 3))
+    assert rows_written(tmp_path, lambda: ledger.merge(lines)) == 4
+    assert ledger.rows().count() == entities + 2

@@ -6,7 +6,7 @@ import pytest
 
 from outlay.plans.incremental import ArchiveLedger
 from outlay.queries import loading
-from outlay.sources.filesystem import Location
+from outlay.sources.filesystem import Counter
 from outlay.sources.tables import stream_table
 from outlay.streaming.archives import ingest_archives
 from tests.support import plain
@@ -35,7 +35,7 @@ def test_a_run_that_stops_before_its_marker_leaves_no_trace(spark, tmp_path):
     ledger = ArchiveLedger(spark, str(tmp_path))
     first, second, third = (landed(f"202{no}/a.zip", holding("ABC"[no])) for no in range(3))
     ledger.load_new(frame(spark, "report_archives", [first]))
-    with pytest.raises(Stop), stopping_at(Location, "touch"):
+    with pytest.raises(Stop), stopping_at(Counter, "advance"):
         ledger.load_new(frame(spark, "report_archives", [first, second, third]))
     assert rows(ledger.rows(), "entity") == [("A",)]
 
