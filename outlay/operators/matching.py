@@ -2,22 +2,32 @@
 
 The search is exact but compares few pairs. An edit spoils at most one chunk of a text, so a match
 within ``d`` edits holds one of any ``d + 1`` chunks, near where it stood. A malformed account looks
-up its rarest chunks first, and turns to one that many labels share only while a match as good as
+up its rarest chunks first, and turns to those that many labels share only while a match as good as
 its best could still be missing.
+
+Labels that share most of their text, such as ``10.301 - Unit <number>``, form a family, and a
+common chunk leads to the family once rather than to each label. The word in which they differ is
+then looked up by wildcard patterns, each of which leads to a single label.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.accounts import function_code, is_malformed
 from outlay.operators.ranking import ascending, top_per_group
 from outlay.workspace import checkpointed, lookup_side
 
-# A chunk that more accounts than this hold counts as common.
-FEW_HOLDERS = 1000
+# A chunk that more labels than this hold is common, and more than this make a family.
+FEW_HOLDERS = 64
 
 _CHUNK = 4
 _CHUNK_KEY = ["slot", "chunk"]
+_LABEL = ["candidate", "candidate_rows"]
+_FAMILY = ["prefix", "suffix"]
+
+# Longer runs of letters and digits count as several words, which bounds the patterns of each.
+_WORD_LENGTH = 10
+_LETTER = r"[\p{L}\p{N}]"
 
 
 def malformed_account_matches(
@@ -29,25 +39,49 @@ def malformed_account_matches(
     """
     accounts = checkpointed(ledger.groupBy("account").agg(F.count("*").alias("row_count")))
     malformed = accounts.where(is_malformed())
-    sound = accounts.where(F.isnotnull(function_code())).toDF("candidate", "candidate_rows")
-    index = _chunks(sound, "candidate", max_edits, shift=max_edits)
+    sound = accounts.where(F.isnotnull(function_code())).toDF(*_LABEL)
+    labels = checkpointed(_with_families(sound, few_holders))
+    index = _chunks(labels, "candidate", max_edits, shift=max_edits)
     probes = checkpointed(_rarest_chunks(malformed, index, max_edits))
 
     is_rare = F.col("holders") <= few_holders
-    best = _best(_compared(probes.where(is_rare).join(index, _CHUNK_KEY), max_edits))
-    common = probes.where(~is_rare)
-    # There are at most max_edits + 1 positions.
-    for (position,) in sorted(common.select("position").distinct().collect()):
-        best = checkpointed(best)
-        settled = best.where(F.col("match.edit_distance") < position - 1)
-        due = common.where(F.col("position") == position).join(settled, "account", "left_anti")
-        best = _best(_compared(_sharded_join(due, index), max_edits).union(best))
+    best = checkpointed(_best(_compared(probes.where(is_rare).join(index, _CHUNK_KEY), max_edits)))
+    # No match is wanted that is worse than the best so far, and fewer edits need fewer chunks.
+    due = checkpointed(
+        probes.where(~is_rare)
+        .join(best, "account", "left")
+        .withColumn("edits", F.coalesce("match.edit_distance", F.lit(max_edits)))
+        .where("position <= edits + 1")
+        .select("account", "edits", *_CHUNK_KEY)
+    )
+    loners = _join_by_length(due, index.where("word IS NULL"))
+    families = index.where("word IS NOT NULL").select(*_CHUNK_KEY, *_FAMILY).distinct()
+    calls = due.join(families, _CHUNK_KEY).select("account", "edits", *_FAMILY).distinct()
+    members = _join_by_pattern(calls, labels.where("word IS NOT NULL"), max_edits)
+    best = _best(_compared(loners, max_edits).union(_compared(members, max_edits)).union(best))
 
     return malformed.join(best, "account", "left").selectExpr(
         "account", "row_count", "match.candidate AS suggested_account", "match.edit_distance"
     )
 
 
+def _with_families(labels: DataFrame, few_holders: int) -> DataFrame:
+    """Cut each label into the ``prefix``, ``word`` and ``suffix`` of its largest family, if any."""
+    pieces = f"regexp_extract_all(candidate, r'(?s){_LETTER}{{1,{_WORD_LENGTH}}}|.', 0) AS pieces"
+    cuts = (
+        labels.selectExpr("candidate", pieces)
+        .selectExpr("*", "posexplode_outer(pieces) AS (place, word)")
+        .where(F.col("word").rlike(_LETTER))
+        .withColumn("prefix", F.expr("array_join(slice(pieces, 1, place), '')"))
+        .withColumn("suffix", F.expr("substr(candidate, length(prefix) + length(word) + 1)"))
+        .select("candidate", "prefix", "word", "suffix", F.xxhash64(*_FAMILY).alias("family"))
+    )
+    sizes = cuts.groupBy("family").count().where(F.col("count") > few_holders)
+    largest = F.max_by(F.struct("prefix", "word", "suffix"), F.struct("count", "family"))
+    chosen = cuts.join(lookup_side(sizes), "family").groupBy("candidate").agg(largest.alias("cut"))
+    return labels.join(chosen, "candidate", "left").select(*_LABEL, "cut.*")
+
+
 def _chunks(texts: DataFrame, text: str, max_edits: int, shift: int) -> DataFrame:
     """One row per ``slot`` of the text and ``chunk`` that starts within ``shift`` places of it.
 
@@ -69,15 +103,78 @@ def _rarest_chunks(malformed: DataFrame, index: DataFrame, max_edits: int) -> Da
     return top_per_group(rarity, ["account"], ascending("holders", "slot"), max_edits + 1)
 
 
-def _sharded_join(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """Join on common chunks, with the holders of each salted over all cores."""
+def _join_by_length(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Join on common chunks and a near length, with the holders of each salted over all cores."""
     shards = probes.sparkSession.sparkContext.defaultParallelism
-    key = [*_CHUNK_KEY, "shard"]
-    asking = probes.withColumn("shard", F.explode(F.expr(f"sequence(0, {shards - 1})")))
-    holding = index.withColumn("shard", F.pmod(F.hash("candidate"), F.lit(shards)))
+    key = [*_CHUNK_KEY, "length", "shard"]
+    lengths = F.explode(F.expr("sequence(length(account) - edits, length(account) + edits)"))
+    asking = probes.withColumn("length", lengths).withColumn(
+        "shard", F.explode(F.expr(f"sequence(0, {shards - 1})"))
+    )
+    holding = index.withColumns(
+        {"length": F.length("candidate"), "shard": F.pmod(F.hash("candidate"), F.lit(shards))}
+    )
     return asking.repartition(shards, *key).join(holding.repartition(shards, *key), key)
 
 
+def _join_by_pattern(calls: DataFrame, members: DataFrame, max_edits: int) -> DataFrame:
+    """Pair each account with the members of the families that it calls on that could be its match.
+
+    A pattern is a word with ``?`` where a character was replaced or inserted. The same edits lead
+    to all members that fit one pattern, so only the one that would win a tie is kept for it.
+    """
+    family = F.xxhash64(*_FAMILY).alias("family")
+    hidden = "array(left(p, at) || '?' || substr(p, at + 2))"
+    fitted = _patterns("word", [hidden] * max_edits, last="length(p) - 1")
+    winner = F.min_by(F.struct(*_LABEL), F.expr("struct(-candidate_rows, candidate)"))
+    winners = (
+        members.select("*", fitted)
+        .groupBy(*_FAMILY, "pattern")
+        .agg(winner.alias("winner"))
+        .select(family, "pattern", "winner.*")
+    )
+
+    rests = "array('?' || substr(p, at + 2), '?' || substr(p, at + 1), substr(p, at + 2))"
+    edited = [
+        f"if(spare > {spent}, transform({rests}, rest -> left(p, at) || rest), array())"
+        for spent in range(max_edits)
+    ]
+    middles = _middles(calls).repartition(calls.sparkSession.sparkContext.defaultParallelism)
+    sought = middles.select("account", family, _patterns("middle", edited, last="length(p)"))
+    return sought.join(lookup_side(winners), ["family", "pattern"])
+
+
+def _middles(calls: DataFrame) -> DataFrame:
+    """Each ``middle`` left by matching the family's two ends, with the edits still ``spare``."""
+
+    def near(affix: str) -> Column:
+        ends = f"greatest(length({affix}) - edits, 0), length({affix}) + edits"
+        return F.explode(F.expr(f"sequence({ends})"))
+
+    return (
+        calls.withColumn("head", near("prefix"))
+        .withColumn("spare", F.expr("edits - levenshtein(left(account, head), prefix)"))
+        .where("spare >= 0")
+        .withColumn("tail", near("suffix"))
+        .withColumn("spare", F.expr("spare - levenshtein(right(account, tail), suffix)"))
+        .withColumn("size", F.expr("length(account) - head - tail"))
+        .where(f"spare >= 0 AND size BETWEEN 0 AND {_WORD_LENGTH} + spare")
+        .selectExpr("account", *_FAMILY, "spare", "substr(account, head + 1, size) AS middle")
+    )
+
+
+def _patterns(word: str, steps: list[str], last: str) -> Column:
+    """A row per ``pattern`` that some of the ``steps`` make of a word.
+
+    A step is SQL for the variants of a pattern ``p`` at a place ``at``, from 0 to ``last``.
+    """
+    patterns = f"array({word})"
+    for step in steps:
+        variants = f"array(p) || flatten(transform(sequence(0, {last}), at -> {step}))"
+        patterns = f"array_distinct(flatten(transform({patterns}, p -> {variants})))"
+    return F.explode(F.expr(patterns)).alias("pattern")
+
+
 def _compared(pairs: DataFrame, max_edits: int) -> DataFrame:
     """The pairs that are near enough, each as a ``match`` that sorts before any worse one."""
     distance = F.levenshtein("account", "candidate", max_edits)

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from outlay.operators import matching
 from outlay.operators.identity import entity_identity
 from outlay.operators.matching import FEW_HOLDERS, malformed_account_matches
 from outlay.queries import quality
@@ -71,6 +72,33 @@ def test_labels_that_differ_only_in_a_number_are_not_all_compared(spark):
     assert found.where("suggested_account = '10.301' || substr(account, 6)").count() == 40_000
 
 
+def unit_labels(count: int, digits: int) -> list[dict]:
+    """Made-up labels that differ only in a random number, and as many with a malformed code."""
+    random = Random(count)
+    codes = ["10.301"] * count + random.choices(["10.30", "1.301", "10,3011"], k=count)
+    numbers = (f"{random.randrange(16**digits):0{digits}x}" for _ in codes)
+    return [expense("A", f"{code} - Unidade {number}") for code, number in zip(codes, numbers)]
+
+
+def test_suggestions_within_a_family_of_labels(spark):
+    lines = unit_labels(120, digits=4)
+    found = malformed_account_matches(frame(spark, "expenses", lines), few_holders=5)
+    assert_same_rows(found, exhaustive_matches(lines))
+
+
+@pytest.mark.parametrize("count", [1500, 6000])
+def test_labels_that_share_most_of_their_text_cost_few_pairs_each(spark, monkeypatch, count):
+    pairs, compare = [], matching._compared
+
+    def counting(candidates, max_edits):
+        pairs.append(candidates.count())
+        return compare(candidates, max_edits)
+
+    monkeypatch.setattr(matching, "_compared", counting)
+    malformed_account_matches(frame(spark, "expenses", unit_labels(count, digits=6)))
+    assert 0 < sum(pairs) < FEW_HOLDERS * count
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_identities_span_long_chains_and_crowded_codes(spark, tmp_path):
     random = Random(6)
