@@ -1,26 +1,47 @@
-"""Figures as the text that a dashboard shows."""
+"""Figures as the text that a dashboard shows. Operands are column names.
+
+Halves round away from zero, and a negative figure keeps its sign even where it rounds to zero.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NOT_AVAILABLE = "n/a"
-
+from outlay.functions.ratios import rounded_percent
 
-def _caption(template: str, value: str, *others: str) -> Column:
-    text = F.format_string(template, value, *others)
-    return F.when(F.isnull(value), NOT_AVAILABLE).otherwise(text)
+NOT_AVAILABLE = "N/D"
 
 
-def billions_caption(billions: str) -> Column:
-    """As in ``R$ 4.70 bn``."""
-    return _caption("R$ %.2f bn", billions)
+def billions_caption(money: str) -> Column:
+    """As in ``R$ 4.70 bi``."""
+    billions = F.expr(f"string(round(abs({money}) * 0.000000001BD, 2))")
+    return _or_not_available(F.concat(F.lit("R$ "), _minus(money), billions, F.lit(" bi")))
 
 
-def percent_caption(percentage: str) -> Column:
-    """As in ``85.2%``."""
-    return _caption("%.1f%%", percentage)
+def percent_caption(part: str, whole: str) -> Column:
+    """As in ``85.2%``; a whole of zero gives ``0.0%``."""
+    size = F.when(F.col(whole) == 0, 0.0).otherwise(F.abs(rounded_percent(part, whole)))
+    text = F.concat(_minus(f"sign({part}) * sign({whole})"), F.format_string("%.1f%%", size))
+    return _or_not_available(F.when(F.isnotnull(size), text))
 
 
 def position_caption(position: str = "position", count: str = "entity_count") -> Column:
-    """As in ``2 of 26``."""
-    return _caption("%d of %d", position, count)
+    """As in ``2º de 26``."""
+    return _or_not_available(F.expr(f"string({position}) || 'º de ' || string({count})"))
+
+
+def comparison_caption() -> Column:
+    """A sentence from ``focus_name``, ``compare_name``, ``direction`` and ``difference_pp``."""
+    side = F.expr("if(direction = 'more', 'mais', 'menos')")
+    unequal = F.format_string("%.2f p.p. a %s do que", "difference_pp", side)
+    verdict = F.when(F.col("direction") == "same", "o mesmo que").otherwise(unequal)
+    template = "Nos pagamentos de %s, a função pesa %s nos de %s."
+    sentence = F.format_string(template, "focus_name", verdict, "compare_name")
+    return F.when(F.isnotnull("direction"), sentence)
+
+
+def _minus(value: str) -> Column:
+    return F.expr(f"if({value} < 0, '-', '')")
+
+
+def _or_not_available(text: Column) -> Column:
+    return F.coalesce(text, F.lit(NOT_AVAILABLE))

@@ -20,6 +20,7 @@ from outlay.operators.ledger import (
 from outlay.operators.ranking import ascending, numbered
 from outlay.operators.reshaping import by_grain
 from outlay.vocabulary import AGGREGATE, FUNCTION, SUBFUNCTION
+from outlay.workspace import checkpointed
 
 # 2**14 hashes per sketch: exact up to that many values, a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -60,14 +61,23 @@ def dimension_values(ledger: DataFrame, years: Years = None) -> DataFrame:
 
     ``years`` limits the years on offer; the other lists cover the whole ledger.
     """
+    columns = ["fiscal_year", "entity", "stage", "account"]
+    kind = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
+    values = checkpointed(
+        ledger.withColumn("first_year", F.col("fiscal_year"))
+        .groupingSets([[column] for column in columns], *columns)
+        .agg(kind.alias("kind"), F.min("first_year").alias("first_year"))
+    )
+    of = {column: values.where(values.kind == column) for column in columns}
+    accounts = of["account"].withColumn("fiscal_year", F.col("first_year"))
     lists = [
-        ("year", slice_ledger(ledger, years=years), "fiscal_year"),
-        ("entity", ledger, "entity"),
-        ("function", function_labels(ledger), "function_label"),
-        ("stage", ledger, "stage"),
+        ("year", slice_ledger(of["fiscal_year"], years=years), "fiscal_year"),
+        ("entity", of["entity"], "entity"),
+        ("function", function_labels(accounts), "function_label"),
+        ("stage", of["stage"], "stage"),
     ]
     labelled = (
-        rows.select(column).distinct().selectExpr(f"'{name}' dimension", f"string({column}) value")
+        rows.selectExpr(f"'{name}' AS dimension", f"string({column}) AS value")
         for name, rows, column in lists
     )
     choices = numbered(reduce(DataFrame.union, labelled), ascending("value"), within=["dimension"])

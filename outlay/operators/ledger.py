@@ -9,13 +9,27 @@ from outlay.functions.accounts import account_level, function_code
 from outlay.functions.names import Match, is_entity
 from outlay.functions.ratios import total
 from outlay.schemas import HIERARCHY_COLUMNS
-from outlay.vocabulary import COMMITTED, FUNCTION, PAID, SUBFUNCTION, UNPROCESSED
+from outlay.vocabulary import (
+    COMMITTED,
+    FUNCTION,
+    PAID,
+    SUBFUNCTION,
+    UNPROCESSED,
+    VERIFIED,
+    VERIFIED_UNPAID,
+)
 
 # A selection is one value, several values, or None for no restriction.
 Years = int | Iterable[int] | None
 Texts = str | Iterable[str] | None
 
-MEASURE_STAGES = {"committed": COMMITTED, "paid": PAID, "unprocessed": UNPROCESSED}
+MEASURE_STAGES = {
+    "committed": COMMITTED,
+    "verified": VERIFIED,
+    "paid": PAID,
+    "unprocessed": UNPROCESSED,
+    "processed": VERIFIED_UNPAID,
+}
 
 
 def classify(raw: DataFrame) -> DataFrame:

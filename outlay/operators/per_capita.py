@@ -42,6 +42,13 @@ def per_capita_rank(
     return ranked.withColumnRenamed("group_size", "entity_count")
 
 
+def per_capita_league(ledger: DataFrame) -> DataFrame:
+    """Every entity's ``position`` of ``entity_count``, lowest first, in each year and function."""
+    values = per_capita(ledger, keys=BY_YEAR_AND_CODE).drop("population", "paid")
+    ranked = numbered(values, ascending("per_capita", "entity"), ["fiscal_year", "function_code"])
+    return ranked.withColumnRenamed("group_size", "entity_count")
+
+
 def per_capita_means(ledger: DataFrame, years: Years) -> DataFrame:
     """The peer mean of spending per inhabitant by function, by year, by both and overall."""
     return means_by_grain(per_capita(ledger, years, keys=BY_YEAR_AND_CODE), "per_capita")

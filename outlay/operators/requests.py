@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.names import entity_tag
-from outlay.functions.ratios import SHARE_PLACES
-from outlay.operators.per_capita import BY_YEAR_AND_CODE, per_capita
-from outlay.operators.ranking import ascending, descending, numbered, running_count, top_per_group
-from outlay.operators.shares import all_shares
+from outlay.operators.per_capita import per_capita_league
+from outlay.operators.ranking import descending, running_count, top_per_group
+from outlay.operators.shares import all_shares, with_lead
 from outlay.operators.unprocessed import unprocessed_shares
 
 
@@ -28,33 +27,43 @@ def tag_latest_comparison(ledger: DataFrame, requests: DataFrame) -> DataFrame:
 
 def requested_positions(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """The focus's position by spending per inhabitant, lowest first, in each requested function."""
-    league = ["fiscal_year", "function_code"]
-    values = per_capita(_in_requested_years(ledger, requests), keys=BY_YEAR_AND_CODE)
-    ranked = numbered(values.drop("population", "paid"), ascending("per_capita", "entity"), league)
-    sizes = ranked.where("position = 1").selectExpr(*league, "group_size AS entity_count")
+    league = per_capita_league(_in_requested_years(ledger, requests))
+    return positions_in(league, requests).drop("list_position")
+
+
+def positions_in(league: DataFrame, requests: DataFrame) -> DataFrame:
+    """Look up each request's distinct functions, with their ``list_position``, in a league."""
+    keys = ["fiscal_year", "function_code"]
+    sizes = league.where("position = 1").select(*keys, "entity_count")
+    codes = F.posexplode(F.array_distinct(F.array_compact("function_codes")))
     asked = requests.select(
         "request_id",
         F.col("focus_entity").alias("entity"),
         "fiscal_year",
-        F.explode(F.array_distinct(F.array_compact("function_codes"))).alias("function_code"),
+        codes.alias("list_position", "function_code"),
     )
+    answers = ["function_code", "per_capita", "position", "entity_count", "list_position"]
     return (
-        asked.join(ranked, ["entity", *league], "left")
-        .join(F.broadcast(sizes), league, "left")
-        .select("request_id", "function_code", "per_capita", "position", "entity_count")
+        asked.join(league.drop("entity_count"), ["entity", *keys], "left")
+        .join(F.broadcast(sizes), keys, "left")
+        .select("request_id", *answers)
         .fillna(0, "entity_count")
     )
 
 
 def share_head_to_head(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """Which of two requested entities gives the chosen function more weight, and by how much."""
+    return compared_shares(all_shares(_in_requested_years(ledger, requests)), requests)
+
+
+def compared_shares(shares: DataFrame, requests: DataFrame) -> DataFrame:
+    """``share_head_to_head`` from the result of ``all_shares``."""
     sides = requests.where("compare_entity IS NOT NULL").selectExpr(
         "request_id",
         "fiscal_year",
         "share_code AS function_code",
         "stack(2, true, focus_entity, false, compare_entity) AS (is_focus, entity)",
     )
-    shares = all_shares(_in_requested_years(ledger, requests))
     pairs = (
         sides.join(shares, ["entity", "fiscal_year", "function_code"])
         .groupBy("request_id")
@@ -63,13 +72,7 @@ def share_head_to_head(ledger: DataFrame, requests: DataFrame) -> DataFrame:
             F.expr("max(share_pct) FILTER (WHERE NOT is_focus)").alias("compare_share_pct"),
         )
     )
-    lead = F.expr("focus_share_pct - compare_share_pct")
-    return pairs.dropna().withColumns(
-        {
-            "difference_pp": F.round(F.abs(lead), SHARE_PLACES),
-            "direction": F.when(lead > 0, "more").when(lead < 0, "less").otherwise("same"),
-        }
-    )
+    return with_lead(pairs)
 
 
 def requested_unprocessed_rankings(

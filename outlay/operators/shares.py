@@ -75,6 +75,17 @@ def budget_share(ledger: DataFrame, year: int, function: str) -> DataFrame:
     return beside_peers(shares, ["fiscal_year"], mean_share_pct=mean_share()).drop("fiscal_year")
 
 
+def with_lead(pairs: DataFrame) -> DataFrame:
+    """Keep the complete pairs of shares, and add their ``difference_pp`` and its ``direction``."""
+    lead = F.expr("focus_share_pct - compare_share_pct")
+    return pairs.dropna().withColumns(
+        {
+            "difference_pp": F.round(F.abs(lead), SHARE_PLACES),
+            "direction": F.when(lead > 0, "more").when(lead < 0, "less").otherwise("same"),
+        }
+    )
+
+
 def share_vs_peers_by_year(
     ledger: DataFrame, years: Years, function: str, focus: str, match: Match = "exact"
 ) -> DataFrame:

@@ -3,36 +3,40 @@
 Remainder lines belong to no subfunction, so these totals may fall short of the function figures.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.accounts import subfunction_code
 from outlay.functions.ratios import percent, total
-from outlay.operators.ledger import named, slice_ledger
+from outlay.operators.ledger import Years, named, slice_ledger
 from outlay.schemas import TOTAL_TYPE
 from outlay.vocabulary import COMMITTED, PAID, SUBFUNCTION
 
 
-def hierarchy_composition(ledger: DataFrame, year: int) -> DataFrame:
-    """Each entity's tree of payments: subfunction, function and root nodes with ``parent_pct``.
+def hierarchy_composition(
+    ledger: DataFrame, years: Years, owner: Sequence[str] = ("entity",)
+) -> DataFrame:
+    """A tree of payments per ``owner``: subfunction, function and root nodes with ``parent_pct``.
 
     Only subfunctions with a positive sum become leaves, as an area chart cannot draw the others.
     """
-    path = ["entity", "function_label", "subfunction_label"]
-    rows = slice_ledger(named(ledger), years=year, stages=PAID, levels=SUBFUNCTION)
+    path = [*owner, "function_label", "subfunction_label"]
+    rows = slice_ledger(named(ledger), years=years, stages=PAID, levels=SUBFUNCTION)
     leaves = rows.groupBy(*path).agg(total().alias("paid")).where("paid > 0")
     level = F.expr("decode(grouping_id(), 0, 'subfunction', 1, 'function', 'root')")
-    nodes = leaves.groupingSets([path, path[:2], path[:1]], *path).agg(
+    nodes = leaves.groupingSets([path, path[:-1], path[:-2]], *path).agg(
         level.alias("node_level"), total("paid").alias("paid")
     )
     # A node's siblings add up to its parent. They are one entity's functions, or the accounts
     # under one of them: as many as the chart of accounts has, however many rows were reported.
     parent_label = F.expr("if(node_level = 'subfunction', function_label, NULL)")
-    siblings = Window.partitionBy("entity", "node_level", parent_label)
+    siblings = Window.partitionBy(*owner, "node_level", parent_label)
     with_parent = nodes.withColumn("parent_paid", F.sum("paid").over(siblings).cast(TOTAL_TYPE))
     parent_pct = F.when(F.col("node_level") != "root", percent("paid", "parent_paid"))
     return with_parent.select(
-        "entity", "node_level", *path[1:], "paid", parent_pct.alias("parent_pct")
+        *owner, "node_level", *path[-2:], "paid", parent_pct.alias("parent_pct")
     )
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.ratios import mean_of_rounded, rounded_percent, total
-from outlay.operators.ledger import Years, function_totals, named, slice_ledger, stage_total
+from outlay.operators.ledger import (
+    MEASURE_STAGES,
+    Years,
+    function_totals,
+    named,
+    slice_ledger,
+    stage_total,
+)
 from outlay.operators.peers import beside_peers
 from outlay.operators.ranking import descending, top, top_per_group
 from outlay.schemas import TOTAL_TYPE
@@ -35,11 +42,17 @@ def _material(shares: DataFrame, min_committed: int) -> DataFrame:
 
 
 def top_unprocessed(
-    ledger: DataFrame, year: int, min_committed: int = MATERIAL_COMMITMENT, n: int = 20
+    ledger: DataFrame,
+    year: int,
+    min_committed: int = MATERIAL_COMMITMENT,
+    n: int = 20,
+    keys: Sequence[str] = ("entity", "function_label"),
+    drop_null: bool = True,
 ) -> DataFrame:
-    """The ``n`` highest unprocessed shares over all entities and functions."""
-    keys = ["entity", "function_label"]
-    contenders = _material(unprocessed_shares(ledger, year, keys), min_committed)
+    """The ``n`` highest unprocessed shares per ``keys``; unless ``drop_null``, nulls follow."""
+    contenders = unprocessed_shares(ledger, year, keys).where(F.col("committed") >= min_committed)
+    if drop_null:
+        contenders = contenders.where("unprocessed_pct IS NOT NULL")
     return top(contenders, descending("unprocessed_pct", *keys), n)
 
 
@@ -109,3 +122,25 @@ def overpayment_carryover(ledger: DataFrame) -> DataFrame:
     return totals.where("committed > 0 AND paid > committed").select(
         *keys, "committed", "paid", excess.alias("excess"), "carried_over", verdict.alias("verdict")
     )
+
+
+def stage_reconciliation(ledger: DataFrame) -> DataFrame:
+    """Follow each function's money from commitment through verification to payment.
+
+    A residual is the part of a step's gap that the declared carry-over does not explain, and the
+    ``bottleneck`` is the step with the larger gap. Stages without amounts count as zero.
+    """
+    keys, measures = ["entity", "fiscal_year", "function_code"], list(MEASURE_STAGES)
+    totals = function_totals(named(ledger), keys, measures).fillna(0, measures)
+    bottleneck = (
+        F.when(F.expr("paid >= committed"), "none")
+        .when(F.expr("committed - verified >= verified - paid"), "verification")
+        .otherwise("payment")
+    )
+    return totals.withColumns(
+        {
+            "verification_residual": F.expr("committed - verified - unprocessed").cast(TOTAL_TYPE),
+            "payment_residual": F.expr("verified - paid - processed").cast(TOTAL_TYPE),
+            "bottleneck": bottleneck,
+        }
+    )

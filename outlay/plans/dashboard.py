@@ -1,12 +1,18 @@
 """The figures behind a dashboard: precomputed for everyone, or on demand for one selection."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.functions.captions import billions_caption, percent_caption, position_caption
-from outlay.functions.names import entity_tag, is_entity
+from outlay.functions.captions import (
+    billions_caption,
+    comparison_caption,
+    percent_caption,
+    position_caption,
+)
+from outlay.functions.names import entity_tag, is_entity, plain_name, short_name
 from outlay.functions.ratios import SHARE_PLACES, mean_of_rounded, ratio, rounded_percent, total
 from outlay.operators import (
     catalog,
@@ -18,47 +24,62 @@ from outlay.operators import (
     subfunctions,
     unprocessed,
 )
-from outlay.operators.ledger import MEASURE_STAGES, named, slice_ledger, stage_total
+from outlay.operators.ledger import classify, function_labels, named, slice_ledger, stage_total
 from outlay.operators.peers import beside_peers
 from outlay.operators.ranking import ascending, descending
 from outlay.plans.selection import Selection
 from outlay.schemas import REPORT_KEY
 from outlay.sources.store import write_tables
-from outlay.vocabulary import COMMITTED, FUNCTION, PAID
-from outlay.workspace import staged
+from outlay.vocabulary import COMMITTED, FUNCTION, PAID, UNPROCESSED
+from outlay.workspace import checkpointed, staged
 
 _CELL = [*REPORT_KEY, "function_label"]
 _PEER_GROUP = ["fiscal_year", "function_label"]
 
 
+@contextmanager
+def condensed(ledger: DataFrame) -> Iterator[DataFrame]:
+    """A cleaned ledger with one row per report, stage and account, from one scan of any ledger.
+
+    Indicators that neither count rows nor need the state come out the same from it.
+    """
+    cells = ledger.groupBy(*REPORT_KEY, "stage", "account").agg(
+        total().alias("amount"), F.max("population").alias("population")
+    )
+    with staged(classify(cells)) as stored:
+        labels = checkpointed(function_labels(stored))
+        yield stored.join(F.broadcast(labels), "function_code", "left")
+
+
 def refresh_dashboard(
     ledger: DataFrame, output_dir: str, years: Sequence[int]
 ) -> dict[str, DataFrame]:
     """Replace and return the tables from which a front end can answer any selection.
 
-    The function-level figures are aggregated once; four of the seven tables derive from them.
+    The ledger, raw or cleaned, is read once. Its function-level figures are aggregated once too,
+    and four of the seven tables derive from them.
     """
-    with staged(_function_figures(ledger, years)) as figures:
+    with condensed(ledger) as cells, staged(_function_figures(cells, years)) as figures:
         executed = figures.where("is_executed")
         totals = named(executed).groupBy(*REPORT_KEY).agg(
             total("committed").alias("committed"), total("paid").alias("paid")
         )
         tables = {
-            "subfunctions": execution.subfunction_execution(ledger, years),
+            "subfunctions": execution.subfunction_execution(cells, years),
             "indicators": _indicators(executed),
             "entity_totals": totals,
             "unprocessed": figures.select(*_CELL, "committed", "unprocessed", "unprocessed_pct"),
             "rate_spread": execution.rate_spread(executed, _PEER_GROUP),
-            "completeness": coverage.completeness_by_year(ledger),
-            "choices": catalog.dimension_values(ledger, years),
+            "completeness": coverage.completeness_by_year(cells),
+            "choices": catalog.dimension_values(cells, years),
         }
         return write_tables(tables.items(), output_dir)
 
 
 def _function_figures(ledger: DataFrame, years: Sequence[int]) -> DataFrame:
-    rows = slice_ledger(ledger, years=years, stages=MEASURE_STAGES.values(), levels=FUNCTION)
+    rows = slice_ledger(ledger, years=years, stages=(COMMITTED, PAID, UNPROCESSED), levels=FUNCTION)
     totals = rows.groupBy(*_CELL).agg(
-        *map(stage_total, MEASURE_STAGES),
+        *map(stage_total, ("committed", "paid", "unprocessed")),
         F.max(F.when(F.col("stage") == PAID, F.col("population"))).alias("population"),
         F.bool_or(F.col("stage").isin(COMMITTED, PAID)).alias("is_executed"),
     )
@@ -115,9 +136,10 @@ def _comparison_panels(ledger: DataFrame, selection: Selection) -> dict[str, Dat
     over_time = (ledger, selection.years, selection.series_function, *focus)
     is_focus, by_series = is_entity(*focus), ["series", "fiscal_year"]
     headlines = {
-        "committed_text": billions_caption("committed_billions"),
-        "paid_text": billions_caption("paid_billions"),
-        "rate_text": percent_caption("rate_pct"),
+        "focus_name": short_name(),
+        "committed_text": billions_caption("committed"),
+        "paid_text": billions_caption("paid"),
+        "rate_text": percent_caption("paid", "committed"),
     }
     rates = execution.execution_vs_peers(ledger, year)
     radar = execution.execution_index_series(ledger, year, selection.watched_functions)
@@ -145,5 +167,22 @@ def _group_panels(ledger: DataFrame, selection: Selection) -> dict[str, DataFram
         "most_unprocessed": unprocessed.top_unprocessed(ledger, year, selection.min_committed),
         "per_capita": ranks.withColumn("tag", tag).orderBy("function_label", "position"),
         "budget_share": weights.withColumn("tag", tag).orderBy(descending("share_pct", "entity")),
+        "head_to_head": _head_to_head(weights, selection),
         "rate_spread": spread.orderBy(ascending("mean_pct", "function_label")),
     }
+
+
+def _head_to_head(weights: DataFrame, selection: Selection) -> DataFrame:
+    """The focus's share against its comparison's; of several matching names, the first counts."""
+
+    def side(name: str | None) -> Column:
+        return F.min(F.when(is_entity(name, selection.match), F.struct("entity", "share_pct")))
+
+    sides = weights.agg(side(selection.focus).alias("a"), side(selection.comparison).alias("b"))
+    pair = sides.select(
+        short_name("a.entity").alias("focus_name"),
+        plain_name("b.entity").alias("compare_name"),
+        F.col("a.share_pct").alias("focus_share_pct"),
+        F.col("b.share_pct").alias("compare_share_pct"),
+    )
+    return shares.with_lead(pair).withColumn("comparison_text", comparison_caption())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.operators import execution
+from outlay.operators import execution, groups
 from outlay.plans.selection import Selection
 from outlay.queries.defaults import FOCUS_TOWN, YEAR, YEARS, cleaned_expenses
 from outlay.queries.sql_parts import (
@@ -216,3 +216,33 @@ FROM rates r LEFT JOIN rates p
     AND p.fiscal_year = r.fiscal_year - 1
 GROUP BY r.entity, r.function_code HAVING year_count >= 2
 """
+
+
+def execution_vs_group_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's rates against the mean of its own state and of its own population band."""
+    return groups.execution_vs_group_peers(cleaned_expenses(spark, data_dir), YEAR)
+
+
+EXECUTION_VS_GROUP_PEERS_SQL = f"""{WITH_LEDGER},
+states AS (
+    SELECT entity, state_code FROM expenses WHERE {IN_YEAR} GROUP BY entity, state_code
+    QUALIFY row_number() OVER (PARTITION BY entity ORDER BY count(state_code) DESC, state_code) = 1
+),
+memberships AS (
+    SELECT entity, 'state' AS group_kind, state_code AS peer_group FROM states
+    UNION ALL
+    SELECT entity, 'population',
+        CASE WHEN max(population) >= 1000000 THEN 'from_1m'
+             WHEN max(population) >= 100000 THEN '100k_to_1m'
+             WHEN max(population) >= 10000 THEN '10k_to_100k'
+             WHEN max(population) > 0 THEN 'under_10k' END
+    FROM expenses WHERE {IN_YEAR} GROUP BY entity
+)
+SELECT entity, function_code, group_kind, peer_group, rate::DOUBLE AS rate_pct,
+    CASE WHEN peer_group IS NOT NULL THEN count(*) OVER peers END AS peer_count,
+    CASE WHEN peer_group IS NOT NULL THEN avg(rate) OVER peers END AS peer_mean_pct,
+    rate_pct - peer_mean_pct AS difference_pp
+FROM {stage_sums("entity, function_code", IN_YEAR)} JOIN memberships USING (entity)
+WHERE rate IS NOT NULL
+WINDOW peers AS (PARTITION BY function_code, group_kind, peer_group)
+"""

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from outlay.functions.numbers import with_numbers
 from outlay.operators import downloads, identity
-from outlay.plans import extraction, ingest
+from outlay.plans import extraction, history, ingest, repair
 from outlay.plans.corrections import YearlyLedger
 from outlay.plans.incremental import ArchiveLedger
 from outlay.queries.defaults import OPEN_YEAR
 from outlay.queries.sql_parts import (
+    CODE,
     IS_FUNCTION,
     IS_MALFORMED,
     IS_SUBFUNCTION,
@@ -21,6 +22,7 @@ from outlay.schemas import LEDGER
 from outlay.sources import archives, reports
 from outlay.sources.tables import read_table
 from outlay.sources.unpacking import EXTRACTED
+from outlay.vocabulary import COMMITTED, PAID
 from outlay.workspace import fresh_folder
 
 
@@ -176,3 +178,39 @@ SELECT *, NULL::BIGINT AS filing_id FROM expenses ANTI JOIN newest USING (entity
 UNION ALL BY NAME
 SELECT * EXCLUDE (line_no, filed_at, received_at, code) FROM newest
 """
+
+
+def repair_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the expenses without doubled reports, old names, malformed accounts or odd stages."""
+    raw = read_table(spark, data_dir, "expenses")
+    return repair.repair_ledger(raw, fresh_folder(spark, "repair"))["ledger"]
+
+
+def report_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each report, and return each one's period in force and totals."""
+    raw, filings = (read_table(spark, data_dir, name) for name in ("expenses", "late_filings"))
+    stored = history.store_history(raw, filings, fresh_folder(spark, "history"))
+    return history.version_totals(stored)
+
+
+REPORT_VERSION_HISTORY_SQL = f"""
+WITH lines AS (
+    SELECT *, {CODE} AS code
+    FROM (SELECT * FROM expenses UNION ALL BY NAME SELECT DISTINCT * FROM late_filings)
+),
+versions AS (
+    SELECT entity, fiscal_year, filing_id, filed_at, min(received_at) AS arrived_at,
+        count(*) AS row_count,
+        {money(f"{IS_FUNCTION} AND stage = '{COMMITTED}'")} AS committed,
+        {money(f"{IS_FUNCTION} AND stage = '{PAID}'")} AS paid
+    FROM lines WHERE entity IS NOT NULL GROUP BY entity, fiscal_year, filing_id, filed_at
+)
+SELECT entity, fiscal_year, (row_number() OVER signed)::INT AS version_no,
+    filing_id, filed_at, arrived_at,
+    min(arrived_at) OVER (signed ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS superseded_at,
+    CASE WHEN superseded_at IS NULL THEN 'current'
+         WHEN superseded_at <= arrived_at THEN 'overtaken' ELSE 'superseded' END AS status,
+    row_count, committed, paid
+FROM versions
+WINDOW signed AS (PARTITION BY entity, fiscal_year ORDER BY filed_at NULLS FIRST, filing_id)
+"""

@@ -7,6 +7,7 @@ from outlay.plans.dashboard import refresh_dashboard
 from outlay.plans.ingest import check_ledger
 from outlay.plans.selection import Selection
 from outlay.plans.study import run_study
+from outlay.plans.views import publish_views
 from outlay.queries.catalog import FUNCTION_CASCADE_SQL
 from outlay.queries.defaults import FOCUS_TOWN, YEAR, YEARS, cleaned_expenses
 from outlay.queries.sql_parts import (
@@ -77,7 +78,7 @@ GROUP BY state_code, function_label
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dashboard's tables, and return its indicators beside their peer means."""
-    ledger = cleaned_expenses(spark, data_dir)
+    ledger = read_table(spark, data_dir, "expenses")
     return refresh_dashboard(ledger, fresh_folder(spark, "dashboard"), YEARS)["indicators"]
 
 
@@ -97,6 +98,12 @@ QUALIFY r.entity IS NOT NULL
 """
 
 
+def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the panels of every selection, and return each one's captions and comparison."""
+    ledger, requests = (read_table(spark, data_dir, name) for name in ("expenses", "view_requests"))
+    return publish_views(ledger, requests, fresh_folder(spark, "views"))
+
+
 def exploratory_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study over one stored ledger, and list its result tables."""
     selection = Selection(FOCUS_TOWN, YEAR, YEARS, match="contains")

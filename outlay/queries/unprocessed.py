@@ -6,7 +6,7 @@ from outlay.operators import requests, unprocessed
 from outlay.queries.defaults import YEAR, YEARS, cleaned_expenses
 from outlay.queries.sql_parts import IN_YEAR, IN_YEARS, WITH_LEDGER, money, stage_sums
 from outlay.sources.tables import read_table
-from outlay.vocabulary import UNPROCESSED, VERIFIED_UNPAID
+from outlay.vocabulary import COMMITTED, PAID, UNPROCESSED, VERIFIED, VERIFIED_UNPAID
 
 
 def unprocessed_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +108,27 @@ FROM {stage_sums("entity, fiscal_year, function_code", "entity IS NOT NULL")}
 LEFT JOIN arrears USING (entity, fiscal_year, function_code)
 WHERE committed > 0 AND paid > committed
 """
+
+
+def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where committed money stalls on its way to payment, and whether carry-overs explain it."""
+    return unprocessed.stage_reconciliation(cleaned_expenses(spark, data_dir))
+
+
+STAGE_RECONCILIATION_SQL = f"""{WITH_LEDGER}
+SELECT entity, fiscal_year, function_code,
+    coalesce({money(f"stage = '{COMMITTED}'")}, 0) AS committed,
+    coalesce({money(f"stage = '{VERIFIED}'")}, 0) AS verified,
+    coalesce({money(f"stage = '{PAID}'")}, 0) AS paid,
+    coalesce({money(f"stage = '{UNPROCESSED}'")}, 0) AS unprocessed,
+    coalesce({money(f"stage = '{VERIFIED_UNPAID}'")}, 0) AS processed,
+    (committed - verified - unprocessed)::DECIMAL(28,2) AS verification_residual,
+    (verified - paid - processed)::DECIMAL(28,2) AS payment_residual,
+    CASE WHEN paid >= committed THEN 'none'
+         WHEN committed - verified >= verified - paid THEN 'verification'
+         ELSE 'payment' END AS bottleneck
+FROM functions
+WHERE entity IS NOT NULL
+    AND stage IN ('{COMMITTED}', '{VERIFIED}', '{PAID}', '{UNPROCESSED}', '{VERIFIED_UNPAID}')
+GROUP BY entity, fiscal_year, function_code
+"""

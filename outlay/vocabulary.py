@@ -2,6 +2,7 @@
 
 # Stages of spending, as the reports spell them.
 COMMITTED = "Despesas Empenhadas"
+VERIFIED = "Despesas Liquidadas"
 PAID = "Despesas Pagas"
 UNPROCESSED = "Inscrição de Restos a Pagar Não Processados"
 VERIFIED_UNPAID = "Inscrição de Restos a Pagar Processados"

@@ -139,13 +139,22 @@ def test_names_are_shortened_and_tagged(spark):
 
 
 def test_captions_show_figures_or_that_there_are_none(spark):
-    figures = spark.sql("VALUES (4.699D, 2, 26), (NULL, NULL, 26) AS t(v, position, entity_count)")
+    figures = spark.sql(
+        """VALUES (1005000000.00, 8040000000.00, 2), (-1.00, 4000.00, 26), (1.00, 16.00, 1),
+        (7.00, 0.00, 1), (NULL, NULL, NULL) AS t(part, whole, position)"""
+    )
     texts = [
-        captions.billions_caption("v"),
-        captions.percent_caption("v"),
-        captions.position_caption(),
+        captions.billions_caption("part"),
+        captions.percent_caption("part", "whole"),
+        captions.position_caption(count="26"),
+    ]
+    assert figures.select(*texts).collect() == [
+        ("R$ 1.01 bi", "12.5%", "2º de 26"),
+        ("R$ -0.00 bi", "-0.0%", "26º de 26"),
+        ("R$ 0.00 bi", "6.3%", "1º de 26"),
+        ("R$ 0.00 bi", "0.0%", "1º de 26"),
+        ("N/D",) * 3,
     ]
-    assert figures.select(*texts).collect() == [("R$ 4.70 bn", "4.7%", "2 of 26"), ("n/a",) * 3]
 
 
 def test_an_unknown_way_to_match_is_refused():

@@ -4,11 +4,14 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from outlay.operators import catalog, execution, per_capita, shares, unprocessed
+from outlay.plans.dashboard import refresh_dashboard
 from outlay.queries import loading
 from outlay.queries.defaults import YEARS, cleaned_expenses
 from outlay.sources.store import store_ledger
+from outlay.sources.tables import read_table
 from outlay.workspace import lookup_side
 from tests.support.statements import REPORTS, STATEMENTS
 
@@ -69,6 +72,16 @@ def test_all_grains_of_a_summary_share_one_scan(stored):
         assert executed(summary).count("FileScan") == 1
 
 
+def test_the_dashboard_and_its_choice_lists_each_read_the_ledger_once(spark, dirty_dir, tmp_path):
+    raw, rows_read = read_table(spark, dirty_dir, "expenses"), spark.sparkContext.accumulator(0)
+    count_row = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    counted = raw.where(count_row())
+    catalog.dimension_values(counted, YEARS).collect()
+    assert rows_read.value == raw.count()
+    refresh_dashboard(counted, str(tmp_path), YEARS)
+    assert rows_read.value == 2 * raw.count()
+
+
 def test_top_lists_are_cut_before_the_shuffle(stored):
     assert "TakeOrderedAndProject" in planned(execution.worst_execution(stored, 2024))
     per_state = planned(unprocessed.unprocessed_recurrence(stored, YEARS))
