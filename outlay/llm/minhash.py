@@ -96,13 +96,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         grouped = keep(components.join(candidates, "id").select("digest", "first_id", "component"))
         leaders = keep(grouped.groupBy("component").agg(F.min("first_id").alias("leader")))
         led = keep(
-            classes.select("digest", "first_id")
-            .join(grouped.join(leaders, "component").select("digest", "leader"), "digest", "left")
+            classes.join(grouped.join(leaders, "component")[["digest", "leader"]], "digest", "left")
             .select("digest", F.coalesce("leader", "first_id").alias("leader"))
         )
         component = "if(doc_id IS NULL, NULL, coalesce(leader, doc_id)) AS component_id"
         return checkpointed(
-            rows.join(measured(led), "digest", "left")
+            rows.join(led, "digest", "left")
             .selectExpr("doc_id", "n_shingles", component)
             .withColumn("kept", F.expr("doc_id <=> component_id"))
         )
@@ -152,13 +151,13 @@ def _with_prefixes(classes: DataFrame, similarity: Similarity, keep: Keep) -> Da
     shared = keep(postings.groupBy("token").count().where("count > 1"))
     needed = similarity.min_collisions()
     prefixes = (
-        postings.join(measured(shared), "token")
+        postings.join(shared, "token")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("rarest"))
         .where(F.size("rarest") >= needed)
         .select("id", F.slice("rarest.token", 1, F.size("rarest") - needed + 1).alias("prefix"))
     )
-    return classes.join(measured(keep(prefixes)), "id")
+    return classes.join(prefixes, "id")
 
 
 def _with_shingles(candidates: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,6 +16,9 @@ ship_with_tasks(__name__)
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 # Which bytes belong to a word: all but ASCII white space, or ASCII letters, digits and non-ASCII.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(byte > 0x7F or bytes([byte]).isalnum() for byte in range(256))
@@ -41,6 +44,15 @@ class Words(NamedTuple):
         return pc.index_in(self.values, vocabulary).fill_null(-1).to_numpy().astype(np.int64)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Spark's default batches suit short rows; of documents, each would be held several times over.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_function(
     function: Callable[[pa.Array], pa.Array],
     returns: DataType | str,
@@ -51,7 +63,9 @@ def text_function(
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in slices(texts, slice_bytes)])
 
-    return F.arrow_udf(over_texts, returns)
+    limit_batches(SparkSession.active())
+    # The mark keeps Spark from copying so costly a call into a filter further down the plan.
+    return F.arrow_udf(over_texts, returns).asNondeterministic()
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
