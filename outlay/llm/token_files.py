@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outlay.llm.texts import as_lists, slices
+from outlay.llm.texts import as_lists, limit_batches, slices
 from outlay.llm.tokenizing import Encoder
 from outlay.workspace import measured, ship_with_tasks
 
@@ -66,6 +66,7 @@ def write_token_files(
     give an empty store. ``path`` must be new; executors need no copy of ``tokenizer_file``.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     # A worker keeps a broadcast value between its tasks, and with it the words that it has encoded.
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 

@@ -1,11 +1,11 @@
 """Encode texts with a ``tokenizers`` vocabulary, asking it about each distinct word only once."""
 
-import itertools
 import json
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from outlay.llm.texts import cut_bytes, joined_bytes, offsets_of
@@ -46,7 +46,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered = remembered
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.large_binary())
         self._token_bytes = None
         if _keeps_words_apart(json.loads(definition)):
             vocabulary = self._tokenizer.get_vocab()
@@ -60,29 +60,30 @@ class Encoder:
         data, offsets = joined_bytes(texts)
         cuts = _word_ends(data, offsets)
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed, places = joined_bytes(self._packed_ids(distinct).take(pieces.indices))
+        packed, places = joined_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
         return np.frombuffer(packed, np.int32), places[np.searchsorted(cuts, offsets)] // _ID_BYTES
 
-    def _packed_ids(self, pieces: list[bytes]) -> pa.Array:
-        packed = list(map(self._known.get, pieces))
-        missing = [at for at, ids in enumerate(packed) if ids is None]
-        fresh = [pieces[at] for at in missing]
-        encoded = self._encode_pieces(fresh)
-        for at, ids in zip(missing, encoded):
-            packed[at] = ids
-        room = self._remembered - len(self._known)
-        self._known.update(itertools.islice(zip(fresh, encoded), room))
-        return pa.array(packed, pa.large_binary())
-
-    def _encode_pieces(self, pieces: list[bytes]) -> np.ndarray:
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of these distinct pieces, as bytes."""
+        # The few pieces make the hash table, and the many known ones pass by it.
+        wanted_as = pc.index_in(self._known, pieces)
+        places = np.full(len(pieces), -1)
+        places[wanted_as.drop_null()] = np.flatnonzero(wanted_as.is_valid())
+        fresh = pieces.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(fresh))
+        ids = pa.concat_arrays([self._known_ids, self._encode_pieces(fresh)])
+        if len(ids) <= self._remembered:
+            self._known, self._known_ids = pa.concat_arrays([self._known, fresh]), ids
+        return ids.take(places)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Encode pieces many to a call, where they stay apart when joined, and part the ids."""
-        data, offsets = joined_bytes(pa.array(pieces, pa.large_binary()))
-        apart = np.isin(offsets, _word_ends(data, offsets[[0, -1]]))
+        data, offsets = joined_bytes(pieces)
+        apart = np.isin(offsets, _word_ends(data, offsets[[0, -1]]), kind="table")
         apart[::_WORDS_PER_CALL] = apart[-1] = False
         ids, _ = self._ask(cut_bytes(data, offsets[~apart]).cast(pa.large_string()).to_pylist())
         places = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        return cut_bytes(ids, places * _ID_BYTES).to_numpy(zero_copy_only=False)
+        return cut_bytes(ids, places * _ID_BYTES)
 
     def _ask(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         # One text at a time: a batch call would start threads beyond the task's one core.
