@@ -48,7 +48,9 @@ _RECORDS = pa.schema(
 )
 # The standard's name for a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BUFFER_BYTES = 4 << 20
 

@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,20 +30,27 @@ def prose(seed: int, count: int) -> str:
 def edited(text: str, changes: int, seed: int) -> str:
     """The text with some of its words replaced."""
     parts = text.split()
-    for place, word in zip(random.Random(seed).sample(range(len(parts)), changes), words(-seed, 99)):
+    places = random.Random(seed).sample(range(len(parts)), changes)
+    for place, word in zip(places, words(seed, changes)):
         parts[place] = f"{word}x"
     return " ".join(parts)
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """The rows, with extra columns whose names clash with those inside the operators."""
-    return spark.createDataFrame(list(rows), schema).withColumns(dict.fromkeys(CLASHING, F.lit("x")))
+    extras = dict.fromkeys(CLASHING, F.lit("x"))
+    return spark.createDataFrame(list(rows), schema).withColumns(extras)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return table(spark, rows, "doc_id long, text string")
 
 
+def stored_texts(data_dir: str) -> dict[int, str]:
+    docs = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
+    return dict(zip(docs["doc_id"], docs["text"]))
+
+
 def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     groups = {node: {node} for node in nodes}
     for a, b in links:

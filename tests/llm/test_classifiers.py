@@ -70,7 +70,8 @@ def test_quality_of_odd_rows(spark):
     good, junk = [prose(n, 10 * n) for n in range(1, 40)], ["BUY!! " * 9 * n for n in range(1, 40)]
     rows = list(enumerate(good + junk))
     labels = [(n, int(text in good)) for n, text in rows] + [(0, 1), (None, 1), (1, None), (999, 0)]
-    odd = [*enumerate(ODD_TEXTS, 100), (None, prose(0, 100_000)), (200, "WIN!! " * 100_000), rows[5]]
+    very_long = [(None, prose(0, 100_000)), (200, "WIN!! " * 100_000)]
+    odd = [*enumerate(ODD_TEXTS, 100), *very_long, rows[5]]
     docs = documents(spark, rows + odd)
     model = fit_quality_model(docs, spark.createDataFrame(labels, LABELS), max_examples=60)
     scores = dict(docs.select("text", quality_score(model)).collect())
@@ -96,7 +97,8 @@ def test_the_block_max_search_equals_an_exhaustive_one():
     dense = dense / np.linalg.norm(dense, axis=1, keepdims=True)
     examples, questions = dense[100:], dense[:100]
     offsets = offsets_of(np.count_nonzero(examples, axis=1))
-    index = BlockMaxIndex(np.nonzero(examples)[1], examples[examples > 0], offsets, 30, block_size=8)
+    terms, weights = np.nonzero(examples)[1], examples[examples > 0]
+    index = BlockMaxIndex(terms, weights, offsets, term_count=30, block_size=8)
     for question in questions:
         found, cosines = index.nearest(np.flatnonzero(question), question[question > 0], k=7)
         exact = (examples @ question).round(12)
@@ -126,7 +128,8 @@ def test_toxicity_of_odd_rows_comes_with_exact_evidence(spark, as_on_a_cluster):
         return weights / np.linalg.norm(weights)
 
     (evidence,) = (row.evidence for row in scored if row.doc_id == 304)
-    nearest = sorted((-round(vector(texts[304]) @ vector(texts[n]), 9), n) for n in range(0, 300, 4))
+    question = vector(texts[304])
+    nearest = sorted((-round(question @ vector(texts[n]), 9), n) for n in range(0, 300, 4))
     assert [(-round(e.cosine, 9), e.doc_id) for e in evidence] == nearest[:10]
 
 

@@ -24,7 +24,8 @@ def plain_words(text: str) -> list[str]:
 def overlaps(text: str, item: str) -> bool:
     words, wanted = plain_words(text), plain_words(item)
     for shift in range(-len(wanted), len(words)) if len(wanted) >= 8 else ():
-        equal = [0 <= at < len(words) and words[at] == word for at, word in enumerate(wanted, shift)]
+        aligned = enumerate(wanted, shift)
+        equal = [0 <= at < len(words) and words[at] == word for at, word in aligned]
         if any(sum(equal[at : at + 13]) >= min(10, len(wanted)) for at in range(len(wanted))):
             return True
     return False
@@ -52,7 +53,8 @@ def test_overlaps_equal_an_exhaustive_comparison(spark, as_on_a_cluster):
 def test_an_overlap_at_the_end_of_a_very_long_text_is_located(spark):
     item = prose(1, 30).split()
     text = " ".join([prose(2, 100_000), *item[5:12], "other", *item[13:]])
-    found = find_overlaps(documents(spark, [(1, text)] * 2), table(spark, [(7, " ".join(item))], ITEMS))
+    benchmark = table(spark, [(7, " ".join(item))], ITEMS)
+    found = find_overlaps(documents(spark, [(1, text)] * 2), benchmark)
     assert found.collect() == [(1, 7, 100_000, 100_024, 24, 30)]
 
 

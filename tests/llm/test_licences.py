@@ -10,7 +10,7 @@ from outlay.llm import queries
 from outlay.llm.licence_texts import BASE_PHRASES, PHRASES, TEMPLATES
 from outlay.llm.licences import scan_licences
 from outlay.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_texts
 
 SYMBOLS = st.lists(st.integers(0, 2), min_size=1, max_size=12)
 
@@ -85,7 +85,7 @@ def test_matches_are_chained_into_spans_across_edits(spark):
 
 
 def test_the_job_reports_the_base_phrases(spark, medium_dir):
-    texts = dict(spark.read.parquet(f"{medium_dir}/documents.parquet")[["doc_id", "text"]].collect())
+    texts = stored_texts(medium_dir)
     found = queries.licence_scan(spark, medium_dir).collect()
     assert len(found) == len(texts) and any(row.n_base for row in found)
     for row in found:

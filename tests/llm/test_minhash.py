@@ -30,7 +30,8 @@ def plain_groups(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
 
 def test_loose_groups_and_chains_over_many_tiles_equal_brute_force(spark, as_on_a_cluster):
     loose = [edited(prose(0, 150), seed % 9, seed) for seed in range(300)]
-    chain = itertools.accumulate(range(60), lambda text, n: edited(text, 3, n), initial=prose(1, 150))
+    start = prose(1, 150)
+    chain = itertools.accumulate(range(60), lambda text, n: edited(text, 3, n), initial=start)
     boilerplate = [f"{prose(2, 100)} {prose(seed, seed % 25)}" for seed in range(10, 110)]
     texts = [*loose, *chain, *boilerplate, *(prose(seed, 40) for seed in range(200, 240))]
     random.Random(1).shuffle(texts)
@@ -53,7 +54,8 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     text = prose(1, 200)
     kept = [(1, text), (3, prose(2, 200)), (4, None), (None, text)]
     docs = documents(spark, [*kept, (2, edited(text, 1, 1)), *kept[:3]])
-    assert Counter(drop_near_duplicates(docs).collect()) == Counter(documents(spark, kept).collect())
+    found = drop_near_duplicates(docs).collect()
+    assert Counter(found) == Counter(documents(spark, kept).collect())
 
 
 def test_no_rows_give_no_rows(spark):

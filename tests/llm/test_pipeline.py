@@ -52,7 +52,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, corpus_dir, tmp_path):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, stage):
     rows = [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)] * 2 + [(None,) * 5]
-    kept = Counter(row.doc_id for row in stage(spark, table(spark, rows, DOCS), corpus_dir).collect())
+    result = stage(spark, table(spark, rows, DOCS), corpus_dir)
+    kept = Counter(row.doc_id for row in result.collect())
     everything = Counter(row[0] for row in rows)
     if name == "mixing":
         assert kept < everything

@@ -8,7 +8,7 @@ import pytest
 
 from outlay.llm import queries
 from outlay.llm.sharding import assign_shards, difference, write_shards
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_texts
 
 
 def plain_differencing(sizes: list[int], subsets: int) -> list[int]:
@@ -47,7 +47,7 @@ def test_a_huge_group_stays_whole_and_the_rest_is_level(spark, as_on_a_cluster):
 
 
 def test_odd_rows_each_get_a_slot(spark):
-    rows = [*enumerate(ODD_TEXTS), (7, None), (8, prose(1, 100_000)), (9, "a"), (9, "a"), (None, "b")]
+    rows = [*enumerate([*ODD_TEXTS, None, prose(1, 100_000)]), (9, "a"), (9, "a"), (None, "b")]
     placed = assign_shards(documents(spark, rows), 40).collect()
     sizes = Counter((doc_id, len((text or "").encode()) + 16) for doc_id, text in rows)
     assert Counter((row.doc_id, row.size) for row in placed) == sizes
@@ -65,7 +65,7 @@ def test_written_shards_hold_every_row_where_it_was_assigned(spark, tmp_path):
 
 
 def test_the_job_balances_forty_shards(spark, medium_dir):
-    texts = dict(spark.read.parquet(f"{medium_dir}/documents.parquet")[["doc_id", "text"]].collect())
+    texts = stored_texts(medium_dir)
     placed = queries.balanced_shards(spark, medium_dir).collect()
     checksums = {doc_id: zlib.crc32(text.encode()) for doc_id, text in texts.items()}
     assert {row.doc_id: row.text_crc32 for row in placed} == checksums
