@@ -4,8 +4,8 @@ Profiles are sorted by the side on which they lie of many random hyperplanes, wh
 ones close together, and cut into blocks of equal size. Searching within the blocks of several such
 orderings takes linear time, and no crowd of equal profiles can make a block grow. An exact search
 for a few probe entities measures the result, and more orderings are added until it is good enough.
-Where they gain little, each block also searches those around it, ever farther; in the end that is an
-exact search, so the target is always met.
+Where they gain little, each block also searches those around it, ever farther; in the end that is
+an exact search, so the target is always met.
 """
 
 import itertools

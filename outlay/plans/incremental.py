@@ -28,8 +28,8 @@ class ArchiveLedger:
     """A raw ledger that grows by whole archives, which are known by their paths.
 
     Every run writes its own folders below ``rows`` and ``log``, and then advances ``commits``.
-    Readers ignore a run beyond that number and the next run overwrites it, so a stop never leaves an
-    archive half loaded or doubled. One loader may run at a time.
+    Readers ignore a run beyond that number and the next run overwrites it, so a stop never leaves
+    an archive half loaded or doubled. One loader may run at a time.
     """
 
     spark: SparkSession

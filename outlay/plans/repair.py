@@ -18,7 +18,7 @@ def repair_ledger(raw: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     """Replace and return the tables ``ledger``, ``removed`` and ``repairs``.
 
     A report in which every distinct row occurs an even number of times was loaded twice, and half
-    of each row's copies go to ``removed``. In the rows kept, names become their entity's current one,
+    of each row's copies go to ``removed``. In the rest, names become their entity's current one,
     malformed accounts their nearest sound one, and stages their commonest spelling; the ``filed_``
     columns keep the originals. ``repairs`` counts the rows that each kind of repair affected.
     """

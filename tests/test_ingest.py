@@ -69,28 +69,32 @@ def test_a_load_replaces_the_ledger_unless_nothing_was_extracted(spark, configur
 
 
 def test_a_failed_write_leaves_the_earlier_ledger_readable(spark, tmp_path):
-    store_ledger(ledger_of(spark, [expense("A", "10"), expense("A", "x", year=2023)]), str(tmp_path))
+    earlier = ledger_of(spark, [expense("A", "10"), expense("A", "x", year=2023)])
+    store_ledger(earlier, str(tmp_path))
     later = ledger_of(spark, [expense("B", "10")])
+    failing = later.withColumn("stage", F.raise_error("disk full").cast("string"))
     with pytest.raises(Exception, match="disk full"):
-        store_ledger(later.withColumn("stage", F.raise_error("disk full").cast("string")), str(tmp_path))
+        store_ledger(failing, str(tmp_path))
     assert rows(open_ledger(spark, str(tmp_path)), "entity") == [("A",), ("A",)]
     store_ledger(later, str(tmp_path))
     assert rows(open_ledger(spark, str(tmp_path)), "entity") == [("B",)]
 
 
 def test_a_ledger_with_all_columns_links_a_renamed_city(spark, tmp_path):
+    new = record("New")
     reports = {
         2021: report(record("Old"), record("")),
         2022: report(f"1.234;{record('Old')};late", header=f"Cod.Ente;{HEADER};Observação"),
-        2023: report(f"{record('New')};1234;x", f"{record('New')};?", header=f"{HEADER};Cod.Ente;N.º"),
+        2023: report(f"{new};1234;x", f"{new};?", header=f"{HEADER};Cod.Ente;N.º"),
     }
     files = [landed(f"{year}/a.zip", archive(("r.csv", data))) for year, data in reports.items()]
-    ingest.load_archives(frame(spark, "report_archives", files), f"{tmp_path}/out", keep_extras=True)
+    download = frame(spark, "report_archives", files)
+    ingest.load_archives(download, f"{tmp_path}/out", keep_extras=True)
     stored = open_ledger(spark, f"{tmp_path}/out/ledger").where("entity = 'New'")
     assert rows(stored, "entity_code_text", "`extra_N.º`") == [("1234", "x"), ("?", None)]
 
-    linked = loading.ingest_linked_entities(spark, write_input_tables(tmp_path, report_archives=files))
-    assert rows(linked) == [
+    folder = write_input_tables(tmp_path, report_archives=files)
+    assert rows(loading.ingest_linked_entities(spark, folder)) == [
         ("New", 2023, 2, 1, 0, 1234, "New", 2, 3),
         ("Old", 2021, 1, 0, 0, None, "New", 2, 3),
         ("Old", 2022, 1, 1, 1, 1234, "New", 2, 3),
@@ -101,7 +105,7 @@ def test_a_ledger_with_all_columns_links_a_renamed_city(spark, tmp_path):
 def test_the_linked_ledger_has_every_record(spark, data_dir):
     records = plain.archive_records(read_rows(data_dir, "report_archives"))
     reports = plain.grouped(records, "entity", "fiscal_year")
-    found = rows(loading.ingest_linked_entities(spark, data_dir), "entity", "fiscal_year", "row_count")
+    found = loading.ingest_linked_entities(spark, data_dir)[["entity", "fiscal_year", "row_count"]]
     assert_same_rows(found, [(*key, len(lines)) for key, lines in reports.items()])
 
 

@@ -1,7 +1,5 @@
 """Account suggestions and entity identities equal those of an exhaustive search."""
 
-import re
-from collections import Counter
 from random import Random
 
 import pytest
@@ -11,31 +9,10 @@ from outlay.operators.identity import entity_identity
 from outlay.operators.matching import FEW_HOLDERS, malformed_account_matches
 from outlay.queries import quality
 from tests.support.compare import assert_same_rows
+from tests.support.plain import exhaustive_matches
 from tests.support.tables import expense, frame, read_rows, run_duckdb, write_input_tables
 
 
-def edit_distance(one: str, other: str) -> int:
-    costs = list(range(len(other) + 1))
-    for row, letter in enumerate(one, start=1):
-        above, costs = costs, [row]
-        for at, candidate in enumerate(other):
-            costs.append(min(above[at] + (letter != candidate), above[at + 1] + 1, costs[-1] + 1))
-    return costs[-1]
-
-
-def exhaustive_matches(lines: list[dict]) -> list[tuple]:
-    counts = Counter(line["account"] for line in lines if line["account"] is not None)
-    codes = {account: account.split(" - ")[0].strip() for account in counts}
-    sound = {name for name, code in codes.items() if re.fullmatch(r"[0-9]{2}(\.[0-9]{3})?", code)}
-    matches = []
-    for account in {name for name, code in codes.items() if re.match("[0-9]", code)} - sound:
-        near = (other for other in sound if abs(len(other) - len(account)) <= 3)
-        scored = ((edit_distance(account, other), -counts[other], other) for other in near)
-        distance, _, best = min((entry for entry in scored if entry[0] <= 3), default=[None] * 3)
-        matches.append((account, counts[account], best, distance))
-    return matches
-
-
 def test_suggestions_for_the_ledger(spark, data_dir):
     expected = exhaustive_matches(read_rows(data_dir, "expenses"))
     assert_same_rows(quality.malformed_account_matches(spark, data_dir), expected)

@@ -1,6 +1,7 @@
 """Effects and clipped means against direct computation; forecasts against held-out years."""
 
 import statistics
+from collections import Counter
 from fractions import Fraction
 from random import Random
 
@@ -14,6 +15,7 @@ from outlay.models.forecast import forecast_execution
 from outlay.queries import models
 from outlay.queries.defaults import cleaned_expenses
 from outlay.queries.sql_parts import WITH_LEDGER, stage_sums
+from outlay.vocabulary import COMMITTED, PAID
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows
 from tests.support.tables import executed, ledger_of, run_duckdb
@@ -179,3 +181,19 @@ def test_planted_misreports_come_first(spark, medium_dir):
     assert {(one, 2022, "paid_per_capita"), (other, 2023, "execution_rate")} <= set(
         rows(leaders, "entity", "fiscal_year", "main_signal")
     )
+
+
+def test_most_faults_planted_in_random_reports_reach_the_top_tenth(spark, medium_dir):
+    ledger = cleaned_expenses(spark, medium_dir)
+    reports = rows(ledger.where("entity IS NOT NULL").select("entity", "fiscal_year").distinct())
+    planted, altered = Random(1).sample(reports, 45), ledger
+    # Made-up faults: cents for whole money, tenfold commitments, and fivefold payments.
+    faults = [(100, "true"), (10, f"stage = '{COMMITTED}'"), (5, f"stage = '{PAID}'")]
+    for first, (factor, lines) in enumerate(faults):
+        names = [f"{year} {entity}" for entity, year in planted[first::3]]
+        is_chosen = F.concat_ws(" ", "fiscal_year", "entity").isin(names)
+        altered = scaled(altered, is_chosen & F.expr(lines), factor)
+    sizes = Counter(year for _, year in reports)
+    ranked = rows(report_anomaly_scores(altered), "entity", "fiscal_year", "position")
+    flagged = {(entity, year) for entity, year, position in ranked if position <= sizes[year] / 10}
+    assert len(flagged.intersection(planted)) >= 0.8 * len(planted)

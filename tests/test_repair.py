@@ -11,13 +11,12 @@ from outlay.vocabulary import PAID
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows
 from tests.support.tables import expense, filing, frame, read_rows, run_duckdb, write_input_tables
-from tests.test_linking import exhaustive_matches
 
 
 def test_the_mended_ledger_equals_a_plain_repair(spark, data_dir):
     lines = read_rows(data_dir, "expenses")
     names = {row[0]: row[1] for row in rows(run_duckdb(data_dir, quality.ENTITY_IDENTITY_SQL))}
-    accounts = {account: match for account, _, match, _ in exhaustive_matches(lines) if match}
+    accounts = {filed: match for filed, _, match, _ in plain.exhaustive_matches(lines) if match}
     spellings = Counter(line["stage"] for line in lines if line["stage"] is not None)
     stages = {
         stage: min(
