@@ -81,7 +81,8 @@ def _placements(
         # Texts whose hashes collide merely share a shard.
         rows = keep(docs.select("doc_id", size.alias("size"), F.xxhash64("text").alias("item")))
         groups = keep(rows.groupBy("item").agg(F.sum("size").alias("size")))
-        homes = keep(_partition(groups, shards, shards * items_per_subset, keep))
+        items = groups.withColumn("is_spare", F.lit(False))
+        homes = keep(_partition(items, shards, shards * items_per_subset, keep))
         slotted = numbered(rows.join(homes, "item"), [F.col("doc_id"), F.col("item")], ["shard"])
     return slotted.selectExpr("doc_id", "size", "shard", "position - 1 AS slot", "item")
 
@@ -90,7 +91,8 @@ def _partition(items: DataFrame, shards: int, block_items: int, keep: Keep) -> D
     """The ``shard`` of each ``item``, by differencing blocks and then the subsets that they yield.
 
     Subsets move up one by one, not as finished partitions, so that they can gather opposite a huge
-    group. Block 0 moves up as it is: its small items level what the coarse subsets leave uneven.
+    group. One block of each level is spared and moves to the very top as it is, where its small
+    items level what the coarse subsets leave uneven.
     """
 
     def subsets(block: pa.Table) -> pa.Table:
@@ -98,14 +100,16 @@ def _partition(items: DataFrame, shards: int, block_items: int, keep: Keep) -> D
         found = difference(block["size"].to_pylist(), shards)
         return block.append_column("subset", pa.array(found, pa.int32()))
 
-    blocks = max(1, items.count() // block_items)
-    dealt = items.withColumn("block", F.pmod(F.xxhash64("item", F.lit(blocks)), F.lit(blocks)))
+    blocks = max(1, items.where("NOT is_spare").count() // block_items)
+    block = F.expr(f"if(is_spare, 0, pmod(xxhash64(item, {blocks}), {blocks}))")
+    dealt = items.select("item", "size", block.alias("block"))
     split = dealt.groupBy("block").applyInArrow(subsets, f"{dealt.schema.toDDL()}, subset int")
     if blocks == 1:
         return split.select("item", F.col("subset").alias("shard"))
 
     bundle = F.expr(f"if(block = 0, item, xxhash64({blocks}, block, subset))")
-    bundled = keep(split.select("item", "size", bundle.alias("bundle")))
-    bundles = keep(bundled.groupBy("bundle").agg(F.sum("size")).toDF("item", "size"))
+    bundled = keep(split.withColumn("bundle", bundle))
+    totals = bundled.groupBy("bundle").agg(F.sum("size"), F.min("block") == 0)
+    bundles = keep(totals.toDF("item", "size", "is_spare"))
     homes = _partition(bundles, shards, block_items, keep).toDF("bundle", "shard")
     return bundled.join(homes, "bundle").select("item", "shard")
