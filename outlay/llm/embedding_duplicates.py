@@ -106,18 +106,22 @@ def _findings(classes: DataFrame, search: Search, keep: Keep) -> DataFrame:
     cells = keep(tiles.cells_of(postings, keep))
     cores = keep(_cores(cells, classes, search, keep))
     # A core is a cell of its own, under a negative number.
-    zoned = cells.join(measured(cores.select("id", "peer")), "id", "left").selectExpr(
-        "id", "if(peer IS NULL, cell, -1 - cell) AS cell", f"1d / {search.tile_vectors} AS load"
+    zone = "if(peer IS NULL, coalesce(cell, id), -1 - cell) AS cell"
+    zoned = (
+        classes.join(cells, "id", "left")
+        .join(cores.select("id", "peer"), "id", "left")
+        .selectExpr("id", zone, f"1d / {search.tile_vectors} AS load")
     )
     placed = tiles.cut_into_tiles(zoned, keep)
 
     # Of two tiles, the higher visits the lower, so that no pair is counted twice.
     homes = hashed.join(measured(placed.select("id", "cell")), "id")
-    directory = keep(homes.select(F.explode("own").alias("token"), "cell").distinct())
+    directory = homes.select(F.explode("own").alias("token"), "cell").distinct()
     probes = homes.selectExpr("id", "cell AS home", "explode(probed) AS token")
     loose = placed.where("cell >= 0")
-    calls = probes.join(measured(directory), "token").where("cell < home").select("id", "cell")
-    calls = calls.distinct().union(loose.where("part > 0").select("id", "cell"))
+    # Most probes find an empty bucket, so sorting them for a merge join would be wasted.
+    calls = probes.join(directory.hint("shuffle_hash"), "token").where("cell < home")
+    calls = calls.select("id", "cell").distinct().union(loose.where("part > 0")[["id", "cell"]])
     visitors = tiles.visits(placed, calls).where("cell < own_cell OR part < own_part")
 
     verified = tiles.hold_meetings(

@@ -27,8 +27,9 @@ _MEETINGS_PER_BATCH = 256
 
 
 def cells_of(postings: DataFrame, keep: Keep) -> DataFrame:
-    """Per ``id``, its ``cell``: the least id that it shares a ``token`` with, itself included."""
-    anchors = keep(postings.groupBy("token").agg(F.min("id").alias("anchor")))
+    """Per ``id`` that shares a ``token``, its ``cell``: the least id under any of its tokens."""
+    lists = postings.groupBy("token").agg(F.min("id").alias("anchor"), F.count("*").alias("size"))
+    anchors = keep(lists.where("size > 1").drop("size"))
     return postings.join(anchors, "token").groupBy("id").agg(F.min("anchor").alias("cell"))
 
 
