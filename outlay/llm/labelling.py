@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.workspace import ship_with_tasks
+from outlay.workspace import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -16,15 +16,14 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0
 
 
-def usable_labels(labels: DataFrame) -> DataFrame:
-    """One ``label`` of 0 or 1 per ``doc_id``. Other rows are ignored, and 1 wins a conflict."""
-    usable = labels.where("doc_id IS NOT NULL AND int(label) IN (0, 1)")
-    return usable.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
+def labelled_sample(docs: DataFrame, labels: DataFrame, count: int) -> DataFrame:
+    """The ``doc_id`` and ``label`` of up to ``count`` documents, the same ones on every run.
 
-
-def sample_of(rows: DataFrame, count: int) -> DataFrame:
-    """Up to ``count`` of these rows with distinct ids, the same ones on every run."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+    Labels other than 0 and 1 are ignored, and 1 wins a conflict. The result is marked to broadcast.
+    """
+    usable = labels.where("int(label) IN (0, 1)").join(docs.select("doc_id"), "doc_id", "semi")
+    unique = usable.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
+    return F.broadcast(checkpointed(unique.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)))
 
 
 def logistic(logits: np.ndarray) -> np.ndarray:

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.llm.additive_model import AdditiveModel, Boosting
-from outlay.llm.labelling import sample_of, usable_labels
+from outlay.llm.labelling import labelled_sample
 from outlay.llm.text_features import FEATURES, text_features
 from outlay.llm.texts import as_lists, text_function
-from outlay.workspace import checkpointed
 
 MIN_SCORE = 0.3
 
@@ -27,11 +26,9 @@ def fit_quality_model(
     def feature_lists(texts: pa.Array) -> pa.Array:
         return as_lists(text_features(texts).ravel(), np.arange(len(texts) + 1) * len(FEATURES))
 
-    present = usable_labels(labels).join(docs.select("doc_id"), "doc_id", "semi")
-    sample = checkpointed(sample_of(present, max_examples))
     examples = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
+        .join(labelled_sample(docs, labels, max_examples), "doc_id")
         .withColumn("features", text_function(feature_lists, "array<double>")("text"))
         .groupBy("doc_id", "label")
         .agg(F.min("features").alias("features"))

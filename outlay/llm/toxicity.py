@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.llm.block_max import BlockMaxIndex
-from outlay.llm.labelling import logistic, sample_of, usable_labels
+from outlay.llm.labelling import labelled_sample, logistic
 from outlay.llm.shingles import shingle_sets
 from outlay.llm.texts import (
     ALPHANUMERIC,
@@ -27,7 +27,7 @@ from outlay.llm.texts import (
     split_words,
     text_function,
 )
-from outlay.workspace import checkpointed, lookup_side, ship_with_tasks
+from outlay.workspace import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -64,7 +64,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()
     such examples. Null labels are ignored; without any, all scores are 0.5. No rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sample = F.broadcast(checkpointed(_distinct_sample(texts, labels, voting.max_examples)))
+    drawn = labelled_sample(texts, labels, voting.max_examples)
+    sample = F.broadcast(checkpointed(_without_copies(texts.join(drawn, "doc_id"))))
     vocabulary = _telling_words(texts.join(sample, "doc_id"), voting.max_terms)
     count_terms = text_function(
         lambda some: _term_counts(some, vocabulary), "terms array<int>, counts array<int>"
@@ -100,7 +101,7 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
-def _distinct_sample(texts: DataFrame, labels: DataFrame, count: int) -> DataFrame:
+def _without_copies(labelled: DataFrame) -> DataFrame:
     """Labelled ids, one per least shingle, lest a text with many copies taint all its words."""
 
     def least_shingle(some: pa.Array) -> pa.Array:
@@ -108,10 +109,9 @@ def _distinct_sample(texts: DataFrame, labels: DataFrame, count: int) -> DataFra
         least = np.append(shingles.view(np.int64), 0)[offsets[:-1]]
         return pa.array(least, mask=np.diff(offsets) == 0)
 
-    labelled = texts.join(lookup_side(usable_labels(labels)), "doc_id")
     families = labelled.withColumn("family", text_function(least_shingle, "long")("text"))
     firsts = families.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id"))
-    return sample_of(firsts.select("doc_id", "label").distinct(), count)
+    return firsts.select("doc_id", "label").distinct()
 
 
 def _telling_words(examples: DataFrame, count: int) -> pa.Array:
