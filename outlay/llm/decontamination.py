@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from outlay.workspace import checkpointed, lookup_side, measured
 
+# The most 64-bit blocks that the filter of seeds may have; it tells some ten million seeds apart.
+_FILTER_BLOCKS = 1 << 21
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -116,6 +119,18 @@ def _seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _sifted(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``seeds`` that pass a Bloom filter of those ``wanted``, which loses none of them.
+
+    The filter has a bounded size, so even a benchmark too large to broadcast shuffles few seeds.
+    """
+    block = f"pmod(seed >> 18, {min(wanted.count() + 1, _FILTER_BLOCKS)})"
+    bits = " | ".join(f"shiftleft(1L, int((seed >> {shift}) & 63))" for shift in (0, 6, 12))
+    blocks = wanted.groupBy(F.expr(f"{block} AS block")).agg(F.expr(f"bit_or({bits}) AS bits"))
+    passes = F.expr(f"{block} = block AND (bits | {bits}) = bits")
+    return seeds.join(F.broadcast(blocks), passes, "semi")
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     items = checkpointed(
         benchmark.select("item_id", _words("text").alias("words"))
@@ -124,13 +139,13 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     )
     # Items with the same words are sought once.
     wordings = checkpointed(items.select("wording", "words").dropDuplicates(["wording"]))
-    wanted = _seeds(wordings, rule.masks).withColumnRenamed("position", "item_position")
+    wanted = checkpointed(_seeds(wordings, rule.masks).toDF("wording", "item_position", "seed"))
 
     texts = docs.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words")
     )
     alignment = F.struct("wording", F.expr("position - item_position AS shift"))
-    hits = _seeds(texts, rule.masks).join(lookup_side(wanted), "seed")
+    hits = _sifted(_seeds(texts, rule.masks), wanted).join(measured(wanted), "seed")
     suspects = hits.groupBy("doc_id", "text_hash").agg(F.collect_set(alignment).alias("alignments"))
 
     # Only suspects are split again, and only the words around a hit travel on to their item.
