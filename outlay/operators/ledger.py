@@ -1,6 +1,6 @@
 """Build the cleaned ledger from raw report lines, and cut and total it."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +72,19 @@ def clean(raw: DataFrame) -> DataFrame:
     return labelled.selectExpr(*(f"`{name}`" for name in (*raw.columns, *HIERARCHY_COLUMNS)))
 
 
+def labelled_last(raw: DataFrame, indicator: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """``indicator(clean(raw), *arguments)``, with labels joined to its result, not to every row.
+
+    The indicator gets codes in place of the labels, so it must keep to function rows and may group
+    by label but not sort by it.
+    """
+    ledger = classify(raw).withColumn("function_label", F.col("function_code"))
+    result = indicator(ledger, *arguments)
+    coded = result.withColumnRenamed("function_label", "function_code")
+    labelled = coded.join(F.broadcast(function_labels(raw)), "function_code", "left")
+    return labelled.select(*result.columns)
+
+
 def slice_ledger(
     ledger: DataFrame,
     *,

@@ -1,8 +1,10 @@
 """The settings and the input of the standard reports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.operators.ledger import clean
+from outlay.operators.ledger import clean, labelled_last
 from outlay.sources.tables import read_table
 
 FOCUS = "Prefeitura Municipal de Valdoçu - VX"
@@ -17,3 +19,10 @@ OPEN_YEAR = 2025
 def cleaned_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned ledger: every expense with its level, function label and subfunction label."""
     return clean(read_table(spark, data_dir, "expenses"))
+
+
+def by_function(
+    spark: SparkSession, data_dir: str, indicator: Callable[..., DataFrame], *arguments
+) -> DataFrame:
+    """An indicator of the expenses' function rows, aggregated by code and labelled afterwards."""
+    return labelled_last(read_table(spark, data_dir, "expenses"), indicator, *arguments)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators import execution, groups
 from outlay.plans.selection import Selection
-from outlay.queries.defaults import FOCUS_TOWN, YEAR, YEARS, cleaned_expenses
+from outlay.queries.defaults import FOCUS_TOWN, YEAR, YEARS, by_function, cleaned_expenses
 from outlay.queries.sql_parts import (
     IN_YEAR,
     IN_YEARS,
@@ -21,7 +21,7 @@ _OF_YEAR = f"{IN_YEAR} AND {IS_EXECUTION}"
 
 def stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Committed and paid sums per entity and function, in long form."""
-    return execution.stage_totals(cleaned_expenses(spark, data_dir), YEAR)
+    return by_function(spark, data_dir, execution.stage_totals, YEAR)
 
 
 STAGE_TOTALS_SQL = f"""{WITH_LEDGER}
@@ -32,7 +32,7 @@ FROM functions WHERE {_OF_YEAR} AND entity IS NOT NULL GROUP BY entity, function
 
 def execution_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main indicator: how much of what each entity committed to each function it paid."""
-    return execution.execution_rates(cleaned_expenses(spark, data_dir), YEAR)
+    return by_function(spark, data_dir, execution.execution_rates, YEAR)
 
 
 EXECUTION_RATE_SQL = f"""{WITH_LEDGER}
@@ -95,7 +95,7 @@ GROUP BY entity, subfunction_label, stage
 
 def execution_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per function, the level and spread of execution rates across entities."""
-    return execution.execution_dispersion(cleaned_expenses(spark, data_dir), YEAR)
+    return by_function(spark, data_dir, execution.execution_dispersion, YEAR)
 
 
 EXECUTION_DISPERSION_SQL = f"""{WITH_LEDGER}
@@ -109,7 +109,7 @@ GROUP BY function_label HAVING entity_count >= 15
 
 def execution_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly series of committed, paid and execution rate for every entity and function."""
-    return execution.execution_by_year(cleaned_expenses(spark, data_dir), YEARS)
+    return by_function(spark, data_dir, execution.execution_by_year, YEARS)
 
 
 EXECUTION_BY_YEAR_SQL = f"""{WITH_LEDGER}
@@ -134,7 +134,7 @@ WHERE rate IS NOT NULL QUALIFY position <= 15
 
 def execution_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's execution rate per function against the mean of all entities."""
-    return execution.execution_vs_peers(cleaned_expenses(spark, data_dir), YEAR)
+    return by_function(spark, data_dir, execution.execution_vs_peers, YEAR)
 
 
 EXECUTION_VS_PEERS_SQL = f"""{WITH_LEDGER}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators import per_capita as indicators
 from outlay.operators import requests
-from outlay.queries.defaults import FOCUS, YEAR, YEARS, cleaned_expenses
+from outlay.queries.defaults import FOCUS, YEAR, YEARS, by_function, cleaned_expenses
 from outlay.queries.sql_parts import IN_YEAR, IN_YEARS, WITH_LEDGER, per_head
 from outlay.sources.tables import read_table
 from outlay.vocabulary import EDUCATION, HEALTH
@@ -16,7 +16,7 @@ _YEARLY_VALUES = per_head("entity, fiscal_year, function_label", f"{IN_YEARS} AN
 
 def per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money paid per inhabitant on health and on education."""
-    return indicators.per_capita(cleaned_expenses(spark, data_dir), YEAR, _FUNCTIONS)
+    return by_function(spark, data_dir, indicators.per_capita, YEAR, _FUNCTIONS)
 
 
 PER_CAPITA_SQL = f"""{WITH_LEDGER}
@@ -26,8 +26,8 @@ SELECT * FROM {per_head("entity, state_code, function_label", f"{IN_YEAR} AND {_
 
 def per_capita_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health and education spending per inhabitant, with each year's own population."""
-    ledger = cleaned_expenses(spark, data_dir)
-    return indicators.per_capita(ledger, YEARS, _FUNCTIONS, indicators.BY_YEAR_AND_LABEL)
+    keys = indicators.BY_YEAR_AND_LABEL
+    return by_function(spark, data_dir, indicators.per_capita, YEARS, _FUNCTIONS, keys)
 
 
 PER_CAPITA_BY_YEAR_SQL = f"{WITH_LEDGER} SELECT * FROM {_YEARLY_VALUES}"
@@ -35,7 +35,7 @@ PER_CAPITA_BY_YEAR_SQL = f"{WITH_LEDGER} SELECT * FROM {_YEARLY_VALUES}"
 
 def per_capita_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's position in health and in education spending per inhabitant, lowest first."""
-    return indicators.per_capita_rank(cleaned_expenses(spark, data_dir), YEAR, _FUNCTIONS)
+    return by_function(spark, data_dir, indicators.per_capita_rank, YEAR, _FUNCTIONS)
 
 
 PER_CAPITA_RANK_SQL = f"""{WITH_LEDGER}
@@ -91,7 +91,7 @@ GROUP BY CUBE (function_code, fiscal_year)
 
 def per_capita_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focus's yearly health and education spending per inhabitant, and the peer mean's."""
-    return indicators.per_capita_series(cleaned_expenses(spark, data_dir), YEARS, _FUNCTIONS, FOCUS)
+    return by_function(spark, data_dir, indicators.per_capita_series, YEARS, _FUNCTIONS, FOCUS)
 
 
 PER_CAPITA_SERIES_SQL = f"""{WITH_LEDGER},
@@ -105,7 +105,7 @@ SELECT 'focus', function_label, fiscal_year, per_capita FROM yearly WHERE entity
 
 def per_capita_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's yearly gap to the peer mean in health and education, in percent."""
-    return indicators.per_capita_gap(cleaned_expenses(spark, data_dir), YEARS, _FUNCTIONS)
+    return by_function(spark, data_dir, indicators.per_capita_gap, YEARS, _FUNCTIONS)
 
 
 PER_CAPITA_GAP_SQL = f"""{WITH_LEDGER}

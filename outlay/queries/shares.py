@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators import requests, shares
-from outlay.queries.defaults import FOCUS, FOCUS_TOWN, YEAR, YEARS, cleaned_expenses
+from outlay.queries.defaults import FOCUS, FOCUS_TOWN, YEAR, YEARS, by_function, cleaned_expenses
 from outlay.queries.sql_parts import (
     IN_YEAR,
     IN_YEARS,
@@ -20,7 +20,7 @@ from outlay.vocabulary import ADMINISTRATION, HEALTH
 
 def spend_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each entity's payments divide among functions."""
-    return shares.spend_composition(cleaned_expenses(spark, data_dir), YEAR)
+    return by_function(spark, data_dir, shares.spend_composition, YEAR)
 
 
 SPEND_COMPOSITION_SQL = f"""{WITH_LEDGER}

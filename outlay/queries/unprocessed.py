@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators import requests, unprocessed
-from outlay.queries.defaults import YEAR, YEARS, cleaned_expenses
+from outlay.queries.defaults import YEAR, YEARS, by_function, cleaned_expenses
 from outlay.queries.sql_parts import IN_YEAR, IN_YEARS, WITH_LEDGER, money, stage_sums
 from outlay.sources.tables import read_table
 from outlay.vocabulary import COMMITTED, PAID, UNPROCESSED, VERIFIED, VERIFIED_UNPAID
@@ -11,7 +11,7 @@ from outlay.vocabulary import COMMITTED, PAID, UNPROCESSED, VERIFIED, VERIFIED_U
 
 def unprocessed_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unprocessed share of each entity's commitments per function."""
-    return unprocessed.unprocessed_ratio(cleaned_expenses(spark, data_dir), YEAR)
+    return by_function(spark, data_dir, unprocessed.unprocessed_ratio, YEAR)
 
 
 UNPROCESSED_RATIO_SQL = f"""{WITH_LEDGER}
