@@ -11,7 +11,6 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from outlay.llm.warc_format import (
     parse_record,
     write_frames,
 )
+from outlay.sources.files import open_in_task
 from outlay.sources.filesystem import Location
 from outlay.workspace import checkpointed, lookup_side, ship_with_tasks
 
@@ -74,7 +74,7 @@ def write_archives(
     location = Location(spark, folder)
     if location.exists():
         raise FileExistsError(f"{folder} exists already")
-    target = quote(location.qualified(), safe="/:@")
+    target = location.qualified()
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     rows = pages.selectExpr(
@@ -133,9 +133,7 @@ def read_archives(
     listing = spark.read.load(
         folder, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup=True
     )
-    records = listing.selectExpr("_metadata.file_path AS path").mapInArrow(
-        read, from_arrow_schema(_RECORDS)
-    )
+    records = listing.select("path").mapInArrow(read, from_arrow_schema(_RECORDS))
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
@@ -185,14 +183,8 @@ def _record_id(page_id: int | None, url: str, payload_digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {page_id} {payload_digest}').urn}>"
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a Hadoop URI."""
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-
-
 def _write_archive(records: Iterator[bytes], target: str, level: int) -> None:
-    system, folder = _file_system(target)
+    system, folder = open_in_task(target)
     system.create_dir(folder)
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as sink:
@@ -201,7 +193,7 @@ def _write_archive(records: Iterator[bytes], target: str, level: int) -> None:
 
 
 def _archive_rows(file: str, max_record_bytes: int) -> Iterator[dict]:
-    system, path = _file_system(file)
+    system, path = open_in_task(file)
     with system.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as source:
         frames = FrameReader(source, max_record_bytes)
         try:
