@@ -7,14 +7,7 @@ from outlay.functions.numbers import with_numbers
 from outlay.functions.ratios import total
 from outlay.operators.filings import FILING_ORDER, filed_reports, newest_lines
 from outlay.operators.ledger import named, slice_ledger
-from outlay.schemas import (
-    COLUMN_TYPES,
-    EXPENSE_COLUMNS,
-    LATE_FILINGS,
-    RAW_COLUMNS,
-    REPORT_KEY,
-    schema_of,
-)
+from outlay.schemas import COLUMN_TYPES, EXPENSE_COLUMNS, LATE_FILINGS, RAW_COLUMNS, schema_of
 from outlay.sources.partitioned import PartitionedTable
 from outlay.sources.versioned import VersionedTable
 from outlay.workspace import checkpointed

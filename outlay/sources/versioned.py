@@ -1,6 +1,6 @@
 """Replace the rows of a few keys in a large Parquet table by appending, never by rewriting it."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from outlay.sources.filesystem import Counter
 from outlay.sources.partitioned import Partition, PartitionedTable
 from outlay.workspace import lookup_side
 
-UPSERTS_PER_REVIEW = 50
+UPSERTS_PER_COMPACTION = 50
 
 # A partition is rewritten once this share of its rows was appended, which keeps the rewrites to a
 # constant number per appended row.
@@ -58,7 +58,7 @@ class VersionedTable:
         tombstones = _stamped(keys.select(*self._keys), version, is_tombstone=True)
         entries = _stamped(rows, version).unionByName(tombstones, allowMissingColumns=True)
         self._stored.append(entries, sort_by=self.key)
-        return self.compact() if version % UPSERTS_PER_REVIEW == 0 else []
+        return self.compact() if version % UPSERTS_PER_COMPACTION == 0 else []
 
     def compact(self) -> list[Partition]:
         """Rewrite the partitions with many appended rows, and return them."""

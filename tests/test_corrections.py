@@ -71,7 +71,7 @@ def test_zoned_times_still_match_their_filing_once_stored(spark, ledger, configu
 
 
 def test_a_stop_while_a_year_is_being_swapped_loses_nothing(spark, ledger, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "UPSERTS_PER_REVIEW", 1)
+    monkeypatch.setattr(versioned, "UPSERTS_PER_COMPACTION", 1)
     filings = frame(spark, "late_filings", filing(1, 1, [expense("A", "10", amount=5)]))
     with pytest.raises(Stop), stopping_at(PartitionedTable, "replace_partitions"):
         ledger.merge(filings)
