@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             # The graph soon needs far fewer tasks than the session's shuffles have.
             needed = max(cores, count // _EDGES_PER_TASK)
             tasks = max(tasks, needed)
-            leaders = keep(_leaders(edges, step=len(merges)).coalesce(needed))
+            # Each order serves twice: a hub takes its lowest neighbour's name, then draws in all.
+            leaders = keep(_leaders(edges, salt=len(merges) // 2).coalesce(needed))
             merges.append(leaders)
             contracted = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
             edges = keep(_simple_graph(contracted.select("x", "y")).coalesce(needed))
@@ -41,12 +42,12 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return proper.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
 
 
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    if step == 0:
+def _leaders(edges: DataFrame, salt: int) -> DataFrame:
+    if salt == 0:
         # Callers mostly tie nodes to the least of their group; such stars collapse at once.
         offers = edges.selectExpr("explode(array(a, b)) AS node", "a AS offer")
         return offers.groupBy("node").agg(F.min("offer").alias("leader"))
-    lower = f"if(xxhash64({step}, a) <= xxhash64({step}, b), a, b)"
+    lower = f"if(xxhash64({salt}, a) <= xxhash64({salt}, b), a, b)"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS offer")
-    leader = F.expr(f"min_by(offer, struct(xxhash64({step}, offer), offer))")
+    leader = F.expr(f"min_by(offer, struct(xxhash64({salt}, offer), offer))")
     return offers.groupBy("node").agg(leader.alias("leader"))
