@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,28 +57,41 @@ def default_years(ledger: DataFrame, offered: Sequence[int]) -> DataFrame:
     )
 
 
+class Outline(NamedTuple):
+    """The distinct ``reports`` (entity and year), ``accounts`` (with year) and ``stages``."""
+
+    reports: DataFrame
+    accounts: DataFrame
+    stages: DataFrame
+
+
+def ledger_outline(ledger: DataFrame) -> Outline:
+    """What a ledger contains apart from its money, from a single scan."""
+    sets = [["entity", "fiscal_year"], ["account", "fiscal_year"], ["stage"]]
+    kind = F.coalesce(*(F.when(F.grouping(first) == 0, first) for first, *_ in sets))
+    grouped = ledger.groupingSets(sets, "entity", "account", "fiscal_year", "stage")
+    values = checkpointed(grouped.agg(kind.alias("kind")))
+    return Outline(*(values.where(values.kind == columns[0]).select(columns) for columns in sets))
+
+
 def dimension_values(ledger: DataFrame, years: Years = None) -> DataFrame:
     """The sorted choice lists of years, entities, functions and stages.
 
     ``years`` limits the years on offer; the other lists cover the whole ledger.
     """
-    columns = ["fiscal_year", "entity", "stage", "account"]
-    kind = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
-    values = checkpointed(
-        ledger.withColumn("first_year", F.col("fiscal_year"))
-        .groupingSets([[column] for column in columns], *columns)
-        .agg(kind.alias("kind"), F.min("first_year").alias("first_year"))
-    )
-    of = {column: values.where(values.kind == column) for column in columns}
-    accounts = of["account"].withColumn("fiscal_year", F.col("first_year"))
+    return choice_lists(ledger_outline(ledger), years)
+
+
+def choice_lists(outline: Outline, years: Years) -> DataFrame:
+    """``dimension_values`` from an outline that is already at hand."""
     lists = [
-        ("year", slice_ledger(of["fiscal_year"], years=years), "fiscal_year"),
-        ("entity", of["entity"], "entity"),
-        ("function", function_labels(accounts), "function_label"),
-        ("stage", of["stage"], "stage"),
+        ("year", slice_ledger(outline.reports, years=years), "fiscal_year"),
+        ("entity", outline.reports, "entity"),
+        ("function", function_labels(outline.accounts), "function_label"),
+        ("stage", outline.stages, "stage"),
     ]
     labelled = (
-        rows.selectExpr(f"'{name}' AS dimension", f"string({column}) AS value")
+        rows.selectExpr(f"'{name}' AS dimension", f"string({column}) AS value").distinct()
         for name, rows, column in lists
     )
     choices = numbered(reduce(DataFrame.union, labelled), ascending("value"), within=["dimension"])

@@ -24,7 +24,15 @@ from outlay.operators import (
     subfunctions,
     unprocessed,
 )
-from outlay.operators.ledger import classify, function_labels, named, slice_ledger, stage_total
+from outlay.operators.catalog import Outline
+from outlay.operators.ledger import (
+    Years,
+    classify,
+    function_labels,
+    named,
+    slice_ledger,
+    stage_total,
+)
 from outlay.operators.peers import beside_peers
 from outlay.operators.ranking import ascending, descending
 from outlay.plans.selection import Selection
@@ -34,21 +42,26 @@ from outlay.vocabulary import COMMITTED, FUNCTION, PAID, UNPROCESSED
 from outlay.workspace import checkpointed, staged
 
 _CELL = [*REPORT_KEY, "function_label"]
+_STAGES = (COMMITTED, PAID, UNPROCESSED)
 _PEER_GROUP = ["fiscal_year", "function_label"]
 
 
 @contextmanager
-def condensed(ledger: DataFrame) -> Iterator[DataFrame]:
-    """A cleaned ledger with one row per report, stage and account, from one scan of any ledger.
+def condensed(ledger: DataFrame, years: Years = None) -> Iterator[tuple[DataFrame, Outline]]:
+    """All that a dashboard needs of a raw or cleaned ledger, from two scans of it.
 
-    Indicators that neither count rows nor need the state come out the same from it.
+    Gives a cleaned ledger with one row per report of ``years``, shown stage and account, and the
+    outline of the whole ledger.
     """
-    cells = ledger.groupBy(*REPORT_KEY, "stage", "account").agg(
-        total().alias("amount"), F.max("population").alias("population")
+    outline = catalog.ledger_outline(ledger)
+    labels = F.broadcast(checkpointed(function_labels(outline.accounts)))
+    cells = (
+        slice_ledger(ledger, years=years, stages=_STAGES)
+        .groupBy(*REPORT_KEY, "stage", "account")
+        .agg(total().alias("amount"), F.max("population").alias("population"))
     )
     with staged(classify(cells)) as stored:
-        labels = checkpointed(function_labels(stored))
-        yield stored.join(F.broadcast(labels), "function_code", "left")
+        yield stored.join(labels, "function_code", "left"), outline
 
 
 def refresh_dashboard(
@@ -56,10 +69,10 @@ def refresh_dashboard(
 ) -> dict[str, DataFrame]:
     """Replace and return the tables from which a front end can answer any selection.
 
-    The ledger, raw or cleaned, is read once. Its function-level figures are aggregated once too,
-    and four of the seven tables derive from them.
+    The ledger, raw or cleaned, is read twice. Its function-level figures are aggregated once, and
+    four of the seven tables derive from them.
     """
-    with condensed(ledger) as cells, staged(_function_figures(cells, years)) as figures:
+    with condensed(ledger, years) as (cells, outline), staged(_function_figures(cells)) as figures:
         executed = figures.where("is_executed")
         totals = named(executed).groupBy(*REPORT_KEY).agg(
             total("committed").alias("committed"), total("paid").alias("paid")
@@ -70,14 +83,14 @@ def refresh_dashboard(
             "entity_totals": totals,
             "unprocessed": figures.select(*_CELL, "committed", "unprocessed", "unprocessed_pct"),
             "rate_spread": execution.rate_spread(executed, _PEER_GROUP),
-            "completeness": coverage.completeness_by_year(cells),
-            "choices": catalog.dimension_values(cells, years),
+            "completeness": coverage.completeness_by_year(outline.reports),
+            "choices": catalog.choice_lists(outline, years),
         }
         return write_tables(tables.items(), output_dir)
 
 
-def _function_figures(ledger: DataFrame, years: Sequence[int]) -> DataFrame:
-    rows = slice_ledger(ledger, years=years, stages=(COMMITTED, PAID, UNPROCESSED), levels=FUNCTION)
+def _function_figures(cells: DataFrame) -> DataFrame:
+    rows = slice_ledger(cells, levels=FUNCTION)
     totals = rows.groupBy(*_CELL).agg(
         *map(stage_total, ("committed", "paid", "unprocessed")),
         F.max(F.when(F.col("stage") == PAID, F.col("population"))).alias("population"),

@@ -32,8 +32,8 @@ _LEAGUE = ["fiscal_year", "function_code"]
 
 def publish_views(ledger: DataFrame, selections: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables behind every selection's view, and return each one's stored headlines."""
-    with condensed(ledger) as cells:
-        tables = write_tables(_panel_tables(cells, selections), output_dir)
+    with condensed(ledger) as (cells, outline):
+        tables = write_tables(_panel_tables(cells, outline.reports, selections), output_dir)
         headlines = _headlines(cells, selections, tables["per_capita"], tables["shares"])
         return write_table(headlines, f"{output_dir}/headlines")
 
@@ -73,7 +73,9 @@ def open_view(spark: SparkSession, output_dir: str, request_id: int) -> dict[str
     }
 
 
-def _panel_tables(ledger: DataFrame, selections: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+def _panel_tables(
+    ledger: DataFrame, reports: DataFrame, selections: DataFrame
+) -> Iterator[tuple[str, DataFrame]]:
     """Tables that are looked up by entity are sorted by it, so that a lookup skips most pages."""
     focused = selections.select(F.col("focus_entity").alias("entity"), "fiscal_year").distinct()
     own = named(ledger).join(focused, list(REPORT_KEY), "left_semi")
@@ -96,7 +98,7 @@ def _panel_tables(ledger: DataFrame, selections: DataFrame) -> Iterator[tuple[st
     worst = top_per_group(rated, ["fiscal_year"], worst_first, Selection.ranking_size)
     spread = execution.rate_spread(rates, ["fiscal_year", "function_label"])
     yield "requests", selections
-    yield "completeness", coverage.completeness_by_year(ledger)
+    yield "completeness", coverage.completeness_by_year(reports)
     yield "worst_execution", worst
     yield "rate_spread", spread.where(F.col("entity_count") >= Selection.min_entities)
     yield "most_unprocessed", requests.requested_unprocessed_rankings(ledger, selections)
