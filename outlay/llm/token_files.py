@@ -24,7 +24,7 @@ ship_with_tasks(__name__)
 
 _TOKENS = "doc_id long, part int, offset long, stop long, token_ids array<int>"
 _PARTS = "part int, part_start long, part_stop long"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -152,3 +152,5 @@ def _encode_part(
                 }
             )
             written += len(ids)
+        # The worker outlives the task, and would otherwise hold on to its peak for good.
+        pa.default_memory_pool().release_unused()

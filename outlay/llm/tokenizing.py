@@ -15,6 +15,8 @@ ship_with_tasks(__name__)
 
 _ID_BYTES = 4
 _WORDS_PER_CALL = 64
+_CHUNK_PIECES = 1 << 15
+_KNOWN = pa.schema({"piece": pa.binary(), "ids": pa.binary()})
 _BLANK, _LETTER, _STOP, _UNSURE_LEAD, _OTHER = range(5)
 
 
@@ -37,16 +39,19 @@ class Encoder:
 
     The strings of special tokens are ordinary text. A byte-level tokenizer never merges across the
     end of a word, so its texts are cut there and the ids of up to ``remembered`` pieces are reused.
+    They take at most ``remembered_bytes``, as a piece of a script without spaces has any length.
     Other tokenizers get the texts whole.
     """
 
-    def __init__(self, definition: str, remembered: int = 1_000_000) -> None:
+    def __init__(
+        self, definition: str, remembered: int = 1_000_000, remembered_bytes: int = 48 << 20
+    ) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered = remembered
-        self._known = self._known_ids = pa.array([], pa.large_binary())
+        self._remembered, self._remembered_bytes = remembered, remembered_bytes
+        self._chunks: list[pa.RecordBatch] = []
         self._token_bytes = None
         if _keeps_words_apart(json.loads(definition)):
             vocabulary = self._tokenizer.get_vocab()
@@ -65,16 +70,25 @@ class Encoder:
 
     def _packed_ids(self, pieces: pa.Array) -> pa.Array:
         """The ids of each of these distinct pieces, as bytes."""
+        known = pa.Table.from_batches(self._chunks, _KNOWN)
         # The few pieces make the hash table, and the many known ones pass by it.
-        wanted_as = pc.index_in(self._known, pieces)
+        wanted_as = pc.index_in(known["piece"], pieces.cast(pa.binary()))
+        reused = known["ids"].filter(wanted_as.is_valid()).cast(pa.large_binary())
         places = np.full(len(pieces), -1)
-        places[wanted_as.drop_null()] = np.flatnonzero(wanted_as.is_valid())
+        places[wanted_as.drop_null()] = np.arange(len(reused))
         fresh = pieces.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(fresh))
-        ids = pa.concat_arrays([self._known_ids, self._encode_pieces(fresh)])
-        if len(ids) <= self._remembered:
-            self._known, self._known_ids = pa.concat_arrays([self._known, fresh]), ids
-        return ids.take(places)
+        places[places < 0] = len(reused) + np.arange(len(fresh))
+        encoded = self._encode_pieces(fresh)
+        size = known.nbytes + fresh.nbytes + encoded.nbytes
+        if 0 < len(fresh) <= self._remembered - len(known) and size <= self._remembered_bytes:
+            self._remember(pa.record_batch([fresh, encoded], _KNOWN.names).cast(_KNOWN))
+        return pa.concat_arrays([*reused.chunks, encoded]).take(places)
+
+    def _remember(self, chunk: pa.RecordBatch) -> None:
+        """Known pieces stay in chunks, as one array would be copied whole for each addition."""
+        if self._chunks and len(self._chunks[-1]) < _CHUNK_PIECES:
+            chunk = pa.concat_batches([self._chunks.pop(), chunk])
+        self._chunks.append(chunk)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Encode pieces many to a call, where they stay apart when joined, and part the ids."""

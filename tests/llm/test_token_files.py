@@ -46,6 +46,22 @@ def forgetful_encoder() -> Encoder:
     return Encoder(Path(vocabulary()).read_text(), remembered=20)
 
 
+def test_texts_without_spaces_do_not_pile_up_in_the_encoder():
+    encoder = Encoder(Path(vocabulary()).read_text(), remembered_bytes=50_000)
+    before = pa.total_allocated_bytes()
+    for seed in range(60):
+        texts = [prose(seed % 50, 1000).replace(" ", "")]
+        assert encoded(encoder, texts) == library_ids(texts)
+    assert pa.total_allocated_bytes() - before < 100_000
+
+
+def test_known_words_are_found_in_every_chunk():
+    encoder = Encoder(Path(vocabulary()).read_text())
+    texts = [prose(seed, 40_000) for seed in range(3)]
+    for some in (texts[:1], texts[:2], texts[::-1], texts):
+        assert encoded(encoder, some) == library_ids(some)
+
+
 @settings(max_examples=1000, deadline=None)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(PIECES)).map("".join)))
 def test_encoding_by_pieces_equals_encoding_whole_texts(forgetful_encoder, texts):
