@@ -139,22 +139,22 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     )
     # Items with the same words are sought once.
     wordings = checkpointed(items.select("wording", "words").dropDuplicates(["wording"]))
-    wanted = checkpointed(_seeds(wordings, rule.masks).toDF("wording", "item_position", "seed"))
+    item_seeds = _seeds(wordings.withColumn("length", F.size("words")), rule.masks)
+    wanted = checkpointed(item_seeds.withColumnRenamed("position", "item_position"))
 
     texts = docs.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("words")
     )
-    alignment = F.struct("wording", F.expr("position - item_position AS shift"))
+    alignment = F.struct("wording", "length", F.expr("position - item_position AS shift"))
     hits = _sifted(_seeds(texts, rule.masks), wanted).join(measured(wanted), "seed")
     suspects = hits.groupBy("doc_id", "text_hash").agg(F.collect_set(alignment).alias("alignments"))
 
-    # Only suspects are split again, and only the words around a hit travel on to their item.
-    longest = wordings.agg(F.max(F.size("words"))).first()[0] or 0
+    # Only suspects are split again, and only the words that face an item travel on to it.
     passages = (
         _join_rows(docs.select("doc_id", "text"), suspects, "inner")
         .select("doc_id", "text_hash", "alignments", _words("row.text").alias("words"))
         .selectExpr("doc_id", "text_hash", "words", "inline(alignments)")
-        .withColumn("passage", F.expr(f"slice(words, greatest(shift, 0) + 1, {longest})"))
+        .withColumn("passage", F.expr("slice(words, greatest(shift, 0) + 1, length)"))
         .drop("words")
     )
     verified = _verified(passages.join(measured(wordings), "wording"), rule)

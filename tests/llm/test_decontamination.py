@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from outlay.llm import queries
+from outlay.llm import decontamination, queries
 from outlay.llm.decontamination import (
     OverlapRule,
     drop_contaminated,
@@ -58,6 +58,20 @@ def test_an_overlap_at_the_end_of_a_very_long_text_is_located(spark):
     assert found.collect() == [(1, 7, 100_000, 100_024, 24, 30)]
 
 
+def test_a_very_long_item_does_not_lengthen_the_passages_of_others(spark, monkeypatch):
+    lengths, verify = [], decontamination._verified
+
+    def measuring(aligned, rule):
+        lengths.extend(len(row.passage) for row in aligned.collect())
+        return verify(aligned, rule)
+
+    monkeypatch.setattr(decontamination, "_verified", measuring)
+    benchmark = table(spark, [(1, prose(1, 20)), (2, prose(2, 5000))], ITEMS)
+    docs = documents(spark, [(9, f"{prose(1, 20)} {prose(3, 6000)}")])
+    assert find_overlaps(docs, benchmark).collect() == [(9, 1, 0, 19, 20, 20)]
+    assert lengths == [20]
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     item = prose(1, 20)
     benchmark = table(spark, [(1, item), (1, item), (None, item), (2, None), (3, "")], ITEMS)
