@@ -83,10 +83,9 @@ def _id_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 40 shards of equal bytes that keep equal texts together."""
     docs = read_table(spark, data_dir, "documents")
-    checksums = docs.selectExpr("doc_id", "crc32(coalesce(text, '')) AS text_crc32")
+    checksum = F.expr("crc32(coalesce(text, ''))").alias("text_crc32")
     return (
-        assign_shards(docs, SHARDS)
-        .join(checksums, "doc_id")
+        assign_shards(docs, SHARDS, carried=[checksum])
         .withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
         .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
     )

@@ -4,7 +4,7 @@ import heapq
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.operators.ranking import numbered
@@ -14,7 +14,11 @@ ship_with_tasks(__name__)
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, record_overhead: int = 16, items_per_subset: int = 100
+    docs: DataFrame,
+    shards: int,
+    record_overhead: int = 16,
+    items_per_subset: int = 100,
+    carried: Sequence[Column] = (),
 ) -> DataFrame:
     """Per row: ``doc_id``, ``size``, its ``shard`` from 0, and its ``slot`` there, gapless from 0.
 
@@ -24,8 +28,21 @@ def assign_shards(
     repeated rows each get their own. No rows give no rows, and few groups leave shards empty.
 
     A task differences about ``shards * items_per_subset`` groups at a time, however many there are.
+    The texts are read once, and the ``carried`` columns are computed in that pass and come last.
     """
-    return _placements(docs, shards, record_overhead, items_per_subset).drop("item")
+    if shards < 1 or items_per_subset < 4:
+        raise ValueError("shards must be at least 1 and items_per_subset at least 4")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + record_overhead
+    row = F.struct("doc_id", size.alias("size"), *carried).alias("row")
+    with working_tables(docs.sparkSession) as keep:
+        rows = keep(docs.select(row, _item()))
+        groups = keep(rows.groupBy("item").agg(F.sum("row.size").alias("size")))
+        items = groups.withColumn("is_spare", F.lit(False))
+        homes = keep(_partition(items, shards, shards * items_per_subset, keep))
+        order = [F.col("row.doc_id"), F.col("item")]
+        slotted = numbered(rows.join(homes, "item"), order, ["shard"])
+    fields = [slotted["row"][name].alias(name) for name in rows.schema["row"].dataType.names]
+    return slotted.select(*fields[:2], "shard", F.expr("position - 1 AS slot"), *fields[2:])
 
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
@@ -34,8 +51,8 @@ def write_shards(docs: DataFrame, path: str, shards: int) -> None:
     Shards are those of ``assign_shards``, and a column named ``shard`` is replaced. Each shard is
     written by as many tasks as it needs; its files, in the order of their names, follow the slots.
     """
-    homes = _placements(docs, shards).select("item", "shard").distinct()
-    rows = docs.drop("shard").select(F.struct("*").alias("row"), F.xxhash64("text").alias("item"))
+    homes = assign_shards(docs, shards, carried=[_item()]).select("item", "shard").distinct()
+    rows = docs.drop("shard").select(F.struct("*").alias("row"), _item())
     placed = rows.join(homes, "item").select("row.*", "shard")
     ordered = placed.repartitionByRange("shard", "doc_id").sortWithinPartitions("shard", "doc_id")
     ordered.write.partitionBy("shard").parquet(path)
@@ -71,20 +88,9 @@ def difference(sizes: Sequence[int], subsets: int) -> list[int]:
     return homes
 
 
-def _placements(
-    docs: DataFrame, shards: int, record_overhead: int = 16, items_per_subset: int = 100
-) -> DataFrame:
-    if shards < 1 or items_per_subset < 4:
-        raise ValueError("shards must be at least 1 and items_per_subset at least 4")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + record_overhead
-    with working_tables(docs.sparkSession) as keep:
-        # Texts whose hashes collide merely share a shard.
-        rows = keep(docs.select("doc_id", size.alias("size"), F.xxhash64("text").alias("item")))
-        groups = keep(rows.groupBy("item").agg(F.sum("size").alias("size")))
-        items = groups.withColumn("is_spare", F.lit(False))
-        homes = keep(_partition(items, shards, shards * items_per_subset, keep))
-        slotted = numbered(rows.join(homes, "item"), [F.col("doc_id"), F.col("item")], ["shard"])
-    return slotted.selectExpr("doc_id", "size", "shard", "position - 1 AS slot", "item")
+def _item() -> Column:
+    """The group of a row. Texts whose hashes collide merely share a shard."""
+    return F.xxhash64("text").alias("item")
 
 
 def _partition(items: DataFrame, shards: int, block_items: int, keep: Keep) -> DataFrame:

@@ -64,6 +64,14 @@ def test_written_shards_hold_every_row_where_it_was_assigned(spark, tmp_path):
     assert sorted(stored.select("doc_id", "shard").collect()) == sorted(assigned.collect())
 
 
+def test_the_job_gives_repeated_and_missing_ids_one_row_each(spark, tmp_path):
+    rows = [(1, "a"), (1, "a"), (1, "é"), (None, "b"), (2, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    placed = queries.balanced_shards(spark, str(tmp_path)).collect()
+    checksums = Counter((doc_id, zlib.crc32((text or "").encode())) for doc_id, text in rows)
+    assert Counter((row.doc_id, row.text_crc32) for row in placed) == checksums
+
+
 def test_the_job_balances_forty_shards(spark, medium_dir):
     texts = stored_texts(medium_dir)
     placed = queries.balanced_shards(spark, medium_dir).collect()
