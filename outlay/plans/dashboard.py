@@ -39,7 +39,7 @@ from outlay.plans.selection import Selection
 from outlay.schemas import REPORT_KEY
 from outlay.sources.store import write_tables
 from outlay.vocabulary import COMMITTED, FUNCTION, PAID, UNPROCESSED
-from outlay.workspace import checkpointed, staged
+from outlay.workspace import Keep, checkpointed, staged, working_tables
 
 _CELL = [*REPORT_KEY, "function_label"]
 _STAGES = (COMMITTED, PAID, UNPROCESSED)
@@ -72,21 +72,25 @@ def refresh_dashboard(
     The ledger, raw or cleaned, is read twice. Its function-level figures are aggregated once, and
     four of the seven tables derive from them.
     """
-    with condensed(ledger, years) as (cells, outline), staged(_function_figures(cells)) as figures:
-        executed = figures.where("is_executed")
-        totals = named(executed).groupBy(*REPORT_KEY).agg(
-            total("committed").alias("committed"), total("paid").alias("paid")
-        )
-        tables = {
-            "subfunctions": execution.subfunction_execution(cells, years),
-            "indicators": _indicators(executed),
-            "entity_totals": totals,
-            "unprocessed": figures.select(*_CELL, "committed", "unprocessed", "unprocessed_pct"),
-            "rate_spread": execution.rate_spread(executed, _PEER_GROUP),
-            "completeness": coverage.completeness_by_year(outline.reports),
-            "choices": catalog.choice_lists(outline, years),
-        }
-        return write_tables(tables.items(), output_dir)
+    with condensed(ledger, years) as (cells, outline), working_tables(ledger.sparkSession) as keep:
+        return write_tables(_dashboard_tables(cells, outline, years, keep), output_dir)
+
+
+def _dashboard_tables(
+    cells: DataFrame, outline: Outline, years: Sequence[int], keep: Keep
+) -> Iterator[tuple[str, DataFrame]]:
+    """Each table as soon as it can be written, so that preparing one overlaps writing others."""
+    yield "subfunctions", execution.subfunction_execution(cells, years)
+    yield "completeness", coverage.completeness_by_year(outline.reports)
+
+    figures = keep(_function_figures(cells))
+    executed = figures.where("is_executed")
+    totals = total("committed").alias("committed"), total("paid").alias("paid")
+    yield "entity_totals", named(executed).groupBy(*REPORT_KEY).agg(*totals)
+    yield "unprocessed", figures.select(*_CELL, "committed", "unprocessed", "unprocessed_pct")
+    yield "rate_spread", execution.rate_spread(executed, _PEER_GROUP)
+    yield "indicators", _indicators(executed)
+    yield "choices", catalog.choice_lists(outline, years)
 
 
 def _function_figures(cells: DataFrame) -> DataFrame:
