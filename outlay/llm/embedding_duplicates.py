@@ -1,8 +1,9 @@
 """Near-duplicate vectors, by multiprobe cross-polytope hashing and exact cosines.
 
 Equal vectors become one class. Each class is filed in one bucket per table and probes a few more.
-It then meets, once, every tile that its probes lead to, where a matrix product verifies the
-candidates and only counts and spanning edges leave the task.
+Short sketches weed out the chance collisions before any vector travels. A class then meets, once,
+every tile that its remaining probes lead to, where a matrix product verifies the candidates and
+only counts and spanning edges leave the task.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from outlay.llm import tiles
 from outlay.llm.cross_polytope import Hashing, padded_width
+from outlay.llm.sign_sketch import SKETCH_TYPE, differing_bits, max_differing_bits, sign_sketches
 from outlay.llm.texts import as_lists
 from outlay.llm.tiles import HOST, VISITOR, Meeting
 from outlay.operators.components import connected_components
@@ -25,6 +27,8 @@ from outlay.workspace import Keep, checkpointed, measured, ship_with_tasks, work
 ship_with_tasks(__name__)
 
 _VALUES_AT_ONCE = 1 << 16
+# The share of the miss probability that the sketches may spend; the hash tables get the rest.
+_SKETCH_RISK = 0.1
 _USABLE = (
     "vec_id IS NOT NULL AND exists(embedding, x -> x != 0)"
     " AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
@@ -100,7 +104,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
 def _findings(classes: DataFrame, search: Search, keep: Keep) -> DataFrame:
     """Rows that credit an ``id`` with some ``links``, and tie it to a ``peer`` of its component."""
     hash_all = partial(_hash, _hashings(classes, search))
-    columns = "id long, own array<long>, probed array<long>"
+    columns = f"id long, own array<long>, nearby array<long>, sketch {SKETCH_TYPE}"
     hashed = keep(classes.select("id", "length", "embedding").mapInArrow(hash_all, columns))
     postings = hashed.select("id", F.explode("own").alias("token"))
     cells = keep(tiles.cells_of(postings, keep))
@@ -115,13 +119,8 @@ def _findings(classes: DataFrame, search: Search, keep: Keep) -> DataFrame:
     placed = tiles.cut_into_tiles(zoned, keep)
 
     # Of two tiles, the higher visits the lower, so that no pair is counted twice.
-    homes = hashed.join(measured(placed.select("id", "cell")), "id")
-    directory = homes.select(F.explode("own").alias("token"), "cell").distinct()
-    probes = homes.selectExpr("id", "cell AS home", "explode(probed) AS token")
     loose = placed.where("cell >= 0")
-    # Most probes find an empty bucket, so sorting them for a merge join would be wasted.
-    calls = probes.join(directory.hint("shuffle_hash"), "token").where("cell < home")
-    calls = calls.select("id", "cell").distinct().union(loose.where("part > 0")[["id", "cell"]])
+    calls = _calls(hashed, placed, search).union(loose.where("part > 0").select("id", "cell"))
     visitors = tiles.visits(placed, calls).where("cell < own_cell OR part < own_part")
 
     verified = tiles.hold_meetings(
@@ -135,11 +134,35 @@ def _findings(classes: DataFrame, search: Search, keep: Keep) -> DataFrame:
     return verified.union(cores.join(totals, "peer").selectExpr("id", "total - copies", "peer"))
 
 
+def _calls(hashed: DataFrame, placed: DataFrame, search: Search) -> DataFrame:
+    """Each lower ``cell`` in which the probes of an ``id`` find something worth a visit.
+
+    Where a cell has a single class in the bucket, their sketches must be close. Where it has more,
+    they are not listed one by one, and the visit takes place.
+    """
+    homes = hashed.join(measured(placed.select("id", "cell")), "id")
+    directory = (
+        homes.select("id", "cell", F.explode("own").alias("token"))
+        .groupBy("token", "cell")
+        .agg(F.min("id").alias("host"), (F.count("*") > 1).alias("has_company"))
+    )
+    probes = homes.selectExpr("id", "cell AS home", "explode(concat(own, nearby)) AS token")
+    # Most probes find an empty bucket, so sorting them for a merge join would be wasted.
+    hits = probes.join(directory.hint("shuffle_hash"), "token").where("cell < home")
+
+    sketches = measured(hashed.select("id", "sketch"))
+    limit = max_differing_bits(search.threshold, search.miss_probability * _SKETCH_RISK)
+    compared = hits.join(sketches.toDF("host", "host_sketch"), "host").join(sketches, "id")
+    is_promising = F.col("has_company") | (differing_bits("sketch", "host_sketch") <= limit)
+    return compared.where(is_promising).select("id", "cell").distinct()
+
+
 def _hashings(classes: DataFrame, search: Search) -> dict[int, Hashing]:
     """A tuned hashing for each padded width that occurs; there are at most 31."""
     powers = classes.groupBy(F.length(F.bin(F.col("length") - 1))).count().collect()
     count = sum(count for _, count in powers)
-    settings = search.threshold, search.miss_probability, search.probes, search.seed
+    miss_probability = search.miss_probability * (1 - _SKETCH_RISK)
+    settings = search.threshold, miss_probability, search.probes, search.seed
     widths = {padded_width(1 << power) for power, _ in powers}
     return {width: Hashing.tuned(width, count, *settings) for width in widths}
 
@@ -192,8 +215,14 @@ def _hash(
             for part in (alike.slice(at, step) for at in range(0, len(alike), step)):
                 rows, norms = _scaled(part["embedding"].to_numpy(zero_copy_only=False))
                 buckets = hashing.buckets(rows / norms)
-                own, probed = per_row(buckets[:, :, 0]), per_row(buckets)
-                yield pa.record_batch({"id": part["id"], "own": own, "probed": probed})
+                yield pa.record_batch(
+                    {
+                        "id": part["id"],
+                        "own": per_row(buckets[:, :, 0]),
+                        "nearby": per_row(buckets[:, :, 1:]),
+                        "sketch": sign_sketches(rows, hashing.seed),
+                    }
+                )
 
 
 def _verify(threshold: float, meeting: Meeting) -> tuple[np.ndarray, ...]:
