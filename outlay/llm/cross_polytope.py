@@ -33,6 +33,24 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return columns
 
 
+def smallest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` least of each row of non-negative 32-bit floats, in order, and their places.
+
+    Such floats sort as their bits do. With the place in their last bits, a plain sort does the work
+    of ``argsort`` several times faster. Values that differ only there tie, and the first one wins.
+    """
+    place_bits = (1 << (values.shape[1] - 1).bit_length()) - 1
+    keys = values.view(np.int32) & ~place_bits
+    keys |= np.arange(values.shape[1], dtype=np.int32)
+    keys.sort(axis=1)
+    least = np.ascontiguousarray(keys[:, :count])
+    return (least & ~place_bits).view(np.float32), least & place_bits
+
+
+def _picked(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return rows.take(places + np.arange(0, rows.size, rows.shape[1])[:, None])
+
+
 @dataclass(frozen=True)
 class Hashing:
     """``tables`` hash tables of ``2 ** bits`` buckets for vectors padded to ``width``.
@@ -85,13 +103,14 @@ class Hashing:
                 rotated = hadamard(rotated * signs)
             axes = min(self.width, 1 << (bits_left - 1))
             seen = np.ascontiguousarray(rotated[:axes].T)
-            nearest = np.argsort(-np.abs(seen), axis=1)[:, : self.probes]
-            values = np.take_along_axis(seen, nearest, axis=1)
-            gaps = (np.abs(values[:, :1]) - np.abs(values)) ** 2
-            vertices = 2 * nearest + (values < 0)
-
-            costs = (costs[:, :, None] + gaps[:, None, :]).reshape(count, -1)
-            buckets = (buckets[:, :, None] * 2 * axes + vertices[:, None, :]).reshape(count, -1)
-            best = np.argsort(costs, axis=1)[:, : self.probes]
-            costs, buckets = (np.take_along_axis(x, best, axis=1) for x in (costs, buckets))
+            sizes = np.abs(seen)
+            gaps, nearest = smallest(sizes.max(axis=1, keepdims=True) - sizes, self.probes)
+            vertices = 2 * nearest + (_picked(seen, nearest) < 0)
+
+            # A pair of ranks is beaten by every pair of lower ranks, so few of them can win.
+            ranks = (np.arange(1, side.shape[1] + 1) for side in (costs, gaps))
+            old, new = np.nonzero(np.outer(*ranks) <= self.probes)
+            combined = costs.take(old, axis=1) + gaps.take(new, axis=1) ** 2
+            costs, best = smallest(combined, self.probes)
+            buckets = _picked(buckets, old[best]) * 2 * axes + _picked(vertices, new[best])
         return buckets

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from outlay.llm import queries, tiles
-from outlay.llm.cross_polytope import Hashing, hadamard
+from outlay.llm.cross_polytope import Hashing, hadamard, smallest
 from outlay.llm.embedding_duplicates import Search, near_duplicate_vectors
 from tests.llm.corpus import smallest_reachable, table
 
@@ -40,6 +40,14 @@ def test_the_fast_transform_equals_the_hadamard_matrix():
     assert hadamard(columns) == pytest.approx(matrix @ columns)
 
 
+@pytest.mark.parametrize("width", [1, 5, 64])
+def test_the_cheapest_probes_are_those_of_a_stable_sort(width):
+    costs = np.random.default_rng(width).integers(0, 20, (50, width)).astype(np.float32) / 7
+    least, places = smallest(costs, 8)
+    assert (places == np.argsort(costs, axis=1, kind="stable")[:, :8]).all()
+    assert least == pytest.approx(np.sort(costs, axis=1)[:, :8], rel=1e-5)
+
+
 @pytest.mark.parametrize("count", [1000, 10**9])
 def test_recall_at_the_threshold_holds_at_any_size(count):
     hashing = Hashing.tuned(64, count, 0.9, miss_probability=0.01, probes=8, seed=0)
