@@ -68,20 +68,39 @@ def test_pairs_copies_and_crowds_over_many_tiles_equal_brute_force(spark, as_on_
     assert sorted(found.collect()) == plain_groups(vectors)
 
 
-def test_a_huge_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    seats, hold = [], tiles.hold_meetings
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """How many vectors travel to each set of meetings."""
+    counts, hold = [], tiles.hold_meetings
 
     def counting(taken, *arguments, **options):
-        seats.append(taken.count())
+        counts.append(taken.count())
         return hold(taken, *arguments, **options)
 
     monkeypatch.setattr(tiles, "hold_meetings", counting)
+    return counts
+
+
+def test_threshold_pairs_are_found_while_unrelated_vectors_seldom_travel(spark, seats):
+    bases = directions(2500, 64, seed=1)
+    vectors = np.vstack([bases, turned(bases[:500], 0.9001, seed=2)])
+    found = near_duplicate_vectors(table(spark, enumerate(vectors.tolist()), VECTORS))
+    assert sorted(found.collect()) == plain_groups(vectors) and sum(seats) <= 3 * len(vectors)
+
+
+def test_a_huge_tight_group_is_counted_without_comparing_its_pairs(spark, seats):
     vectors = turned(np.tile(directions(1, 64, seed=1), (3000, 1)), 0.997, seed=2)
     rows = table(spark, enumerate(vectors.tolist()), VECTORS)
     found = near_duplicate_vectors(rows, Search(tile_vectors=50))
     assert {row[1:3] for row in found.collect()} == {(2999, 0)} and sum(seats) <= 2 * 3000
 
 
+def test_a_search_may_probe_its_own_buckets_only(spark):
+    rows = table(spark, enumerate([[1.0, 0.0], [1.0, 0.1], [0.0, 1.0]]), VECTORS)
+    found = near_duplicate_vectors(rows, Search(probes=1))
+    assert sorted(found.collect()) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e-200, 0.0]), (21, [1e200, 1.0]), (21, [1e200, 1.0])]
