@@ -62,8 +62,8 @@ def write_token_files(
     """Encode each whole ``text``, append ``end_id``, and store the ids in ``doc_id`` order.
 
     A null or empty text gives the end id alone. Every row is a document of its own: rows with the
-    same ``doc_id`` follow each other in the order of their texts, and null ids come first. No rows
-    give an empty store. ``path`` must be new; executors need no copy of ``tokenizer_file``.
+    same ``doc_id`` follow each other by the ``xxhash64`` of their texts, and null ids come first.
+    No rows give an empty store. ``path`` must be new; executors need no copy of ``tokenizer_file``.
     """
     spark = docs.sparkSession
     limit_batches(spark)
@@ -76,9 +76,8 @@ def write_token_files(
             state["encoder"] = Encoder(state["definition"])
         return _encode_part(batches, state["encoder"], end_id)
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(encode, _TOKENS).write.options(**layout.options()).parquet(f"{path}/tokens")
+    encoded = _in_order(docs).mapInArrow(encode, _TOKENS)
+    encoded.write.options(**layout.options()).parquet(f"{path}/tokens")
     shared.destroy()
 
     sizes = _tokens(spark, path).groupBy("part").agg(F.max("stop").alias("size"))
@@ -119,6 +118,15 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     )
 
 
+def _in_order(docs: DataFrame) -> DataFrame:
+    """Sort ids and texts. A hot id is split by its texts, and a hot row by where it was read."""
+    rows = docs.selectExpr(
+        "bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS tie", "spark_partition_id() AS split"
+    )
+    spread = rows.repartitionByRange("doc_id", "tie", "split")
+    return spread.sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
+
+
 def _tokens(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_TOKENS).parquet(f"{path}/tokens")
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -92,6 +93,23 @@ def test_odd_rows_and_any_range_come_back_exactly(spark, tmp_path, as_on_a_clust
         assert [token for row in pieces for token in row.token_ids] == stream[start:stop]
 
 
+def stored_order(row: tuple) -> tuple:
+    """Null ids first, and ties by Spark's ``xxhash64``, which is signed and seeded with 42."""
+    doc_id, text = row
+    return doc_id is not None, doc_id, xxhash.xxh64_intdigest(text.encode(), 42) ^ (1 << 63)
+
+
+def test_a_hot_id_is_spread_over_tasks_in_a_fixed_order(spark, tmp_path, as_on_a_cluster):
+    rows = [row for n in range(300) for row in [(None, f"a {n}"), (7, "again"), (n, f"b {n}")]]
+    write_token_files(documents(spark, rows).repartition(5), f"{tmp_path}/s", vocabulary(), 2)
+    parts = pq.read_table(f"{tmp_path}/s/tokens", columns=["part"])["part"].to_numpy()
+    assert np.bincount(parts).max() <= len(rows) / 4
+
+    ids, texts = zip(*sorted(rows, key=stored_order))
+    found = read_token_files(spark, f"{tmp_path}/s").orderBy("start").collect()
+    assert [(row.doc_id, row.token_ids[:-1]) for row in found] == [*zip(ids, library_ids(texts))]
+
+
 @pytest.mark.parametrize(
     "encoding, stored_as", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
