@@ -23,7 +23,8 @@ def repair_ledger(raw: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     columns keep the originals. ``repairs`` counts the rows that each kind of repair affected.
     """
     raw = raw.select(*EXPENSE_COLUMNS)
-    with staged(raw.groupBy(*EXPENSE_COLUMNS).agg(F.count("*").alias("copies"))) as distinct:
+    suspect = raw.join(_suspect_reports(raw), list(REPORT_KEY), "left_semi")
+    with staged(suspect.groupBy(*EXPENSE_COLUMNS).agg(F.count("*").alias("copies"))) as distinct:
         doubled = _doubled_reports(distinct)
         halves = _half_of_the_copies(distinct.join(doubled, list(REPORT_KEY), "left_semi"))
         removed = write_table(halves, f"{output_dir}/removed")
@@ -36,6 +37,16 @@ def repair_ledger(raw: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     return {"ledger": ledger, "removed": removed, "repairs": repairs}
 
 
+def _suspect_reports(raw: DataFrame) -> DataFrame:
+    """The reports whose row hashes cancel out, as they must in a doubled one.
+
+    That takes one number per report and task, and only these reports need their rows compared.
+    """
+    checksum = F.bit_xor(F.xxhash64(*EXPENSE_COLUMNS)).alias("checksum")
+    reports = named(raw).groupBy(*REPORT_KEY).agg(checksum)
+    return lookup_side(reports.where("checksum = 0").select(*REPORT_KEY))
+
+
 def _doubled_reports(distinct: DataFrame) -> DataFrame:
     reports = named(distinct).groupBy(*REPORT_KEY).agg(F.expr("every(copies % 2 = 0) AS is_even"))
     return lookup_side(reports.where("is_even").select(*REPORT_KEY))

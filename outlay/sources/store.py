@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from outlay.schemas import LEDGER
 from outlay.sources.filesystem import Location
+from outlay.sources.writing import partitioned_writer
 
 LEDGER_VIEW = "ledger"
 
@@ -31,9 +32,11 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
         raise FileExistsError(f"{path} is not a table and will not be replaced: {strangers[:3]}")
     if earlier := _partition_folders(spark, path, partition_by):
         _swap_partitions(frame, path, partition_by, earlier)
+    elif partition_by:
+        with partitioned_writer(frame, partition_by) as writer:
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
     else:
-        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(path)
+        frame.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return spark.read.schema(frame.schema).parquet(path).to(frame.schema.toNullable())
 
 
@@ -57,8 +60,8 @@ def _swap_partitions(
     marks = {folder: Location(frame.sparkSession, f"{folder}/_EARLIER") for folder in earlier}
     for mark in marks.values():
         mark.touch()
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    with partitioned_writer(frame, partition_by) as writer:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
     for folder, mark in marks.items():
         if mark.exists():
             write_table(frame.drop(*partition_by).limit(0), folder)
