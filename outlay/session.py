@@ -22,8 +22,6 @@ _TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task mostly holds the four levels of a year or two; with their files open it need not sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "9",
     # Sketches are kept per year and state or function: a few hundred groups, all small.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }

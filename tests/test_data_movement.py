@@ -2,10 +2,15 @@
 
 import pytest
 
+from outlay.operators.ledger import clean
 from outlay.plans.repair import repair_ledger
+from outlay.queries import reporting
 from outlay.sources.tables import read_table
+from outlay.sources.writing import partitioned_writer
 from outlay.vocabulary import COMMITTED, PAID
+from tests.support.compare import rows
 from tests.support.costs import recorded_costs
+from tests.support.stops import Stop
 from tests.support.tables import expense, frame, write_input_tables
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -54,3 +59,28 @@ def test_different_rows_whose_hashes_cancel_out_are_no_doubled_report(spark, tmp
     assert twins.selectExpr("xxhash64(*)").distinct().count() == 1
     tables = repair_ledger(twins, str(tmp_path))
     assert (tables["ledger"].count(), tables["removed"].count()) == (2, 0)
+
+
+def test_sql_is_answered_from_a_ledger_that_was_stored_unsorted(spark, folder):
+    with recorded_costs(spark) as costs:
+        assert rows(reporting.payments_by_state(spark, folder), "paid") == [(10,)] * 4
+    assert costs.sorted_writes("") == [False]
+
+
+def test_a_task_may_keep_every_level_of_every_year_open(spark, raw):
+    partitions = ["fiscal_year", "account_level"]
+    with partitioned_writer(clean(raw), partitions):
+        assert int(spark.conf.get(OPEN_FILES)) > clean(raw).select(partitions).distinct().count()
+
+
+def test_overlapping_and_failed_writes_leave_the_session_as_it_was(spark, raw, configure):
+    with pytest.raises(Stop), partitioned_writer(raw, ["fiscal_year"]):
+        with partitioned_writer(raw, ["fiscal_year"]):
+            limit = spark.conf.get(OPEN_FILES)
+        assert spark.conf.get(OPEN_FILES) == limit
+        raise Stop
+    assert spark.conf.get(OPEN_FILES, None) is None
+    configure({OPEN_FILES: "0"})
+    with partitioned_writer(raw, ["fiscal_year"]):
+        assert spark.conf.get(OPEN_FILES) == "0"
+    assert spark.conf.get(OPEN_FILES, None) == "0"
