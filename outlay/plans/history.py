@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from outlay.functions.accounts import account_level
 from outlay.operators.filings import FILING_ORDER
 from outlay.operators.ledger import named, stage_total
+from outlay.operators.lookups import sparse_lookup
 from outlay.schemas import EXPENSE_COLUMNS, REPORT_KEY
 from outlay.sources.store import write_table
 from outlay.vocabulary import FUNCTION
@@ -30,7 +31,7 @@ def store_history(ledger: DataFrame, filings: DataFrame, path: str) -> DataFrame
     reports = exported.select(*REPORT_KEY).distinct()
     periods = checkpointed(_with_periods(arrivals.unionByName(reports, allowMissingColumns=True)))
 
-    first = exported.join(measured(periods.where("filing_id IS NULL")), list(REPORT_KEY))
+    first = _as_first_versions(exported, periods)
     later = filed.distinct().join(measured(periods.where("filing_id IS NOT NULL")), _VERSION)
     lines = first.unionByName(later, allowMissingColumns=True)
     return write_table(lines.select(*EXPENSE_COLUMNS, "line_no", *_PERIOD), path, ["fiscal_year"])
@@ -52,6 +53,14 @@ def ledger_as_of(history: DataFrame, moment: datetime) -> DataFrame:
     return history.where(has_arrived & still_holds).select(*EXPENSE_COLUMNS)
 
 
+def _as_first_versions(exported: DataFrame, periods: DataFrame) -> DataFrame:
+    """Give exported lines their period. Only reports that were superseded need looking up."""
+    ends = periods.where("filing_id IS NULL AND superseded_at IS NOT NULL")
+    lines = sparse_lookup(exported, ends.select(*REPORT_KEY, "superseded_at"), REPORT_KEY)
+    status = F.when(F.isnull("superseded_at"), "current").otherwise("superseded")
+    return lines.withColumns({"version_no": F.lit(1), "status": status})
+
+
 def _with_periods(versions: DataFrame) -> DataFrame:
     """Number the versions day by day and then across the days, as one report may have very many."""
     day = [*REPORT_KEY, "day"]

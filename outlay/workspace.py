@@ -82,10 +82,15 @@ def lookup_side(frame: DataFrame) -> DataFrame:
 
 def measured(stored: DataFrame) -> DataFrame:
     """``lookup_side`` for a table that is already stored, and so is cheap to read twice."""
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table measures small enough to be sent to every executor."""
     widths = " + ".join(_width(name, kind) for name, kind in stored.dtypes)
     size = stored.selectExpr(f"coalesce(sum({widths}), 0)").first()[0]
     limit = int(stored.sparkSession.conf.get(_BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    return stored.hint("broadcast" if size <= limit else "merge")
+    return size <= limit
 
 
 def _width(name: str, kind: str) -> str:

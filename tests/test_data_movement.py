@@ -1,17 +1,22 @@
 """Jobs over the whole ledger neither sort it nor shuffle it more than they must."""
 
+from datetime import datetime
+from unittest import mock
+
 import pytest
 
 from outlay.operators.ledger import clean
+from outlay.operators.lookups import sparse_lookup
+from outlay.plans.history import store_history, version_totals
 from outlay.plans.repair import repair_ledger
 from outlay.queries import reporting
 from outlay.sources.tables import read_table
 from outlay.sources.writing import partitioned_writer
 from outlay.vocabulary import COMMITTED, PAID
-from tests.support.compare import rows
+from tests.support.compare import assert_same_rows, rows
 from tests.support.costs import recorded_costs
 from tests.support.stops import Stop
-from tests.support.tables import expense, frame, write_input_tables
+from tests.support.tables import expense, filing, frame, write_input_tables
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -84,3 +89,26 @@ def test_overlapping_and_failed_writes_leave_the_session_as_it_was(spark, raw, c
     with partitioned_writer(raw, ["fiscal_year"]):
         assert spark.conf.get(OPEN_FILES) == "0"
     assert spark.conf.get(OPEN_FILES, None) == "0"
+
+
+def test_a_history_moves_only_the_reports_that_have_filings(spark, raw, as_on_a_cluster, tmp_path):
+    filings = filing(1, 10, [expense("Town 1", "10")])
+    filed = read_table(spark, write_input_tables(tmp_path, late_filings=filings), "late_filings")
+    with recorded_costs(spark) as costs:
+        history = store_history(raw, filed, f"{tmp_path}/history")
+    assert max(costs.shuffles) == 2 * len(ACCOUNTS)
+    assert costs.sorted_writes("/history") == [False]
+    exported = version_totals(history).where("version_no = 1")
+    assert_same_rows(
+        exported.select("status", "superseded_at", "row_count"),
+        [("current", None, 2 * len(ACCOUNTS))] * (len(REPORTS) - 1)
+        + [("superseded", datetime(2026, 1, 11, 1), 2 * len(ACCOUNTS))],
+    )
+
+
+def test_a_sparse_lookup_is_exact_where_keys_share_bits(spark, as_on_a_cluster):
+    large = spark.range(1000).selectExpr("nullif(id % 500, 7) AS key", "id")
+    small = spark.range(40).selectExpr("int(nullif(id % 30, 3)) AS key", "id AS value")
+    with mock.patch("outlay.operators.lookups._BITMAP_WORDS", 1):
+        found = sparse_lookup(large, small, ["key"])
+    assert_same_rows(found, rows(large.join(small, "key", "left")))
