@@ -112,3 +112,9 @@ def test_a_sparse_lookup_is_exact_where_keys_share_bits(spark, as_on_a_cluster):
     with mock.patch("outlay.operators.lookups._BITMAP_WORDS", 1):
         found = sparse_lookup(large, small, ["key"])
     assert_same_rows(found, rows(large.join(small, "key", "left")))
+
+
+def test_the_standing_checks_store_their_ledger_unsorted(spark, folder):
+    with recorded_costs(spark) as costs:
+        assert reporting.ledger_smoke_check(spark, folder).count() == 20
+    assert costs.sorted_writes("/ledger") == [False]
