@@ -10,6 +10,7 @@ from outlay.operators.lookups import sparse_lookup
 from outlay.plans.history import store_history, version_totals
 from outlay.plans.repair import repair_ledger
 from outlay.queries import reporting
+from outlay.sources.store import store_ledger
 from outlay.sources.tables import read_table
 from outlay.sources.writing import partitioned_writer
 from outlay.vocabulary import COMMITTED, PAID
@@ -118,3 +119,11 @@ def test_the_standing_checks_store_their_ledger_unsorted(spark, folder):
     with recorded_costs(spark) as costs:
         assert reporting.ledger_smoke_check(spark, folder).count() == 20
     assert costs.sorted_writes("/ledger") == [False]
+
+
+def test_a_stored_ledger_is_also_replaced_unsorted(spark, raw, tmp_path):
+    with recorded_costs(spark) as costs:
+        for _ in range(2):
+            stored = store_ledger(clean(raw), f"{tmp_path}/ledger")
+    assert costs.sorted_writes("/ledger") == [False, False]
+    assert_same_rows(stored, rows(clean(raw)))
