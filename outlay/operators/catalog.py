@@ -58,11 +58,15 @@ def default_years(ledger: DataFrame, offered: Sequence[int]) -> DataFrame:
 
 
 class Outline(NamedTuple):
-    """The distinct ``reports`` (entity and year), ``accounts`` (with year) and ``stages``."""
+    """The distinct ``reports`` (entity and year), ``accounts`` (with year) and ``stages``.
+
+    ``report_sizes`` are the reports with their ``row_count``.
+    """
 
     reports: DataFrame
     accounts: DataFrame
     stages: DataFrame
+    report_sizes: DataFrame
 
 
 def ledger_outline(ledger: DataFrame) -> Outline:
@@ -70,8 +74,9 @@ def ledger_outline(ledger: DataFrame) -> Outline:
     sets = [["entity", "fiscal_year"], ["account", "fiscal_year"], ["stage"]]
     kind = F.coalesce(*(F.when(F.grouping(first) == 0, first) for first, *_ in sets))
     grouped = ledger.groupingSets(sets, "entity", "account", "fiscal_year", "stage")
-    values = checkpointed(grouped.agg(kind.alias("kind")))
-    return Outline(*(values.where(values.kind == columns[0]).select(columns) for columns in sets))
+    values = checkpointed(grouped.agg(kind.alias("kind"), F.count("*").alias("row_count")))
+    parts = [*sets, [*sets[0], "row_count"]]
+    return Outline(*(values.where(values.kind == columns[0]).select(columns) for columns in parts))
 
 
 def dimension_values(ledger: DataFrame, years: Years = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outlay.workspace import checkpointed
+from outlay.workspace import Keep, checkpointed
 
 
 def ascending(*columns: Column | str) -> list[Column]:
@@ -36,14 +36,17 @@ def top_per_group(
     return frame.withColumn("position", position).where(F.col("position") <= n)
 
 
-def numbered(frame: DataFrame, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
+def numbered(
+    frame: DataFrame, order: Sequence[Column], within: Sequence[str] = (), keep: Keep = checkpointed
+) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 
     This is ``row_number`` for a few groups of any size. One range sort spreads each group over
     many slices, and a position is the row's place in its slice plus the rows of earlier slices.
     ``within`` must have a bounded number of values and no nulls, as years and functions do.
+    ``keep`` stores the sorted rows.
     """
-    rows = _sorted_slices(frame, order, within)
+    rows = _sorted_slices(frame, order, within, keep)
     slices = rows.groupBy("_slice", *within).agg(
         F.count("*").alias("_count"), F.min("_row").alias("_first_row")
     )
@@ -55,13 +58,17 @@ def numbered(frame: DataFrame, order: Sequence[Column], within: Sequence[str] =
 
 
 def running_count(
-    frame: DataFrame, flag: str, order: Sequence[Column], within: Sequence[str] = ()
+    frame: DataFrame,
+    flag: str,
+    order: Sequence[Column],
+    within: Sequence[str] = (),
+    keep: Keep = checkpointed,
 ) -> DataFrame:
     """Add how many rows of the group have ``flag`` set: ``count_so_far`` and ``group_count``.
 
     The row itself is included. Groups are spread and bounded in number as in ``numbered``.
     """
-    rows = _sorted_slices(frame, order, within)
+    rows = _sorted_slices(frame, order, within, keep)
     slices = rows.groupBy("_slice", *within).agg(F.count_if(flag).alias("_count"))
     in_slice = F.count_if(flag).over(Window.partitionBy("_slice", *within).orderBy("_row"))
     return _with_earlier_counts(rows, slices, within).select(
@@ -71,10 +78,12 @@ def running_count(
     )
 
 
-def _sorted_slices(frame: DataFrame, order: Sequence[Column], within: Sequence[str]) -> DataFrame:
+def _sorted_slices(
+    frame: DataFrame, order: Sequence[Column], within: Sequence[str], keep: Keep
+) -> DataFrame:
     """Sort, and pin down each row's slice: range bounds are sampled and may differ on a rerun."""
     place = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return checkpointed(frame.orderBy(*within, *order).withColumns(place))
+    return keep(frame.orderBy(*within, *order).withColumns(place))
 
 
 def _with_earlier_counts(rows: DataFrame, slices: DataFrame, within: Sequence[str]) -> DataFrame:

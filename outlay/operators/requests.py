@@ -8,6 +8,7 @@ from outlay.operators.per_capita import per_capita_league
 from outlay.operators.ranking import descending, running_count, top_per_group
 from outlay.operators.shares import all_shares, with_lead
 from outlay.operators.unprocessed import unprocessed_shares
+from outlay.workspace import Keep, checkpointed
 
 
 def _in_requested_years(ledger: DataFrame, requests: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def compared_shares(shares: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def requested_unprocessed_rankings(
-    ledger: DataFrame, requests: DataFrame, n: int = 20
+    ledger: DataFrame, requests: DataFrame, n: int = 20, keep: Keep = checkpointed
 ) -> DataFrame:
     """The top ``n`` unprocessed shares for every requested year and floor on the commitment.
 
@@ -89,7 +90,8 @@ def requested_unprocessed_rankings(
     order = descending("unprocessed_pct", *members)
     requested = _in_requested_years(ledger, requests)
     shares = unprocessed_shares(requested, years=None, keys=["fiscal_year", *members])
-    contenders, floors = _cut_into_bands(shares.where("unprocessed_pct IS NOT NULL"), requests)
+    rated = shares.where("unprocessed_pct IS NOT NULL")
+    contenders, floors = _cut_into_bands(rated, requests, keep)
 
     # Block (level, index) holds the bands whose zero-based number shifted by level gives index.
     # A prefix of k bands is the union of one even-indexed block for each set bit of k.
@@ -113,7 +115,9 @@ def requested_unprocessed_rankings(
     )
 
 
-def _cut_into_bands(shares: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _cut_into_bands(
+    shares: DataFrame, requests: DataFrame, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
     """The contenders and the distinct floors, each with its ``band`` and the year's floor count.
 
     A floor's band is its number from the highest; a contender's is that of the highest floor it
@@ -125,7 +129,7 @@ def _cut_into_bands(shares: DataFrame, requests: DataFrame) -> tuple[DataFrame,
     )
     by_amount = descending(F.coalesce("committed", "min_committed"), "is_floor")
     banded = (
-        running_count(both, "is_floor", by_amount, within=["fiscal_year"])
+        running_count(both, "is_floor", by_amount, within=["fiscal_year"], keep=keep)
         .withColumn("band", F.expr("if(is_floor, count_so_far, count_so_far + 1)"))
         .withColumnRenamed("group_count", "floor_count")
     )

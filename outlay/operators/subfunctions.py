@@ -25,9 +25,16 @@ def hierarchy_composition(
     path = [*owner, "function_label", "subfunction_label"]
     rows = slice_ledger(named(ledger), years=years, stages=PAID, levels=SUBFUNCTION)
     leaves = rows.groupBy(*path).agg(total().alias("paid")).where("paid > 0")
-    level = F.expr("decode(grouping_id(), 0, 'subfunction', 1, 'function', 'root')")
-    nodes = leaves.groupingSets([path, path[:-1], path[:-2]], *path).agg(
-        level.alias("node_level"), total("paid").alias("paid")
+    # Unlike grouping sets, this lets rows that are partitioned by owner stay where they are.
+    labels = {
+        "function_label": F.expr("if(node_level = 'root', NULL, function_label)"),
+        "subfunction_label": F.expr("if(node_level = 'subfunction', subfunction_label, NULL)"),
+    }
+    nodes = (
+        leaves.withColumn("node_level", F.explode(F.lit(["subfunction", "function", "root"])))
+        .withColumns(labels)
+        .groupBy(*path, "node_level")
+        .agg(total("paid").alias("paid"))
     )
     # A node's siblings add up to its parent. They are one entity's functions, or the accounts
     # under one of them: as many as the chart of accounts has, however many rows were reported.

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,33 +38,68 @@ from outlay.operators.peers import beside_peers
 from outlay.operators.ranking import ascending, descending
 from outlay.plans.selection import Selection
 from outlay.schemas import REPORT_KEY
+from outlay.sources.bucketed import bucketed
 from outlay.sources.store import write_tables
-from outlay.vocabulary import COMMITTED, FUNCTION, PAID, UNPROCESSED
-from outlay.workspace import Keep, checkpointed, staged, working_tables
+from outlay.vocabulary import COMMITTED, FUNCTION, PAID, SUBFUNCTION, UNPROCESSED
+from outlay.workspace import Keep, checkpointed, working_tables
 
 _CELL = [*REPORT_KEY, "function_label"]
 _STAGES = (COMMITTED, PAID, UNPROCESSED)
 _PEER_GROUP = ["fiscal_year", "function_label"]
 
+_ROWS_PER_BUCKET = 2_000_000
+_ROWS_PER_PART = 200_000
+
 
 @contextmanager
 def condensed(ledger: DataFrame, years: Years = None) -> Iterator[tuple[DataFrame, Outline]]:
     """All that a dashboard needs of a raw or cleaned ledger, from two scans of it.
 
-    Gives a cleaned ledger with one row per report of ``years``, shown stage and account, and the
-    outline of the whole ledger.
+    Gives the summed function and subfunction lines of ``years`` at the stages shown, and the
+    outline of the whole ledger. The lines are shuffled once, into buckets by report, so that no
+    later grouping, window or join within reports moves them again.
     """
     outline = catalog.ledger_outline(ledger)
     labels = F.broadcast(checkpointed(function_labels(outline.accounts)))
+    sizes = slice_ledger(outline.report_sizes, years=years)
+    buckets = _bucket_count(sizes)
+    level = F.when(F.isnull("subfunction_label"), FUNCTION).otherwise(SUBFUNCTION)
+    # Hashing skips a null part, so a task gets one bucket's reports and a few parts of large ones.
     cells = (
-        slice_ledger(ledger, years=years, stages=_STAGES)
-        .groupBy(*REPORT_KEY, "stage", "account")
+        _with_parts(_shown_lines(ledger, years), sizes)
+        .repartition(buckets, *REPORT_KEY, "part")
+        .groupBy(*REPORT_KEY, "part", "stage", "function_code", "subfunction_label")
         .agg(total().alias("amount"), F.max("population").alias("population"))
+        .withColumn("account_level", level)
     )
-    with staged(classify(cells)) as stored:
+    with bucketed(cells.drop("part"), buckets, REPORT_KEY, ["account_level"]) as stored:
         yield stored.join(labels, "function_code", "left"), outline
 
 
+def _shown_lines(ledger: DataFrame, years: Years) -> DataFrame:
+    """No table shows aggregate accounts, or the unprocessed amounts of a subfunction."""
+    lines = classify(slice_ledger(ledger, years=years, stages=_STAGES))
+    deepest = F.when(F.col("stage") == UNPROCESSED, FUNCTION).otherwise(SUBFUNCTION)
+    return lines.where(F.col("account_level").isin(FUNCTION, deepest))
+
+
+def _bucket_count(sizes: DataFrame) -> int:
+    """Enough buckets to bound the rows of each, and to occupy the cores where that pays."""
+    rows = sizes.agg(F.sum("row_count")).first()[0] or 1
+    cores = sizes.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(rows / _ROWS_PER_BUCKET), min(cores, ceil(rows / _ROWS_PER_PART)))
+
+
+def _with_parts(lines: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Give a large report's lines a ``part``, so that several tasks sum them; null for others."""
+    large = sizes.where(F.col("row_count") > _ROWS_PER_PART).select(
+        F.xxhash64(*REPORT_KEY).alias("report"), "row_count"
+    )
+    parts = large.groupBy("report").agg(F.ceil(F.max("row_count") / _ROWS_PER_PART).alias("parts"))
+    joined = lines.join(F.broadcast(parts), F.xxhash64(*REPORT_KEY) == parts.report, "left")
+    return joined.withColumn("part", F.pmod(F.xxhash64("stage", "account", "amount"), parts.parts))
+
+
 def refresh_dashboard(
     ledger: DataFrame, output_dir: str, years: Sequence[int]
 ) -> dict[str, DataFrame]:

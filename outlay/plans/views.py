@@ -25,6 +25,7 @@ from outlay.plans.dashboard import condensed
 from outlay.plans.selection import Selection
 from outlay.schemas import REPORT_KEY
 from outlay.sources.store import write_table, write_tables
+from outlay.workspace import Keep, working_tables
 
 _FUNCTION = ["function_code", "function_label"]
 _LEAGUE = ["fiscal_year", "function_code"]
@@ -32,9 +33,9 @@ _LEAGUE = ["fiscal_year", "function_code"]
 
 def publish_views(ledger: DataFrame, selections: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables behind every selection's view, and return each one's stored headlines."""
-    with condensed(ledger) as (cells, outline):
-        tables = write_tables(_panel_tables(cells, outline.reports, selections), output_dir)
-        headlines = _headlines(cells, selections, tables["per_capita"], tables["shares"])
+    with condensed(ledger) as (cells, outline), working_tables(ledger.sparkSession) as keep:
+        tables = write_tables(_panel_tables(cells, outline.reports, selections, keep), output_dir)
+        headlines = _headlines(cells, selections, tables["per_capita"], tables["shares"], keep)
         return write_table(headlines, f"{output_dir}/headlines")
 
 
@@ -74,11 +75,11 @@ def open_view(spark: SparkSession, output_dir: str, request_id: int) -> dict[str
 
 
 def _panel_tables(
-    ledger: DataFrame, reports: DataFrame, selections: DataFrame
+    ledger: DataFrame, reports: DataFrame, selections: DataFrame, keep: Keep
 ) -> Iterator[tuple[str, DataFrame]]:
     """Tables that are looked up by entity are sorted by it, so that a lookup skips most pages."""
     focused = selections.select(F.col("focus_entity").alias("entity"), "fiscal_year").distinct()
-    own = named(ledger).join(focused, list(REPORT_KEY), "left_semi")
+    own = named(ledger).join(keep(focused), list(REPORT_KEY), "left_semi")
     rates = execution.execution_rates(ledger, keys=[*REPORT_KEY, *_FUNCTION])
     rated = rates.where("rate_pct IS NOT NULL")
     compared = beside_peers(rates, _LEAGUE, peer_mean_pct=mean_of_rounded("rate_pct"))
@@ -101,19 +102,29 @@ def _panel_tables(
     yield "completeness", coverage.completeness_by_year(reports)
     yield "worst_execution", worst
     yield "rate_spread", spread.where(F.col("entity_count") >= Selection.min_entities)
-    yield "most_unprocessed", requests.requested_unprocessed_rankings(ledger, selections)
+    yield "most_unprocessed", requests.requested_unprocessed_rankings(ledger, selections, keep=keep)
 
-    league = per_capita.per_capita_league(ledger)
+    league = per_capita.per_capita_league(ledger, keep)
     means = league.groupBy(*_LEAGUE).agg(F.avg("per_capita").alias("peer_per_capita"))
     yield "per_capita", league.join(F.broadcast(means), _LEAGUE)
 
 
+def _requested_shares(ledger: DataFrame, selections: DataFrame, keep: Keep) -> DataFrame:
+    """The shares that some request names. They are picked by report, where its lines lie."""
+    entity = F.explode(F.array("focus_entity", "compare_entity")).alias("entity")
+    sides = selections.select(entity, "fiscal_year", "share_code").distinct()
+    asked = sides.groupBy(*REPORT_KEY).agg(F.collect_list("share_code").alias("codes"))
+    offered = shares.all_shares(ledger).join(keep(asked), list(REPORT_KEY))
+    return keep(offered.where("array_contains(codes, function_code)").drop("codes"))
+
+
 def _headlines(
-    ledger: DataFrame, selections: DataFrame, league: DataFrame, weights: DataFrame
+    ledger: DataFrame, selections: DataFrame, league: DataFrame, weights: DataFrame, keep: Keep
 ) -> DataFrame:
     """Each request's names, captions, share and direct comparison."""
     totals = function_totals(ledger, REPORT_KEY, ["committed", "paid"])
     means = weights.select(*_LEAGUE, "mean_share_pct").distinct()
+    requested = _requested_shares(ledger, selections, keep)
     text = F.concat_ws(": ", "function_code", position_caption())
     item = F.struct("list_position", text.alias("text"))
     positions = (
@@ -124,10 +135,10 @@ def _headlines(
     answered = (
         selections.withColumnsRenamed({"focus_entity": "entity", "share_code": "function_code"})
         .join(totals, list(REPORT_KEY), "left")
-        .join(weights.drop("mean_share_pct"), ["entity", *_LEAGUE], "left")
+        .join(requested, ["entity", *_LEAGUE], "left")
         .join(F.broadcast(means), _LEAGUE, "left")
         .join(positions, "request_id", "left")
-        .join(requests.compared_shares(weights, selections), "request_id", "left")
+        .join(requests.compared_shares(requested, selections), "request_id", "left")
         .fillna({"committed": 0, "paid": 0, "positions": ""})
         .withColumns({"focus_name": short_name(), "compare_name": plain_name("compare_entity")})
     )

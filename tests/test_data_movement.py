@@ -9,7 +9,9 @@ from outlay.operators.ledger import clean
 from outlay.operators.lookups import sparse_lookup
 from outlay.plans.history import store_history, version_totals
 from outlay.plans.repair import repair_ledger
+from outlay.plans.views import publish_views
 from outlay.queries import reporting
+from outlay.schemas import VIEW_REQUESTS
 from outlay.sources.store import store_ledger
 from outlay.sources.tables import read_table
 from outlay.sources.writing import partitioned_writer
@@ -127,3 +129,12 @@ def test_a_stored_ledger_is_also_replaced_unsorted(spark, raw, tmp_path):
             stored = store_ledger(clean(raw), f"{tmp_path}/ledger")
     assert costs.sorted_writes("/ledger") == [False, False]
     assert_same_rows(stored, rows(clean(raw)))
+
+
+def test_views_move_figures_again_only_to_rank_them(spark, raw, as_on_a_cluster, tmp_path):
+    asked = [(n, town, "Town 0", year, ["10"], "12", 0) for n, (town, year) in enumerate(REPORTS)]
+    with recorded_costs(spark) as costs:
+        headlines = publish_views(raw, spark.createDataFrame(asked, VIEW_REQUESTS), str(tmp_path))
+    assert rows(headlines, "share_pct", "difference_pp") == [(5, 0)] * len(REPORTS)
+    # The lines go into their buckets; the league is sorted, and joined with the requests.
+    assert sum(moved >= len(REPORTS) * len(FUNCTIONS) for moved in costs.shuffles) == 3
