@@ -138,3 +138,9 @@ def test_views_move_figures_again_only_to_rank_them(spark, raw, as_on_a_cluster,
     assert rows(headlines, "share_pct", "difference_pp") == [(5, 0)] * len(REPORTS)
     # The lines go into their buckets; the league is sorted, and joined with the requests.
     assert sum(moved >= len(REPORTS) * len(FUNCTIONS) for moved in costs.shuffles) == 3
+
+
+def test_the_study_stores_its_ledger_unsorted(spark, folder):
+    with recorded_costs(spark) as costs:
+        reporting.exploratory_study(spark, folder)
+    assert costs.sorted_writes("/ledger") == [False]
