@@ -7,6 +7,7 @@ import pytest
 
 from outlay.operators.ledger import clean
 from outlay.operators.lookups import sparse_lookup
+from outlay.plans import dashboard
 from outlay.plans.history import store_history, version_totals
 from outlay.plans.repair import repair_ledger
 from outlay.plans.views import publish_views
@@ -144,3 +145,19 @@ def test_the_study_stores_its_ledger_unsorted(spark, folder):
     with recorded_costs(spark) as costs:
         reporting.exploratory_study(spark, folder)
     assert costs.sorted_writes("/ledger") == [False]
+
+
+def test_a_refresh_shuffles_the_lines_once(spark, raw, as_on_a_cluster, tmp_path):
+    with recorded_costs(spark) as costs:
+        dashboard.refresh_dashboard(raw, str(tmp_path), range(2020, 2026))
+    assert sum(moved >= len(REPORTS) * len(FUNCTIONS) for moved in costs.shuffles) == 1
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
+def test_a_large_report_is_summed_in_parts_to_the_same_totals(spark):
+    lines = [expense(entity, "10", amount=n) for entity in ("Large", None) for n in range(100)]
+    ledger = frame(spark, "expenses", [*lines, *[expense("Small", "10")] * 2])
+    with mock.patch.object(dashboard, "_ROWS_PER_PART", 25), dashboard.condensed(ledger) as staged:
+        sums = staged[0].groupBy("entity").agg({"amount": "sum", "*": "count"})
+        found = sums.select("entity", "count(1)", "sum(amount)")
+        assert_same_rows(found, [("Large", 4, 4950), (None, 4, 4950), ("Small", 1, 2)])
