@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from outlay.sources.filesystem import Location
 from outlay.sources.store import write_table
+from outlay.sources.writing import partitioned_writer
 
 # The values of a table's partition columns, which are never-null integers.
 Partition = tuple[int, ...]
@@ -46,8 +47,8 @@ class PartitionedTable:
 
     def replace_partitions(self, frame: DataFrame) -> None:
         """Replace the partitions that ``frame`` has rows for. After a stop, repeat the call."""
-        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        with partitioned_writer(frame, self.partition_by) as writer:
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def partitions_of(self, frame: DataFrame) -> list[Partition]:
         """The partitions to which the rows of ``frame`` belong."""

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _SORT_UNDER_WRITE = re.compile(r"WriteFiles \(\d+\)\n[ :+*-]*Sort \(")
@@ -40,5 +41,14 @@ def recorded_costs(spark: SparkSession) -> Iterator[Costs]:
         if (found := store.execution(number)).isDefined():
             costs.plans.append(found.get().physicalPlanDescription())
             stages.update(map(int, found.get().stages().mkString(" ").split()))
-    attempts = map(spark._jsc.sc().statusStore().lastStageAttempt, stages)
-    costs.shuffles.extend(attempt.shuffleWriteRecords() for attempt in attempts)
+    costs.shuffles.extend(_shuffled_rows(spark, stage) for stage in stages)
+
+
+def _shuffled_rows(spark: SparkSession, stage: int) -> int:
+    """A long session forgets its skipped stages at once; they moved nothing."""
+    try:
+        return spark._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+    except Py4JJavaError as error:
+        if "No stage with id" not in str(error):
+            raise
+        return 0

@@ -11,7 +11,7 @@ from outlay.plans import dashboard
 from outlay.plans.history import store_history, version_totals
 from outlay.plans.repair import repair_ledger
 from outlay.plans.views import publish_views
-from outlay.queries import reporting
+from outlay.queries import loading, reporting
 from outlay.schemas import VIEW_REQUESTS
 from outlay.sources.store import store_ledger
 from outlay.sources.tables import read_table
@@ -161,3 +161,9 @@ def test_a_large_report_is_summed_in_parts_to_the_same_totals(spark):
         sums = staged[0].groupBy("entity").agg({"amount": "sum", "*": "count"})
         found = sums.select("entity", "count(1)", "sum(amount)")
         assert_same_rows(found, [("Large", 4, 4950), (None, 4, 4950), ("Small", 1, 2)])
+
+
+def test_a_year_is_stored_and_reloaded_unsorted(spark, dirty_dir):
+    with recorded_costs(spark) as costs:
+        loading.reload_year(spark, dirty_dir)
+    assert costs.sorted_writes("/ledger") == [False, False]
