@@ -11,7 +11,7 @@ from outlay.operators.ledger import Texts, Years, named, slice_ledger
 from outlay.operators.peers import beside_peers, focus_series, means_by_grain
 from outlay.operators.ranking import ascending, descending, numbered
 from outlay.vocabulary import FUNCTION, PAID
-from outlay.workspace import Keep, checkpointed
+from outlay.workspace import Keep, as_is, checkpointed
 
 BY_YEAR_AND_LABEL = ("entity", "fiscal_year", "function_label")
 BY_YEAR_AND_CODE = ("entity", "fiscal_year", "function_code")
@@ -43,9 +43,15 @@ def per_capita_rank(
     return ranked.withColumnRenamed("group_size", "entity_count")
 
 
-def per_capita_league(ledger: DataFrame, keep: Keep = checkpointed) -> DataFrame:
-    """Every entity's ``position`` of ``entity_count``, lowest first, in each year and function."""
-    values = per_capita(ledger, keys=BY_YEAR_AND_CODE).drop("population", "paid")
+def per_capita_league(
+    ledger: DataFrame, keep: Keep = checkpointed, hold: Keep = as_is
+) -> DataFrame:
+    """Every entity's ``position`` of ``entity_count``, lowest first, in each year and function.
+
+    The sort samples the values first. A ledger in buckets leaves no shuffle to read them from
+    again, so it is summed twice unless ``hold`` stores them.
+    """
+    values = hold(per_capita(ledger, keys=BY_YEAR_AND_CODE).drop("population", "paid"))
     order = ascending("per_capita", "entity")
     ranked = numbered(values, order, ["fiscal_year", "function_code"], keep)
     return ranked.withColumnRenamed("group_size", "entity_count")

@@ -8,7 +8,7 @@ from outlay.operators.per_capita import per_capita_league
 from outlay.operators.ranking import descending, running_count, top_per_group
 from outlay.operators.shares import all_shares, with_lead
 from outlay.operators.unprocessed import unprocessed_shares
-from outlay.workspace import Keep, checkpointed
+from outlay.workspace import Keep, as_is, checkpointed
 
 
 def _in_requested_years(ledger: DataFrame, requests: DataFrame) -> DataFrame:
@@ -77,20 +77,24 @@ def compared_shares(shares: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def requested_unprocessed_rankings(
-    ledger: DataFrame, requests: DataFrame, n: int = 20, keep: Keep = checkpointed
+    ledger: DataFrame,
+    requests: DataFrame,
+    n: int = 20,
+    keep: Keep = checkpointed,
+    hold: Keep = as_is,
 ) -> DataFrame:
     """The top ``n`` unprocessed shares for every requested year and floor on the commitment.
 
     Contenders are never paired with floors. A year's floors, numbered from the highest, cut its
     contenders into bands, and floor ``k`` ranks the leaders of bands 1 to ``k``. Those prefixes
     are put together from the blocks of a Fenwick tree, so a band's leaders enter, and a floor
-    reads, only a logarithmic number of blocks.
+    reads, only a logarithmic number of blocks. ``hold`` serves as in ``per_capita_league``.
     """
     members = ["entity", "function_code"]
     order = descending("unprocessed_pct", *members)
     requested = _in_requested_years(ledger, requests)
     shares = unprocessed_shares(requested, years=None, keys=["fiscal_year", *members])
-    rated = shares.where("unprocessed_pct IS NOT NULL")
+    rated = hold(shares.where("unprocessed_pct IS NOT NULL"))
     contenders, floors = _cut_into_bands(rated, requests, keep)
 
     # Block (level, index) holds the bands whose zero-based number shifted by level gives index.

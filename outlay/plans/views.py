@@ -16,7 +16,7 @@ from outlay.functions.captions import (
     position_caption,
 )
 from outlay.functions.names import entity_tag, is_entity, plain_name, short_name
-from outlay.functions.ratios import mean_of_rounded, percent
+from outlay.functions.ratios import mean_of_rounded, percent, total
 from outlay.operators import coverage, execution, per_capita, requests, shares, subfunctions
 from outlay.operators.ledger import function_totals, named
 from outlay.operators.peers import beside_peers
@@ -25,17 +25,29 @@ from outlay.plans.dashboard import condensed
 from outlay.plans.selection import Selection
 from outlay.schemas import REPORT_KEY
 from outlay.sources.store import write_table, write_tables
-from outlay.workspace import Keep, working_tables
+from outlay.vocabulary import PAID, SUBFUNCTION
+from outlay.workspace import Keep, held_results, working_tables
 
 _FUNCTION = ["function_code", "function_label"]
 _LEAGUE = ["fiscal_year", "function_code"]
 
 
 def publish_views(ledger: DataFrame, selections: DataFrame, output_dir: str) -> DataFrame:
-    """Replace the tables behind every selection's view, and return each one's stored headlines."""
-    with condensed(ledger) as (cells, outline), working_tables(ledger.sparkSession) as keep:
-        tables = write_tables(_panel_tables(cells, outline.reports, selections, keep), output_dir)
-        headlines = _headlines(cells, selections, tables["per_capita"], tables["shares"], keep)
+    """Replace the tables behind every selection's view, and return each one's stored headlines.
+
+    Each indicator is computed once, however many panels and captions show it.
+    """
+    with (
+        condensed(ledger) as (cells, outline),
+        working_tables(ledger.sparkSession) as keep,
+        held_results() as hold,
+    ):
+        rates = hold(execution.execution_rates(cells, keys=[*REPORT_KEY, *_FUNCTION]))
+        weights = hold(shares.all_shares(cells))
+        panels = _panel_tables(cells, outline.reports, rates, weights, selections, keep, hold)
+        tables = write_tables(panels, output_dir)
+        requested = _requested_shares(weights, selections, keep)
+        headlines = _headlines(rates, selections, tables["per_capita"], tables["shares"], requested)
         return write_table(headlines, f"{output_dir}/headlines")
 
 
@@ -74,17 +86,28 @@ def open_view(spark: SparkSession, output_dir: str, request_id: int) -> dict[str
     }
 
 
+def _own_lines(ledger: DataFrame, selections: DataFrame, keep: Keep) -> DataFrame:
+    """The payments and the subfunction lines of the reports that some request has as its focus."""
+    focused = selections.select(F.col("focus_entity").alias("entity"), "fiscal_year").distinct()
+    is_shown = (F.col("stage") == PAID) | (F.col("account_level") == SUBFUNCTION)
+    lines = named(ledger).where(is_shown).drop("population")
+    return lines.join(keep(focused), list(REPORT_KEY), "left_semi")
+
+
 def _panel_tables(
-    ledger: DataFrame, reports: DataFrame, selections: DataFrame, keep: Keep
+    ledger: DataFrame,
+    reports: DataFrame,
+    rates: DataFrame,
+    weights: DataFrame,
+    selections: DataFrame,
+    keep: Keep,
+    hold: Keep,
 ) -> Iterator[tuple[str, DataFrame]]:
     """Tables that are looked up by entity are sorted by it, so that a lookup skips most pages."""
-    focused = selections.select(F.col("focus_entity").alias("entity"), "fiscal_year").distinct()
-    own = named(ledger).join(keep(focused), list(REPORT_KEY), "left_semi")
-    rates = execution.execution_rates(ledger, keys=[*REPORT_KEY, *_FUNCTION])
+    own = hold(_own_lines(ledger, selections, keep))
     rated = rates.where("rate_pct IS NOT NULL")
     compared = beside_peers(rates, _LEAGUE, peer_mean_pct=mean_of_rounded("rate_pct"))
     payments = shares.with_total_paid(function_totals(own, [*REPORT_KEY, *_FUNCTION], ["paid"]))
-    weights = shares.all_shares(ledger)
     by_entity = {
         "rates": compared.withColumn("difference_pp", F.expr("rate_pct - peer_mean_pct")),
         "shares": beside_peers(weights, _LEAGUE, mean_share_pct=shares.mean_share()),
@@ -102,29 +125,35 @@ def _panel_tables(
     yield "completeness", coverage.completeness_by_year(reports)
     yield "worst_execution", worst
     yield "rate_spread", spread.where(F.col("entity_count") >= Selection.min_entities)
-    yield "most_unprocessed", requests.requested_unprocessed_rankings(ledger, selections, keep=keep)
 
-    league = per_capita.per_capita_league(ledger, keep)
+    rankings = requests.requested_unprocessed_rankings(ledger, selections, keep=keep, hold=hold)
+    yield "most_unprocessed", rankings
+
+    league = per_capita.per_capita_league(ledger, keep, hold)
     means = league.groupBy(*_LEAGUE).agg(F.avg("per_capita").alias("peer_per_capita"))
     yield "per_capita", league.join(F.broadcast(means), _LEAGUE)
 
 
-def _requested_shares(ledger: DataFrame, selections: DataFrame, keep: Keep) -> DataFrame:
+def _requested_shares(weights: DataFrame, selections: DataFrame, keep: Keep) -> DataFrame:
     """The shares that some request names. They are picked by report, where its lines lie."""
     entity = F.explode(F.array("focus_entity", "compare_entity")).alias("entity")
     sides = selections.select(entity, "fiscal_year", "share_code").distinct()
     asked = sides.groupBy(*REPORT_KEY).agg(F.collect_list("share_code").alias("codes"))
-    offered = shares.all_shares(ledger).join(keep(asked), list(REPORT_KEY))
+    offered = weights.join(keep(asked), list(REPORT_KEY))
     return keep(offered.where("array_contains(codes, function_code)").drop("codes"))
 
 
 def _headlines(
-    ledger: DataFrame, selections: DataFrame, league: DataFrame, weights: DataFrame, keep: Keep
+    rates: DataFrame,
+    selections: DataFrame,
+    league: DataFrame,
+    weights: DataFrame,
+    requested: DataFrame,
 ) -> DataFrame:
     """Each request's names, captions, share and direct comparison."""
-    totals = function_totals(ledger, REPORT_KEY, ["committed", "paid"])
+    sums = total("committed").alias("committed"), total("paid").alias("paid")
+    totals = rates.groupBy(*REPORT_KEY).agg(*sums)
     means = weights.select(*_LEAGUE, "mean_share_pct").distinct()
-    requested = _requested_shares(ledger, selections, keep)
     text = F.concat_ws(": ", "function_code", position_caption())
     item = F.struct("list_position", text.alias("text"))
     positions = (

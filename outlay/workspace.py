@@ -5,9 +5,9 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.sources.filesystem import Location
@@ -64,6 +64,29 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         yield keep(frame)
 
 
+@contextmanager
+def held_results() -> Iterator[Keep]:
+    """A function that computes a frame onto the executors' disks; the copies go with the block.
+
+    Unlike working tables they keep their partitioning, so what comes from buckets is still grouped
+    and joined where it lies. A lost copy is computed again, so its source must outlast the block.
+    """
+    with ExitStack() as copies:
+
+        def hold(frame: DataFrame) -> DataFrame:
+            copies.callback(frame.persist(StorageLevel.DISK_ONLY).unpersist)
+            # Filled now, or readers that start side by side would each compute it.
+            frame.count()
+            return frame
+
+        yield hold
+
+
+def as_is(frame: DataFrame) -> DataFrame:
+    """The ``Keep`` that stores nothing."""
+    return frame
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and continue from a reliable copy of its rows."""
     shared_root(frame.sparkSession)

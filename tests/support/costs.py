@@ -13,9 +13,10 @@ _SORT_UNDER_WRITE = re.compile(r"WriteFiles \(\d+\)\n[ :+*-]*Sort \(")
 
 @dataclass
 class Costs:
-    """The physical ``plans`` that ran, and the number of rows in each of their ``shuffles``."""
+    """The physical ``plans`` that ran, and the row counts of their ``scans`` and ``shuffles``."""
 
     plans: list[str] = field(default_factory=list)
+    scans: list[int] = field(default_factory=list)
     shuffles: list[int] = field(default_factory=list)
 
     def sorted_writes(self, table: str) -> list[bool]:
@@ -41,14 +42,18 @@ def recorded_costs(spark: SparkSession) -> Iterator[Costs]:
         if (found := store.execution(number)).isDefined():
             costs.plans.append(found.get().physicalPlanDescription())
             stages.update(map(int, found.get().stages().mkString(" ").split()))
-    costs.shuffles.extend(_shuffled_rows(spark, stage) for stage in stages)
+    for stage in stages:
+        scanned, shuffled = _moved_rows(spark, stage)
+        costs.scans.append(scanned)
+        costs.shuffles.append(shuffled)
 
 
-def _shuffled_rows(spark: SparkSession, stage: int) -> int:
+def _moved_rows(spark: SparkSession, stage: int) -> tuple[int, int]:
     """A long session forgets its skipped stages at once; they moved nothing."""
     try:
-        return spark._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+        attempt = spark._jsc.sc().statusStore().lastStageAttempt(stage)
+        return attempt.inputRecords(), attempt.shuffleWriteRecords()
     except Py4JJavaError as error:
         if "No stage with id" not in str(error):
             raise
-        return 0
+        return 0, 0

@@ -141,6 +141,14 @@ def test_views_move_figures_again_only_to_rank_them(spark, raw, as_on_a_cluster,
     assert sum(moved >= len(REPORTS) * len(FUNCTIONS) for moved in costs.shuffles) == 3
 
 
+def test_views_compute_each_indicator_once(spark, raw, as_on_a_cluster, tmp_path):
+    asked = spark.createDataFrame([(1, "Town 1", "Town 0", 2024, ["10"], "12", 0)], VIEW_REQUESTS)
+    with recorded_costs(spark) as costs:
+        publish_views(raw, asked, str(tmp_path))
+    # The ledger twice; its sums for rates, shares, per capita, unprocessed and the focus's lines.
+    assert sum(read >= 2 * len(REPORTS) * len(FUNCTIONS) for read in costs.scans) == 2 + 5
+
+
 def test_the_study_stores_its_ledger_unsorted(spark, folder):
     with recorded_costs(spark) as costs:
         reporting.exploratory_study(spark, folder)

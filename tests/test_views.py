@@ -9,7 +9,7 @@ from outlay.plans.views import open_view, publish_views
 from outlay.queries import reporting
 from outlay.queries.defaults import cleaned_expenses
 from outlay.sources.tables import read_table
-from outlay.vocabulary import UNPROCESSED
+from outlay.vocabulary import COMMITTED, PAID, UNPROCESSED
 from tests.support.compare import assert_same_rows, rows
 from tests.support.tables import SCHEMAS, executed, expense, frame, ledger_of
 
@@ -71,6 +71,33 @@ def test_the_panels_of_a_request_are_those_computed_on_demand(spark, views):
         open_view(spark, views, 4)
 
 
+def test_nameless_repeated_and_amountless_lines_count_in_every_table_alike(spark, tmp_path):
+    # Made up for this test.
+    lines = [
+        *executed(ALFA, "04", 1e9, 0.5e9) * 2,
+        *executed(ALFA, "04.122", 10, 4) * 2,
+        expense(ALFA, "10", COMMITTED, 2e9),
+        expense(ALFA, "12", PAID, None),
+        expense(ALFA, "04", None, 7e9),
+        expense(ALFA, None, PAID, 7e9),
+        *executed(None, "04", 100, 10),
+    ]
+    asked = frame(spark, "view_requests", [dict(zip(SCHEMAS["view_requests"].names, REQUESTS[0]))])
+    headlines = publish_views(frame(spark, "expenses", lines), asked, str(tmp_path))
+    assert rows(headlines, "committed_caption", "paid_caption", "share_pct", "direction") == [
+        ("R$ 4.00 bi", "R$ 1.00 bi", 100.0, None)
+    ]
+    view = open_view(spark, str(tmp_path), 1)
+    assert_same_rows(view["worst_execution"]["entity", "rate_pct"], [(None, 10.0), (ALFA, 50.0)])
+    assert_same_rows(
+        view["execution_vs_peers"]["function_code", "peer_mean_pct"],
+        [("04", 30.0), ("10", None), ("12", None)],
+    )
+    assert_same_rows(view["composition"]["function_code", "paid"], [("04", 10**9), ("12", None)])
+    assert rows(view["subfunctions"], "committed", "paid") == [(20, 8)]
+    assert rows(view["spending_tree"], "paid") == [(8,)] * 3
+
+
 def test_every_request_is_answered_with_its_comparison(spark, data_dir):
     asked = read_table(spark, data_dir, "view_requests")
     found = reporting.dashboard_view(spark, data_dir)

@@ -4,8 +4,9 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import StorageLevel
 
-from outlay.workspace import checkpointed, fresh_folder, shared_root, staged
+from outlay.workspace import checkpointed, fresh_folder, held_results, shared_root, staged
 
 
 def session_without_a_folder(master: str):
@@ -40,3 +41,11 @@ def test_a_staged_copy_is_removed_even_after_a_failure(spark):
         assert copy.count() == 3 and list(root.glob("outlay-staged-*"))
         raise KeyError
     assert not list(root.glob("outlay-staged-*"))
+
+
+def test_a_held_result_takes_no_memory_and_is_released_even_after_a_failure(spark):
+    with pytest.raises(KeyError), held_results() as hold:
+        held = hold(spark.range(3))
+        assert held.storageLevel == StorageLevel.DISK_ONLY
+        raise KeyError
+    assert held.storageLevel == StorageLevel.NONE
