@@ -10,22 +10,30 @@ from outlay.operators import audits, catalog, coverage, execution, per_capita, s
 from outlay.operators.ledger import clean
 from outlay.plans.selection import Selection
 from outlay.sources.store import store_ledger, write_tables
+from outlay.workspace import Keep, as_is, held_results
 
 
-def study_analyses(ledger: DataFrame, selection: Selection) -> Iterator[tuple[str, DataFrame]]:
-    """The study's analyses by name, from the data checks to the comparisons with the peers."""
+def study_analyses(
+    ledger: DataFrame, selection: Selection, hold: Keep = as_is
+) -> Iterator[tuple[str, DataFrame]]:
+    """The study's analyses by name, from the data checks to the comparisons with the peers.
+
+    The lists of reports and accounts share one scan. The other analyses read only their years.
+    """
     year, years = selection.year, selection.years
     focus = (selection.focus, selection.match)
     per_head, share = selection.per_capita_functions, selection.share_function
     detail, min_entities = selection.drilldown_function, selection.min_entities
 
-    yield "completeness_by_year", coverage.completeness_by_year(ledger)
-    yield "hierarchy_pairs", catalog.hierarchy_pairs(ledger)
-    yield "aggregate_accounts", catalog.aggregate_accounts(ledger)
+    outline = catalog.ledger_outline(ledger)
+    yield "completeness_by_year", coverage.completeness_by_year(outline.reports)
+    yield "hierarchy_pairs", catalog.hierarchy_pairs(outline.accounts)
+    yield "aggregate_accounts", catalog.aggregate_accounts(outline.accounts)
     yield "top_intra_budget", audits.top_intra_budget(ledger, year)
     yield "intra_budget_split", audits.intra_budget_split(ledger, year)
 
-    yield "execution_rate", execution.execution_rates(ledger, year)
+    # The lag ranking below asks for these very rates twice, and Spark gives it the held ones.
+    yield "execution_rate", hold(execution.execution_rates(ledger, year))
     yield "execution_by_year", execution.execution_by_year(ledger, years)
     yield "function_drilldown", execution.function_drilldown(ledger, year, detail)
     yield "unprocessed_ratio", unprocessed.unprocessed_ratio(ledger, year)
@@ -40,7 +48,8 @@ def study_analyses(ledger: DataFrame, selection: Selection) -> Iterator[tuple[st
 
 def write_study(ledger: DataFrame, output_dir: str, selection: Selection) -> DataFrame:
     """Replace one table per analysis, and list them with their stored row counts and paths."""
-    tables = write_tables(study_analyses(ledger, selection), output_dir)
+    with held_results() as hold:
+        tables = write_tables(study_analyses(ledger, selection, hold), output_dir)
     entries = (
         table.select(
             F.lit(name).alias("result_name"),

@@ -155,6 +155,15 @@ def test_the_study_stores_its_ledger_unsorted(spark, folder):
     assert costs.sorted_writes("/ledger") == [False]
 
 
+def test_the_study_shares_its_whole_scan_and_its_rates(spark, folder):
+    with recorded_costs(spark) as costs:
+        reporting.exploratory_study(spark, folder)
+    # The raw ledger for its labels and for its rows, then the stored one for its outline.
+    assert costs.scans.count(len(LINES)) == 3
+    # One year's figures per town and function: rates, their dispersion and unprocessed shares.
+    assert costs.shuffles.count(10 * len(FUNCTIONS)) == 3
+
+
 def test_a_refresh_shuffles_the_lines_once(spark, raw, as_on_a_cluster, tmp_path):
     with recorded_costs(spark) as costs:
         dashboard.refresh_dashboard(raw, str(tmp_path), range(2020, 2026))

@@ -5,7 +5,7 @@ from outlay.queries import catalog, execution, quality, reporting, unprocessed
 from outlay.queries.defaults import YEARS, cleaned_expenses
 from tests.support.compare import assert_same_rows
 from tests.support.statements import STATEMENTS
-from tests.support.tables import expense, ledger_of, run_duckdb
+from tests.support.tables import expense, ledger_of, run_duckdb, write_input_tables
 
 
 def test_the_study_stores_fifteen_standard_reports(spark, data_dir):
@@ -17,6 +17,25 @@ def test_the_study_stores_fifteen_standard_reports(spark, data_dir):
         assert_same_rows(stored, expected)
 
 
+def test_the_study_lists_reports_and_accounts_of_incomplete_and_repeated_lines(spark, tmp_path):
+    # Made up for this test.
+    lines = [
+        expense("A", None, stage=None, amount=None, year=2019),
+        expense(None, "10 - Old", year=2018),
+        expense(None, "10 - New", stage=None),
+        *[expense("B", account) for account in ("10.301 - Care", "99.001", "Total", "")] * 2,
+    ]
+    listed = reporting.exploratory_study(spark, write_input_tables(tmp_path, expenses=lines))
+    paths = {entry.result_name: entry.output_path for entry in listed.collect()}
+    expected = {
+        "completeness_by_year": [(2018, 0, 2, 0.0), (2019, 1, 2, 50.0), (2024, 1, 2, 50.0)],
+        "hierarchy_pairs": [("10.301 - Care", "10 - New"), ("99.001", None)],
+        "aggregate_accounts": [("Total", 2), ("", 2)],
+    }
+    for name, table in expected.items():
+        assert_same_rows(spark.read.parquet(paths[name]), table)
+
+
 def test_a_refresh_replaces_every_dashboard_table(spark, dirty_dir, tmp_path):
     refresh_dashboard(ledger_of(spark, [expense("Earlier", "10")]), str(tmp_path), YEARS)
     tables = refresh_dashboard(cleaned_expenses(spark, dirty_dir), str(tmp_path), YEARS)
