hierarchy_reconciliation: shuffle narrower partial sums

Symptom: Reconciling 0.09 GB of expenses shuffled 283 MB.
Evidence: A function has few lines per stage, so 6,001,942 partial sums crossed the one exchange, each with its stage and code as text and two amounts that are usually equal. A tenth of them stood for grand totals, which never reach the result.
Fix: Send only what the comparison needs: no grand totals, function codes and standard stages as numbers, and the difference in place of the second amount. Any other stage keeps its text. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 580 -> 501 s, shuffle 3.57 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.95 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 2627 -> 2484 s, shuffle 21.41 -> 14.27 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 5.68 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 569 -> 533 s, shuffle 3.57 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.95 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from outlay.functions.accounts import remainder_code
 from outlay.functions.ratios import percent, rounded_percent, total, total_or_zero
-from outlay.operators.ledger import Years, named, slice_ledger
+from outlay.operators.ledger import MEASURE_STAGES, Years, named, slice_ledger
 from outlay.operators.ranking import descending, top
 from outlay.schemas import REPORT_KEY, TOTAL_TYPE
 from outlay.vocabulary import FUNCTION, FUNCTIONS_TOTAL, INTRA_BUDGET_TOTAL, PAID, SUBFUNCTION
@@ -62,24 +62,40 @@ def double_counting_audit(ledger: DataFrame) -> DataFrame:
 
 
 def hierarchy_reconciliation(ledger: DataFrame) -> DataFrame:
-    """Functions whose subfunctions and remainder line do not add up to their own figure."""
-    # Rows outside any function fall into one group that is zero on both sides and so drops out,
-    # which is cheaper than matching every account once more in a filter.
+    """Functions whose subfunctions and remainder line do not add up to their own figure.
+
+    A function has few lines per stage, so many sums are shuffled and their width counts. Function
+    codes and the standard stages travel as numbers, any other stage as its text. The details travel
+    as their difference from the function's figure, which is zero wherever a report adds up.
+    """
+    stages = F.lit(list(MEASURE_STAGES.values()))
+    # Grand totals are cheap to filter. Other rows outside any function fall into one group without
+    # a difference that drops out, which is cheaper than matching every account once more.
     rows = (
         ledger.dropna(subset=_STAGE_KEY)
-        .withColumn("function_code", F.coalesce("function_code", remainder_code()))
-        .withColumn("is_own", F.expr(f"nvl2(function_code, account_level = '{FUNCTION}', NULL)"))
+        .where(~F.col("account").isin(FUNCTIONS_TOTAL, INTRA_BUDGET_TOTAL))
+        .withColumn("function_no", F.coalesce("function_code", remainder_code()).cast("int"))
+        .withColumn("is_own", F.expr(f"nvl2(function_no, account_level = '{FUNCTION}', NULL)"))
+        .withColumn("stage_no", F.array_position(stages, F.col("stage")))
+        .withColumn("other_stage", F.expr("if(stage_no = 0, stage, NULL)"))
     )
-    totals = rows.groupBy(*_STAGE_KEY, "function_code").agg(
-        total_or_zero(where="is_own").alias("function_amount"),
-        total_or_zero(where="NOT is_own").alias("detail_amount"),
+    totals = rows.groupBy("function_no", "stage_no", "other_stage", *REPORT_KEY).agg(
+        total_or_zero("if(is_own, amount, -amount)", "is_own IS NOT NULL").alias("difference"),
         F.when(~F.bool_or("is_own"), "no_function")
         .when(F.bool_and("is_own"), "no_detail")
         .otherwise("mismatch")
         .alias("problem"),
+        total_or_zero(where="is_own").alias("function_amount"),
+    )
+    return totals.where("difference != 0").select(
+        *REPORT_KEY,
+        F.coalesce("other_stage", F.get(stages, F.col("stage_no") - 1)).alias("stage"),
+        F.lpad(F.col("function_no").cast("string"), 2, "0").alias("function_code"),
+        "function_amount",
+        F.expr("function_amount - difference").cast(TOTAL_TYPE).alias("detail_amount"),
+        "difference",
+        "problem",
     )
-    difference = f"CAST(function_amount - detail_amount AS {TOTAL_TYPE}) AS difference"
-    return totals.selectExpr("* EXCEPT (problem)", difference, "problem").where("difference != 0")
 
 
 def repeated_ledger_keys(ledger: DataFrame) -> DataFrame:
